@@ -1,0 +1,61 @@
+"""Append-only tables that take each numbered batch once, however often it is offered."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickloom.sources.tables import Partition, Table
+
+BATCH = "micro_batch"
+
+# At a batch a second, a new partition about every three hours.
+_BATCHES_PER_PARTITION = 10_000
+
+
+class BatchLog:
+    """Rows of `schema`, each stamped with the number of the batch that wrote it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: T.StructType,
+        key: Sequence[str] = (),
+        partitions: Sequence[Partition] = (),
+    ) -> None:
+        self.columns = schema.names
+        stamped = T.StructType([*schema, T.StructField(BATCH, T.LongType())])
+        block = Partition("batch_block", "bigint", f"{BATCH} div {_BATCHES_PER_PARTITION}")
+        self.table = Table(spark, name, stamped, tuple(key), (*partitions, block))
+
+    def open(self) -> Self:
+        self.table.open()
+        return self
+
+    def reset(self) -> Self:
+        self.table.reset()
+        return self
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The logged rows with their batch number."""
+        return self.table.read(where)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        wanted = f"batch_block = {batch // _BATCHES_PER_PARTITION} AND {BATCH} = {batch}"
+        return self.read(F.expr(wanted)).drop(BATCH)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows that an earlier attempt at this batch hasn't written.
+
+        With a key, the row written first stays even if a replay would word it differently.
+        """
+        rows, key = rows.select(*self.columns), list(self.table.key)
+        if self.table.has_partitions():
+            written = self.read_batch(batch)
+            if not written.isEmpty():
+                rows = rows.join(written, key, "left_anti") if key else rows.exceptAll(written)
+        self.table.append(rows.withColumn(BATCH, F.lit(batch)))
