@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import sum_or_zero
-from tickloom.functions.ticks import closing, is_traded, opening, trade_date, traded_size
+from tickloom.functions.ticks import (
+    TRADE_ORDER,
+    closing,
+    is_traded,
+    opening,
+    trade_date,
+    traded_size,
+)
 from tickloom.functions.times import DAY, HOUR, MINUTE, floor_time, micros_between, plus_seconds
 from tickloom.operators import running
 from tickloom.operators.slices import Slices
@@ -14,13 +21,13 @@ from tickloom.operators.slices import Slices
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute bars in a form that `merge_bars` can combine and `bar_prices` can read."""
-    print_ = F.struct("time", "trade_id", "price")
+    tick = F.struct(*TRADE_ORDER, "price")
     return (
         ticks.where(is_traded())
         .groupBy(floor_time("time", MINUTE).alias("bar_start"), "product_id")
         .agg(
-            F.min(print_).alias("first_tick"),
-            F.max(print_).alias("last_tick"),
+            F.min(tick).alias("first_tick"),
+            F.max(tick).alias("last_tick"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             sum_or_zero(traded_size()).alias("volume"),
@@ -67,9 +74,8 @@ def candles(ticks: DataFrame, widths_s: Sequence[int] = (MINUTE, HOUR, DAY)) ->
 def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     """Each day's mean price, weighted by how long a price stood; the last stands to midnight."""
     traded = ticks.where(is_traded()).select("product_id", "time", "trade_id", "price")
-    slices = Slices.fit(traded, ["product_id"], ["time", "trade_id"])
-    # Ticks that tie on time agree on it, so time alone picks the right value.
-    followed = slices.scan(traded, next=running.following(["time"], by="time"))
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
+    followed = slices.scan(traded, next=running.following(["time"]))
     stands_until = F.least("next.time", plus_seconds(floor_time("time", DAY), DAY))
     return (
         followed.withColumn("stood_us", micros_between("time", stands_until))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import is_priced, is_timed, is_traded, traded_size
+from tickloom.functions.ticks import TRADE_ORDER, is_priced, is_timed, is_traded, traded_size
 from tickloom.functions.times import DAY, MINUTE, micros_between, period_number, to_micros
 from tickloom.operators import running
+from tickloom.operators.placement import with_column_once
 from tickloom.operators.slices import Slices
 from tickloom.operators.trailing import trailing_aggregates
 from tickloom.schemas import TICK_KEY
@@ -16,7 +17,7 @@ def missing_trade_ids(ticks: DataFrame) -> DataFrame:
     ids = ticks.select(*TICK_KEY, "time")
     return (
         Slices.fit(ids, ["product_id"], ["trade_id"])
-        .scan(ids, below=running.previous(["trade_id", "time"], by="trade_id"))
+        .scan(ids, below=running.previous(["trade_id"], "time"))
         .where("below.trade_id + 1 < trade_id")
         .selectExpr(
             "product_id",
@@ -41,7 +42,7 @@ def outages(ticks: DataFrame, min_silence_s: float = 10 * MINUTE) -> DataFrame:
     )
     return (
         Slices.fit(timed, [], ["period"])
-        .scan(periods, before=running.previous(["last_seen"], by="period"))
+        .scan(periods, before=running.previous(["period"], "last_seen"))
         .select("before.last_seen", "resumed_at")
         .withColumn("silence_us", micros_between("last_seen", "resumed_at"))
         .where(F.col("silence_us") > to_micros(min_silence_s))
@@ -65,21 +66,21 @@ def suspect_prices(ticks: DataFrame, tolerance: float = 0.02, neighbours: int =
 
     def surrounding_prices(series: WindowSpec) -> dict[str, Column]:
         offsets = range(-neighbours, neighbours + 1)
-        prices = [F.lead("price", offset).over(series) for offset in offsets]
-        return {"around": F.sort_array(F.array_compact(F.array(*prices)))}
+        return {"around": F.array(*(F.lead("price", offset).over(series) for offset in offsets))}
 
-    median = "(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2"
-    price, local_median = F.col("price"), F.col("local_median")
-    reason = F.when(price <= 0, "not_positive").when(
-        F.abs(price - local_median) > tolerance * F.abs(local_median), "spike"
+    surrounded = Slices.fit(priced, ["product_id"], TRADE_ORDER).nearby(
+        priced, neighbours, surrounding_prices
     )
-    return (
-        Slices.fit(priced, ["product_id"], ["time", "trade_id"])
-        .nearby(priced, neighbours, surrounding_prices)
-        .select(*priced.columns, F.expr(median).alias("local_median"))
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+    price, low, high = F.col("price"), F.array_min("around"), F.array_max("around")
+    # Where all the prices are close together, none can stray, and the median isn't needed.
+    uneven = surrounded.where((low <= 0) | (high - low > tolerance * low))
+    ranked = with_column_once(uneven, "ranked", F.sort_array(F.array_compact("around")))
+    median = F.expr("(ranked[(size(ranked) - 1) div 2] + ranked[size(ranked) div 2]) / 2")
+    reason = F.when(price <= 0, "not_positive").when(
+        F.abs(price - median) > tolerance * F.abs(median), "spike"
     )
+    judged = ranked.select(*priced.columns, median.alias("local_median"), reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 def recomputed_24h(ticks: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.alignment import price_points
 from tickloom.analytics.prices import baselines, nearest_second, rebase, second_means
-from tickloom.functions.ticks import is_priced, is_traded, trade_order
+from tickloom.functions.ticks import TRADE_ORDER, is_priced, is_traded, trade_order
 from tickloom.functions.times import micros_between, period_number, period_start, to_micros
 from tickloom.operators import running
 from tickloom.operators.panel import Block, Panel
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.placement import broadcast_if_bounded, broadcast_if_small
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.operators.trailing import trailing_moments
 
@@ -52,12 +52,14 @@ def exponential_average(ticks: DataFrame, half_life_s: float = 300) -> DataFrame
         return F.col(price) * share * decay_to_epoch_end(time)
 
     traded = ticks.where(is_traded())
+    epoch = period_number("time", epoch_s)
+    row_count, epochs = traded.agg(F.count("*"), F.count_distinct("product_id", epoch)).first()
+    slices = Slices.fit(traded, ["product_id"], ["time"], row_count)
     piece = [SLICE, "product_id", "epoch"]
     in_piece = Window.partitionBy(*piece).orderBy("time")
     points = (
-        Slices.fit(traded, ["product_id"], ["time"])
-        .assign(price_points(traded))
-        .withColumn("epoch", period_number("time", epoch_s))
+        slices.shuffle(slices.assign(price_points(traded)))
+        .withColumn("epoch", epoch)
         .withColumn("intake", intake("price", "time", F.lag("time").over(in_piece)))
     )
 
@@ -68,6 +70,7 @@ def exponential_average(ticks: DataFrame, half_life_s: float = 300) -> DataFrame
         F.col("first_price") * decay_to_epoch_end("first_time"),
     )
     pieces = _summarise_pieces(points, piece).withColumn("first_intake", first_intake)
+    carries = broadcast_if_bounded(_carry_into_pieces(pieces, piece), epochs + len(slices.cuts))
 
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ema = (F.col("carried") + F.coalesce("intakes", F.lit(0.0))) / decay_to_epoch_end("time")
@@ -81,7 +84,7 @@ def exponential_average(ticks: DataFrame, half_life_s: float = 300) -> DataFrame
                 "high": F.max("price").over(so_far),
             }
         )
-        .join(_carry_into_pieces(pieces, piece), piece, "left")
+        .join(carries, F.struct(*piece) == F.col("piece"))
         .select("product_id", "time", "price", clamped.alias("ema"))
     )
 
@@ -111,7 +114,7 @@ def _carry_into_pieces(pieces: DataFrame, piece: list[str]) -> DataFrame:
         + F.coalesce(intakes.over(last_epoch), nothing) * 0.5**_HALF_LIVES_PER_EPOCH
     )
     return pieces.select(
-        *piece,
+        F.struct(*piece).alias("piece"),
         carried.alias("carried"),
         F.min("low").over(earlier).alias("low_before"),
         F.max("high").over(earlier).alias("high_before"),
@@ -121,7 +124,7 @@ def _carry_into_pieces(pieces: DataFrame, piece: list[str]) -> DataFrame:
 def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each product's deepest fall from an earlier peak, and when it got back to that peak."""
     traded = ticks.where(is_traded()).select("product_id", "time", "trade_id", "price")
-    slices = Slices.fit(traded, ["product_id"], ["time", "trade_id"])
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
     depth = F.expr("struct(price / peak AS ratio, struct(time, trade_id) AS at, price, peak)")
     troughs = (
         slices.scan(traded, peak=running.highest("price"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.feed.constraints import violation
+from tickloom.functions.columns import let
 from tickloom.functions.parsing import json_present, json_string, parse_tagged
 from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.json_objects import with_json_object
@@ -36,32 +37,32 @@ def decode_frames(
     has_type say why a frame may have no type.
     """
     tags = {"type": "string", **fields}
+    # Only a variant still knows whether it was a JSON string, which text fields have to be.
+    texts = [name for name, tag in tags.items() if tag not in TYPE_TAGS]
     shape = T.StructType()
-    typed, present = {}, {}
-    for name, tag in tags.items():
-        raw = F.col("_raw")[name]
-        if tag in TYPE_TAGS:
-            shape.add(name, T.StringType())
-            typed[name], present[name] = parse_tagged(raw, tag), raw.isNotNull()
-        else:
-            # Only a variant still knows whether it was a JSON string.
-            shape.add(name, T.VariantType())
-            typed[name], present[name] = json_string(raw), json_present(raw)
-    for name in lists:
-        shape.add(name, T.StringType())
-        typed[name] = F.from_json(F.col("_raw")[name], "array<string>")
-    misfits = ((present[name] & F.isnull(f"`{name}`")).cast("int") for name in tags)
-    return (
-        with_json_object(spread(frames), "_raw", F.col("value"), shape)
-        .withColumns(typed)
-        .withColumns(
-            {
-                "is_object": F.isnotnull("_raw"),
-                "has_type": present["type"],
-                "bad_field_count": reduce(add, misfits),
-            }
-        )
-        .drop("_raw")
+    for name in (*tags, *lists):
+        shape.add(name, T.VariantType() if name in texts else T.StringType())
+
+    def convert(raw: Column, name: str) -> Column:
+        if name in lists:
+            return F.from_json(raw[name], "array<string>")
+        return json_string(raw[name]) if name in texts else parse_tagged(raw[name], tags[name])
+
+    def present(name: str) -> Column:
+        value = F.col("_raw")[name]
+        return json_present(value) if name in texts else value.isNotNull()
+
+    # In a lambda the conversions stay out of the stage's generated method, which they would
+    # make too long for the JVM to compile.
+    typed = let(F.col("_raw"), lambda raw: F.struct(*(convert(raw, n).alias(n) for n in shape.names)))
+    misfits = ((present(name) & F.col("_typed")[name].isNull()).cast("int") for name in tags)
+    parsed = with_json_object(spread(frames), "_raw", F.col("value"), shape)
+    return with_column_once(parsed, "_typed", typed).select(
+        *frames.columns,
+        "_typed.*",
+        F.isnotnull("_raw").alias("is_object"),
+        present("type").alias("has_type"),
+        reduce(add, misfits).alias("bad_field_count"),
     )
 
 

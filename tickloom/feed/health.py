@@ -61,7 +61,7 @@ def heartbeat_coverage(frames: DataFrame) -> DataFrame:
     beat_times = beats.select(*stream, "time").distinct()
     rhythm = (
         Slices.fit(beats, stream, ["time"])
-        .scan(beat_times, before=running.previous(["time"], by="time"))
+        .scan(beat_times, before=running.previous(["time"]))
         .groupBy(*stream)
         .agg(
             F.count("*").alias("beat_count"),

@@ -1,5 +1,7 @@
 """Small building blocks shared by the other column functions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with a costly value evaluated once, however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def steady_mean(column: ColumnOrName) -> Column:
     """Aggregate: the mean, which for equal values is exactly that value.
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
 
+# The order of a product's ticks: by time, and by trade_id within one time.
+TRADE_ORDER = ("time", "trade_id")
+
 
 def is_timed() -> Column:
     """The tick has a time."""
@@ -52,8 +55,8 @@ def trade_date(time: str = "time") -> Column:
 
 
 def trade_order() -> Column:
-    """Sort key for a product's ticks: by time, and by trade_id within one time."""
-    return F.struct("time", "trade_id")
+    """A tick's place in trade order, as one comparable value."""
+    return F.struct(*TRADE_ORDER)
 
 
 def opening(column: ColumnOrName = "price") -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import is_traded, spread_bps, trade_order, traded_size
+from tickloom.functions.ticks import TRADE_ORDER, is_traded, spread_bps, traded_size
 from tickloom.functions.times import micros_between, to_micros
 from tickloom.operators import running
 from tickloom.operators.placement import broadcast_if_small
@@ -32,8 +32,8 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     )
     pause_s = micros_between("before.time", "time") / to_micros(1)
     return (
-        Slices.fit(traded, ["product_id"], ["time", "trade_id"])
-        .scan(traded, before=running.previous(["time", "price"], by=trade_order()))
+        Slices.fit(traded, ["product_id"], TRADE_ORDER)
+        .scan(traded, before=running.previous(TRADE_ORDER, "price"))
         .withColumns({"log_return": F.expr("ln(price / before.price)"), "log_pause": F.log1p(pause_s)})
         .select(*TICK_KEY, "time", *FEATURES)
     )

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import is_traded, midpoint, plain_side, trade_order
+from tickloom.functions.ticks import TRADE_ORDER, is_traded, midpoint, plain_side
 from tickloom.functions.times import time_literal
 from tickloom.models.rates import RateModel
 from tickloom.operators import running
@@ -51,7 +51,7 @@ def predict_direction(ticks: DataFrame, cutoff: datetime, output: str) -> DataFr
     features, slices = _features(ticks)
 
     def labelled(rows: DataFrame) -> DataFrame:
-        change = running.following(["last_move"], by=trade_order(), where=F.col("last_move") != 1)
+        change = running.following(TRADE_ORDER, "last_move", where=F.col("last_move") != 1)
         return slices.scan(rows, change=change).withColumn("label", F.expr("int(change.last_move = 2)"))
 
     # Labelling each period apart keeps changes after the cutoff out of the training labels.
@@ -84,8 +84,8 @@ def _features(ticks: DataFrame) -> tuple[DataFrame, Slices]:
         F.when((bid > 0) & (bid < ask), zone).otherwise(_NO_QUOTES).alias("quote_zone"),
         is_buy.alias("is_buy"),
     )
-    slices = Slices.fit(traded, ["product_id"], ["time", "trade_id"])
-    moved = slices.scan(traded, before=running.previous(["price"], by=trade_order())).withColumns(
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
+    moved = slices.scan(traded, before=running.previous(TRADE_ORDER, "price")).withColumns(
         {
             "last_move": F.expr("1 + coalesce(int(signum(price - before.price)), 0)"),
             "taker": F.expr("coalesce(is_buy, 2)"),

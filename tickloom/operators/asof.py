@@ -1,6 +1,8 @@
 """The as-of join: give each row the value of another series at about its time."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -36,17 +38,17 @@ def asof_join(
     """
     if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
-    right = right.dropna(subset=[*by, on])
+    right = right.where(reduce(and_, map(F.isnotnull, [*by, on])))
     # Left rows of one time may come in any order, so a hash lets a cut fall among them.
     # A right point has no hash and sorts ahead of them all.
     probes = left.withColumn("_tie", F.xxhash64(*left.columns))
     slices = Slices.fit(_stack(probes, right.select(*by, on)), by, [on, "_tie"])
 
     points = right.groupBy(*by, on).agg(*(value.alias(name) for name, value in values.items()))
-    is_point, carried = F.col("_tie").isNull(), [on, *values]
-    looks = {"_before": running.previous(carried, by=on, where=is_point)}
+    is_point = F.isnull("_tie")
+    looks = {"_before": running.previous([on], *values, where=is_point)}
     if direction != "backward":
-        looks["_after"] = running.following(carried, by=on, where=is_point)
+        looks["_after"] = running.following([on], *values, where=is_point)
     matched = slices.scan(_stack(probes, points), **looks).where(~is_point)
 
     match = F.when(F.col(on).isNotNull(), _choose(on, direction))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickloom.functions.columns import let
 from tickloom.operators.placement import with_column_once
 
 _STRICT = {
@@ -25,12 +26,15 @@ def with_json_object(
     from_json stops at the closing brace and so accepts trailing junk. Parsing the text as the
     first element of a two-element array makes it read to the end.
     """
+
+    def sole_item(parsed: Column) -> Column:
+        items = parsed["items"]
+        whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+        return F.when(whole, F.get(items, 0))
+
     envelope = T.StructType().add("items", T.ArrayType(shape)).add("corrupt", T.StringType())
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = with_column_once(rows, name, F.from_json(wrapped, envelope, _STRICT))
-    items = F.col(name)["items"]
-    whole = F.col(name)["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return parsed.withColumn(name, F.when(whole, F.get(items, 0)))
+    return with_column_once(rows, name, let(F.from_json(wrapped, envelope, _STRICT), sole_item))
 
 
 def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -53,12 +53,13 @@ class Panel:
         past_only = self.past_only
 
         def summarise_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(pa.Table.from_batches(batches), past_only):
-                yield from summarise(block)
+            if received := list(batches):
+                for block in _blocks(pa.Table.from_batches(received), past_only):
+                    yield from summarise(block)
 
         placed = self.slices.assign(self.points.select("product_id", "time", "price", "is_anchor"))
         complete = placed.unionByName(_outer_neighbours(placed, len(self.slices.cuts)))
-        return complete.groupBy(SLICE).applyInArrow(summarise_slice, schema)
+        return self.slices.shuffle(complete).drop(SLICE).mapInArrow(summarise_slice, schema)
 
     def cells(self) -> DataFrame:
         """The panel in long form: time, product_id, matched_time and price."""

@@ -22,6 +22,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(measured, rows.schema))
 
 
+def broadcast_if_bounded(rows: DataFrame, row_bound: int) -> DataFrame:
+    """Broadcast a narrow join side that is known to have at most `row_bound` rows, if few."""
+    return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 

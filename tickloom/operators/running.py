@@ -18,10 +18,10 @@ WindowCall = Callable[[str, Sequence[str], Sequence[str]], Column]
 
 @dataclass(frozen=True)
 class Running:
-    """One calculation along an ordered series."""
+    """One calculation along an ordered series. Rows whose `value` is null don't contribute."""
 
     value: Column
-    summary: Column
+    summarise: Callable[[str], Column]
     within_slice: WindowCall
     across_slices: WindowCall
     merge: Callable[[Column, Column], Column]
@@ -56,50 +56,55 @@ def series_length() -> Running:
     def others(name: str, group: Sequence[str], order: Sequence[str]) -> Column:
         return whole(name, group, order) - F.col(name)
 
-    return Running(F.lit(1), F.count("*"), whole, others, _add)
+    return Running(F.lit(1), F.sum, whole, others, _add)
 
 
-def previous(columns: Sequence[str], by: ColumnOrName, where: Column | None = None) -> Running:
-    """A struct of `columns` from the closest earlier row that satisfies `where`.
+def previous(by: Sequence[str], *columns: str, where: Column | None = None) -> Running:
+    """A struct of `by` and `columns` from the closest earlier row that satisfies `where`.
 
-    `by` must order those rows as the series does, without ties. If it is a single number or
-    time, slices are summarised by hashing instead of sorting.
+    `by` must order those rows as the series does; rows that tie on it must agree on `columns`.
+    If it is a single number or time, slices are summarised by hashing instead of sorting.
     """
 
     def before(name: str, group: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*group).orderBy(*order)
         return F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    return _neighbour(before, F.max_by, columns, by, where)
+    return _neighbour(before, F.max_by, by, columns, where)
 
 
-def following(columns: Sequence[str], by: ColumnOrName, where: Column | None = None) -> Running:
-    """A struct of `columns` from the closest later row that satisfies `where`; see `previous`."""
+def following(by: Sequence[str], *columns: str, where: Column | None = None) -> Running:
+    """Like `previous`, from the closest later row."""
 
     # A frame that runs to the end of the partition is re-read for every row; lead is linear.
     def after(name: str, group: Sequence[str], order: Sequence[str]) -> Column:
         window = Window.partitionBy(*group).orderBy(*order)
         return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
-    return _neighbour(after, F.min_by, columns, by, where)
+    return _neighbour(after, F.min_by, by, columns, where)
 
 
 def _neighbour(
     look: WindowCall,
-    pick: Callable[[str, Column], Column],
+    pick: Callable[[Column, Column], Column],
+    by: Sequence[str],
     columns: Sequence[str],
-    by: ColumnOrName,
     where: Column | None,
 ) -> Running:
-    wanted = F.lit(True) if where is None else where
-    rank = F.when(wanted, as_column(by))
-    outermost = F.struct(*(pick(name, rank).alias(name) for name in columns))
-    summary = F.when(F.count(rank) > 0, outermost)
-    return Running(F.when(wanted, F.struct(*columns)), summary, look, look, F.coalesce)
+    fields = [*by, *columns]
+
+    def outermost(name: str) -> Column:
+        row = F.col(name)
+        rank = F.struct(*(row[field] for field in by)) if len(by) > 1 else row[by[0]]
+        picked = (pick(row[field], F.when(row.isNotNull(), rank)).alias(field) for field in fields)
+        return F.when(F.count(row) > 0, F.struct(*picked))
+
+    value = F.struct(*fields) if where is None else F.when(where, F.struct(*fields))
+    return Running(value, outermost, look, look, F.coalesce)
 
 
 def _cumulative(
-    aggregate: Callable[[ColumnOrName], Column],
+    aggregate: Callable[[str], Column],
     merge: Callable[[Column, Column], Column],
     value: ColumnOrName,
     reverse: bool,
@@ -111,7 +116,7 @@ def _cumulative(
 
         return call
 
-    return Running(as_column(value), aggregate(value), up_to(0), up_to(-1), merge)
+    return Running(as_column(value), aggregate, up_to(0), up_to(-1), merge)
 
 
 def _add(left: Column, right: Column) -> Column:

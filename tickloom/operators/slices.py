@@ -3,15 +3,18 @@
 `Window.partitionBy(product)` uses as many tasks as there are products, and the busiest one
 decides the run time. Fixed time buckets don't help once a single hour is huge. `Slices` cuts
 the full sort order (keys first, then the ordering columns) at sampled quantiles, so every slice
-holds about as many rows whatever the skew. Windows run inside slices, and the little that has
-to cross a cut is carried over exactly.
+holds about as many rows whatever the skew, and gives each slice a task. Windows run inside
+slices, and the little that has to cross a cut is carried over exactly.
 
 The cuts are literals in the plan. A retried task therefore puts each row in the same slice
 again, and a poor sample can cost balance but never change a result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -25,11 +28,11 @@ SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.tickloom.slices.minRows"
 MAX_ROWS_SETTING = "spark.tickloom.slices.maxRows"
 DEFAULT_MIN_ROWS = 4_096
-DEFAULT_MAX_ROWS = 2_000_000
+DEFAULT_MAX_ROWS = 4_000_000
 MAX_SLICES = 2**18
 
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 256
+_MAX_SAMPLE = 2**23
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -62,15 +65,15 @@ class Slices:
         wanted = _slice_count(rows.sparkSession, row_count)
         if wanted == 1:
             return cls(tuple(keys), tuple(order), ())
-        stride = min(_SAMPLES_PER_SLICE, row_count // wanted)
-        cuts = (
+        stride = min(_SAMPLES_PER_SLICE, _MAX_SAMPLE // wanted, row_count // wanted)
+        quantiles = (
             rows.select(*keys, *order)
             .sample(wanted * stride / row_count, seed=0)
             .repartition(1)
             .sortWithinPartitions(*keys, *order)
             .where(F.expr(f"monotonically_increasing_id() % {stride} = {stride - 1}"))
         )
-        return cls(tuple(keys), tuple(order), _as_json(cuts))
+        return cls(tuple(keys), tuple(order), _as_json(quantiles)[: wanted - 1])
 
     @classmethod
     def at(cls, cuts: DataFrame) -> Self:
@@ -83,45 +86,33 @@ class Slices:
         This is a binary search unrolled into one projection per level, which keeps it inside
         generated code and puts every cut into the plan only once.
         """
-        columns = [*self.keys, *self.order]
-        cut_list = T.ArrayType(T.StructType([rows.schema[name] for name in columns]))
-        place, number = F.struct(*columns), F.col(SLICE)
-        rows = rows.withColumn(SLICE, F.lit(0))
+        number = F.col(SLICE)
+        placed = rows.withColumns({"_place": F.struct(*self.keys, *self.order), SLICE: F.lit(0)})
         for level in reversed(range(len(self.cuts).bit_length())):
-            middles = self.cuts[2**level - 1 :: 2 ** (level + 1)]
-            literal = F.from_json(F.lit(f"[{','.join(middles)}]"), cut_list, _JSON_OPTIONS)
-            goes_right = F.when(F.get(literal, number) <= place, 1).otherwise(0)
-            rows = rows.withColumn(SLICE, number * 2 + goes_right)
-        return rows
+            middles = self._literal(self.cuts[2**level - 1 :: 2 ** (level + 1)], rows)
+            goes_right = F.when(F.get(middles, number) <= F.col("_place"), 1).otherwise(0)
+            placed = placed.withColumn(SLICE, number * 2 + goes_right)
+        return placed.drop("_place")
+
+    def shuffle(self, placed: DataFrame) -> DataFrame:
+        """Move rows that have their slice number into one partition per slice."""
+        return placed.repartitionById(len(self.cuts) + 1, SLICE)
 
     def scan(self, rows: DataFrame, **calculations: Running) -> DataFrame:
         """Add a column per calculation, as if it had run over each whole series.
 
-        Keys must not be null. `rows` is evaluated twice, the second time only into summaries.
+        `rows` is evaluated twice, the second time only into summaries.
         """
-        placed, piece = self.assign(rows), [SLICE, *self.keys]
-        named = calculations.items()
-        summaries = placed.groupBy(*piece).agg(*(step.summary.alias(name) for name, step in named))
-        carried = summaries.select(
-            *piece,
-            F.count("*").over(Window.partitionBy(*self.keys)).alias("_pieces"),
-            F.struct(
-                *(step.across_slices(name, self.keys, [SLICE]).alias(name) for name, step in named)
-            ).alias("_carried"),
-        )
-        # Only a series that is cut has anything to carry, which leaves at most two rows per cut.
-        carried = F.broadcast(carried.where("_pieces > 1"))
+        steps, piece = calculations.items(), [SLICE, *self.keys]
+        valued = rows.withColumns({name: step.value for name, step in steps})
+        local = {name: step.within_slice(name, piece, self.order) for name, step in steps}
+        whole = {name: step.merge(F.col(name), F.col("_carried")[name]) for name, step in steps}
         return (
-            placed.withColumns({name: step.value for name, step in named})
-            .withColumns({name: step.within_slice(name, piece, self.order) for name, step in named})
-            .join(carried, piece, "left")
-            .select(
-                *rows.columns,
-                *(
-                    step.merge(F.col(name), F.col("_carried")[name]).alias(name)
-                    for name, step in named
-                ),
-            )
+            self.shuffle(self.assign(valued))
+            .withColumns(local)
+            .join(self._carries(valued, calculations), F.struct(*piece) == F.col("_piece"), "left")
+            .withColumns(whole)
+            .drop(SLICE, "_piece", "_carried")
         )
 
     def nearby(
@@ -136,7 +127,7 @@ class Slices:
         whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         place = F.row_number().over(piece)
         depth = F.least(place, F.count("*").over(whole_piece) - place + 1)
-        placed = self.assign(rows)
+        placed = self.shuffle(self.assign(rows))
         inner = placed.withColumns({"_depth": depth, **columns(piece)}).where(f"_depth > {reach}")
         ends = (
             placed.withColumn("_depth", depth)
@@ -146,6 +137,38 @@ class Slices:
         )
         return inner.unionByName(ends).drop(SLICE, "_depth")
 
+    def _carries(self, valued: DataFrame, calculations: Mapping[str, Running]) -> DataFrame:
+        """What each piece of a series that is cut gets from the series' other pieces.
+
+        A cut falls into one series and has a piece of it on either side, so there are at most
+        two rows per cut. That bound is what makes it safe to broadcast them.
+        """
+        steps, piece = calculations.items(), [SLICE, *self.keys]
+        beside_cuts = (
+            valued.sparkSession.range(1, numPartitions=1)
+            .select(F.posexplode(self._literal(self.cuts, valued)))
+            .selectExpr(f"explode(array(pos, pos + 1)) AS {SLICE}", "col.*", "true AS _is_cut")
+        )
+        summaries = (
+            self.assign(valued.where(reduce(or_, map(F.isnotnull, calculations))))
+            .unionByName(beside_cuts, allowMissingColumns=True)
+            .groupBy(*piece)
+            .agg(
+                F.max("_is_cut").alias("_is_cut"),
+                *(step.summarise(name).alias(name) for name, step in steps),
+            )
+            .where("_is_cut")
+        )
+        carried = (step.across_slices(name, self.keys, [SLICE]).alias(name) for name, step in steps)
+        return F.broadcast(
+            summaries.select(F.struct(*piece).alias("_piece"), F.struct(*carried).alias("_carried"))
+        )
+
+    def _literal(self, cuts: Sequence[str], rows: DataFrame) -> Column:
+        """Cuts as a constant array of structs, typed like the sort columns of `rows`."""
+        place = T.StructType([rows.schema[name] for name in (*self.keys, *self.order)])
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(place), _JSON_OPTIONS)
+
 
 def _as_json(cuts: DataFrame) -> tuple[str, ...]:
     texts = cuts.select(F.to_json(F.struct("*"), _JSON_OPTIONS))
@@ -153,9 +176,9 @@ def _as_json(cuts: DataFrame) -> tuple[str, ...]:
 
 
 def _slice_count(spark: SparkSession, row_count: int) -> int:
-    """Enough slices to fill all shuffle partitions evenly, none of them tiny or huge."""
+    """A slice per core, or as many per core as keeps them from being huge; fewer if tiny."""
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-    for_balance = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(min(for_balance, row_count // min_rows), -(-row_count // max_rows), 1)
-    return min(wanted, MAX_SLICES)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores * math.ceil(row_count / (cores * max_rows))
+    return max(1, min(wanted, row_count // min_rows, MAX_SLICES))

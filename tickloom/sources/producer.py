@@ -54,29 +54,21 @@ class ProducerReader(DataSourceStreamReader):
         self.progress = progress
         self.max_frames = max_frames
         self.frames_per_task = frames_per_task
-        self.offered: Positions | None = None
+        self.planned: Positions | None = None
 
     def initialOffset(self) -> Positions:
         return {}
 
     def latestOffset(self) -> Positions:
-        """The end of the next batch, at most `max_frames` past the one before.
-
-        Spark doesn't tell a Python source where a restarted query stands, so every end is saved
-        before it is offered. After a restart the saved end is offered once more: the query is
-        either there already or exactly one batch short of it.
-        """
-        if self.offered is None:
-            self.offered = _load(self.progress)
-            if self.offered:
-                return self.offered
-        ends = _advance(self.offered, self.producer.available(), self.max_frames)
-        if ends != self.offered:
-            _save(self.progress, ends)
-            self.offered = ends
-        return self.offered
+        """The end of the next batch, at most `max_frames` past that of the one before."""
+        if self.planned is None:
+            self.planned = _load(self.progress)
+        return _advance(self.planned, self.producer.available(), self.max_frames)
 
     def partitions(self, start: Positions, end: Positions) -> list[ShardRange]:
+        # Spark doesn't tell a Python source where a restarted query stands, so it keeps a note.
+        _save(self.progress, end)
+        self.planned = end
         return [
             ShardRange(shard, first, min(first + self.frames_per_task, stop))
             for shard, stop in end.items()
