@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import finite
 from tickloom.operators.dedupe import count_versions, first_per_key
-from tickloom.schemas import MAX_TEXT_LENGTH, MEASURES, TICK_COLUMNS, TICK_KEY
+from tickloom.schemas import MATCH_KEY, MAX_TEXT_LENGTH, MEASURES, TICK_COLUMNS, TICK_KEY
+
+# Column, reason and the condition that breaks the constraint, in the order they are checked.
+_CONSTRAINTS = (
+    ("product_id", "missing_key", "product_id IS NULL"),
+    ("trade_id", "missing_key", "trade_id IS NULL"),
+    ("product_id", "too_long", f"length(product_id) > {MAX_TEXT_LENGTH}"),
+    ("side", "too_long", f"length(side) > {MAX_TEXT_LENGTH}"),
+)
 
 # Copies of a trade are told apart by sequence and then by content, never by row order.
 _CONTENT_ORDER = ("sequence", *(c for c in TICK_COLUMNS if c not in (*TICK_KEY, "sequence")))
@@ -17,18 +25,11 @@ class RepeatedKeyError(ValueError):
 
 def violation() -> Column:
     """The first constraint that a typed tick breaks, as (bad_column, reason), or null."""
-
-    def fault(broken: Column, column: str, reason: str) -> Column:
-        found = F.struct(F.lit(column).alias("bad_column"), F.lit(reason).alias("reason"))
-        return F.when(broken, found)
-
-    return F.coalesce(
-        *(fault(F.isnull(name), name, "missing_key") for name in TICK_KEY),
-        *(
-            fault(F.length(name) > MAX_TEXT_LENGTH, name, "too_long")
-            for name in ("product_id", "side")
-        ),
+    faults = (
+        f"WHEN {broken} THEN struct('{column}' AS bad_column, '{reason}' AS reason)"
+        for column, reason, broken in _CONSTRAINTS
     )
+    return F.expr(f"CASE {' '.join(faults)} END")
 
 
 def admitted(ticks: DataFrame) -> DataFrame:
@@ -45,13 +46,13 @@ def refused(ticks: DataFrame) -> DataFrame:
 def first_versions(ticks: DataFrame, *arrival: str) -> DataFrame:
     """One row per key: the first by the `arrival` columns, then by sequence and content."""
     order = [F.asc_nulls_last(name) for name in (*arrival, *_CONTENT_ORDER)]
-    return first_per_key(ticks, TICK_KEY, order)
+    return first_per_key(ticks, MATCH_KEY, order)
 
 
 def last_versions(ticks: DataFrame, *arrival: str) -> DataFrame:
     """One row per key: the last by the `arrival` columns, then by sequence and content."""
     order = [F.desc_nulls_last(name) for name in (*arrival, *_CONTENT_ORDER)]
-    return first_per_key(ticks, TICK_KEY, order)
+    return first_per_key(ticks, MATCH_KEY, order)
 
 
 def require_distinct_new_keys(offered: DataFrame, accepted: DataFrame) -> None:
@@ -64,7 +65,7 @@ def require_distinct_new_keys(offered: DataFrame, accepted: DataFrame) -> None:
 def key_conflicts(ticks: DataFrame) -> DataFrame:
     """One row per key, with how many copies and how many different versions of it came."""
     keyed = ticks.select(*TICK_COLUMNS).dropna(subset=list(TICK_KEY))
-    return count_versions(keyed, TICK_KEY, _CONTENT_ORDER)
+    return count_versions(keyed, MATCH_KEY, _CONTENT_ORDER)
 
 
 def narrow_types(ticks: DataFrame) -> DataFrame:

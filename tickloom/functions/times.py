@@ -29,6 +29,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def time_sql(micros: int) -> str:
+    """SQL for the constant time that many microseconds after 1970-01-01 00:00."""
+    return f"({_EPOCH} + {_MICROSECOND} * {micros})"
+
+
 def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Microseconds from one time to another; negative if `later` comes first."""
     return F.call_function("div", as_column(later) - as_column(earlier), F.expr(_MICROSECOND))

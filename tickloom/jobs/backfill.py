@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 from tickloom.feed import constraints, decode
 from tickloom.sources.landing import read_archive
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tick_table import BY_PRODUCT_AND_DATE, TickTable
+from tickloom.sources.tables import Batch
+from tickloom.sources.tick_table import BY_PRODUCT_AND_DATE, TickTable, not_among
 from tickloom.sources.warehouse import Warehouse
 
 
-def archived_ticks(warehouse: Warehouse) -> TickTable:
-    """The table that a backfill fills by default, laid out by product and date."""
-    return warehouse.ticks("archived_ticks", BY_PRODUCT_AND_DATE)
-
-
-def backfill(
-    warehouse: Warehouse, archive: str, table: TickTable | None = None, load: int = 0
-) -> TickTable:
-    """Store the archive's trades that the table lacks; bad lines go to rejected_lines.
+def backfill(warehouse: Warehouse, archive: str, load: Batch | None = None) -> TickTable:
+    """Add the archive's new trades to archived_ticks, which is laid out by product and date.
 
     Lines have no arrival order, so of several versions of a trade the one with the lowest
-    sequence is kept. Repeating a `load` adds nothing to either table.
+    sequence is kept. No trade is ever stored twice. Bad lines go to rejected_lines. A named
+    `load` that has finished before isn't read again, so it doesn't repeat those either.
     """
-    table = table or archived_ticks(warehouse)
-    checked = decode.check_frames(read_archive(warehouse.spark, archive))
-    relevant = checked.where(F.isnotnull("reason") | decode.is_valid_tick())
-    text_if_rejected = F.when(F.isnotnull("reason"), F.col("value"))
-    lines = materialize(relevant.withColumn("value", text_if_rejected), "checked-lines")
-    rejects = warehouse.log("rejected_lines", "value string, reason string")
+    table = warehouse.ticks("archived_ticks", BY_PRODUCT_AND_DATE)
+    if table.version().has(load):
+        return table
+    screened = decode.screen_frames(read_archive(warehouse.spark, archive))
+    lines = materialize(screened.where(F.isnotnull("reason") | decode.is_valid_tick()), "lines")
+    rejects = warehouse.table("rejected_lines", "value string, reason string")
     rejects.append(decode.rejected_frames(lines), load)
-    table.append(constraints.first_versions(table.unseen(decode.valid_ticks(lines))))
+    ticks = decode.valid_ticks(lines)
+    table.append(not_among(constraints.first_versions(ticks), table.around(ticks)), load)
     return table

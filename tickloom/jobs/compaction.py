@@ -1,52 +1,63 @@
 """Rewrite the small files that frequent appends leave behind into few large ones."""
 
-from pyspark.sql import DataFrame, Row
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.sources import files
 from tickloom.sources.tables import Table
 
-# A little under Parquet's row group size, so that a file is one row group.
-TARGET_FILE_BYTES = 96 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the partitions whose number of files can be at least halved.
+    """Rewrite each partition's small files where that at least halves their number.
 
     The new files replace the old only once they are shown to hold the same rows, and an
-    interruption at any point leaves the table complete.
+    interruption at any point leaves the table complete. Large files are never read.
+    """
+    base, old, new = table.version(), [], []
+    order = table.key or table.schema.names
+    for bins, segments in _plan(table, base.segments, target_bytes).items():
+        packed = (
+            table.placed(table.scan(segments))
+            .repartition(*table.layout, F.pmod(F.hash(*order), F.lit(bins)))
+            .sortWithinPartitions(*table.layout, *order)
+        )
+        old += segments
+        new += table.write(base, packed)
+    if old:
+        require_same_rows(table.scan(old), table.scan(new))
+        table.commit(base, new, old)
+
+
+def require_same_rows(before: DataFrame, after: DataFrame) -> None:
+    """Raise unless row counts and the sums of row hashes agree, which no order changes."""
+    signed = [
+        rows.selectExpr(f"{sign} AS sign", "CAST(xxhash64(*) AS DECIMAL(20, 0)) AS digest")
+        for sign, rows in ((-1, before), (1, after))
+    ]
+    drift = signed[0].union(signed[1]).selectExpr("sum(sign)", "sum(sign * digest)").first()
+    if any(drift):
+        raise RuntimeError(f"the rewritten rows differ; their number changed by {drift[0]}")
+
+
+def _plan(table: Table, segments: Sequence[str], target_bytes: int) -> dict[int, list[str]]:
+    """The segments to rewrite, by the number of files that their partition will get.
+
+    That number is a power of two, so a few jobs cover partitions of every size.
     """
-    table.open()
-    names = table.partition_names
-    rows = table.scan().select("*", "_metadata.file_path", "_metadata.file_size")
-    plan = broadcast_if_small(
-        rows.select(*names, "file_path", "file_size")
-        .distinct()
-        .groupBy(*names)
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("file_size") / target_bytes).alias("bins"))
-        .where("files >= 2 * bins")
-        .select(F.struct(*names).alias("place"), "bins")
-    )
-    if plan.isEmpty():
-        return
-    crowded = rows.where(table.partition_filter(plan.select("place.*")))
-    # A file goes to one bin as a whole, which keeps its run of keys together.
-    packed = (
-        crowded.join(plan, F.struct(*names) == F.col("place"))
-        .repartition(*names, F.pmod(F.xxhash64("file_path"), F.col("bins")))
-        .select(*table.schema.names, *names)
-        .sortWithinPartitions(*names, *table.key)
-    )
-
-    def verify(rewritten: DataFrame) -> None:
-        before, after = (_fingerprint(side, table) for side in (crowded, rewritten))
-        if before != after:
-            raise RuntimeError(f"compacting {table.name} would turn {before} into {after}")
-
-    table.replace_partitions(packed, verify=verify)
-
-
-def _fingerprint(rows: DataFrame, table: Table) -> Row:
-    """The number of rows and the sum of their hashes, which no order of rows changes."""
-    digest = F.xxhash64(*table.schema.names).cast("decimal(38, 0)")
-    return rows.agg(F.count("*").alias("rows"), F.sum(digest).alias("checksum")).first()
+    small = defaultdict(list)
+    for segment in segments:
+        count, size = files.usage(table.spark, table.folder(segment))
+        if size < count * target_bytes / 4:
+            small[segment.partition("/")[2]].append((segment, count, size))
+    plan = defaultdict(list)
+    for members in small.values():
+        names, counts, sizes = zip(*members)
+        bins = 2 ** (sum(sizes) // target_bytes).bit_length()
+        if sum(counts) >= 2 * bins:
+            plan[bins] += names
+    return plan

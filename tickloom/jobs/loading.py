@@ -1,32 +1,38 @@
-"""Load typed batches from an ingester's buffer into the tick table."""
+"""Load typed batches from an ingester's buffer into the tick table.
+
+Any load can be repeated without changing the tick table. Name it with `load` so that its
+refused rows aren't quarantined a second time either.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.feed import constraints
-from tickloom.schemas import STAGED_TICKS, TICK_COLUMNS, TICK_KEY, schema_of
+from tickloom.schemas import MATCH_KEY, STAGED_TICKS, TICK_COLUMNS, TICK_KEY, TICKS, schema_of
 from tickloom.sources.scratch import materialize, save
-from tickloom.sources.tick_table import TickStore
+from tickloom.sources.tables import Batch, Table
+from tickloom.sources.tick_table import TickStore, not_among
 from tickloom.sources.warehouse import Warehouse
 
 REFUSED = T.StructType([*STAGED_TICKS, *schema_of({"bad_column": "string", "reason": "string"})])
 
 
-def quarantine(warehouse: Warehouse, staged: DataFrame, load: int = 0) -> None:
-    """Keep the rows that break a constraint, with the reason, in the table refused_ticks."""
-    warehouse.log("refused_ticks", REFUSED).append(constraints.refused(staged), load)
+def quarantine(warehouse: Warehouse) -> Table:
+    """Where the rows that break a constraint are kept, each with its reason."""
+    return warehouse.table("refused_ticks", REFUSED)
 
 
 def new_ticks(table: TickStore, staged: DataFrame) -> DataFrame:
     """For each key that isn't stored yet, the first admissible row that was flushed."""
-    return constraints.first_versions(table.unseen(constraints.admitted(staged)), "batch_id")
+    admitted = constraints.admitted(staged)
+    return not_among(constraints.first_versions(admitted, "batch_id"), table.around(admitted))
 
 
 def append_staged(
-    warehouse: Warehouse, staged: DataFrame, load: int = 0, strict: bool = False
+    warehouse: Warehouse, staged: DataFrame, load: Batch | None = None, strict: bool = False
 ) -> None:
-    """Add new trades and leave stored ones as they are. Repeating a `load` adds nothing.
+    """Add new trades and leave stored ones as they are.
 
     With `strict`, a key that repeats or is already stored fails the load before it writes.
     """
@@ -34,11 +40,11 @@ def append_staged(
     new = new_ticks(table, staged)
     if strict:
         constraints.require_distinct_new_keys(constraints.admitted(staged), new)
-    quarantine(warehouse, staged, load)
+    quarantine(warehouse).append(constraints.refused(staged), load)
     table.append(new)
 
 
-def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: int = 0) -> DataFrame:
+def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: Batch | None = None) -> DataFrame:
     """Make the last flushed version of each trade the stored one.
 
     Returns the keys that changed, with their action, 'inserted' or 'updated'. Only partitions
@@ -49,20 +55,20 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: int = 0) -> Dat
     stored = table.around(admitted).select(*TICK_KEY, F.struct(*TICK_COLUMNS).alias("stored"))
     changes = (
         constraints.last_versions(admitted, "batch_id")
-        .join(stored, list(TICK_KEY), "left")
+        .join(stored, list(MATCH_KEY), "left")
         .where(~F.struct(*TICK_COLUMNS).eqNullSafe(F.col("stored")))
         .select(*TICK_COLUMNS, F.expr("IF(stored IS NULL, 'inserted', 'updated') AS action"))
     )
     changes = materialize(changes, "tick-changes")
-    quarantine(warehouse, staged, load)
+    quarantine(warehouse).append(constraints.refused(staged), load)
     table.upsert(changes)
     return changes.select(*TICK_KEY, "action")
 
 
 def reset_ticks(warehouse: Warehouse) -> None:
-    """Drop the tick table with its data, create it anew, and check that it is as declared."""
+    """Drop the tick table's rows, and check that it is empty and as declared."""
     rows = warehouse.ticks().reset().read()
-    if rows.schema != warehouse.ticks().schema or not rows.isEmpty():
+    if rows.schema != TICKS or not rows.isEmpty():
         raise RuntimeError("the tick table isn't empty with its declared columns after a reset")
 
 
@@ -70,7 +76,7 @@ def screen_staged(staged: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
     """Write the admitted and the refused rows to two new tables, and check that none is lost."""
     admitted = save(constraints.admitted(staged), f"{output}/admitted")
     refused = save(constraints.refused(staged), f"{output}/refused")
-    written, given = admitted.count() + refused.count(), staged.count()
+    written, given = admitted.select().union(refused.select()).count(), staged.count()
     if written != given:
         raise RuntimeError(f"{given} rows were screened, but {written} were written")
     return admitted, refused

@@ -12,8 +12,8 @@ from tickloom.feed import decode, health
 from tickloom.operators.panel import Block, Panel
 from tickloom.schemas import LEAD_PRODUCT, TICK_KEY, schema_of
 from tickloom.sources.scratch import materialize, save
+from tickloom.sources.tables import Batch
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batches import MicroBatch
 from tickloom.streaming.ingest import Ingest, reject_log
 
 
@@ -37,7 +37,7 @@ def write_price_report(ticks: DataFrame, output: str, lead: str = LEAD_PRODUCT)
 def correlate_feed(frames: DataFrame, warehouse: Warehouse, output: str) -> DataFrame:
     """Ingest frames as one batch, then write the correlations of all that the table holds."""
     table = warehouse.ticks()
-    Ingest(table, reject_log(warehouse)).process(frames, MicroBatch(output, 0))
+    Ingest(table, reject_log(warehouse)).store(decode.screen_frames(frames), Batch(output))
     pairs = correlation.level_correlations(alignment.align(table.read()))
     return save(correlation.below_diagonal(pairs), output)
 

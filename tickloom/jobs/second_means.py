@@ -1,19 +1,19 @@
 """The per-second rebased means as a table that late batches can be worked into."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.analytics import prices
+from tickloom.feed import constraints
 from tickloom.functions.ticks import is_timed
-from tickloom.functions.times import epoch_micros, from_epoch_micros, to_micros
 from tickloom.jobs.loading import new_ticks, quarantine
 from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.ranges import during, time_ranges
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import by_date
+from tickloom.sources.tables import Batch, by_date
 from tickloom.sources.warehouse import Warehouse
 
-_SECOND = ["product_id", "time_s"]
+_SECOND = ["time_s", "product_id"]
 _USED = (*TICK_KEY, "time", "price")
 
 
@@ -21,14 +21,14 @@ class SecondMeans:
     """The means of a warehouse's tick table, and the baselines they were rebased to."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
         self.ticks = warehouse.ticks()
+        self.refused = quarantine(warehouse)
         self.means = warehouse.table(
             "second_means",
             "product_id string, time_s timestamp_ntz, tick_count bigint, price double,"
             " price_norm double",
             key=_SECOND,
-            partitions=[by_date("time_s")],
+            layout=by_date("time_s"),
         )
         self.baselines = warehouse.table(
             "baselines", "product_id string, trade_id bigint, price_earliest double", ["product_id"]
@@ -37,19 +37,19 @@ class SecondMeans:
     def build(self) -> None:
         """Compute both tables from all stored ticks."""
         ticks = self.ticks.read()
-        self.baselines.reset().append(prices.baselines(ticks))
-        self.means.reset().append(prices.rebase(prices.second_means(ticks), self.baselines.read()))
+        self.baselines.overwrite(prices.baselines(ticks))
+        self.means.overwrite(prices.rebase(prices.second_means(ticks), self.baselines.read()))
 
-    def refresh(self, staged: DataFrame, load: int = 0) -> None:
+    def refresh(self, staged: DataFrame, load: Batch | None = None) -> None:
         """Store the staged ticks that are new, and redo only the means that they change.
 
         Those are the seconds they fall in, and all of a product that got an earlier first trade.
         The ticks are stored last, so an interrupted refresh finds them new again.
         """
-        quarantine(self.warehouse, staged, load)
-        added = materialize(new_ticks(self.ticks, staged), "added-ticks")
-        if added.isEmpty():
+        if self.ticks.version().has(load):
             return
+        self.refused.append(constraints.refused(staged), load)
+        added = materialize(new_ticks(self.ticks, staged), "added-ticks")
         known = self.baselines.read()
         moved = broadcast_if_small(
             prices.baselines(added)
@@ -59,8 +59,15 @@ class SecondMeans:
         )
         firsts = known.join(moved, "product_id", "left_anti").unionByName(moved)
 
-        touched = added.where(is_timed()).select("product_id", prices.nearest_second()).distinct()
-        recomputed = prices.second_means(self._stored_in(touched).unionByName(added.select(*_USED)))
+        seconds = added.where(is_timed()).select("product_id", prices.nearest_second())
+        touched = broadcast_if_small(seconds.distinct())
+        neighbours = (
+            self.ticks.read()
+            .where(during("time", time_ranges(added, margin_s=1)))
+            .select(*_USED, prices.nearest_second())
+            .join(touched, _SECOND, "left_semi")
+        )
+        recomputed = prices.second_means(neighbours.select(*_USED).union(added.select(*_USED)))
         only_rebased = (
             self.means.read()
             .drop("price_norm")
@@ -68,20 +75,9 @@ class SecondMeans:
             .join(touched, _SECOND, "left_anti")
         )
         self.means.upsert(prices.rebase(recomputed.unionByName(only_rebased), firsts))
-        self.baselines.upsert(moved)
-        self.ticks.append(added)
+        self.baselines.overwrite(firsts)
+        self.ticks.append(added, load)
 
     def read(self) -> DataFrame:
+        """The means as they stand."""
         return self.means.read()
-
-    def _stored_in(self, seconds: DataFrame) -> DataFrame:
-        """The stored ticks of those seconds; their range of time lets the scan skip the rest."""
-        micros = epoch_micros("time_s")
-        bounds = seconds.agg(F.min(micros) - to_micros(1), F.max(micros) + to_micros(1)).first()
-        start, end = (from_epoch_micros(F.lit(bound).cast("long")) for bound in bounds)
-        return (
-            self.ticks.read(F.col("time").between(start, end))
-            .select(*_USED, prices.nearest_second())
-            .join(broadcast_if_small(seconds), _SECOND, "left_semi")
-            .select(*_USED)
-        )

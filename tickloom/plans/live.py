@@ -60,7 +60,7 @@ def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Live one-minute candles from the raw feed, counting each trade once."""
     house = Warehouse.scratch(spark, "live-candles")
     candles, landing = views.MinuteCandles(house), house.path("landing")
-    job = Ingest(house.ticks(), reject_log(house), on_new_ticks=candles.update)
+    job = Ingest(house.ticks(), reject_log(house), view=candles)
     for _ in land_in_waves(read_frames(spark, folder), "frame_id", landing):
         drain(job.start(stream_landed(spark, landing), house.path("checkpoint"), UNTIL_DRAINED))
     return candles.read()

@@ -33,6 +33,8 @@ TICK_FIELDS: Mapping[str, str] = {
 }
 TICK_COLUMNS = tuple(TICK_FIELDS)
 TICK_KEY = ("product_id", "trade_id")
+# The same key for joins and windows, which sort fastest when the first column decides.
+MATCH_KEY = ("trade_id", "product_id")
 MEASURES = tuple(name for name, tag in TICK_FIELDS.items() if tag == "double")
 
 # The longest product_id or side that the tick table takes, in code points.

@@ -1,11 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_local
+from tickloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,22 +18,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+    context.setCheckpointDir(files.temporary_folder(spark, tempfile.gettempdir(), "tickloom"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, uniquely named folder that is removed again when the application ends."""
-    file_system, path = _resolve(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+    """Make a new folder in the shared one that lasts as long as the application."""
+    return files.temporary_folder(spark, shared_folder(spark), label)
 
 
 def save(rows: DataFrame, location: str) -> DataFrame:
@@ -54,8 +45,3 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,113 +1,103 @@
-"""Partitioned Parquet tables in the Spark catalog, with writes that can be safely repeated.
+"""Parquet tables that change all at once or not at all.
 
-The catalog prunes partitions before any file is listed, so a small change to a huge table only
-touches the partitions it concerns. Each table must have one writer at a time.
+Plain Parquet can't replace rows safely: an overwrite that is interrupted loses them. So every
+write here is an ordinary Spark write into a new folder, followed by one small file that lists
+the folders which now make up the table:
+
+    data/<version>-<random>/<partition>=<value>/*.parquet
+    versions/<version>.json
+
+A job that dies before that file appears has changed nothing. A table takes one writer at a time.
 """
 
-import secrets
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import Self
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.placement import cached
+from tickloom.sources import files
 
-# Table properties: on a pending table once it is whole, and on its target once it is applied.
-_COMPLETE = "tickloom.complete"
-_APPLIED = "tickloom.applied"
+# Partition names, and the SQL that derives their values, which must be plain folder names.
+Layout = Mapping[str, str]
 
+# Spark's folder name for a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
-class Partition:
-    """A partition column that the table derives from its rows and doesn't show to readers."""
 
-    name: str
-    sql_type: str
-    expression: str
+def by_date(column: str) -> Layout:
+    """A partition for each UTC date of a time column."""
+    return {"trade_date": f"CAST({column} AS DATE)"}
+
+
+class Batch(NamedTuple):
+    """One of a writer's numbered writes. A table takes it once, however often it is offered."""
+
+    writer: str
+    number: int = 0
 
 
-def by_date(column: str) -> Partition:
-    """Partition by the UTC date of a time column."""
-    return Partition("trade_date", "date", f"CAST({column} AS DATE)")
+class Version(NamedTuple):
+    """A table's state: its segments, and the last batch it took from each writer.
+
+    A segment is the relative folder that holds one write's files for one partition.
+    """
+
+    number: int
+    segments: Sequence[str]
+    batches: Mapping[str, int]
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+
+    def segments_of(self, partitions: Collection[str] | None) -> list[str]:
+        """The segments with those values of the first partition column, or all of them."""
+        if partitions is None:
+            return list(self.segments)
+        return [s for s in self.segments if s.split("/")[1].partition("=")[2] in partitions]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A managed table. `key` names the columns that identify a row and order it within files."""
+    """The table at `location`, empty until it is written. `key` identifies and orders rows."""
 
     spark: SparkSession
-    name: str
+    location: str
     schema: StructType
-    key: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
-
-    @property
-    def partition_names(self) -> list[str]:
-        return [partition.name for partition in self.partitions]
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def open(self) -> Self:
-        """Create the table if it is missing, or finish what an interrupted writer left."""
-        if not self.exists():
-            self._create()
-            return self
-        if self.partitions:
-            self.spark.catalog.recoverPartitions(self.name)
-        self._apply_pending()
-        return self
+    key: Sequence[str] = ()
+    layout: Layout = field(default_factory=dict)
 
-    def reset(self) -> Self:
-        """Drop the table with its rows, if there is one, and create it empty."""
-        for table in (self._pending, self):
-            table._drop()
-        return self.open()
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` may also use the partition columns."""
-        rows, pending = self.scan(), self._pending
-        if pending._property(_COMPLETE) is not None:
-            newer = pending.scan()
-            rows = rows.where(~self.partition_filter(newer)).unionByName(newer)
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
-
-    def scan(self) -> DataFrame:
-        """The table's files as they are now, with the partition columns."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def has_partitions(self) -> bool:
-        """Whether anything was ever written to a partitioned table; reads no data."""
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}").first() is not None
-
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that `rows` belong in."""
-        return self.partition_filter(self.placed(rows))
-
-    def partition_filter(self, places: DataFrame) -> Column:
-        """A filter, never null, for the values of the partition columns found in `places`."""
-        names = self.partition_names
-        if not names:
-            return F.lit(True)
-        label = F.to_json(F.struct(*names)) if len(names) > 1 else F.col(names[0])
-        found = [value for (value,) in places.select(*names).distinct().select(label).collect()]
-        listed = label.isNotNull() & label.isin([value for value in found if value is not None])
-        return listed | label.isNull() if None in found else listed
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows as they are now; files outside `partitions` aren't even listed."""
+        return self.scan(self.version().segments_of(partitions))
 
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, by name and in the declared types, and the partition columns."""
-        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
-        derived = (f"CAST({p.expression} AS {p.sql_type}) AS {p.name}" for p in self.partitions)
-        return rows.selectExpr(*typed).selectExpr("*", *derived)
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that `rows` belong in; None if the table has none."""
+        if not self.layout:
+            return None
+        return {value for (value,) in rows.select(self.partition_value()).distinct().collect()}
+
+    def partition_value(self) -> Column:
+        """A row's value of the first partition column, as its folder spells it."""
+        first = next(iter(self.layout.values()))
+        return F.expr(f"coalesce(nullif(string({first}), ''), '{_NO_VALUE}')")
 
-    def append(self, rows: DataFrame, write_size: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, write_size: int | None = None
+    ) -> None:
         """Add rows by column name, at most `write_size` of them to a file."""
-        writer = _writer(self._clustered(rows)).option("maxRecordsPerFile", write_size or 0)
-        writer.insertInto(self.name)
+        base = self.version()
+        if not base.has(batch):
+            self.commit(base, self.write(base, self._clustered(rows), write_size), (), batch)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        base = self.version()
+        self.commit(base, self.write(base, self._clustered(rows)), base.segments)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, replacing those with the same key. A key must keep to one partition."""
@@ -121,82 +111,112 @@ class Table:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        mark: str = "",
+        batch: Batch | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(stored rows, changes)`.
+        """Rewrite just the partitions that `changes` fall in, as `combine(stored, changes)`."""
+        base = self.version()
+        if base.has(batch):
+            return
 
-        A merge with the same non-empty `mark` as the one before it is skipped, which lets a
-        replayed micro-batch add to a sum only once.
+        def rewrite(segments: Sequence[str], changes: DataFrame) -> None:
+            merged = self._clustered(combine(self.scan(segments), changes))
+            self.commit(base, self.write(base, merged), segments, batch)
+
+        changes = changes.select(*self.schema.names)
+        if self.layout and base.segments:
+            with cached(changes):
+                rewrite(base.segments_of(self.partitions_of(changes)), changes)
+        else:
+            rewrite(base.segments, changes)
+
+    def reset(self) -> Self:
+        """Drop all rows, forget all batches, and vacuum. The table needn't exist."""
+        base = self.version()
+        self.commit(base._replace(batches={}), (), base.segments)
+        self.vacuum()
+        return self
+
+    def vacuum(self, keep_versions: int = 1) -> list[str]:
+        """Remove what this process wrote and the last versions no longer use.
+
+        Unused files of other runs are never deleted. Their locations are returned instead, for
+        whoever is in charge of retention.
         """
-        self._apply_pending()
-        if mark and self._property(_APPLIED) == mark:
-            return
-        with cached(changes.select(*self.schema.names)) as changes:
-            merged = combine(self.read(self.partitions_of(changes)), changes)
-            self.replace_partitions(self._clustered(merged), mark)
+        names = files.names_in(self.spark, f"{self.location}/versions")
+        if not names:
+            return []
+        oldest = self._load(names[-keep_versions:][0])
+        used = {segment.split("/")[0] for segment in oldest.segments}
+        unused = [f"{self.location}/versions/{name}" for name in names[:-keep_versions]] + [
+            f"{self.location}/data/{name}"
+            for name in files.names_in(self.spark, f"{self.location}/data")
+            if name not in used and name < _label(oldest.number + 1)
+        ]
+        return [location for location in unused if not files.discard(self.spark, location)]
+
+    def version(self) -> Version:
+        """The latest committed state."""
+        names = files.names_in(self.spark, f"{self.location}/versions")
+        return self._load(names[-1]) if names else Version(0, (), {})
+
+    def folder(self, segment: str) -> str:
+        """Where a segment's files are."""
+        return f"{self.location}/data/{segment}"
+
+    def scan(self, segments: Sequence[str]) -> DataFrame:
+        """The rows of those segments, committed or not."""
+        rows = self.spark.read.schema(self.schema).parquet(*map(self.folder, segments))
+        # Knowing that there are no rows lets Spark drop the joins and unions with them.
+        return rows if segments else rows.limit(0)
 
-    def replace_partitions(
-        self, placed: DataFrame, mark: str = "", verify: Callable[[DataFrame], None] | None = None
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns, by name and in the declared types, and the partition columns."""
+        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
+        derived = (f"{expression} AS {name}" for name, expression in self.layout.items())
+        return rows.selectExpr(*typed).selectExpr("*", *derived)
+
+    def write(self, base: Version, placed: DataFrame, write_size: int | None = None) -> list[str]:
+        """Write `placed` rows as new segments, which count only once they are committed."""
+        folder = files.new_location(f"{self.location}/data", _label(base.number + 1))
+        options = {
+            "maxRecordsPerFile": write_size or 0,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        placed.write.options(**options).partitionBy(*self.layout).parquet(folder)
+        segments = [folder.rpartition("/")[2]]
+        for _ in self.layout:
+            segments = [
+                f"{parent}/{name}"
+                for parent in segments
+                for name in files.names_in(self.spark, self.folder(parent))
+            ]
+        return segments
+
+    def commit(
+        self,
+        base: Version,
+        added: Iterable[str],
+        removed: Iterable[str],
+        batch: Batch | None = None,
     ) -> None:
-        """Make `placed` rows the whole content of their partitions, all of them or none.
+        """Publish the version after `base`; FileExistsError if another writer already has."""
+        segments = sorted({*base.segments, *added}.difference(removed))
+        batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
+        version = Version(base.number + 1, segments, batches)
+        name, text = f"{_label(version.number)}.json", json.dumps(version._asdict())
+        files.publish_text(self.spark, f"{self.location}/versions", name, text)
 
-        Overwriting a partition isn't atomic, so the rows first go to a pending table, which is
-        declared complete once `verify` has passed it. From then on `read` prefers it, and the
-        next writer finishes the overwrite if this one doesn't.
-        """
-        self._apply_pending()
-        pending = self._pending
-        pending._create()
-        _writer(placed).insertInto(pending.name)
-        if verify:
-            verify(pending.scan())
-        pending._set_property(_COMPLETE, mark)
-        self._apply_pending()
-
-    @property
-    def _pending(self) -> Self:
-        return replace(self, name=f"{self.name}__pending")
-
-    def _apply_pending(self) -> None:
-        pending = self._pending
-        if not pending.exists():
-            return
-        mark = pending._property(_COMPLETE)
-        if mark is not None:
-            in_order = pending.scan().sortWithinPartitions(*self.partition_names, *self.key)
-            _writer(in_order).insertInto(self.name, overwrite=True)
-            if mark:
-                self._set_property(_APPLIED, mark)
-        pending._drop()
+    def _load(self, name: str) -> Version:
+        text = files.read_text(self.spark, f"{self.location}/versions/{name}")
+        return Version(**json.loads(text))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered into few, sorted files; Spark splits a partition that is too large."""
-        gathered = self.placed(rows).hint("rebalance", *self.partition_names)
-        order = [*self.partition_names, *self.key]
+        gathered = self.placed(rows).hint("rebalance", *self.layout)
+        order = [*self.layout, *self.key]
         return gathered.sortWithinPartitions(*order) if order else gathered
 
-    def _create(self) -> None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
-        layout = ", ".join(f"{p.name} {p.sql_type}" for p in self.partitions)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
-            + (f" PARTITIONED BY ({layout})" if layout else "")
-        )
-
-    def _drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-
-    def _property(self, name: str) -> str | None:
-        if not self.exists():
-            return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(name)
-
-    def _set_property(self, name: str, value: str) -> None:
-        statement = f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = :value)"
-        self.spark.sql(statement, {"value": value})
-
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    # With an attempt id of its own, a job can't commit task files that a crashed one left.
-    return rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+def _label(number: int) -> str:
+    """A version number that sorts as text."""
+    return f"{number:012d}"

@@ -1,78 +1,58 @@
 """The Parquet tick table, in which (product_id, trade_id) never repeats."""
 
-from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.schemas import TICK_KEY, TICKS
-from tickloom.sources.tables import Partition, Table, by_date
+from tickloom.operators.ranges import within
+from tickloom.schemas import MATCH_KEY
+from tickloom.sources.tables import Layout, Table, by_date
 
 # Laid out by key, a trade has one possible place whatever its time says, so checking or
 # correcting it touches one partition. Ids rise with time, so time filters still skip row groups.
-BY_KEY = (Partition("id_block", "bigint", "shiftright(trade_id, 24)"),)
+BY_KEY: Layout = {"id_block": "shiftright(trade_id, 24)"}
 
-# For archives that are read a product and a day at a time. The encoding keeps odd ids intact.
-BY_PRODUCT_AND_DATE = (Partition("product", "string", "url_encode(product_id)"), by_date("time"))
+# For archives that are read a product and a day at a time. Odd ids may share a folder.
+BY_PRODUCT_AND_DATE: Layout = {
+    "product": "upper(regexp_replace(product_id, '[^A-Za-z0-9-]', '_'))",
+    **by_date("time"),
+}
 
-# Beyond this many id ranges a load is checked against whole partitions instead.
-_MAX_RANGES = 256
+# Id ranges are gathered per group of products, which bounds their number whatever the ids are.
+_PRODUCT_GROUPS = 1_024
 
 
 class TickStore(Protocol):
-    """What the ingest needs of the place where ticks are kept."""
+    """What a load needs of the place where ticks are kept."""
 
-    def open(self) -> "TickStore":
-        """Create the table if it is missing."""
-
-    def reset(self) -> "TickStore":
+    def reset(self) -> Self:
         """Drop the table and create it empty."""
 
-    def unseen(self, ticks: DataFrame) -> DataFrame:
-        """The rows whose key isn't stored."""
+    def around(self, ticks: DataFrame) -> DataFrame:
+        """Stored rows that include all those whose key is among `ticks`."""
 
-    def append(self, rows: DataFrame, write_size: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, write_size: int | None = None) -> None:
         """Add rows with new, distinct keys, in writes of at most `write_size` rows."""
 
 
-@dataclass(frozen=True)
 class TickTable(Table):
     """The 15 tick columns. The first partition column must follow from the key alone."""
 
-    schema: StructType = TICKS
-    key: tuple[str, ...] = TICK_KEY
-    partitions: tuple[Partition, ...] = BY_KEY
-
-    def unseen(self, ticks: DataFrame) -> DataFrame:
-        """The rows whose key isn't stored. `ticks` is evaluated twice."""
-        if not self.has_partitions():
-            return ticks
-        return ticks.join(self.around(ticks), list(TICK_KEY), "left_anti")
-
     def around(self, ticks: DataFrame) -> DataFrame:
         """The stored rows in the id ranges that `ticks` span: all they could collide with."""
-        first = self.partitions[0]
-        placed = ticks.withColumn(first.name, F.expr(first.expression))
-        spans = placed.groupBy(first.name, "product_id").agg(
-            F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+        if not self.version().segments:
+            return self.scan(())
+        group = F.expr(f"pmod(hash(product_id), {_PRODUCT_GROUPS})")
+        spans = (
+            ticks.groupBy(self.partition_value().alias("partition"), group)
+            .agg(F.expr("min(trade_id) AS low"), F.expr("max(trade_id) AS high"))
+            .collect()
         )
-        ranges = spans.limit(_MAX_RANGES + 1).collect()
-        if len(ranges) <= _MAX_RANGES:
-            places, inside = {row[first.name] for row in ranges}, _within(ranges)
-        else:
-            places = {place for (place,) in placed.select(first.name).distinct().collect()}
-            inside = F.lit(True)
-        # An empty partition value is stored as null.
-        return self.read((F.col(first.name).isin(*places) | F.isnull(first.name)) & inside)
-
-
-def _within(ranges: list[Row]) -> Column:
-    """A filter that Parquet can skip pages by. Hexadecimal literals need no escaping."""
-    terms = (
-        f"(product_id = CAST(X'{row.product_id.encode().hex()}' AS STRING)"
-        f" AND trade_id >= {row.low}L AND trade_id <= {row.high}L)"
-        for row in ranges
-    )
-    return F.expr(" OR ".join(terms) or "false")
+        stored = self.read({span.partition for span in spans})
+        return stored.where(within("trade_id", [(span.low, span.high) for span in spans]))
+
+
+def not_among(ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ticks whose key isn't in `stored`."""
+    return ticks.join(stored, list(MATCH_KEY), "left_anti").select(*ticks.columns)

@@ -1,74 +1,44 @@
-"""A folder of tables, registered as one database in the Spark catalog."""
+"""A folder of tables."""
 
-import atexit
-import hashlib
 from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.sources.logs import BatchLog
+from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import Partition, Table
+from tickloom.sources.tables import Layout, Table
 from tickloom.sources.tick_table import BY_KEY, TickTable
 
 
 class Warehouse:
-    """Hands out the tables under `location`, creating each when it is first asked for.
+    """Hands out the tables under `location`. They need no catalog to be found again."""
 
-    To find them again from another application, the session needs a persistent catalog such as
-    a Hive metastore. Without `database`, the name is derived from the location.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        digest = hashlib.sha256(self.location.encode()).hexdigest()[:16]
-        self.database = database or f"tickloom_{digest}"
-        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location"
-        spark.sql(statement, {"location": self.location})
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A new warehouse in the shared folder that lasts as long as the application."""
-        warehouse = cls(spark, scratch_folder(spark, label))
-        atexit.register(warehouse._unregister)
-        return warehouse
+        return cls(spark, scratch_folder(spark, label))
 
     def path(self, name: str) -> str:
-        """A place beside the tables for a checkpoint, an archive or other plain files."""
-        return f"{self.location}/files/{name}"
+        """The place of a table, or of a checkpoint, an archive or other plain files."""
+        return f"{self.location}/{name}"
 
-    def ticks(self, name: str = "ticks", layout: Sequence[Partition] = BY_KEY) -> TickTable:
-        return TickTable(self.spark, self._qualified(name), partitions=tuple(layout)).open()
+    def ticks(self, name: str = "ticks", layout: Layout = BY_KEY) -> TickTable:
+        """A tick table, which must be asked for with the same layout every time."""
+        return TickTable(self.spark, self.path(name), TICKS, TICK_KEY, layout)
 
     def table(
-        self,
-        name: str,
-        schema: StructType | str,
-        key: Sequence[str],
-        partitions: Sequence[Partition] = (),
-    ) -> Table:
-        declared = _struct(schema)
-        return Table(self.spark, self._qualified(name), declared, (*key,), (*partitions,)).open()
-
-    def log(
         self,
         name: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        partitions: Sequence[Partition] = (),
-    ) -> BatchLog:
-        return BatchLog(self.spark, self._qualified(name), _struct(schema), key, partitions).open()
-
-    def _qualified(self, name: str) -> str:
-        return f"{self.database}.{name}"
-
-    def _unregister(self) -> None:
-        if SparkSession.getActiveSession() is self.spark:
-            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        layout: Layout | None = None,
+    ) -> Table:
+        """Any other table; `schema` may be a DDL string."""
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Table(self.spark, self.path(name), declared, key, layout or {})

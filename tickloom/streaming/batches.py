@@ -1,31 +1,23 @@
 """Triggers, and streaming queries that handle one micro-batch at a time."""
 
-import hashlib
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.jobs.compaction import compact
+from tickloom.sources.tables import Batch, Table
+
 # Keyword arguments of DataStreamWriter.trigger.
 Trigger = Mapping[str, str | bool]
 EVERY_SECOND: Trigger = {"processingTime": "1 second"}
+WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+UPKEEP_SETTING = "spark.tickloom.streaming.upkeepBatches"
+DEFAULT_UPKEEP_BATCHES = 100
 
-class MicroBatch(NamedTuple):
-    """Identifies a batch. After a failure Spark hands over the last one again, unchanged."""
-
-    checkpoint: str
-    number: int
-
-    @property
-    def mark(self) -> str:
-        """A label that no batch of any other query has."""
-        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]}-{self.number}"
-
-
-BatchHandler = Callable[[DataFrame, MicroBatch], None]
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def start_batches(
@@ -34,15 +26,25 @@ def start_batches(
     checkpoint: str,
     trigger: Trigger = EVERY_SECOND,
     output_mode: str = "append",
+    tables: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Start or resume a query that calls `handle` at least once for every micro-batch."""
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(rows, MicroBatch(checkpoint, number)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    """Start or resume a query that calls `handle` at least once for every micro-batch.
+
+    A batch's writer is the query's id, which lasts as long as its checkpoint. The `tables`
+    that the handler writes are compacted and vacuumed now and then, between two batches.
+    """
+    spark = stream.sparkSession
+    upkeep_batches = int(spark.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
+
+    def run(rows: DataFrame, number: int) -> None:
+        handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        if (number + 1) % upkeep_batches == 0:
+            for table in tables:
+                compact(table)
+                table.vacuum(keep_versions=upkeep_batches)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_files(

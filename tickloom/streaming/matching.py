@@ -1,21 +1,23 @@
 """A nearest-time join of two live streams, either of which may run behind."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import is_priced
-from tickloom.functions.times import period_number, period_start
+from tickloom.functions.times import DAY, to_micros
 from tickloom.operators.asof import asof_join
-from tickloom.operators.placement import broadcast_if_small, cached
+from tickloom.operators.ranges import Range, during, time_ranges
 from tickloom.schemas import TICK_KEY
-from tickloom.sources.logs import BATCH, BatchLog
-from tickloom.sources.tables import by_date
+from tickloom.sources.tables import Batch, Table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batches import MicroBatch
 from tickloom.streaming.views import LiveView
 
 _TICK = (*TICK_KEY, "time", "price")
 _TICK_SCHEMA = "product_id string, trade_id bigint, time timestamp_ntz, price double"
+_MATCH_SCHEMA = f"{_TICK_SCHEMA}, matched_time timestamp_ntz, matched_price double, revision bigint"
+_BY_DAY = {"day": "unix_date(CAST(time AS DATE))"}
 
 
 def pair_streams(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -31,49 +33,39 @@ class NearestMatches(LiveView):
     """Every left tick with the right price nearest in time, at most `tolerance_s` away.
 
     A stream-stream join would need a watermark and would drop what comes after it. Here a left
-    tick is matched at once against the right ticks so far, and again whenever a new right tick
-    lands close to it. Matches are only ever appended, and the latest of each tick counts.
+    tick is matched at once against the right ticks so far (revision 0), and again whenever new
+    right ticks land close to it. Matches are only appended, and a tick's last revision counts.
     """
 
     def __init__(self, warehouse: Warehouse, tolerance_s: float = 10) -> None:
         self.tolerance_s = tolerance_s
-        self.cell_s = max(tolerance_s, 1)
-        dated = [by_date("time")]
-        self.right = warehouse.log("right_ticks", _TICK_SCHEMA, TICK_KEY, dated)
-        match_schema = f"{_TICK_SCHEMA}, matched_time timestamp_ntz, matched_price double"
-        self.matches = warehouse.log("nearest_matches", match_schema, TICK_KEY, dated)
-
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
-        new_right, new_left = rows.where("is_right"), rows.where("NOT is_right")
-        self.right.append(new_right, batch.number)
-        earlier = self._close_to(self.matches, new_right, cells=1).where(F.col(BATCH) < batch.number)
-        # A revisited tick lies within one cell of the batch, and its match within one more.
-        right = self._close_to(self.right, rows, cells=2)
-        with cached(earlier.select(*_TICK).distinct().unionByName(new_left.select(*_TICK))) as left:
-            mean = {"matched_price": F.avg("price")}
-            matched = asof_join(left, right, mean, tolerance_s=self.tolerance_s)
-            self.matches.append(matched, batch.number)
+        self.right = warehouse.table("right_ticks", _TICK_SCHEMA, ["time", *TICK_KEY], _BY_DAY)
+        match_key = ["time", *TICK_KEY, "revision"]
+        self.matches = warehouse.table("nearest_matches", _MATCH_SCHEMA, match_key, _BY_DAY)
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        new_right = rows.where("is_right")
+        self.right.append(new_right, batch)
+        base = self.matches.version()
+        if base.has(batch):
+            return
+        left = rows.where("NOT is_right").selectExpr(*_TICK, "0 AS revision")
+        if base.segments:
+            revisited = _read_during(self.matches, time_ranges(new_right, self.tolerance_s))
+            revision = f"{base.number} AS revision"
+            left = left.union(revisited.where("revision = 0").selectExpr(*_TICK, revision))
+        right = _read_during(self.right, time_ranges(left, self.tolerance_s))
+        mean = {"matched_price": F.avg("price")}
+        self.matches.append(asof_join(left, right, mean, tolerance_s=self.tolerance_s), batch)
 
     def read(self) -> DataFrame:
         revisable = ("time", "price", "matched_time", "matched_price")
-        latest = (F.max_by(name, BATCH).alias(name) for name in revisable)
+        latest = (F.max_by(name, "revision").alias(name) for name in revisable)
         return self.matches.read().groupBy(*TICK_KEY).agg(*latest)
 
-    def _close_to(self, log: BatchLog, ticks: DataFrame, cells: int) -> DataFrame:
-        """The logged rows at most that many tolerance-wide cells of time from one of the ticks."""
-        cell = period_number("time", self.cell_s)
-        occupied = ticks.select(cell.alias("cell")).distinct()
-        first, last = occupied.agg(F.min("cell"), F.max("cell")).first()
-        if first is None:
-            return log.read(F.lit(False))
-        start, end = (self._start(number) for number in (first - cells, last + cells + 1))
-        dates = F.col("trade_date").between(start.cast("date"), end.cast("date"))
-        wanted = occupied.selectExpr(f"explode(sequence(cell - {cells}, cell + {cells})) AS cell")
-        return (
-            log.read(dates & F.col("time").between(start, end))
-            .withColumn("cell", cell)
-            .join(broadcast_if_small(wanted.distinct()), "cell", "left_semi")
-        )
-
-    def _start(self, cell: int) -> Column:
-        return period_start(F.lit(cell).cast("long"), self.cell_s)
+
+def _read_during(table: Table, ranges: Sequence[Range]) -> DataFrame:
+    """At least the rows timed in those ranges, from only the days that they touch."""
+    day = to_micros(DAY)
+    days = {str(n) for first, last in ranges for n in range(first // day, last // day + 1)}
+    return table.read(days).where(during("time", ranges))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, as_column
+from tickloom.operators.placement import spread
 from tickloom.sources.landing import stream_landed
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
 from tickloom.streaming.views import LiveView
@@ -36,7 +37,7 @@ def land_in_waves(rows: DataFrame, order: ColumnOrName, folder: str) -> Iterator
     """
     waves = int(rows.sparkSession.conf.get(WAVES_SETTING, str(DEFAULT_WAVES)))
     for wave in split_in_order(rows, order, waves):
-        wave.write.mode("append").parquet(folder)
+        spread(wave).write.mode("append").parquet(folder)
         yield wave
 
 

@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import (
-    MINUTE,
-    epoch_micros,
-    from_epoch_micros,
-    micros_between,
-    to_micros,
-)
+from tickloom.feed import constraints
+from tickloom.functions.times import MINUTE, epoch_micros, micros_between, time_sql, to_micros
 from tickloom.jobs.loading import new_ticks, quarantine
 from tickloom.operators import running
 from tickloom.operators.placement import cached
 from tickloom.operators.slices import Slices
 from tickloom.schemas import STAGED_TICKS, TICK_FIELDS, TICK_KEY, schema_of
-from tickloom.sources.logs import BATCH
+from tickloom.sources.tables import Batch
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batches import MicroBatch
 from tickloom.streaming.views import LiveView
 
 
@@ -25,19 +19,18 @@ class KeyedAppend(LiveView):
     """Adds staged ticks with new keys to the tick table; its result is what it has added."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
         self.ticks = warehouse.ticks()
-        added_schema = schema_of({"batch_id": "long", **TICK_FIELDS})
-        self.added = warehouse.log("added_ticks", added_schema, TICK_KEY)
+        self.refused = quarantine(warehouse)
+        self.added = warehouse.table("added_ticks", schema_of({"batch_id": "long", **TICK_FIELDS}))
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
-        quarantine(self.warehouse, rows, batch.number)
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        self.refused.append(constraints.refused(rows), batch)
         with cached(new_ticks(self.ticks, rows)) as new:
-            self.added.append(new, batch.number)
+            self.added.append(new, batch)
             self.ticks.append(new)
 
     def read(self) -> DataFrame:
-        return self.added.read().drop(BATCH)
+        return self.added.read()
 
 
 class LateTicks(LiveView):
@@ -48,30 +41,29 @@ class LateTicks(LiveView):
 
     def __init__(self, warehouse: Warehouse, allowance_s: float = 10 * MINUTE) -> None:
         self.allowance_s = allowance_s
-        self.passed = warehouse.log("passed_ticks", STAGED_TICKS)
-        self.marks = warehouse.log("high_marks", "high_mark timestamp_ntz")
-        self.late = warehouse.log(
+        self.passed = warehouse.table("passed_ticks", STAGED_TICKS)
+        self.progress = warehouse.table("progress", "high_mark timestamp_ntz")
+        self.late = warehouse.table(
             "late_ticks",
             "batch_id bigint, product_id string, trade_id bigint, time timestamp_ntz,"
             " high_mark timestamp_ntz, behind_us bigint",
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
-        last = self.marks.read_batch(batch.number - 1).select(epoch_micros("high_mark")).first()
-        carried = from_epoch_micros(F.lit(last[0] if last else None).cast("long"))
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        mark = self.progress.read().dropna().select(epoch_micros("high_mark")).first()
+        carried = F.expr(time_sql(mark[0]) if mark else "NULL")
         late = (
             _with_high_mark(rows)
             .withColumn("high_mark", F.greatest("high_mark", carried))
             .withColumn("behind_us", micros_between("time", "high_mark"))
             .where(F.col("behind_us") > to_micros(self.allowance_s))
         )
-        self.passed.append(rows, batch.number)
-        self.late.append(late, batch.number)
-        reached = F.greatest(F.max("time"), carried)
-        self.marks.append(rows.agg(reached.alias("high_mark")), batch.number)
+        self.passed.append(rows, batch)
+        self.late.append(late, batch)
+        self.progress.overwrite(rows.agg(F.greatest(F.max("time"), carried).alias("high_mark")))
 
     def read(self) -> DataFrame:
-        return self.late.read().drop(BATCH)
+        return self.late.read()
 
 
 def _with_high_mark(staged: DataFrame) -> DataFrame:

@@ -19,10 +19,9 @@ from tickloom.functions.ticks import is_priced, is_timed, is_traded, trade_date
 from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators import spans
 from tickloom.operators.moments import MOMENTS, correlations, overlap_moments
-from tickloom.sources.logs import BATCH
-from tickloom.sources.tables import Partition, Table, by_date
+from tickloom.sources.tables import Batch, Table, by_date
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batches import EVERY_SECOND, MicroBatch, Trigger, start_batches
+from tickloom.streaming.batches import EVERY_SECOND, Trigger, start_batches
 
 
 class LiveView(ABC):
@@ -34,14 +33,20 @@ class LiveView(ABC):
         self, stream: DataFrame, checkpoint: str, trigger: Trigger = EVERY_SECOND
     ) -> StreamingQuery:
         """Start the view's query, or resume it from its checkpoint."""
-        return start_batches(self.prepare(stream), self.update, checkpoint, trigger, self.output_mode)
+        rows = self.prepare(stream)
+        return start_batches(rows, self.update, checkpoint, trigger, self.output_mode, self.tables)
+
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that the view keeps."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming steps that come before `update`."""
         return stream
 
     @abstractmethod
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         """Take in one micro-batch. Taking the last one again changes nothing."""
 
     @abstractmethod
@@ -50,7 +55,7 @@ class LiveView(ABC):
 
 
 def fold(
-    table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: MicroBatch
+    table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: Batch
 ) -> None:
     """Add a batch's partial summaries to the stored ones, exactly once."""
     table.merge(partial, lambda stored, new: merge(stored.unionByName(new)), batch.mark)
@@ -73,13 +78,13 @@ class RebasedChart(LiveView):
             "product_id string, time_s timestamp_ntz, tick_count bigint, price_sum double,"
             " price_count bigint",
             key=["product_id", "time_s"],
-            partitions=[by_date("time_s")],
+            layout=by_date("time_s"),
         )
         self.firsts = warehouse.table(
             "first_ticks", "product_id string, trade_id bigint, price double", key=["product_id"]
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         def lowest_ids(ticks: DataFrame) -> DataFrame:
             return ticks.groupBy("product_id").agg(
                 F.min("trade_id").alias("trade_id"), F.min_by("price", "trade_id").alias("price")
@@ -101,7 +106,7 @@ class RebasedChart(LiveView):
 
 
 class MinuteCandles(LiveView):
-    """One-minute candles. Pass `update` to an `Ingest` as on_new_ticks to feed it raw frames."""
+    """One-minute candles. As the `view` of an `Ingest`, they follow the raw feed."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         tick = "struct<time: timestamp_ntz, trade_id: bigint, price: double>"
@@ -110,10 +115,10 @@ class MinuteCandles(LiveView):
             f"product_id string, bar_start timestamp_ntz, first_tick {tick}, last_tick {tick},"
             " high double, low double, volume double, turnover double, tick_count bigint",
             key=["product_id", "bar_start"],
-            partitions=[by_date("bar_start")],
+            layout=by_date("bar_start"),
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         key = self.candles.key
         fold(self.candles, bars.minute_bars(rows), lambda both: bars.merge_bars(both, *key), batch)
 
@@ -135,10 +140,10 @@ class TradeBursts(LiveView):
             "product_id string, first_time timestamp_ntz, last_time timestamp_ntz,"
             " tick_count bigint, volume double",
             key=["product_id", "first_time"],
-            partitions=[by_date("first_time")],
+            layout=by_date("first_time"),
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         def merge(pieces: DataFrame) -> DataFrame:
             return spans.merge_within_dates(pieces, ["product_id"], self.pause_s)
 
@@ -161,21 +166,21 @@ class MinuteCorrelations(LiveView):
             "product_id string, minute timestamp_ntz, price_sum double, price_count bigint,"
             " low double, high double",
             key=["product_id", "minute"],
-            partitions=[by_date("minute")],
+            layout=by_date("minute"),
         )
         self.moments = warehouse.table(
             "daily_moments",
             f"day date, {MOMENTS.toDDL()}",
             key=["day", "product_a", "product_b"],
-            partitions=[Partition("month", "date", "trunc(day, 'month')")],
+            layout={"month": "trunc(day, 'month')"},
         )
-        self.published = warehouse.log(
+        self.published = warehouse.table(
             "minute_correlations",
             "product_a string, product_b string, sample_count bigint, corr double",
             key=["product_a", "product_b"],
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         def merge(levels: DataFrame) -> DataFrame:
             return levels.groupBy(*self.levels.key).agg(
                 *_sums("price_sum", "price_count"),
@@ -197,11 +202,10 @@ class MinuteCorrelations(LiveView):
         )
         self.moments.upsert(below_diagonal(overlap_moments(revised, ["day"], "minute", "level")))
         pairs = correlations(self.moments.read())
-        self.published.append(pairs.where(F.col("sample_count") >= MIN_SAMPLES), batch.number)
+        self.published.overwrite(pairs.where(F.col("sample_count") >= MIN_SAMPLES))
 
     def read(self) -> DataFrame:
-        (latest,) = self.published.read().agg(F.max(BATCH)).first()
-        return self.published.read_batch(latest or 0)
+        return self.published.read()
 
 
 class TickerBoard(LiveView):
@@ -225,7 +229,7 @@ class TickerBoard(LiveView):
             F.count("*").alias("tick_count"),
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         self.board.upsert(rows)
 
     def read(self) -> DataFrame:
@@ -254,7 +258,7 @@ class PriceAlerts(LiveView):
             "product_id string, window_start timestamp_ntz, low double, high double,"
             " tick_count bigint",
             key=["product_id", "window_start"],
-            partitions=[by_date("window_start")],
+            layout=by_date("window_start"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -270,7 +274,7 @@ class PriceAlerts(LiveView):
             .withColumn("window_start", F.col("window.start"))
         )
 
-    def update(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def update(self, rows: DataFrame, batch: Batch) -> None:
         self.alerts.upsert(rows)
 
     def read(self) -> DataFrame:
