@@ -99,6 +99,11 @@ def check_frames(frames: DataFrame) -> DataFrame:
     return checked.drop("is_object", "has_type", "bad_field_count")
 
 
+def screen_frames(frames: DataFrame) -> DataFrame:
+    """`check_frames` with the text of only the rejected frames, which makes it cheap to keep."""
+    return check_frames(frames).withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+
+
 def is_valid_tick() -> Column:
     """For checked frames: whether the frame holds a tick that can be stored."""
     return F.col("type").eqNullSafe(TICKER) & F.isnull("reason")

@@ -6,6 +6,7 @@ inside the application's JVM, which is enough for a local session.
 
 import logging
 import os
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import TICK_COLUMNS, TICK_FIELDS, TICK_KEY, TICKS
 from tickloom.session import is_local
+from tickloom.sources.tick_table import not_among
 
 URL_SETTING = "spark.tickloom.jdbc.url"
 USER_VARIABLE = "TICKLOOM_JDBC_USER"
@@ -142,13 +144,13 @@ class JdbcTickTable:
                 statement.execute(f"DROP TABLE {self.table}")
         return self.open()
 
-    def unseen(self, ticks: DataFrame) -> DataFrame:
-        """The rows whose key isn't stored. Only the id ranges that they span are fetched."""
+    def around(self, ticks: DataFrame) -> DataFrame:
+        """The stored keys in the id ranges that `ticks` span: all they could collide with."""
         spans = ticks.groupBy("product_id", F.shiftright("trade_id", _KEY_BLOCK_BITS)).agg(
             F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
         )
         ranges = [self._key_range(row.product_id, row.low, row.high) for row in spans.collect()]
-        return ticks.join(self._scan(ranges).select(*TICK_KEY), list(TICK_KEY), "left_anti")
+        return self._scan(ranges).select(*TICK_KEY)
 
     def append(self, rows: DataFrame, write_size: int | None = None) -> None:
         """Insert rows with new, distinct keys, `write_size` to a statement batch.
@@ -158,7 +160,7 @@ class JdbcTickTable:
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
-                self._insert(rows if attempt == 1 else self.unseen(rows), write_size)
+                self._insert(rows if attempt == 1 else not_among(rows, self.around(rows)), write_size)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
@@ -232,14 +234,13 @@ def connect(spark: SparkSession, url: str, table: str = "ticks") -> JdbcTickTabl
     return JdbcTickTable(spark, url, table, user, password)
 
 
-def configured_url(spark: SparkSession, folder: str) -> str:
-    """The session's database; for a local session without one, an embedded one in `folder`."""
+def scratch_table(spark: SparkSession) -> JdbcTickTable:
+    """A new, empty tick table in the session's database, or else in an embedded one."""
+    name = f"ticks_{uuid.uuid4().hex}"
     url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return url
-    if not is_local(spark):
+    if not url and not is_local(spark):
         raise ValueError(f"executors can't share an embedded database; set {URL_SETTING}")
-    return f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+    return connect(spark, url or f"jdbc:derby:memory:{name};create=true", name).reset()
 
 
 def _split(low: int, high: int, parts: int) -> Iterator[tuple[int, int]]:

@@ -58,7 +58,7 @@ def fold(
     table: Table, partial: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: Batch
 ) -> None:
     """Add a batch's partial summaries to the stored ones, exactly once."""
-    table.merge(partial, lambda stored, new: merge(stored.unionByName(new)), batch.mark)
+    table.merge(partial, lambda stored, new: merge(stored.unionByName(new)), batch)
 
 
 def _sums(*names: str) -> list[Column]:
