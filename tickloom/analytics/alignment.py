@@ -1,18 +1,19 @@
 """Put products that trade at different moments on one time axis."""
 
-from dataclasses import replace
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.prices import of_product
 from tickloom.functions.columns import steady_mean
 from tickloom.functions.ticks import is_priced
-from tickloom.functions.times import micros_between
 from tickloom.operators.asof import asof_join
-from tickloom.operators.panel import Panel
-from tickloom.operators.placement import broadcast_if_small
-from tickloom.operators.slices import SLICE, Slices
+from tickloom.operators.lookup import broadcast_if_bounded
+from tickloom.operators.panel import Block, Panel, near_times
+from tickloom.operators.slices import Slices
 from tickloom.schemas import LEAD_PRODUCT, TICK_KEY
 
 _SAMPLED_TIMES_PER_SLICE = 500
@@ -39,7 +40,7 @@ def align(ticks: DataFrame, anchor: str | None = None) -> Panel:
     Each takes its price nearest in time, which may be a later one; see `match_distances`.
     """
     priced = ticks.where(is_priced())
-    row_count, smallest = priced.agg(F.count("*"), F.min("product_id")).first()
+    row_count, smallest = _count_and_smallest(priced)
     is_anchor = F.col("product_id").eqNullSafe(smallest if anchor is None else anchor)
     points = price_points(priced).withColumn("is_anchor", is_anchor)
     return Panel(points, Slices.fit(priced, [], ["time"], row_count))
@@ -50,44 +51,56 @@ def align_sample(
 ) -> Panel:
     """Like `align`, at a uniform sample of the anchor's times that depends only on the seed.
 
-    Between two sampled times only a product's first and last point can be a match. Two scans
-    find and fetch just those, so apart from the anchor's times no tick is shuffled.
+    Ticks that can't be nearest to a sampled time are passed over where they are read, so that
+    little of a large table is shuffled.
     """
     priced = ticks.where(is_priced()).select("product_id", "time", "price")
     if anchor is None:
-        anchor = priced.agg(F.min("product_id")).first()[0]
+        anchor = _count_and_smallest(priced)[1]
     anchor_times = of_product(priced, anchor).select("time").distinct()
-    sampled = anchor_times.orderBy(F.xxhash64("time", F.lit(seed)), "time").limit(sample_size)
-    # Each interval but the first begins at a sampled time, which is the anchor's first in it.
-    intervals = Slices.at(sampled)
-    ends = (
-        intervals.assign(priced)
-        .groupBy(SLICE, "product_id")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
-        .withColumn("time", F.explode(F.array_distinct(F.array("first", "last"))))
-    )
-    is_anchor = F.col("product_id").eqNullSafe(anchor) & F.expr(f"{SLICE} > 0 AND time = first")
-    needed = ends.select("product_id", "time", is_anchor.alias("is_anchor"))
-    points = (
-        priced.join(broadcast_if_small(needed, max_rows=1_000_000), ["product_id", "time"])
-        .groupBy("product_id", "time", "is_anchor")
-        .agg(steady_mean("price").alias("price"))
-    )
-    return Panel(points, replace(intervals, cuts=intervals.cuts[::_SAMPLED_TIMES_PER_SLICE]))
+    drawn = anchor_times.orderBy(F.xxhash64("time", F.lit(seed)), "time").limit(sample_size)
+    sampled = drawn.toArrow().sort_by("time")
+
+    as_frame = ticks.sparkSession.createDataFrame
+    marks = as_frame(sampled, drawn.schema).withColumn("is_anchor", F.lit(True))
+    points = price_points(near_times(priced, sampled["time"].to_numpy()))
+    marked = points.join(broadcast_if_bounded(marks, sample_size), "time", "left")
+    cuts = sampled.take(np.arange(0, len(sampled), _SAMPLED_TIMES_PER_SLICE)[1:])
+    return Panel(marked.fillna({"is_anchor": False}), Slices.at(as_frame(cuts, drawn.schema)))
 
 
 def match_distances(panel: Panel) -> DataFrame:
     """How far, and in which direction, each product's matches lie from the anchor times."""
-    offset = F.col("offset")
+    schema = (
+        "product_id string, past bigint, exact bigint, future bigint, total double, farthest bigint"
+    )
     return (
-        panel.cells()
-        .withColumn("offset", micros_between("time", "matched_time"))
+        panel.reduce(_distances, schema)
         .groupBy("product_id")
         .agg(
-            F.count_if(offset < 0).alias("past_count"),
-            F.count_if(offset == 0).alias("exact_count"),
-            F.count_if(offset > 0).alias("future_count"),
-            F.avg(F.abs(offset)).alias("mean_distance_us"),
-            F.max(F.abs(offset)).alias("max_distance_us"),
+            F.sum("past").alias("past_count"),
+            F.sum("exact").alias("exact_count"),
+            F.sum("future").alias("future_count"),
+            F.expr("sum(total) / sum(past + exact + future) AS mean_distance_us"),
+            F.max("farthest").alias("max_distance_us"),
         )
     )
+
+
+def _distances(block: Block) -> Iterator[pa.RecordBatch]:
+    offsets = (block.matched_times - block.times).astype(np.int64)
+    yield pa.record_batch(
+        {
+            "product_id": block.products,
+            "past": (offsets < 0).sum(axis=1),
+            "exact": (offsets == 0).sum(axis=1),
+            "future": (offsets > 0).sum(axis=1),
+            "total": np.abs(offsets).sum(axis=1, dtype=np.float64),
+            "farthest": np.abs(offsets).max(axis=1),
+        }
+    )
+
+
+def _count_and_smallest(ticks: DataFrame) -> tuple[int, str | None]:
+    """The number of ticks and the smallest product_id, from one scan."""
+    return tuple(ticks.agg(F.count("*"), F.min("product_id")).first())

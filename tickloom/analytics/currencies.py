@@ -1,12 +1,12 @@
 """Value pairs in dollars, through the prices of other pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import closing, is_traded, trade_date
 from tickloom.functions.times import micros_between
 from tickloom.operators.asof import asof_join
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.lookup import broadcast_if_small, join_lookup
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.scratch import cut_lineage
 
@@ -98,19 +98,16 @@ def dollar_routes(ticks: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _last_prices(ticks: DataFrame) -> DataFrame:
     """Each product's last price as `rate`; finding its time first spares a sort of all ticks."""
-    traded = ticks.where(is_traded())
+    traded = ticks.where(is_traded()).select(*TICK_KEY, "time", "price")
     last_times = traded.groupBy("product_id").agg(F.max("time").alias("time"))
-    at_the_end = traded.join(broadcast_if_small(last_times), ["product_id", "time"])
+    at_the_end = join_lookup(traded, last_times, ["product_id", "time"])
     return at_the_end.groupBy("product_id").agg(closing().alias("rate"))
 
 
-def _dollar_pair() -> Column:
-    return F.concat("currency", F.lit(f"-{USD}")).alias("product_id")
-
-
 def _with_dollar_rate(rows: DataFrame, ticks: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add `rate`: the last dollar price of the row's `currency` up to the row's time."""
-    pairs = currencies.distinct().select("currency", _dollar_pair())
+    dollar_pair = F.concat("currency", F.lit(f"-{USD}")).alias("product_id")
+    pairs = broadcast_if_small(currencies.distinct().select("currency", dollar_pair))
     rates = ticks.where(is_traded()).join(pairs, "product_id")
     last_price = {"rate": F.max_by("price", "trade_id")}
     return asof_join(rows, rates, last_price, by=["currency"], direction="backward")

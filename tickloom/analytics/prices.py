@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.ticks import closing, is_priced, is_timed
 from tickloom.functions.times import MINUTE, ceil_time, plus_seconds, round_time
 from tickloom.operators import running
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.slices import Slices
 from tickloom.schemas import DEFAULT_PRODUCTS, TICK_KEY
 
@@ -40,7 +40,7 @@ def baselines(ticks: DataFrame, order: Sequence[str] = ("trade_id",)) -> DataFra
 
 def with_baseline(rows: DataFrame, firsts: DataFrame, *columns: str) -> DataFrame:
     """Join those columns of `baselines` to rows that have a product_id."""
-    return rows.join(broadcast_if_small(firsts.select("product_id", *columns)), "product_id")
+    return join_lookup(rows, firsts.select("product_id", *columns), ["product_id"])
 
 
 def price_norm() -> Column:
@@ -169,19 +169,16 @@ def column_names(products: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def widen(points: DataFrame, products: Sequence[str]) -> DataFrame:
-    """Turn one price per product and time into a row per time and a column per product.
-
-    Nearly all cells are gaps, so rows stay narrow until after the shuffle.
-    """
-    present = F.map_from_entries(F.collect_list(F.struct("product_id", "price")))
-    cells = (F.col("prices")[key].alias(name) for key, name in column_names(products).items())
-    return points.groupBy("time").agg(present.alias("prices")).select("time", *cells)
-
-
 def wide_prices(ticks: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
     """The products' mean prices at every time at which one of them traded; null in the gaps."""
-    return widen(mean_prices(ticks.where(F.col("product_id").isin(*products)), "time"), products)
+    names = column_names(products)
+    return (
+        ticks.where(is_timed() & F.col("product_id").isin(list(names)))
+        .groupBy("time")
+        .pivot("product_id", list(names))
+        .agg(F.avg("price"))
+        .toDF("time", *names.values())
+    )
 
 
 def observed_series(wide: DataFrame, column: str) -> DataFrame:

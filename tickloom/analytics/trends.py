@@ -13,8 +13,8 @@ from tickloom.analytics.prices import baselines, nearest_second, rebase, second_
 from tickloom.functions.ticks import TRADE_ORDER, is_priced, is_traded, trade_order
 from tickloom.functions.times import micros_between, period_number, period_start, to_micros
 from tickloom.operators import running
+from tickloom.operators.lookup import broadcast_if_bounded, join_lookup
 from tickloom.operators.panel import Block, Panel
-from tickloom.operators.placement import broadcast_if_bounded, broadcast_if_small
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.operators.trailing import trailing_moments
 
@@ -133,7 +133,7 @@ def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     )
     recovers = F.expr("trough.ratio < 1") & (trade_order() > F.col("trough.at"))
     return (
-        traded.join(broadcast_if_small(troughs), "product_id")
+        join_lookup(traded, troughs, ["product_id"])
         .where("price >= trough.peak")
         .groupBy("product_id")
         .agg(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.feed.decode import frames_of_type
 from tickloom.functions.parsing import parse_number
 from tickloom.operators import running
-from tickloom.operators.placement import broadcast_if_small, with_column_once
+from tickloom.operators.lookup import join_lookup
+from tickloom.operators.placement import with_column_once
 from tickloom.operators.slices import Slices
 from tickloom.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def final_books(frames: DataFrame) -> DataFrame:
         "remoteness", F.expr("IF(side = 'buy', -price, price)")
     )
     slices = Slices.fit(levels, [*BOOK, "side"], ["remoteness"])
-    standing = levels.join(broadcast_if_small(starts), list(BOOK)).where("frame_id >= start_id")
+    standing = join_lookup(levels, starts, BOOK).where("frame_id >= start_id")
     ranked = slices.scan(standing, depth_rank=running.position())
     return ranked.select(*BOOK, "side", F.col("depth_rank").cast("int"), "price", "size")
 
@@ -63,12 +64,18 @@ def _book_entries(frames: DataFrame) -> DataFrame:
     entries = decoded.selectExpr(*frame, lists).select(
         *frame, "list_side", F.posexplode_outer("entries").alias("place", "entry")
     )
-    parts = F.from_json("entry", "array<string>")
-    with_side = F.when(F.isnull("list_side"), parts).otherwise(F.concat(F.array("list_side"), parts))
-    side, price, size = (F.get("parts", index) for index in range(3))
+    # A snapshot's entries lack the side that an update's begin with.
+    parts = F.expr("""
+        concat(IF(list_side IS NULL, array(), array(list_side)), from_json(entry, 'array<string>'))
+    """)
+    typed = {
+        "side": F.expr("get(parts, 0)"),
+        "price": parse_number("get(parts, 1)"),
+        "size": parse_number("get(parts, 2)"),
+    }
     usable = F.expr("side IN ('buy', 'sell') AND price IS NOT NULL AND size IS NOT NULL")
     return (
-        with_column_once(entries, "parts", with_side)
-        .withColumns({"side": side, "price": parse_number(price), "size": parse_number(size)})
+        with_column_once(entries, "parts", parts)
+        .withColumns(typed)
         .withColumns({name: F.when(usable, F.col(name)) for name in ("side", "price")})
     )

@@ -5,19 +5,18 @@ A frame is a row with its text in `value`; any other columns it has are passed t
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickloom.feed.constraints import violation
-from tickloom.functions.columns import let
-from tickloom.functions.parsing import json_present, json_string, parse_tagged
+from tickloom.functions.columns import quoted
+from tickloom.functions.parsing import parse_tagged
 from tickloom.operators.dedupe import first_per_key
-from tickloom.operators.json_objects import with_json_object
-from tickloom.operators.placement import spread, with_column_once
-from tickloom.schemas import TICK_FIELDS, TICK_KEY, TYPE_TAGS
+from tickloom.operators.json_objects import string_field, with_json_object
+from tickloom.operators.placement import with_column_once
+from tickloom.schemas import MATCH_KEY, TICK_FIELDS, TYPE_TAGS, schema_of
 
 TICKER = "ticker"
 
@@ -37,32 +36,25 @@ def decode_frames(
     has_type say why a frame may have no type.
     """
     tags = {"type": "string", **fields}
-    # Only a variant still knows whether it was a JSON string, which text fields have to be.
-    texts = [name for name, tag in tags.items() if tag not in TYPE_TAGS]
-    shape = T.StructType()
-    for name in (*tags, *lists):
-        shape.add(name, T.VariantType() if name in texts else T.StringType())
+    raw = {name: f"_raw.{quoted(name)}" for name in (*tags, *lists)}
 
-    def convert(raw: Column, name: str) -> Column:
+    def convert(name: str) -> Column:
         if name in lists:
             return F.from_json(raw[name], "array<string>")
-        return json_string(raw[name]) if name in texts else parse_tagged(raw[name], tags[name])
-
-    def present(name: str) -> Column:
-        value = F.col("_raw")[name]
-        return json_present(value) if name in texts else value.isNotNull()
-
-    # In a lambda the conversions stay out of the stage's generated method, which they would
-    # make too long for the JVM to compile.
-    typed = let(F.col("_raw"), lambda raw: F.struct(*(convert(raw, n).alias(n) for n in shape.names)))
-    misfits = ((present(name) & F.col("_typed")[name].isNull()).cast("int") for name in tags)
-    parsed = with_json_object(spread(frames), "_raw", F.col("value"), shape)
-    return with_column_once(parsed, "_typed", typed).select(
-        *frames.columns,
+        if tags[name] in TYPE_TAGS:
+            return parse_tagged(raw[name], tags[name])
+        return string_field(F.col("value"), name, F.col(raw[name]))
+
+    shape = schema_of(dict.fromkeys(raw, "string"))
+    parsed = with_json_object(frames, "_raw", F.col("value"), shape)
+    typed = F.struct(*(convert(name).alias(name) for name in raw))
+    misfits = (f"int({raw[name]} IS NOT NULL AND _typed.{quoted(name)} IS NULL)" for name in tags)
+    return with_column_once(parsed, "_typed", typed).selectExpr(
+        *map(quoted, frames.columns),
         "_typed.*",
-        F.isnotnull("_raw").alias("is_object"),
-        present("type").alias("has_type"),
-        reduce(add, misfits).alias("bad_field_count"),
+        "_raw IS NOT NULL AS is_object",
+        "_raw.type IS NOT NULL AS has_type",
+        f"{' + '.join(misfits)} AS bad_field_count",
     )
 
 
@@ -121,7 +113,7 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:
     """Of each trade, the tick that came in the earliest frame."""
-    return first_per_key(ticks, TICK_KEY, ["frame_id"])
+    return first_per_key(ticks, MATCH_KEY, ["frame_id"])
 
 
 def require_no_rejects(rejects: DataFrame) -> None:

@@ -10,7 +10,7 @@ from tickloom.operators.json_objects import (
     find_entry,
     with_json_entries,
 )
-from tickloom.operators.placement import spread, with_column_once
+from tickloom.operators.placement import with_column_once
 from tickloom.sources.scratch import materialize
 
 
@@ -65,5 +65,5 @@ def field_census(frames: DataFrame) -> DataFrame:
 
 
 def _objects(frames: DataFrame) -> DataFrame:
-    parsed = with_json_entries(spread(frames), "_entries", F.col("value"))
+    parsed = with_json_entries(frames, "_entries", F.col("value"))
     return with_column_once(parsed, "entries", F.col("_entries")).where("entries IS NOT NULL")

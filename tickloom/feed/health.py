@@ -6,38 +6,45 @@ from pyspark.sql import functions as F
 from tickloom.feed.decode import TICKER, check_frames, first_arrivals, frames_of_type, valid_ticks
 from tickloom.functions.times import micros_between, to_micros
 from tickloom.operators import running
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.slices import Slices
-from tickloom.schemas import TICK_KEY
+from tickloom.schemas import MATCH_KEY, TICK_KEY
 from tickloom.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 _SKETCH_BITS = 14
+_STREAM = ("connection_id", "product_id")
 _COMPARED = ("price", "last_size", "side", "time")
 
 
 def connection_latency(frames: DataFrame, late_after_s: float = 60) -> DataFrame:
     """How long ticks took to arrive on each connection, with exact median and 99th percentile.
 
-    Latencies are ranked slice by slice, since an exact percentile aggregate would hold all of
-    a connection's values in one buffer.
+    Equal latencies are counted, and the counts ranked slice by slice, since an exact percentile
+    aggregate would hold all of a connection's values in one buffer.
     """
-    timed = frames_of_type(frames, [TICKER], {"time": "datetime"})
-    latencies = materialize(
-        timed.select("connection_id", micros_between("time", "received_at").alias("latency")),
-        "latencies",
-    ).where("latency IS NOT NULL")
-    ranked = Slices.fit(latencies, ["connection_id"], ["latency"]).scan(
-        latencies, place=running.position(), n=running.series_length()
+    counts = (
+        frames_of_type(frames, [TICKER], {"time": "datetime"})
+        .where("time IS NOT NULL")
+        .groupBy("connection_id", micros_between("time", "received_at").alias("latency"))
+        .agg(F.count("*").alias("frames"))
+    )
+    counts = materialize(counts, "latencies")
+    ranked = Slices.fit(counts, ["connection_id"], ["latency"]).scan(
+        counts, place=running.total("frames"), n=running.series_total("frames")
     )
     latency = F.col("latency")
 
+    def frames_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("frames")).otherwise(0))
+
     def percentile(pct: int) -> Column:
-        return F.min(F.when(F.col("place") * 100 >= F.col("n") * pct, latency))
+        return F.expr(f"min(latency) FILTER (WHERE place * 100 >= n * {pct})")
 
     return ranked.groupBy("connection_id").agg(
-        F.count("*").alias("frame_count"),
-        F.count_if(latency > to_micros(late_after_s)).alias("late_count"),
-        F.count_if(latency < 0).alias("negative_count"),
+        F.sum("frames").alias("frame_count"),
+        frames_where(latency > to_micros(late_after_s)).alias("late_count"),
+        frames_where(latency < 0).alias("negative_count"),
         percentile(50).alias("median_us"),
         percentile(99).alias("p99_us"),
         F.max(latency).alias("max_us"),
@@ -46,49 +53,51 @@ def connection_latency(frames: DataFrame, late_after_s: float = 60) -> DataFrame
 
 def heartbeat_coverage(frames: DataFrame) -> DataFrame:
     """Per connection and product: the longest silence, and trades announced but not received."""
-    stream = ["connection_id", "product_id"]
-    fields = {
-        "product_id": "string",
-        "time": "datetime",
-        "last_trade_id": "long",
-        "trade_id": "long",
-    }
-    decoded = frames_of_type(frames, ["heartbeat", TICKER], fields)
-    decoded = materialize(decoded.select("connection_id", "type", *fields), "heartbeats")
-    beats = decoded.where("type = 'heartbeat'").select(*stream, "time", "last_trade_id").dropna()
-    trades = decoded.where(F.col("type") == TICKER).select(*stream, "trade_id").dropna()
-
-    beat_times = beats.select(*stream, "time").distinct()
-    rhythm = (
-        Slices.fit(beats, stream, ["time"])
-        .scan(beat_times, before=running.previous(["time"]))
-        .groupBy(*stream)
-        .agg(
-            F.count("*").alias("beat_count"),
-            F.max(micros_between("before.time", "time")).alias("longest_silence_us"),
-        )
-    )
-    announced = beats.groupBy(*stream).agg(
-        F.min("last_trade_id").alias("lowest"), F.max("last_trade_id").alias("highest")
+    events = materialize(_beats_and_trades(frames), "heartbeats")
+    beats, trades = events.where("time IS NOT NULL"), events.where("time IS NULL")
+    announced = beats.groupBy(*_STREAM).agg(
+        F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest")
     )
     received = (
-        trades.join(announced, stream)
+        join_lookup(trades, announced, _STREAM)
         .where("trade_id > lowest AND trade_id <= highest")
-        .groupBy(*stream)
-        .agg(F.count_distinct("trade_id").alias("received_trades"))
+        .select(*_STREAM, F.lit(True).alias("received"))
+    )
+    spaced_beats = (
+        Slices.fit(beats, _STREAM, ["time", "trade_id"])
+        .scan(beats, before=running.previous(["time"]))
+        .withColumn("silence_us", micros_between("before.time", "time"))
     )
     return (
-        rhythm.join(announced, stream)
-        .join(received, stream, "left")
-        .selectExpr(
-            *rhythm.columns,
-            "try_subtract(highest, lowest) AS expected_trades",
-            "coalesce(received_trades, 0) AS received_trades",
+        spaced_beats.unionByName(received, allowMissingColumns=True)
+        .groupBy(*_STREAM)
+        .agg(
+            F.expr("1 + count_if(silence_us > 0) AS beat_count"),
+            F.expr("max(silence_us) FILTER (WHERE silence_us > 0) AS longest_silence_us"),
+            F.expr("try_subtract(max(trade_id), min(trade_id)) AS expected_trades"),
+            F.count("received").alias("received_trades"),
         )
         .withColumn("missed_trades", F.expr("expected_trades - received_trades"))
     )
 
 
+def _beats_and_trades(frames: DataFrame) -> DataFrame:
+    """Each stream's distinct heartbeats, which have a time, and trades, which here have none."""
+    ids = {"last_trade_id": "long", "trade_id": "long"}
+    fields = {"product_id": "string", "time": "datetime", **ids}
+    return (
+        frames_of_type(frames, ["heartbeat", TICKER], fields)
+        .where("type <> 'heartbeat' OR time IS NOT NULL")
+        .selectExpr(
+            *_STREAM,
+            "IF(type = 'heartbeat', time, NULL) AS time",
+            "IF(type = 'heartbeat', last_trade_id, trade_id) AS trade_id",
+        )
+        .dropna(subset=list(TICK_KEY))
+        .distinct()
+    )
+
+
 def daily_trade_sketches(frames: DataFrame) -> DataFrame:
     """Per date of receipt: the number of ticker frames and a HyperLogLog sketch of their trades."""
     keyed = frames_of_type(frames, [TICKER], {"product_id": "string", "trade_id": "long"})
@@ -124,4 +133,4 @@ def compare_with_store(frames: DataFrame, ticks: DataFrame) -> DataFrame:
         .when(F.col("feed") == F.col("store"), "equal")
         .otherwise("differs")
     )
-    return feed.join(store, list(TICK_KEY), "full").select(*TICK_KEY, status.alias("status"))
+    return feed.join(store, list(MATCH_KEY), "full").select(*TICK_KEY, status.alias("status"))

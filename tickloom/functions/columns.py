@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as SQL spells it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with a costly value evaluated once, however often the body mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -2,6 +2,8 @@
 
 Spark's casts alone are too forgiving for a feed: they read ' 1', '1d' and 'NaN' as numbers
 and a bare date as a time. Each conversion therefore checks the spelling first.
+
+The `text` to convert is given as SQL, such as a column name or `parts[1]`.
 """
 
 from pyspark.sql import Column
@@ -9,39 +11,46 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import from_epoch_micros
 
-_INTEGER = r"^[+-]?\d++\z"
-_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_INTEGER = r"^[-+0-9]++\z"
+_NUMBER = r"^[-+.0-9eE]++\z"
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
+# A number without an exponent that is too short to overflow even a 32-bit float.
+_SHORT_NUMBER = r"^[-.0-9]{1,38}+\z"
+
 
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_integer(text: Column, sql_type: str = "long") -> Column:
+def parse_integer(text: str, sql_type: str = "long") -> Column:
     """A whole number that fits the type."""
-    return F.when(text.rlike(_INTEGER), text).try_cast(sql_type)
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END")
 
 
-def parse_number(text: Column, sql_type: str = "double") -> Column:
+def parse_number(text: str, sql_type: str = "double") -> Column:
     """A decimal number, with or without an exponent, that is finite in the type."""
-    return finite(F.when(text.rlike(_NUMBER), text).try_cast(sql_type))
+    number = f"try_cast({text} AS {sql_type})"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_SHORT_NUMBER}' THEN {number}
+             WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END
+    """)
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """A real ISO-8601 date and time with Z or an offset, as zone-less UTC microseconds."""
-    instant = F.when(text.rlike(_ISO_TIME), text).try_cast("timestamp")
-    return from_epoch_micros(F.unix_micros(instant))
+    instant = f"CASE WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast({text} AS TIMESTAMP_LTZ) END"
+    return from_epoch_micros(F.expr(f"unix_micros({instant})"))
 
 
-def parse_tagged(text: Column, tag: str) -> Column:
+def parse_tagged(text: str, tag: str) -> Column:
     """Convert text as its type tag says; an unknown tag leaves it text."""
     if tag in ("int", "long"):
         return parse_integer(text, tag)
     if tag in ("float", "double"):
         return parse_number(text, tag)
-    return parse_time(text) if tag == "datetime" else text
+    return parse_time(text) if tag == "datetime" else F.expr(text)
 
 
 def json_string(value: Column) -> Column:

@@ -6,7 +6,7 @@ from tickloom.feed import constraints, decode
 from tickloom.sources.landing import read_archive
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Batch
-from tickloom.sources.tick_table import BY_PRODUCT_AND_DATE, TickTable, not_among
+from tickloom.sources.tick_table import TickTable, not_among
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def backfill(warehouse: Warehouse, archive: str, load: Batch | None = None) -> T
     sequence is kept. No trade is ever stored twice. Bad lines go to rejected_lines. A named
     `load` that has finished before isn't read again, so it doesn't repeat those either.
     """
-    table = warehouse.ticks("archived_ticks", BY_PRODUCT_AND_DATE)
+    table = warehouse.archived_ticks()
     if table.version().has(load):
         return table
     screened = decode.screen_frames(read_archive(warehouse.spark, archive))

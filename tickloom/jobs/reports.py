@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickloom.analytics import alignment, correlation, prices, quality
 from tickloom.feed import decode, health
 from tickloom.operators.panel import Block, Panel
-from tickloom.schemas import LEAD_PRODUCT, TICK_KEY, schema_of
+from tickloom.schemas import LEAD_PRODUCT, schema_of
 from tickloom.sources.scratch import materialize, save
 from tickloom.sources.tables import Batch
+from tickloom.sources.tick_table import not_among
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import Ingest, reject_log
 
@@ -26,7 +27,8 @@ def write_price_report(ticks: DataFrame, output: str, lead: str = LEAD_PRODUCT)
     panel = alignment.align(ticks)
     panel = replace(panel, points=materialize(panel.points, "price-points"))
     products = sorted(name for (name,) in panel.points.select("product_id").distinct().collect())
-    save(prices.widen(panel.points, products), f"{output}/wide_prices")
+    # Nearly all cells are gaps, so the points are shuffled while their rows are still narrow.
+    save(prices.wide_prices(panel.points.repartition("time"), products), f"{output}/wide_prices")
     save(_wide_panel(panel, products), f"{output}/aligned_panel")
 
     pairs = correlation.level_correlations(panel)
@@ -53,8 +55,7 @@ def write_rejects(frames: DataFrame, output: str, strict: bool = False) -> DataF
 def separate_bad_prints(ticks: DataFrame, output: str, tolerance: float = 0.02) -> DataFrame:
     """Write the suspect ticks and, whole, all the others; return the suspects as read back."""
     suspects = save(quality.suspect_prices(ticks, tolerance), f"{output}/suspect")
-    clean = ticks.join(suspects.select(*TICK_KEY), list(TICK_KEY), "left_anti")
-    save(clean.select(*ticks.columns), f"{output}/clean")
+    save(not_among(ticks, suspects), f"{output}/clean")
     return suspects
 
 

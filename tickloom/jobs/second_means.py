@@ -6,7 +6,7 @@ from tickloom.analytics import prices
 from tickloom.feed import constraints
 from tickloom.functions.ticks import is_timed
 from tickloom.jobs.loading import new_ticks, quarantine
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.ranges import during, time_ranges
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.ticks import TRADE_ORDER, is_traded, spread_bps, traded_size
 from tickloom.functions.times import micros_between, to_micros
 from tickloom.operators import running
-from tickloom.operators.placement import broadcast_if_small
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.slices import Slices
 from tickloom.schemas import TICK_KEY
 
@@ -69,7 +69,7 @@ def score_ticks(features: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     strays = F.greatest(*(F.struct(F.abs(name), F.lit(name).alias("name")) for name in FEATURES))
     return (
-        features.join(broadcast_if_small(profiles), "product_id")
+        join_lookup(features, profiles, ["product_id"])
         .withColumns(standard)
         .select(
             *TICK_KEY,

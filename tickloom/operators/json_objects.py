@@ -1,10 +1,17 @@
-"""Strict parsing of text that should be exactly one JSON object, all inside the JVM."""
+"""Strict parsing of text that should be exactly one JSON object, all inside the JVM.
+
+`from_json` does the parsing. It needs help with two things that it doesn't report: text after
+the closing brace, and what a value looked like before it was turned into a string.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickloom.functions.columns import let
+from tickloom.functions.columns import let, quoted
+from tickloom.functions.parsing import json_string
 from tickloom.operators.placement import with_column_once
 
 _STRICT = {
@@ -12,43 +19,58 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Random, so that no text can supply it and end its envelope early.
+_LAST_KEY = f"end_{uuid.uuid4().hex[:12]}"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"({_STRING_BODY})"'
 _NUMBER_VALUE = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 
+# The end of a bare number that from_json would spell its own way, such as 1.50, 1e3 or -0.
+_RESPELLED_NUMBER = r"(?:[.eE][-+]?+\d++|-0)\s*+[,\]}]"
+# The start of what from_json makes of a number, an array, an object or a boolean.
+_OTHER_KIND = r"^(?:[-0-9\[{]|true\z|false\z)"
+
+# Put at the start of every string, so that strings can be told from other values after parsing.
+_MARK = " "
+
 
 def with_json_object(
     rows: DataFrame, name: str, text: Column, shape: T.StructType | T.MapType
 ) -> DataFrame:
     """Add the parsed text as a column, which is null unless the text is one whole JSON object.
 
-    from_json stops at the closing brace and so accepts trailing junk. Parsing the text as the
-    first element of a two-element array makes it read to the end.
+    from_json stops at the closing brace and so accepts trailing junk. The text is therefore
+    wrapped in an envelope, and counts only if the parser gets to that envelope's last key.
     """
 
     def sole_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = parsed["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+        whole = parsed[_LAST_KEY] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
+        return F.when(whole, F.get(parsed["items"], 0))
 
-    envelope = T.StructType().add("items", T.ArrayType(shape)).add("corrupt", T.StringType())
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    envelope = T.StructType().add("items", T.ArrayType(shape))
+    envelope.add(_LAST_KEY, T.BooleanType()).add("corrupt", T.StringType())
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_LAST_KEY}":true}}'))
     return with_column_once(rows, name, let(F.from_json(wrapped, envelope, _STRICT), sole_item))
 
 
+def string_field(text: Column, key: str, parsed: Column) -> Column:
+    """`parsed`, the value of `key` in the JSON `text`, if it was a string there; else null.
+
+    Parsed as a string, 7 can't be told from "7". Only in such cases is the text parsed again.
+    """
+    exact = F.from_json(text, f"{quoted(key)} variant")[key]
+    return F.when(parsed.rlike(_OTHER_KIND), json_string(exact)).otherwise(parsed)
+
+
 def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add an object's top-level entries as an array, without a schema; null for other text.
 
     Of a repeated key only the last entry stays. Read entries with `entry_key`, `entry_kind`
     and `entry_text`; sorting them sorts by key.
-
-    Parsed as a map of strings, an object would lose the kinds of its values and the spelling
-    of its numbers. So every string is first marked with a leading 's' and every number quoted.
     """
-    marked = F.regexp_replace(text, _STRING, '"s$1"')
-    quoted = F.regexp_replace(marked, f"{_STRING}|{_NUMBER_VALUE}", '"$1$2"')
-    parsed = with_json_object(rows, name, quoted, T.MapType(T.StringType(), T.StringType()))
+    shape = T.MapType(T.StringType(), T.StringType())
+    parsed = with_json_object(rows, name, _keep_spelling(text), shape)
     keys, entries = F.map_keys(name), F.map_entries(name)
 
     def is_last_of_its_key(entry: Column, index: Column) -> Column:
@@ -62,7 +84,7 @@ def with_json_entries(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 def find_entry(entries: Column, key: str) -> Column:
     """The entry with that key, or null."""
-    return F.get(entries, F.array_position(entries["key"], f"s{key}").cast("int") - 1)
+    return F.get(entries, F.array_position(entries["key"], _MARK + key).cast("int") - 1)
 
 
 def entry_key(entry: Column) -> Column:
@@ -74,7 +96,7 @@ def entry_kind(entry: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     first = F.substring(entry["value"], 1, 1)
     return (
-        F.when(first == "s", "string")
+        F.when(first == _MARK, "string")
         .when(first.isNull(), "null")
         .when(first == "[", "array")
         .when(first == "{", "object")
@@ -86,9 +108,22 @@ def entry_kind(entry: Column) -> Column:
 def entry_text(entry: Column) -> Column:
     """A string's content, null for JSON null, and compact JSON text for anything else."""
     value = entry["value"]
-    unmarked = F.regexp_replace(value, f'(")s({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
+    unmarked = F.regexp_replace(value, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
     return (
-        F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+        F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
         .when(value.startswith("[") | value.startswith("{"), unmarked)
         .otherwise(value)
     )
+
+
+def _keep_spelling(text: Column) -> Column:
+    """Mark every string, and quote the numbers if the parser would respell any.
+
+    Most text has neither escapes nor such numbers. A mark after each quote then does it, since
+    the one after a closing quote is mere white space.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1"')
+    token_by_token = F.regexp_replace(marked, f"{_STRING}|{_NUMBER_VALUE}", '"$1$2"')
+    at_each_quote = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    needs_care = text.contains("\\") | text.rlike(_RESPELLED_NUMBER)
+    return F.when(needs_care, token_by_token).otherwise(at_each_quote)

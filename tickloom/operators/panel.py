@@ -67,6 +67,24 @@ class Panel:
         return self.reduce(_long_form, schema)
 
 
+def near_times(ticks: DataFrame, times: np.ndarray) -> DataFrame:
+    """Thin out ticks, without a shuffle, keeping all that a panel at the sorted `times` needs.
+
+    Between two of those times only a product's first and last moment can be a match. A tick
+    that is neither first nor last in its own batch isn't so in the whole table either.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moments = batch["time"].to_pandas()
+            products = batch["product_id"].dictionary_encode().indices.to_numpy()
+            peers = moments.groupby(products.astype(np.int64) << 32 | times.searchsorted(moments))
+            outermost = (moments == peers.transform("min")) | (moments == peers.transform("max"))
+            yield batch.filter(outermost.to_numpy())
+
+    return ticks.mapInArrow(thin, ticks.schema)
+
+
 def _outer_neighbours(placed: DataFrame, last_slice: int) -> DataFrame:
     """For every slice and product, the last point before the slice and the first after it."""
     ends = placed.groupBy(SLICE, "product_id").agg(

@@ -6,26 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 32 * 2**20
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a join side once it has been measured; a larger one is left to a shuffle join.
-
-    Spark can't tell that an aggregate of a huge table is tiny until it has begun to shuffle
-    the other side of the join. Measuring first saves that shuffle.
-    """
-    measured = rows.limit(max_rows + 1).toArrow()
-    if measured.num_rows > max_rows or measured.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(measured, rows.schema))
-
-
-def broadcast_if_bounded(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast a narrow join side that is known to have at most `row_bound` rows, if few."""
-    return F.broadcast(rows) if row_bound <= BROADCAST_ROWS else rows
-
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.

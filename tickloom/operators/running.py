@@ -47,16 +47,14 @@ def position() -> Running:
     return total(F.lit(1))
 
 
-def series_length() -> Running:
-    """The number of rows in the row's whole series."""
+def series_total(value: ColumnOrName) -> Running:
+    """The sum over the row's whole series."""
 
     def whole(name: str, group: Sequence[str], _order: Sequence[str]) -> Column:
         return F.sum(name).over(Window.partitionBy(*group))
 
-    def others(name: str, group: Sequence[str], order: Sequence[str]) -> Column:
-        return whole(name, group, order) - F.col(name)
-
-    return Running(F.lit(1), F.sum, whole, others, _add)
+    # The total of all slices already includes the row's own; it is null for an uncut series.
+    return Running(as_column(value), F.sum, whole, whole, lambda own, every: F.coalesce(every, own))
 
 
 def previous(by: Sequence[str], *columns: str, where: Column | None = None) -> Running:

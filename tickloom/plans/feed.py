@@ -1,4 +1,7 @@
-"""Queries on raw frames and subscription requests."""
+"""Queries on raw frames and subscription requests.
+
+Only a frame's top-level keys count, and names are compared exactly, case and spaces included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,87 +9,141 @@ from tickloom.feed import books, decode, fields, health, subscriptions
 from tickloom.jobs import reports
 from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.datasets import read_frames, read_requests, read_ticks
-from tickloom.sources.scratch import materialize, scratch_folder
+from tickloom.sources.scratch import save, scratch_folder
 
 
 def frame_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """The frames that are one whole JSON object, of any type."""
+    """The frames that are one whole JSON object, of any type.
+
+    Empty and cut-off text, arrays, scalars and objects with something after them are left out.
+    """
     decoded = decode.decode_frames(read_frames(spark, folder), fields={})
     return decoded.where("is_object").select("frame_id", "value")
 
 
 def ticker_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """The frames whose top-level type is exactly 'ticker', unchanged."""
+    """The frames whose top-level type is exactly 'ticker', unchanged.
+
+    These report trades; heartbeats, book updates and notices share the same connection.
+    """
     return decode.ticker_frames(read_frames(spark, folder).select("frame_id", "value"))
 
 
 def ticker_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticker frames as typed columns, with a count of the fields that didn't fit their type."""
+    """Ticker frames as typed columns, with a count of the fields that didn't fit their type.
+
+    Such a field is null and spoils no other, so a faulty frame can still be inspected.
+    """
     decoded = decode.frames_of_type(read_frames(spark, folder), [decode.TICKER], TICK_FIELDS)
     return decoded.select("frame_id", *TICK_FIELDS, "bad_field_count")
 
 
 def time_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTC time of every frame, of any type, that carries a real ISO-8601 one."""
+    """The UTC time of every frame, of any type, that carries a real ISO-8601 one.
+
+    Offsets are applied and microseconds kept, so that times from any sender can be compared.
+    """
     decoded = decode.decode_frames(read_frames(spark, folder), {"time": "datetime"})
     return decoded.select("frame_id", "time").dropna()
 
 
-def frame_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The frames that can't be stored, each with the first reason that applies."""
+def frame_rejects(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The frames that can't be stored, each with the first reason that applies.
+
+    The reasons are 'malformed', 'missing_type' and, for ticker frames, 'bad_value',
+    'missing_key' and 'too_long'. The text is kept for repair. With `strict`, any reject fails.
+    """
     output = f"{scratch_folder(spark, 'frame-rejects')}/rejects"
-    rejects = reports.write_rejects(read_frames(spark, folder), output)
+    rejects = reports.write_rejects(read_frames(spark, folder), output, strict)
     return rejects.select("frame_id", "reason", "value")
 
 
 def frame_to_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Every top-level key of every JSON object, with its value as text."""
+    """Every top-level key of every JSON object, with its value as text.
+
+    No schema is needed, so this is the way to explore an unknown frame type. Strings are
+    unescaped, numbers keep their spelling, and nested values stay compact JSON.
+    """
     return fields.frame_fields(read_frames(spark, folder))
 
 
 def frame_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Each JSON object's values as a list of strings, in key order."""
+    """Each JSON object's values as a list of strings, ordered by key.
+
+    Frames with the same keys thus line up however they were written. Values are spelled as in
+    `frame_to_map`.
+    """
     return fields.frame_value_lists(read_frames(spark, folder))
 
 
 def frame_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys and JSON kinds that each frame type carries, and since when."""
+    """The keys and JSON kinds that each frame type carries, and since when.
+
+    `share` is the part of the type's frames that have the key in that kind. A small share with a
+    recent first_seen is an early sign that the feed's format is changing.
+    """
     return fields.field_census(read_frames(spark, folder))
 
 
 def subscription_expand(spark: SparkSession, folder: str) -> DataFrame:
-    """The channel and product pairs that each connection asked for."""
+    """The channel and product pairs that each connection asked for.
+
+    A channel covers its own products if it lists any, and otherwise those of its request.
+    """
     return subscriptions.expand_requests(read_requests(spark, folder))
 
 
 def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """The frames that their own connection asked for, on any channel."""
-    kept = subscriptions.subscribed_frames(read_frames(spark, folder), read_requests(spark, folder))
-    return kept.select("frame_id", *subscriptions.SUBSCRIPTION_KEY)
+    """The frames that their own connection asked for, on any channel.
+
+    A feed may send more than was ordered. Book snapshots and updates belong to the level2
+    channel, and every other frame to the channel named like its type.
+    """
+    return subscriptions.subscribed_frames(read_frames(spark, folder), read_requests(spark, folder))
 
 
 def order_book_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Each connection's final order books, from its last snapshots and the updates since."""
+    """Each connection's final order books, from its last snapshots and the updates since.
+
+    There is a row for each price that still has a size. depth_rank 1 is the best bid or ask.
+    """
     return books.final_books(read_frames(spark, folder))
 
 
 def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """How long ticks took to arrive on each connection."""
+    """How long ticks took to arrive on each connection, in microseconds.
+
+    Beside the exact median, 99th percentile and maximum, it counts the ticks that took over a
+    minute, and those that seem to come before they happened, which points at a drifting clock.
+    """
     return health.connection_latency(read_frames(spark, folder))
 
 
 def heartbeat_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Silences and missed trades on each connection, as its heartbeats reveal them."""
+    """Silences and missed trades on each connection, as its heartbeats reveal them.
+
+    A heartbeat names its product's latest trade. The span of those ids says how many trades
+    should have come, and the distinct ticker frames within it how many did.
+    """
     return health.heartbeat_coverage(read_frames(spark, folder))
 
 
 def distinct_trade_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many different trades came each day and so far, from stored daily sketches."""
+    """About how many different trades came each day and so far, from stored daily sketches.
+
+    Held against the exact frame_count, this shows how much the feed repeats itself, without the
+    shuffle that an exact distinct count would take.
+    """
     sketches = health.daily_trade_sketches(read_frames(spark, folder))
-    return health.estimate_distinct_trades(materialize(sketches, "trade-sketches"))
+    stored = save(sketches, f"{scratch_folder(spark, 'trade-sketches')}/sketches")
+    return health.estimate_distinct_trades(stored)
 
 
 def feed_store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """How many trades the feed and the tick table agree on, disagree on, or hold alone."""
+    """How many trades the feed and the tick table agree on, disagree on, or hold alone.
+
+    A trade's first valid frame is compared with its stored row on price, size, side and time.
+    The keys that the store lacks or has wrong are written out as a work list.
+    """
     output = f"{scratch_folder(spark, 'reconcile')}/keys_to_repair"
     return reports.reconcile_feed(read_frames(spark, folder), read_ticks(spark, folder), output)

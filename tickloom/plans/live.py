@@ -1,8 +1,13 @@
-"""Live views, as they stand after a recorded table has been streamed through them."""
+"""Live views, as they stand after a recorded table has been streamed through them.
+
+Each stream is stopped and resumed between waves. Ticks arrive in an order that has nothing to do
+with their time, and all of them count, so a result never depends on where batches are cut.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import LEAD_PRODUCT, TICK_KEY
@@ -13,43 +18,69 @@ from tickloom.streaming import views
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
 from tickloom.streaming.ingest import Ingest, reject_log
 from tickloom.streaming.matching import NearestMatches, pair_streams
-from tickloom.streaming.replay import land_in_waves, replay_into
+from tickloom.streaming.replay import land, ordered_waves, replay_into, shuffled_waves
 from tickloom.streaming.staged import LateTicks
 
 
 def stream_second_mean_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart of rebased per-second prices, kept current as ticks arrive."""
+    """The chart of rebased per-second prices, kept current as ticks arrive.
+
+    When a trade with a lower id than the baseline's turns up, the product's whole line is
+    rebased to it, so the chart ends up as `second_mean_normalized` would draw it.
+    """
     return _replay_ticks(spark, folder, views.RebasedChart, "price")
 
 
 def stream_latest_tick(spark: SparkSession, folder: str) -> DataFrame:
-    """A board with each product's latest trade, quote and 24-hour change."""
+    """A board with each product's latest trade, quote and 24-hour change.
+
+    Latest means highest trade_id, so a straggler never pushes a newer trade off the board. All
+    figures come from that one tick; growth_24h is its price over its open_24h.
+    """
     shown = ("price", "best_bid", "best_ask", "open_24h")
     return _replay_ticks(spark, folder, views.TickerBoard, *shown)
 
 
-def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The five-minute windows in which a product's price ranged by more than two percent."""
-    return _replay_ticks(spark, folder, views.PriceAlerts, "price")
+def stream_price_alerts(spark: SparkSession, folder: str, ratio: float = 1.02) -> DataFrame:
+    """The five-minute windows in which a product's high exceeded its low by more than `ratio`.
 
+    A window opens every minute, so one jump raises several alerts. An alert is written as soon
+    as it arises, and its figures are updated as further ticks fall into its window.
+    """
+    return _replay_ticks(spark, folder, partial(views.PriceAlerts, ratio=ratio), "price")
 
-def stream_trade_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's bursts of trades, merged as late ticks close the pauses between them."""
-    return _replay_ticks(spark, folder, views.TradeBursts, "last_size")
+
+def stream_trade_bursts(spark: SparkSession, folder: str, pause_s: float = 2) -> DataFrame:
+    """Each product's bursts of trades, merged as late ticks close the pauses between them.
+
+    A burst ends at a pause longer than `pause_s`. Each comes with its span, its number of ticks
+    and the volume traded in it.
+    """
+    return _replay_ticks(spark, folder, partial(views.TradeBursts, pause_s=pause_s), "last_size")
 
 
 def stream_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """The last published correlations between products' minute prices."""
+    """The last published correlations between products' mean prices per minute.
+
+    Two products are compared over the minutes in which both traded, if there are three or more.
+    A late tick revises the mean of its minute.
+    """
     return _replay_ticks(spark, folder, views.MinuteCorrelations, "price")
 
 
-def stream_asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
-    """One stream's ticks, each with the lead stream's nearest price within ten seconds."""
+def stream_asof_nearest(
+    spark: SparkSession, folder: str, lead: str = LEAD_PRODUCT, tolerance_s: float = 10
+) -> DataFrame:
+    """One stream's ticks, each with the lead stream's nearest price within `tolerance_s`.
+
+    A tick without such a price is kept, with nulls. Its match is revised if a nearer price of
+    the lead arrives later.
+    """
     house = Warehouse.scratch(spark, "nearest-matches")
-    view, landing = NearestMatches(house), house.path("landing")
+    view, landing = NearestMatches(house, tolerance_s), house.path("landing")
     ticks = read_ticks(spark, folder).select(*TICK_KEY, "time", "price")
-    is_lead = F.col("product_id") == LEAD_PRODUCT
-    for _ in land_in_waves(ticks, _shuffled(), landing):
+    is_lead = F.col("product_id") == lead
+    for _ in land(shuffled_waves(ticks, TICK_KEY), landing):
         arriving = stream_landed(spark, landing, ticks.schema)
         both = pair_streams(left=arriving.where(~is_lead), right=arriving.where(is_lead))
         drain(view.start(both, house.path("checkpoint"), UNTIL_DRAINED))
@@ -57,25 +88,27 @@ def stream_asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Live one-minute candles from the raw feed, counting each trade once."""
+    """Live one-minute candles from the raw feed, counting each trade once.
+
+    The candles are fed by the ingest, so a trade that the feed sends again adds no volume.
+    """
     house = Warehouse.scratch(spark, "live-candles")
     candles, landing = views.MinuteCandles(house), house.path("landing")
     job = Ingest(house.ticks(), reject_log(house), view=candles)
-    for _ in land_in_waves(read_frames(spark, folder), "frame_id", landing):
+    for _ in land(ordered_waves(read_frames(spark, folder), "frame_id"), landing):
         drain(job.start(stream_landed(spark, landing), house.path("checkpoint"), UNTIL_DRAINED))
     return candles.read()
 
 
-def stream_late_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows that came more than ten minutes behind the stream's progress."""
-    house = Warehouse.scratch(spark, "late-ticks")
-    staged = read_staged_ticks(spark, folder)
-    return replay_into(LateTicks(house), staged, "batch_id", house.path("replay"))
-
+def stream_late_ticks(spark: SparkSession, folder: str, allowance_s: float = 600) -> DataFrame:
+    """The staged rows that came more than `allowance_s` behind the stream's progress.
 
-def _shuffled() -> Column:
-    """An arrival order that has nothing to do with time: the hardest case for a live view."""
-    return F.hash(*TICK_KEY)
+    Progress (high_mark) is the latest time in any earlier flush. The rows are what a watermark
+    with that allowance would have lost, which helps to choose one.
+    """
+    house = Warehouse.scratch(spark, "late-ticks")
+    waves = ordered_waves(read_staged_ticks(spark, folder), "batch_id")
+    return replay_into(LateTicks(house, allowance_s), waves, house.path("replay"))
 
 
 def _replay_ticks(
@@ -83,4 +116,4 @@ def _replay_ticks(
 ) -> DataFrame:
     house = Warehouse.scratch(spark, "live-view")
     ticks = read_ticks(spark, folder).select(*TICK_KEY, "time", *columns)
-    return replay_into(view(house), ticks, _shuffled(), house.path("replay"))
+    return replay_into(view(house), shuffled_waves(ticks, TICK_KEY), house.path("replay"))

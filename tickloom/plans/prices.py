@@ -1,4 +1,11 @@
-"""The price charts, and each step on the way to them."""
+"""The price charts, and each step on the way to them.
+
+Products trade at very different prices, so they are rebased to share one axis: price_norm is a
+price over price_earliest, that of the product's lowest trade_id. It is null if that baseline is
+zero or unknown. Means are unweighted, and times are rounded half to even.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,22 +18,26 @@ from tickloom.sources.scratch import scratch_folder
 
 
 def product_prices(spark: SparkSession, folder: str, product: str = LEAD_PRODUCT) -> DataFrame:
-    """The time and price of each of one product's ticks."""
+    """The time and price of each of one product's ticks: the input of its chart."""
     return prices.of_product(read_ticks(spark, folder), product).select("time", "price")
 
 
 def all_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The product, time and price of every tick."""
+    """The product, time and price of every tick: the input of the price study."""
     return read_ticks(spark, folder).select("product_id", "time", "price")
 
 
 def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that have ticks."""
+    """The products that have ticks, and so get a line in the charts."""
     return read_ticks(spark, folder).select("product_id").distinct()
 
 
 def earliest_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product with the first tick that its prices are rebased to."""
+    """Each product with the first tick that its prices are rebased to.
+
+    First is by trade_id, which is always there. min_time shows whether another tick is timed
+    earlier, and tick_count how much the product trades.
+    """
     return prices.baselines(read_ticks(spark, folder))
 
 
@@ -37,7 +48,11 @@ def join_earliest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tick rebased to its product's first price, and its rank in time among all ticks."""
+    """Every tick rebased to its product's first price, and its rank in time among all ticks.
+
+    time_rank counts from 1 in the order of `sort_by_time`, and keeps that order through any
+    later shuffle or write.
+    """
     ticks = _prices(spark, folder)
     rebased = prices.rebase(prices.rank_in_time(ticks), prices.baselines(ticks), "time_earliest")
     added = ("time_earliest", "price_earliest", "price_norm", "time_rank")
@@ -45,23 +60,27 @@ def price_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    """All ticks in ascending time, untimed ones last."""
+    """All ticks in ascending time, untimed ones last; product_id and trade_id settle ties."""
     return prices.in_time_order(_prices(spark, folder))
 
 
-def head_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five ticks in key order."""
-    return prices.head(_prices(spark, folder))
+def head_ticks(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The first few ticks in key order, for a first look at the table."""
+    return prices.head(_prices(spark, folder), count)
 
 
-def tail_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest five ticks, rebased, in ascending time."""
+def tail_ticks(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The latest few ticks, rebased and in ascending time, to see where the market stands."""
     ticks = _prices(spark, folder)
-    return prices.tail(prices.rebase(ticks, prices.baselines(ticks), "time_earliest"))
+    latest = prices.rebase(prices.tail(ticks, count), prices.baselines(ticks), "time_earliest")
+    return prices.tail(latest, count)
 
 
 def tick_previews(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five and the latest five ticks, rebased, as numbered lines."""
+    """The first five and the latest five ticks, rebased, as numbered lines.
+
+    `preview` is 'head' or 'tail', and line_no gives the order in which to print each.
+    """
     return prices.previews(read_ticks(spark, folder))
 
 
@@ -71,12 +90,19 @@ def time_round(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def second_mean(spark: SparkSession, folder: str, product: str = LEAD_PRODUCT) -> DataFrame:
-    """One product's mean price per nearest second, in ascending time."""
+    """One product's mean price per nearest second, in ascending time.
+
+    This thins the ticks to what a chart can show. Seconds without a tick have no row, and
+    tick_count includes ticks that lack a price.
+    """
     return prices.product_chart(read_ticks(spark, folder), product)
 
 
 def second_mean_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """How each product has moved since its first tick, second by second."""
+    """How each product has moved since its first tick, second by second.
+
+    Rows come one chart line after another: by product, and then in ascending time.
+    """
     return prices.rebased_chart(read_ticks(spark, folder))
 
 
@@ -87,20 +113,32 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_width_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean prices per nearest ten seconds, minute and hour, for charts that zoom."""
+    """Mean prices per nearest ten seconds, minute and hour, for charts that zoom.
+
+    Each width rounds the ticks' own times, so no level is an average of averages.
+    """
     return prices.zoom_levels(read_ticks(spark, folder), (10, MINUTE, HOUR))
 
 
 def timestamp_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """One rebased mean price for the ticks that share a product and an exact time."""
+    """One rebased mean price for the ticks that share a product and an exact time.
+
+    An order that sweeps several quotes prints many ticks at once, while pivoting and aligning
+    need a single price per moment.
+    """
     ticks = read_ticks(spark, folder)
     means = prices.mean_prices(ticks, "time").select("product_id", "time", "tick_count", "price")
     return prices.rebase(means, prices.baselines(ticks))
 
 
-def price_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per time and a price column for each of the default products."""
-    return prices.wide_prices(read_ticks(spark, folder), DEFAULT_PRODUCTS)
+def price_pivot(
+    spark: SparkSession, folder: str, products: Sequence[str] = DEFAULT_PRODUCTS
+) -> DataFrame:
+    """A row per time and a price column, such as btc_usd, for each of the products.
+
+    A cell is null where its product didn't trade at that very moment.
+    """
+    return prices.wide_prices(read_ticks(spark, folder), products)
 
 
 def series_dropna(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,12 +148,20 @@ def series_dropna(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filled_price_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product on a minute grid, its last price carried forward for up to 15 minutes."""
+    """Each product on a minute grid, its last price carried forward for up to 15 minutes.
+
+    Unlike nearest-time alignment this never looks ahead, so it is the one to backtest on.
+    source_time says how stale a price is.
+    """
     return prices.filled_grid(read_ticks(spark, folder))
 
 
 def price_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The heatmap's lower triangle, after writing every table of the price study."""
+    """The heatmap's lower triangle, after writing every table of the price study.
+
+    The study comprises both charts, the previews, the wide prices, the aligned panel and the
+    correlation matrix. row_index and column_index place each cell, counting from 0.
+    """
     return write_price_report(read_ticks(spark, folder), scratch_folder(spark, "price-report"))
 
 

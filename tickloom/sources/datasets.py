@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.operators.placement import spread
 
 
 def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,13 +18,18 @@ def read_staged_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw text frames as they were received."""
-    return _read(spark, folder, "feed_frames", schemas.FRAMES)
+    """Raw text frames as they were received, over all cores since decoding them is costly."""
+    return spread(_read(spark, folder, "feed_frames", schemas.FRAMES))
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The subscription request of each connection."""
-    return _read(spark, folder, "feed_requests", schemas.REQUESTS)
+    return spark.read.schema(schemas.REQUESTS).parquet(requests_location(folder))
+
+
+def requests_location(folder: str) -> str:
+    """Where the requests lie, for a stream that reads them anew as connections open."""
+    return f"{folder}/feed_requests.parquet"
 
 
 def read_listed_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.schemas import TICK_COLUMNS, TICK_FIELDS, TICK_KEY, TICKS
 from tickloom.session import is_local
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tick_table import not_among
 
 URL_SETTING = "spark.tickloom.jdbc.url"
@@ -29,6 +30,10 @@ _WRITE_ATTEMPTS = 3
 _ROWS_PER_EXCHANGE = 10_000
 _ROWS_PER_READ = 1_000_000
 _KEY_BLOCK_BITS = 20
+# A batch that is scattered over more key ranges than this is checked against all stored keys.
+_MAX_KEY_RANGES = 4_096
+# Runs of 4,096 ids go to one connection, so that writers rarely meet on an index page.
+_WRITE_RUN_BITS = 12
 
 _log = logging.getLogger(__name__)
 
@@ -146,13 +151,17 @@ class JdbcTickTable:
 
     def around(self, ticks: DataFrame) -> DataFrame:
         """The stored keys in the id ranges that `ticks` span: all they could collide with."""
-        spans = ticks.groupBy("product_id", F.shiftright("trade_id", _KEY_BLOCK_BITS)).agg(
-            F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+        spans = (
+            ticks.groupBy("product_id", F.shiftright("trade_id", _KEY_BLOCK_BITS))
+            .agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high"))
+            .take(_MAX_KEY_RANGES + 1)
         )
-        ranges = [self._key_range(row.product_id, row.low, row.high) for row in spans.collect()]
+        if len(spans) > _MAX_KEY_RANGES:
+            return self.read(TICK_KEY)
+        ranges = [self._key_range(span.product_id, span.low, span.high) for span in spans]
         return self._scan(ranges).select(*TICK_KEY)
 
-    def append(self, rows: DataFrame, write_size: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, write_size: int | None = None) -> None:
         """Insert rows with new, distinct keys, `write_size` to a statement batch.
 
         A task that is lost just after its commit runs again and then breaks the primary key.
@@ -191,12 +200,12 @@ class JdbcTickTable:
         return self.spark.read.jdbc(self.url, f"({sql}) result_rows", properties=self._properties)
 
     def _insert(self, rows: DataFrame, write_size: int | None) -> None:
-        batch_size = str(write_size or _ROWS_PER_EXCHANGE)
+        properties = {**self._properties, "batchsize": str(write_size or _ROWS_PER_EXCHANGE)}
         (
             rows.to(TICKS)
-            .repartition(self.connections, "product_id", F.shiftright("trade_id", 12))
+            .repartition(self.connections, "product_id", F.shiftright("trade_id", _WRITE_RUN_BITS))
             .sortWithinPartitions(*TICK_KEY)
-            .write.jdbc(self.url, self.table, "append", {**self._properties, "batchsize": batch_size})
+            .write.jdbc(self.url, self.table, "append", properties)
         )
 
     def _scan(self, conditions: list[str]) -> DataFrame:
@@ -234,13 +243,20 @@ def connect(spark: SparkSession, url: str, table: str = "ticks") -> JdbcTickTabl
     return JdbcTickTable(spark, url, table, user, password)
 
 
-def scratch_table(spark: SparkSession) -> JdbcTickTable:
-    """A new, empty tick table in the session's database, or else in an embedded one."""
-    name = f"ticks_{uuid.uuid4().hex}"
-    url = spark.conf.get(URL_SETTING, None)
-    if not url and not is_local(spark):
+def embedded_url(spark: SparkSession, folder: str) -> str:
+    """The address of a Derby database that is kept in a local folder and needs no server."""
+    if not is_local(spark):
         raise ValueError(f"executors can't share an embedded database; set {URL_SETTING}")
-    return connect(spark, url or f"jdbc:derby:memory:{name};create=true", name).reset()
+    path = folder.removeprefix("file:")
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    return f"jdbc:derby:{path}/database;create=true"
+
+
+def scratch_table(spark: SparkSession) -> JdbcTickTable:
+    """A new table name in the session's database, or in an embedded one if it names none."""
+    url = spark.conf.get(URL_SETTING, None) or embedded_url(spark, scratch_folder(spark, "derby"))
+    return connect(spark, url, f"ticks_{uuid.uuid4().hex}")
 
 
 def _split(low: int, high: int, parts: int) -> Iterator[tuple[int, int]]:

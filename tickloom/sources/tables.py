@@ -123,11 +123,11 @@ class Table:
             self.commit(base, self.write(base, merged), segments, batch)
 
         changes = changes.select(*self.schema.names)
-        if self.layout and base.segments:
+        if base.segments:
             with cached(changes):
                 rewrite(base.segments_of(self.partitions_of(changes)), changes)
         else:
-            rewrite(base.segments, changes)
+            rewrite((), changes)
 
     def reset(self) -> Self:
         """Drop all rows, forget all batches, and vacuum. The table needn't exist."""

@@ -11,7 +11,8 @@ from tickloom.sources.tables import Layout, Table, by_date
 
 # Laid out by key, a trade has one possible place whatever its time says, so checking or
 # correcting it touches one partition. Ids rise with time, so time filters still skip row groups.
-BY_KEY: Layout = {"id_block": "shiftright(trade_id, 24)"}
+# Block numbers wrap around, which bounds the number of partitions whatever the ids are.
+BY_KEY: Layout = {"id_block": "shiftright(trade_id, 24) & 65535"}
 
 # For archives that are read a product and a day at a time. Odd ids may share a folder.
 BY_PRODUCT_AND_DATE: Layout = {
@@ -19,8 +20,8 @@ BY_PRODUCT_AND_DATE: Layout = {
     **by_date("time"),
 }
 
-# Id ranges are gathered per group of products, which bounds their number whatever the ids are.
-_PRODUCT_GROUPS = 1_024
+# Id ranges are gathered per group of products, so that odd product ids can't multiply them.
+_PRODUCT_GROUPS = 64
 
 
 class TickStore(Protocol):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Layout, Table
-from tickloom.sources.tick_table import BY_KEY, TickTable
+from tickloom.sources.tick_table import BY_KEY, BY_PRODUCT_AND_DATE, TickTable
 
 
 class Warehouse:
@@ -28,9 +28,14 @@ class Warehouse:
         """The place of a table, or of a checkpoint, an archive or other plain files."""
         return f"{self.location}/{name}"
 
-    def ticks(self, name: str = "ticks", layout: Layout = BY_KEY) -> TickTable:
-        """A tick table, which must be asked for with the same layout every time."""
-        return TickTable(self.spark, self.path(name), TICKS, TICK_KEY, layout)
+    def ticks(self) -> TickTable:
+        """The tick table that streams and loads write to."""
+        return TickTable(self.spark, self.path("ticks"), TICKS, TICK_KEY, BY_KEY)
+
+    def archived_ticks(self) -> TickTable:
+        """The tick table that backfills write to, laid out by product and date."""
+        location = self.path("archived_ticks")
+        return TickTable(self.spark, location, TICKS, TICK_KEY, BY_PRODUCT_AND_DATE)
 
     def table(
         self,

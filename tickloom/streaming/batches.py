@@ -1,6 +1,7 @@
 """Triggers, and streaming queries that handle one micro-batch at a time."""
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -33,18 +34,20 @@ def start_batches(
     A batch's writer is the query's id, which lasts as long as its checkpoint. The `tables`
     that the handler writes are compacted and vacuumed now and then, between two batches.
     """
-    spark = stream.sparkSession
-    upkeep_batches = int(spark.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
+    upkeep_batches = int(stream.sparkSession.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
+    query_id: Future[str] = Future()
 
     def run(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        handle(rows, Batch(query_id.result(), number))
         if (number + 1) % upkeep_batches == 0:
             for table in tables:
                 compact(table)
                 table.vacuum(keep_versions=upkeep_batches)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query_id.set_result(query.id)
+    return query
 
 
 def start_files(
@@ -67,3 +70,14 @@ def drain(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

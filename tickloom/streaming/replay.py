@@ -1,12 +1,14 @@
-"""Play a recorded table to a streaming job, to backtest it or to rebuild what it keeps."""
+"""Play a recorded table to a streaming job, to backtest it or to rebuild what it keeps.
 
-from collections.abc import Iterator
+The table is split into waves, which together hold every row once, and the waves are landed in a
+folder one after another.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column
-from tickloom.operators.placement import spread
 from tickloom.sources.landing import stream_landed
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
 from tickloom.streaming.views import LiveView
@@ -15,36 +17,49 @@ WAVES_SETTING = "spark.tickloom.replay.waves"
 DEFAULT_WAVES = 2
 
 
-def split_in_order(rows: DataFrame, order: ColumnOrName, parts: int) -> Iterator[DataFrame]:
-    """All rows, in up to that many consecutive parts of about equal size.
+def ordered_waves(rows: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
+    """Consecutive waves of about equal size by a number that is never null; ties stay together."""
+    count = count or _configured_count(rows)
+    if count == 1:
+        return [rows]
+    shares = [wave / count for wave in range(1, count)]
+    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0]
+    return _split(rows, F.col(order), sorted(set(ends or ())))
 
-    `order` is a number that is never null. Rows that tie on it stay together.
-    """
-    position, shares = as_column(order), [part / parts for part in range(1, parts)]
-    ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    rest = rows
-    for end in sorted(set(ends or [])):
-        yield rest.where(position <= end)
-        rest = rows.where(position > end)
-    yield rest
 
+def shuffled_waves(rows: DataFrame, key: Sequence[str], count: int | None = None) -> list[DataFrame]:
+    """Waves by a hash of the key. Most rows then come late: the hardest case for a live view."""
+    count = count or _configured_count(rows)
+    return _split(rows, F.hash(*key), [2**32 * wave // count - 2**31 for wave in range(1, count)])
 
-def land_in_waves(rows: DataFrame, order: ColumnOrName, folder: str) -> Iterator[DataFrame]:
-    """Land all rows in the folder, in order, pausing after each wave to yield it.
+
+def land(waves: Sequence[DataFrame], folder: str) -> Iterator[int]:
+    """Write the waves to the folder, pausing after each to yield its number, from 0.
 
     Drain the stream in each pause. It then sees the waves in order on any file system, and has
     to resume from its checkpoint for every wave but the first.
     """
-    waves = int(rows.sparkSession.conf.get(WAVES_SETTING, str(DEFAULT_WAVES)))
-    for wave in split_in_order(rows, order, waves):
-        spread(wave).write.mode("append").parquet(folder)
-        yield wave
+    for number, wave in enumerate(waves):
+        wave.write.mode("append").parquet(folder)
+        yield number
 
 
-def replay_into(view: LiveView, rows: DataFrame, order: ColumnOrName, folder: str) -> DataFrame:
-    """Stream all rows through a view, working in a new `folder`, and return its final result."""
+def replay_into(view: LiveView, waves: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Stream the waves through a view, working in a new `folder`, and return its final result."""
     landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
-    for _ in land_in_waves(rows, order, landing):
-        stream = stream_landed(rows.sparkSession, landing, rows.schema)
+    for _ in land(waves, landing):
+        stream = stream_landed(waves[0].sparkSession, landing, waves[0].schema)
         drain(view.start(stream, checkpoint, UNTIL_DRAINED))
     return view.read()
+
+
+def _configured_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(WAVES_SETTING, str(DEFAULT_WAVES)))
+
+
+def _split(rows: DataFrame, position: Column, ends: Sequence[int]) -> list[DataFrame]:
+    waves, rest = [], rows
+    for end in ends:
+        waves.append(rest.where(position <= end))
+        rest = rows.where(position > end)
+    return [*waves, rest]
