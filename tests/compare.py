@@ -1,12 +1,23 @@
-"""Compare a query's result with that of its SQL definition."""
+"""Ways to look at and compare results."""
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 TABLES = ("ticks", "staged_ticks", "feed_frames", "feed_requests", "listed_products")
 
 
+def in_order(rows) -> list[tuple]:
+    """Rows as sorted tuples, nulls last."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Those columns, or all, as sorted tuples."""
+    return in_order((frame.selectExpr(*columns) if columns else frame).collect())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data set."""
     with duckdb.connect() as connection:

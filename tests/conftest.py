@@ -1,7 +1,7 @@
 """A local Spark session and the recorded data sets."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -15,21 +15,38 @@ from tickloom.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that slices even a handful of rows, in a zone with daylight saving time."""
-    work = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
-        "spark.checkpoint.dir": str(work / "shared"),
+        # On tiny inputs the optimising compiler costs more time than it ever saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         MIN_ROWS_SETTING: "2",
     }
     session = build_session("local[4]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change a session setting for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The smallest recorded data set."""
@@ -38,7 +55,7 @@ def recorded() -> str:
 
 @pytest.fixture(scope="session")
 def recorded_large() -> str:
-    """A data set with enough ticks to judge models and estimates on."""
+    """A data set with enough ticks to test models and estimates on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -101,10 +101,11 @@ def zoom_levels(ticks: DataFrame, widths_s: Sequence[int]) -> DataFrame:
     on_boundary = ceil_time("time", 0.5) == F.col("time")
     between = plus_seconds(ceil_time("time", 0.5), -0.25)
     stand_in = F.when(on_boundary, F.col("time")).otherwise(between)
+    rounded = round_time("time", F.col("width_s")).alias("rounded_time")
     return (
         price_sums(ticks.where(is_timed()), stand_in.alias("time"))
         .withColumn("width_s", F.explode(F.lit(list(widths_s))))
-        .groupBy("width_s", "product_id", round_time("time", F.col("width_s")).alias("rounded_time"))
+        .groupBy("width_s", "product_id", rounded)
         .agg(
             F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("price"),
             F.sum("tick_count").alias("tick_count"),

@@ -36,7 +36,8 @@ def outages(ticks: DataFrame, min_silence_s: float = 10 * MINUTE) -> DataFrame:
     No such silence fits inside a period of that length, so only each period's first and last
     time need to be put in order.
     """
-    timed = ticks.where(is_timed()).select(period_number("time", min_silence_s).alias("period"), "time")
+    period = period_number("time", min_silence_s).alias("period")
+    timed = ticks.where(is_timed()).select(period, "time")
     periods = timed.groupBy("period").agg(
         F.min("time").alias("resumed_at"), F.max("time").alias("last_seen")
     )

@@ -139,8 +139,10 @@ def _filled_returns(minute_closes: DataFrame) -> DataFrame:
         log_return(series).alias("step"),
     )
     # A silence is filled a day at a time, so that no single array grows with its length.
+    days = F.expr(f"sequence(since, traded, {stride})")
+    minutes = F.expr(f"sequence(day, least(day + {stride - 1}, traded))")
     return (
-        steps.withColumn("day", F.explode(F.expr(f"sequence(since, traded, {stride})")))
-        .withColumn("period", F.explode(F.expr(f"sequence(day, least(day + {stride - 1}, traded))")))
+        steps.withColumn("day", F.explode(days))
+        .withColumn("period", F.explode(minutes))
         .selectExpr("product_id", "period", "IF(period = traded, step, 0D) AS change")
     )

@@ -75,7 +75,8 @@ def exponential_average(ticks: DataFrame, half_life_s: float = 300) -> DataFrame
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ema = (F.col("carried") + F.coalesce("intakes", F.lit(0.0))) / decay_to_epoch_end("time")
     # Clamping removes the last-bit errors that could put the average outside the prices seen.
-    clamped = F.greatest(F.least(ema, F.greatest("high", "high_before")), F.least("low", "low_before"))
+    lowest, highest = F.least("low", "low_before"), F.greatest("high", "high_before")
+    clamped = F.greatest(lowest, F.least(ema, highest))
     return (
         points.withColumns(
             {
@@ -102,10 +103,10 @@ def _summarise_pieces(points: DataFrame, piece: list[str]) -> DataFrame:
 
 def _carry_into_pieces(pieces: DataFrame, piece: list[str]) -> DataFrame:
     """What each piece starts from: all intakes up to its first point, and the price range."""
-    product = Window.partitionBy("product_id")
+    product, epoch = Window.partitionBy("product_id"), Window.partitionBy("product_id", "epoch")
     before = (Window.unboundedPreceding, -1)
     earlier = product.orderBy("first_time").rowsBetween(*before)
-    same_epoch = Window.partitionBy("product_id", "epoch").orderBy("first_time").rowsBetween(*before)
+    same_epoch = epoch.orderBy("first_time").rowsBetween(*before)
     last_epoch = product.orderBy("epoch").rangeBetween(-1, -1)
     intakes, nothing = F.sum(F.col("first_intake") + F.col("later_intakes")), F.lit(0.0)
     carried = (

@@ -34,7 +34,8 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     return (
         Slices.fit(traded, ["product_id"], TRADE_ORDER)
         .scan(traded, before=running.previous(TRADE_ORDER, "price"))
-        .withColumns({"log_return": F.expr("ln(price / before.price)"), "log_pause": F.log1p(pause_s)})
+        .withColumn("log_return", F.expr("ln(price / before.price)"))
+        .withColumn("log_pause", F.log1p(pause_s))
         .select(*TICK_KEY, "time", *FEATURES)
     )
 
@@ -65,7 +66,8 @@ def score_ticks(features: DataFrame, profiles: DataFrame) -> DataFrame:
         for index, name in enumerate(FEATURES)
     }
     squared = " + ".join(
-        f"{1 if a == b else 2} * weights[{index}] * {a} * {b}" for index, (a, b) in enumerate(_CELLS)
+        f"{1 if a == b else 2} * weights[{index}] * {a} * {b}"
+        for index, (a, b) in enumerate(_CELLS)
     )
     strays = F.greatest(*(F.struct(F.abs(name), F.lit(name).alias("name")) for name in FEATURES))
     return (

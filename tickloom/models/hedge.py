@@ -29,8 +29,8 @@ def fit_hedges(panel: Panel, cutoff: datetime, lead: str = LEAD_PRODUCT) -> Data
 
     def local_fits(block: Block) -> Iterator[pa.RecordBatch]:
         lead_row = block.products.index(lead).as_py()
-        parts = np.split(block.prices, [np.searchsorted(block.times, np.datetime64(cutoff))], axis=1)
-        for is_train, prices in zip((True, False), parts):
+        first_test = np.searchsorted(block.times, np.datetime64(cutoff))
+        for is_train, prices in zip((True, False), np.split(block.prices, [first_test], axis=1)):
             if lead_row >= 0 and prices.size:
                 yield _local_fit(block.products, prices, lead_row, is_train)
 

@@ -1,6 +1,6 @@
 """Who took the quote, and where does the price go next?
 
-Both models train on the ticks before a cutoff and are judged on those after it. Each writes
+Both models train on the ticks before a cutoff and are tested on those after it. Each writes
 model, scores and metrics into a new output folder and returns the scores as read back.
 """
 
@@ -52,7 +52,8 @@ def predict_direction(ticks: DataFrame, cutoff: datetime, output: str) -> DataFr
 
     def labelled(rows: DataFrame) -> DataFrame:
         change = running.following(TRADE_ORDER, "last_move", where=F.col("last_move") != 1)
-        return slices.scan(rows, change=change).withColumn("label", F.expr("int(change.last_move = 2)"))
+        goes_up = F.expr("int(change.last_move = 2)")
+        return slices.scan(rows, change=change).withColumn("label", goes_up)
 
     # Labelling each period apart keeps changes after the cutoff out of the training labels.
     model = _train(labelled(features.where(_before(cutoff))), DIRECTION_FEATURES, output)

@@ -32,7 +32,7 @@ class RateModel:
         A combination's rate is drawn towards that of the same combination without its last
         feature, as if `prior_weight` more rows had shown it. Without any rows it is one half.
         """
-        counts = rows.groupBy(_cell(features)).agg(F.count("label"), F.count_if(F.col("label") == 1))
+        counts = rows.groupBy(_cell(features)).agg(F.count("label"), F.expr("count_if(label = 1)"))
         shape = tuple(features.values())
         seen, positive = np.zeros(shape), np.zeros(shape)
         for cell, labelled, ones in counts.collect():

@@ -1,5 +1,7 @@
 """Market regimes: product hours grouped by how far prices ranged and how busy they were."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +44,8 @@ def find_regimes(ticks: DataFrame, count: int = 3, seed: int = 0) -> DataFrame:
     scaled = F.array(*(_standardise(name, *stats[name]) for name in _FEATURES))
     points = hours.withColumn("features", array_to_vector(scaled))
     # K-means draws its first centres by position, so a fixed layout makes the seed decisive.
-    layout = points.repartition(-(-stats.hours // _HOURS_PER_TASK), *_KEY).sortWithinPartitions(*_KEY)
+    tasks = math.ceil(stats.hours / _HOURS_PER_TASK)
+    layout = points.repartition(tasks, *_KEY).sortWithinPartitions(*_KEY)
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=count, seed=seed + attempt, maxIter=300, tol=1e-6).fit(layout)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:

@@ -108,7 +108,8 @@ def entry_kind(entry: Column) -> Column:
 def entry_text(entry: Column) -> Column:
     """A string's content, null for JSON null, and compact JSON text for anything else."""
     value = entry["value"]
-    unmarked = F.regexp_replace(value, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
+    nested = F.when(value.contains(r"\uD"), _unescape_surrogates(value)).otherwise(value)
+    unmarked = F.regexp_replace(nested, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
     return (
         F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
         .when(value.startswith("[") | value.startswith("{"), unmarked)
@@ -116,6 +117,16 @@ def entry_text(entry: Column) -> Column:
     )
 
 
+def _unescape_surrogates(text: Column) -> Column:
+    """Undo the escapes that Spark writes for characters such as emoji in nested JSON.
+
+    The text is escaped as a JSON string, except for those escapes, and then read back.
+    """
+    escaped = F.regexp_replace(text, r'["\\]', r"\\$0")
+    string = F.regexp_replace(escaped, r"(\\{4})|\\(\\uD)", "$1$2")
+    return F.get_json_object(F.concat(F.lit('["'), string, F.lit('"]')), "$[0]")
+
+
 def _keep_spelling(text: Column) -> Column:
     """Mark every string, and quote the numbers if the parser would respell any.
 

@@ -40,7 +40,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_bounded(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast a narrow join side that is known to have at most `row_bound` rows, if few."""
-    return F.broadcast(rows) if row_bound <= _max_rows(rows.sparkSession) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_bound) else rows
+
+
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return row_count <= _max_rows(spark)
 
 
 def _fetch_if_small(rows: DataFrame) -> DataFrame | None:

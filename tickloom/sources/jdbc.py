@@ -169,7 +169,8 @@ class JdbcTickTable:
         """
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
             try:
-                self._insert(rows if attempt == 1 else not_among(rows, self.around(rows)), write_size)
+                missing = rows if attempt == 1 else not_among(rows, self.around(rows))
+                self._insert(missing, write_size)
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:

@@ -5,6 +5,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import fits_broadcast
 from tickloom.operators.ranges import within
 from tickloom.schemas import MATCH_KEY
 from tickloom.sources.tables import Layout, Table, by_date
@@ -41,17 +42,22 @@ class TickTable(Table):
     """The 15 tick columns. The first partition column must follow from the key alone."""
 
     def around(self, ticks: DataFrame) -> DataFrame:
-        """The stored rows in the id ranges that `ticks` span: all they could collide with."""
+        """Stored rows that include all those which `ticks` could collide with.
+
+        Only the id ranges that `ticks` span are read. A small batch's keys are also broadcast to
+        that scan, so however scattered they are, next to nothing of the table is shuffled.
+        """
         if not self.version().segments:
             return self.scan(())
         group = F.expr(f"pmod(hash(product_id), {_PRODUCT_GROUPS})")
-        spans = (
-            ticks.groupBy(self.partition_value().alias("partition"), group)
-            .agg(F.expr("min(trade_id) AS low"), F.expr("max(trade_id) AS high"))
-            .collect()
-        )
-        stored = self.read({span.partition for span in spans})
-        return stored.where(within("trade_id", [(span.low, span.high) for span in spans]))
+        extent = ("min(trade_id) AS low", "max(trade_id) AS high", "count(*) AS size")
+        partition = self.partition_value().alias("partition")
+        spans = ticks.groupBy(partition, group).agg(*map(F.expr, extent)).collect()
+        in_range = within("trade_id", [(span.low, span.high) for span in spans])
+        stored = self.read({span.partition for span in spans}).where(in_range)
+        if not fits_broadcast(self.spark, sum(span.size for span in spans)):
+            return stored
+        return stored.join(F.broadcast(ticks.select(*MATCH_KEY)), list(MATCH_KEY), "left_semi")
 
 
 def not_among(ticks: DataFrame, stored: DataFrame) -> DataFrame:

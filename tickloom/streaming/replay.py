@@ -27,7 +27,9 @@ def ordered_waves(rows: DataFrame, order: str, count: int | None = None) -> list
     return _split(rows, F.col(order), sorted(set(ends or ())))
 
 
-def shuffled_waves(rows: DataFrame, key: Sequence[str], count: int | None = None) -> list[DataFrame]:
+def shuffled_waves(
+    rows: DataFrame, key: Sequence[str], count: int | None = None
+) -> list[DataFrame]:
     """Waves by a hash of the key. Most rows then come late: the hardest case for a live view."""
     count = count or _configured_count(rows)
     return _split(rows, F.hash(*key), [2**32 * wave // count - 2**31 for wave in range(1, count)])

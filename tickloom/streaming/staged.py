@@ -75,7 +75,9 @@ def _with_high_mark(staged: DataFrame) -> DataFrame:
     timed = staged.where("time IS NOT NULL").select(
         "batch_id", *TICK_KEY, "time", F.lit(False).alias("closes")
     )
-    closers = timed.groupBy("batch_id").agg(F.max("time").alias("time"), F.lit(True).alias("closes"))
+    closers = timed.groupBy("batch_id").agg(
+        F.max("time").alias("time"), F.lit(True).alias("closes")
+    )
     return (
         Slices.fit(timed, [], ["batch_id", "closes", "time", "trade_id"])
         .scan(
