@@ -110,6 +110,14 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, warehouse):
     assert tuples(table.read()) == tuples(to_frame(spark, ticks))
 
 
+def test_compaction_of_recent_writes_leaves_older_partitions_alone(spark, table):
+    for id_, day in enumerate((1, 1, 2, 2)):
+        table.append(notes(spark, (id_, day, "a")))
+    compaction.compact(table, recent_versions=1)
+    assert len(table.read({"2024-03-01"}).inputFiles()) == 2
+    assert len(table.read({"2024-03-02"}).inputFiles()) == 1
+
+
 def test_compaction_that_loses_a_row_is_never_committed(spark, table, monkeypatch):
     for id_ in range(2):
         table.append(notes(spark, (id_, 1, "a")))

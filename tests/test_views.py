@@ -55,8 +55,9 @@ def test_matches_are_revised_whichever_side_comes_late(spark, warehouse):
             to_frame(spark, [tick("R", 0, seconds, price) for seconds, price in right]),
         )
 
+    view = NearestMatches(warehouse, tolerance_s=10)
     matches = feed_with_a_replay(
-        NearestMatches(warehouse, tolerance_s=10),
+        view,
         batch(left=[1, 100, 200, 300], right=[(5, 1.0), (100, 2.0), (400, 3.0)]),
         batch(left=[410], right=[(-3, 4.0), (100, 6.0), (210, 7.0), (310.000001, 8.0)]),
     )
@@ -67,6 +68,7 @@ def test_matches_are_revised_whichever_side_comes_late(spark, warehouse):
         (300, None, None),
         (410, at(400), 3.0),
     ]
+    assert tuples(view.matches.read().where("revision > 0"), "trade_id") == [(1,), (100,), (200,)]
 
 
 def test_lateness_is_measured_against_earlier_flushes_only(spark, warehouse):

@@ -18,11 +18,11 @@ def dollar_turnover(ticks: DataFrame, listed: DataFrame) -> DataFrame:
 
     Trades of unlisted products, or from before any rate, are counted as unconverted.
     """
-    trades = (
-        ticks.where(is_traded() & (F.col("last_size") > 0))
-        .join(listed, "product_id", "left")
-        .selectExpr(*TICK_KEY, "time", "quote_currency", "price * last_size AS amount")
+    amounts = ticks.where(is_traded() & (F.col("last_size") > 0)).selectExpr(
+        *TICK_KEY, "time", "price * last_size AS amount"
     )
+    quotes = listed.select("product_id", "quote_currency")
+    trades = join_lookup(amounts, quotes, ["product_id"], "left")
     quote = F.col("quote_currency")
     direct = trades.where(quote.isNull() | (quote == USD)).withColumn(
         "rate", F.when(quote == USD, 1.0)
@@ -48,7 +48,7 @@ def cross_rate_gaps(ticks: DataFrame, listed: DataFrame) -> DataFrame:
     legs = listed.where(F.col("quote_currency") != USD).selectExpr(
         "product_id", "stack(2, true, base_currency, false, quote_currency) AS (is_base, currency)"
     )
-    trades = ticks.where(is_traded()).select(*TICK_KEY, "time", "price").join(legs, "product_id")
+    trades = join_lookup(_traded_prices(ticks), legs, ["product_id"])
     implied = "max(rate) FILTER (WHERE is_base) / max(rate) FILTER (WHERE NOT is_base)"
     return (
         _with_dollar_rate(trades, ticks, legs.select("currency"))
@@ -96,9 +96,13 @@ def dollar_routes(ticks: DataFrame, listed: DataFrame) -> DataFrame:
     return currencies.distinct().join(reached, "currency", "left")
 
 
+def _traded_prices(ticks: DataFrame) -> DataFrame:
+    return ticks.where(is_traded()).select(*TICK_KEY, "time", "price")
+
+
 def _last_prices(ticks: DataFrame) -> DataFrame:
     """Each product's last price as `rate`; finding its time first spares a sort of all ticks."""
-    traded = ticks.where(is_traded()).select(*TICK_KEY, "time", "price")
+    traded = _traded_prices(ticks)
     last_times = traded.groupBy("product_id").agg(F.max("time").alias("time"))
     at_the_end = join_lookup(traded, last_times, ["product_id", "time"])
     return at_the_end.groupBy("product_id").agg(closing().alias("rate"))
@@ -107,7 +111,7 @@ def _last_prices(ticks: DataFrame) -> DataFrame:
 def _with_dollar_rate(rows: DataFrame, ticks: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add `rate`: the last dollar price of the row's `currency` up to the row's time."""
     dollar_pair = F.concat("currency", F.lit(f"-{USD}")).alias("product_id")
-    pairs = broadcast_if_small(currencies.distinct().select("currency", dollar_pair))
-    rates = ticks.where(is_traded()).join(pairs, "product_id")
+    pairs = currencies.distinct().select("currency", dollar_pair)
+    rates = join_lookup(_traded_prices(ticks), pairs, ["product_id"])
     last_price = {"rate": F.max_by("price", "trade_id")}
     return asof_join(rows, rates, last_price, by=["currency"], direction="backward")

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tickloom.feed.constraints import violation
 from tickloom.functions.columns import quoted
 from tickloom.functions.parsing import parse_tagged
-from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.json_objects import string_field, with_json_object
 from tickloom.operators.placement import with_column_once
-from tickloom.schemas import MATCH_KEY, TICK_FIELDS, TYPE_TAGS, schema_of
+from tickloom.schemas import TICK_FIELDS, TYPE_TAGS, schema_of
 
 TICKER = "ticker"
 
@@ -111,11 +110,6 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").drop(*TICK_FIELDS)
 
 
-def first_arrivals(ticks: DataFrame) -> DataFrame:
-    """Of each trade, the tick that came in the earliest frame."""
-    return first_per_key(ticks, MATCH_KEY, ["frame_id"])
-
-
 def require_no_rejects(rejects: DataFrame) -> None:
     """Strict mode: raise BadFrameError if there is any rejected frame."""
     example = rejects.select("reason", "value").first()

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.feed.decode import TICKER, check_frames, first_arrivals, frames_of_type, valid_ticks
+from tickloom.feed.decode import TICKER, check_frames, frames_of_type, valid_ticks
 from tickloom.functions.times import micros_between, to_micros
 from tickloom.operators import running
+from tickloom.operators.dedupe import first_per_key
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.slices import Slices
 from tickloom.schemas import MATCH_KEY, TICK_KEY
@@ -124,8 +125,8 @@ def estimate_distinct_trades(sketches: DataFrame) -> DataFrame:
 
 def compare_with_store(frames: DataFrame, ticks: DataFrame) -> DataFrame:
     """The status of every trade: feed_only, store_only, equal or differs."""
-    sent = valid_ticks(check_frames(frames)).select("frame_id", *TICK_KEY, *_COMPARED)
-    feed = first_arrivals(sent).select(*TICK_KEY, F.struct(*_COMPARED).alias("feed"))
+    first_sent = first_per_key(valid_ticks(check_frames(frames)), MATCH_KEY, ["frame_id"])
+    feed = first_sent.select(*TICK_KEY, F.struct(*_COMPARED).alias("feed"))
     store = ticks.select(*TICK_KEY, F.struct(*_COMPARED).alias("store"))
     status = (
         F.when(F.isnull("store"), "feed_only")

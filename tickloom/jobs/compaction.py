@@ -12,15 +12,19 @@ from tickloom.sources.tables import Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, recent_versions: int | None = None
+) -> None:
     """Rewrite each partition's small files where that at least halves their number.
 
     The new files replace the old only once they are shown to hold the same rows, and an
-    interruption at any point leaves the table complete. Large files are never read.
+    interruption at any point leaves the table complete. Large files are never read. With
+    `recent_versions`, only the partitions written in that many last versions are looked at.
     """
     base, old, new = table.version(), [], []
+    partitions = None if recent_versions is None else base.recent_partitions(recent_versions)
     order = table.key or table.schema.names
-    for bins, segments in _plan(table, base.segments, target_bytes).items():
+    for bins, segments in _plan(table, base.segments_of(partitions), target_bytes).items():
         packed = (
             table.placed(table.scan(segments))
             .repartition(*table.layout, F.pmod(F.hash(*order), F.lit(bins)))

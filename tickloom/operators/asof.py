@@ -41,7 +41,7 @@ def asof_join(
     right = right.where(reduce(and_, map(F.isnotnull, [*by, on])))
     # Left rows of one time may come in any order, so a hash lets a cut fall among them.
     # A right point has no hash and sorts ahead of them all.
-    probes = left.withColumn("_tie", F.xxhash64(*left.columns))
+    probes = left.withColumn("_tie", F.hash("*"))
     slices = Slices.fit(_stack(probes, right.select(*by, on)), by, [on, "_tie"])
 
     points = right.groupBy(*by, on).agg(*(value.alias(name) for name, value in values.items()))

@@ -13,7 +13,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A scan with a split for at least every other core, as any large one has, isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.rdd.getNumPartitions() * 2 > cores:
         return rows
     return rows.repartition(cores)
 

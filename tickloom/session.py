@@ -1,6 +1,8 @@
 """A Spark session set up for the library. Any other session works too."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +15,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every Column costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each generated class once, and not again for every micro-batch and every stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,6 +31,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give one of Spark's settings another value for a moment."""
+    with _changing_settings:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master

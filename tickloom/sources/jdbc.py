@@ -249,8 +249,10 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
     if not is_local(spark):
         raise ValueError(f"executors can't share an embedded database; set {URL_SETTING}")
     path = folder.removeprefix("file:")
-    # Derby would otherwise leave its log in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
+    # By default Derby reports into the working directory and syncs its journal every 32 KB.
+    defaults = {"stream.error.file": f"{path}/derby.log", "storage.logBufferSize": str(2**20)}
+    for name, value in defaults.items():
+        spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
     return f"jdbc:derby:{path}/database;create=true"
 
 

@@ -1,8 +1,10 @@
 """Folders in which frames or ticks land as files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.times import from_epoch_micros
 from tickloom.schemas import FRAMES
 
 
@@ -25,6 +27,17 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_archive(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the lines of the text files that appear in a folder."""
+    """Stream the lines of the text files that appear in a folder as frames.
+
+    Text says nothing of connections or arrival, so all lines of a file count as received when it
+    was written, and share that moment as their frame_id.
+    """
     reader = spark.readStream
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(folder)
+    lines = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(folder)
+    written = F.unix_micros("_metadata.file_modification_time")
+    return lines.select(
+        written.alias("frame_id"),
+        F.lit(None).cast("long").alias("connection_id"),
+        from_epoch_micros(written).alias("received_at"),
+        "value",
+    )

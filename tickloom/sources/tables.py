@@ -58,7 +58,12 @@ class Version(NamedTuple):
         """The segments with those values of the first partition column, or all of them."""
         if partitions is None:
             return list(self.segments)
-        return [s for s in self.segments if s.split("/")[1].partition("=")[2] in partitions]
+        return [segment for segment in self.segments if _partition(segment) in partitions]
+
+    def recent_partitions(self, versions: int) -> set[str]:
+        """The partitions that were written to in that many last versions."""
+        oldest = _label(max(self.number - versions + 1, 0))
+        return {_partition(segment) for segment in self.segments if segment >= oldest}
 
 
 @dataclass(frozen=True)
@@ -217,6 +222,11 @@ class Table:
         return gathered.sortWithinPartitions(*order) if order else gathered
 
 
+def _partition(segment: str) -> str:
+    """A segment's value of the first partition column; empty if there is none."""
+    return segment.partition("=")[2].partition("/")[0]
+
+
 def _label(number: int) -> str:
     """A version number that sorts as text."""
     return f"{number:012d}"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.jobs.compaction import compact
+from tickloom.session import changed_setting
 from tickloom.sources.tables import Batch, Table
 
 # Keyword arguments of DataStreamWriter.trigger.
@@ -26,26 +27,34 @@ def start_batches(
     handle: BatchHandler,
     checkpoint: str,
     trigger: Trigger = EVERY_SECOND,
-    output_mode: str = "append",
     tables: Sequence[Table] = (),
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a query that calls `handle` at least once for every micro-batch.
 
     A batch's writer is the query's id, which lasts as long as its checkpoint. The `tables`
     that the handler writes are compacted and vacuumed now and then, between two batches.
+    A stream that aggregates needs `state_partitions`; its batches hold the changed groups.
     """
-    upkeep_batches = int(stream.sparkSession.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
+    spark = stream.sparkSession
+    upkeep_batches = int(spark.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
     query_id: Future[str] = Future()
 
     def run(rows: DataFrame, number: int) -> None:
         handle(rows, Batch(query_id.result(), number))
         if (number + 1) % upkeep_batches == 0:
             for table in tables:
-                compact(table)
+                compact(table, recent_versions=upkeep_batches)
                 table.vacuum(keep_versions=upkeep_batches)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
+    if state_partitions is None:
+        query = writer.start(checkpointLocation=checkpoint)
+    else:
+        # A query keeps a state store for each shuffle partition that is set when it starts, and
+        # commits all of them in every batch, however little they hold.
+        with changed_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+            query = writer.start(checkpointLocation=checkpoint, outputMode="update")
     query_id.set_result(query.id)
     return query
 

@@ -15,8 +15,8 @@ from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.views import LiveView
 
 _TICK = (*TICK_KEY, "time", "price")
-_TICK_SCHEMA = "product_id string, trade_id bigint, time timestamp_ntz, price double"
-_MATCH_SCHEMA = f"{_TICK_SCHEMA}, matched_time timestamp_ntz, matched_price double, revision bigint"
+_TICKS = "product_id string, trade_id bigint, time timestamp_ntz, price double, revision bigint"
+_MATCHES = f"{_TICKS}, matched_time timestamp_ntz, matched_price double"
 _BY_DAY = {"day": "unix_date(CAST(time AS DATE))"}
 
 
@@ -33,30 +33,32 @@ class NearestMatches(LiveView):
     """Every left tick with the right price nearest in time, at most `tolerance_s` away.
 
     A stream-stream join would need a watermark and would drop what comes after it. Here a left
-    tick is matched at once against the right ticks so far (revision 0), and again whenever new
-    right ticks land close to it. Matches are only appended, and a tick's last revision counts.
+    tick is matched at once against the right ticks so far (revision 0), and revised whenever a
+    new right tick changes its match. Matches are only appended, and a tick's last one counts.
     """
 
     def __init__(self, warehouse: Warehouse, tolerance_s: float = 10) -> None:
         self.tolerance_s = tolerance_s
-        self.right = warehouse.table("right_ticks", _TICK_SCHEMA, ["time", *TICK_KEY], _BY_DAY)
-        match_key = ["time", *TICK_KEY, "revision"]
-        self.matches = warehouse.table("nearest_matches", _MATCH_SCHEMA, match_key, _BY_DAY)
+        key = ["time", *TICK_KEY, "revision"]
+        self.right = warehouse.table("right_ticks", _TICKS, key, _BY_DAY)
+        self.matches = warehouse.table("nearest_matches", _MATCHES, key, _BY_DAY)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        new_right = rows.where("is_right")
-        self.right.append(new_right, batch)
         base = self.matches.version()
         if base.has(batch):
             return
+        revision = f"{base.number} AS revision"
+        new_right = rows.where("is_right").selectExpr(*_TICK, revision)
+        self.right.append(new_right, batch)
+
         left = rows.where("NOT is_right").selectExpr(*_TICK, "0 AS revision")
         if base.segments:
             revisited = _read_during(self.matches, time_ranges(new_right, self.tolerance_s))
-            revision = f"{base.number} AS revision"
             left = left.union(revisited.where("revision = 0").selectExpr(*_TICK, revision))
         right = _read_during(self.right, time_ranges(left, self.tolerance_s))
-        mean = {"matched_price": F.avg("price")}
-        self.matches.append(asof_join(left, right, mean, tolerance_s=self.tolerance_s), batch)
+        point = {"matched_price": F.avg("price"), "last_changed": F.max("revision")}
+        matched = asof_join(left, right, point, tolerance_s=self.tolerance_s)
+        self.matches.append(matched.where("revision IN (0, last_changed)"), batch)
 
     def read(self) -> DataFrame:
         revisable = ("time", "price", "matched_time", "matched_price")

@@ -27,14 +27,21 @@ from tickloom.streaming.batches import EVERY_SECOND, Trigger, start_batches
 class LiveView(ABC):
     """A result in a warehouse that a stream keeps up to date."""
 
-    output_mode = "append"
+    # Set by views that aggregate in `prepare`. Ticks are combined before they reach the state.
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, checkpoint: str, trigger: Trigger = EVERY_SECOND
     ) -> StreamingQuery:
         """Start the view's query, or resume it from its checkpoint."""
-        rows = self.prepare(stream)
-        return start_batches(rows, self.update, checkpoint, trigger, self.output_mode, self.tables)
+        return start_batches(
+            self.prepare(stream),
+            self.update,
+            checkpoint,
+            trigger,
+            tables=self.tables,
+            state_partitions=self.state_partitions,
+        )
 
     @property
     def tables(self) -> list[Table]:
@@ -211,7 +218,7 @@ class MinuteCorrelations(LiveView):
 class TickerBoard(LiveView):
     """Each product's latest trade and quote. The streaming state is one row per product."""
 
-    output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.board = warehouse.table(
@@ -243,7 +250,7 @@ class PriceAlerts(LiveView):
     an alert may be updated but is never taken back.
     """
 
-    output_mode = "update"
+    state_partitions = 4
 
     def __init__(
         self,
