@@ -38,12 +38,14 @@ def compact(
 
 
 def require_same_rows(before: DataFrame, after: DataFrame) -> None:
-    """Raise unless row counts and the sums of row hashes agree, which no order changes."""
-    signed = [
-        rows.selectExpr(f"{sign} AS sign", "CAST(xxhash64(*) AS DECIMAL(20, 0)) AS digest")
+    """Raise unless the row counts and two checksums, which no order changes, agree."""
+    old, new = (
+        rows.selectExpr(f"{sign} AS sign", "xxhash64(*) AS digest")
         for sign, rows in ((-1, before), (1, after))
-    ]
-    drift = signed[0].union(signed[1]).selectExpr("sum(sign)", "sum(sign * digest)").first()
+    )
+    # The sum notices a row that changed in an even number of copies, which the xor can't.
+    checks = ("sum(sign)", "bit_xor(digest)", "sum(sign * shiftright(digest, 40))")
+    drift = old.union(new).selectExpr(*checks).first()
     if any(drift):
         raise RuntimeError(f"the rewritten rows differ; their number changed by {drift[0]}")
 

@@ -16,14 +16,18 @@ MAX_RANGES = 32
 
 
 def cover(ranges: Iterable[Range], limit: int = MAX_RANGES) -> list[Range]:
-    """At most `limit` ranges that include all the given ones, leaving out the widest gaps."""
+    """At most `limit` ranges that include all the given ones, leaving out the widest gaps.
+
+    A gap that is tiny beside the ranges themselves isn't worth leaving out.
+    """
     ordered = sorted(ranges)
     if not ordered:
         return []
     lows, highs = zip(*ordered)
     reached = list(accumulate(highs, max))
+    tiny = max(1, (sum(highs) - sum(lows)) // MAX_RANGES)
     gaps = sorted(((lows[i] - reached[i - 1], i) for i in range(1, len(lows))), reverse=True)
-    starts = [0, *sorted(i for width, i in gaps[: limit - 1] if width > 1)]
+    starts = [0, *sorted(i for width, i in gaps[: limit - 1] if width > tiny)]
     return [(lows[i], reached[end - 1]) for i, end in zip(starts, [*starts[1:], len(lows)])]
 
 

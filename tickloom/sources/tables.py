@@ -68,13 +68,18 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """The table at `location`, empty until it is written. `key` identifies and orders rows."""
+    """The table at `location`, empty until it is written.
+
+    `key` identifies and orders rows. `stripe` is SQL with a handful of values, by which the rows
+    of a busy partition are shared out among several writing tasks.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     key: Sequence[str] = ()
     layout: Layout = field(default_factory=dict)
+    stripe: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now; files outside `partitions` aren't even listed."""
@@ -216,8 +221,10 @@ class Table:
         return Version(**json.loads(text))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered into few, sorted files; Spark splits a partition that is too large."""
-        gathered = self.placed(rows).hint("rebalance", *self.layout)
+        """Rows gathered into few, sorted files; Spark splits any group that is still too large."""
+        stripe = {"_stripe": F.expr(self.stripe)} if self.stripe else {}
+        striped = self.placed(rows).withColumns(stripe)
+        gathered = striped.hint("rebalance", *self.layout, *stripe).drop("_stripe")
         order = [*self.layout, *self.key]
         return gathered.sortWithinPartitions(*order) if order else gathered
 

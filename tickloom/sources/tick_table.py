@@ -21,6 +21,9 @@ BY_PRODUCT_AND_DATE: Layout = {
     **by_date("time"),
 }
 
+# Runs of ids take turns, so a busy product is written by many tasks and a quiet one by one.
+ID_STRIPE = "shiftright(trade_id, 15) & 15"
+
 # Id ranges are gathered per group of products, so that odd product ids can't multiply them.
 _PRODUCT_GROUPS = 64
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import Layout, Table
-from tickloom.sources.tick_table import BY_KEY, BY_PRODUCT_AND_DATE, TickTable
+from tickloom.sources.tick_table import BY_KEY, BY_PRODUCT_AND_DATE, ID_STRIPE, TickTable
 
 
 class Warehouse:
@@ -30,12 +30,12 @@ class Warehouse:
 
     def ticks(self) -> TickTable:
         """The tick table that streams and loads write to."""
-        return TickTable(self.spark, self.path("ticks"), TICKS, TICK_KEY, BY_KEY)
+        return TickTable(self.spark, self.path("ticks"), TICKS, TICK_KEY, BY_KEY, ID_STRIPE)
 
     def archived_ticks(self) -> TickTable:
         """The tick table that backfills write to, laid out by product and date."""
         location = self.path("archived_ticks")
-        return TickTable(self.spark, location, TICKS, TICK_KEY, BY_PRODUCT_AND_DATE)
+        return TickTable(self.spark, location, TICKS, TICK_KEY, BY_PRODUCT_AND_DATE, ID_STRIPE)
 
     def table(
         self,
@@ -43,7 +43,8 @@ class Warehouse:
         schema: StructType | str,
         key: Sequence[str] = (),
         layout: Layout | None = None,
+        stripe: str | None = None,
     ) -> Table:
         """Any other table; `schema` may be a DDL string."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return Table(self.spark, self.path(name), declared, key, layout or {})
+        return Table(self.spark, self.path(name), declared, key, layout or {}, stripe)

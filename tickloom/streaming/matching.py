@@ -18,6 +18,7 @@ _TICK = (*TICK_KEY, "time", "price")
 _TICKS = "product_id string, trade_id bigint, time timestamp_ntz, price double, revision bigint"
 _MATCHES = f"{_TICKS}, matched_time timestamp_ntz, matched_price double"
 _BY_DAY = {"day": "unix_date(CAST(time AS DATE))"}
+_STRIPE = "hour(time) div 3"
 
 
 def pair_streams(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ class NearestMatches(LiveView):
     def __init__(self, warehouse: Warehouse, tolerance_s: float = 10) -> None:
         self.tolerance_s = tolerance_s
         key = ["time", *TICK_KEY, "revision"]
-        self.right = warehouse.table("right_ticks", _TICKS, key, _BY_DAY)
-        self.matches = warehouse.table("nearest_matches", _MATCHES, key, _BY_DAY)
+        self.right = warehouse.table("right_ticks", _TICKS, key, _BY_DAY, _STRIPE)
+        self.matches = warehouse.table("nearest_matches", _MATCHES, key, _BY_DAY, _STRIPE)
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         base = self.matches.version()

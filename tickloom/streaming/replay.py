@@ -16,6 +16,9 @@ from tickloom.streaming.views import LiveView
 WAVES_SETTING = "spark.tickloom.replay.waves"
 DEFAULT_WAVES = 2
 
+# A wave may come from few tasks. Small row groups let the stream split their files again.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def ordered_waves(rows: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
     """Consecutive waves of about equal size by a number that is never null; ties stay together."""
@@ -42,7 +45,7 @@ def land(waves: Sequence[DataFrame], folder: str) -> Iterator[int]:
     to resume from its checkpoint for every wave but the first.
     """
     for number, wave in enumerate(waves):
-        wave.write.mode("append").parquet(folder)
+        wave.write.option("parquet.block.size", _ROW_GROUP_BYTES).mode("append").parquet(folder)
         yield number
 
 
