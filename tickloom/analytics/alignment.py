@@ -31,7 +31,8 @@ def match_lead(
     """Every other product's ticks, each with the lead's price that is nearest in time."""
     others = ticks.where(F.col("product_id") != lead).select(*TICK_KEY, "time", "price")
     leads = of_product(ticks, lead).where(is_priced())
-    return asof_join(others, leads, {"matched_price": F.avg("price")}, tolerance_s=tolerance_s)
+    mean = {"matched_price": F.avg("price")}
+    return asof_join(others, leads, mean, tolerance_s=tolerance_s, row_bound=ticks.count())
 
 
 def align(ticks: DataFrame, anchor: str | None = None) -> Panel:

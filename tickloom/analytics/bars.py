@@ -74,7 +74,7 @@ def candles(ticks: DataFrame, widths_s: Sequence[int] = (MINUTE, HOUR, DAY)) ->
 def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     """Each day's mean price, weighted by how long a price stood; the last stands to midnight."""
     traded = ticks.where(is_traded()).select("product_id", "time", "trade_id", "price")
-    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER, ticks.count())
     followed = slices.scan(traded, next=running.following(["time"]))
     stands_until = F.least("next.time", plus_seconds(floor_time("time", DAY), DAY))
     return (

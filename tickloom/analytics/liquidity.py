@@ -51,10 +51,16 @@ def markouts(ticks: DataFrame, horizons_s: Sequence[int] = (1, 10, 60)) -> DataF
         .withColumn("horizon_s", F.explode(F.lit(list(horizons_s))))
         .withColumn("time", plus_seconds("time", F.col("horizon_s")))
     )
-    quotes, last_quote = ticks.where(is_quoted()), {"midpoint": F.max_by(midpoint(), "trade_id")}
+    marked = asof_join(
+        later,
+        ticks.where(is_quoted()),
+        {"midpoint": F.max_by(midpoint(), "trade_id")},
+        by=["product_id"],
+        direction="backward",
+        row_bound=(len(horizons_s) + 1) * ticks.count(),
+    )
     return (
-        asof_join(later, quotes, last_quote, by=["product_id"], direction="backward")
-        .where("midpoint IS NOT NULL")
+        marked.where("midpoint IS NOT NULL")
         .groupBy("product_id", "side", "horizon_s")
         .agg(F.count("*").alias("trade_count"), F.expr("avg(midpoint / price) AS mean_ratio"))
     )

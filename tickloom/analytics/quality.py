@@ -10,6 +10,7 @@ from tickloom.operators.placement import with_column_once
 from tickloom.operators.slices import Slices
 from tickloom.operators.trailing import trailing_aggregates
 from tickloom.schemas import TICK_KEY
+from tickloom.sources.scratch import materialize
 
 
 def missing_trade_ids(ticks: DataFrame) -> DataFrame:
@@ -36,13 +37,14 @@ def outages(ticks: DataFrame, min_silence_s: float = 10 * MINUTE) -> DataFrame:
     No such silence fits inside a period of that length, so only each period's first and last
     time need to be put in order.
     """
-    period = period_number("time", min_silence_s).alias("period")
-    timed = ticks.where(is_timed()).select(period, "time")
-    periods = timed.groupBy("period").agg(
-        F.min("time").alias("resumed_at"), F.max("time").alias("last_seen")
+    periods = materialize(
+        ticks.where(is_timed())
+        .groupBy(period_number("time", min_silence_s).alias("period"))
+        .agg(F.min("time").alias("resumed_at"), F.max("time").alias("last_seen")),
+        "busy-periods",
     )
     return (
-        Slices.fit(timed, [], ["period"])
+        Slices.fit(periods, [], ["period"])
         .scan(periods, before=running.previous(["period"], "last_seen"))
         .select("before.last_seen", "resumed_at")
         .withColumn("silence_us", micros_between("last_seen", "resumed_at"))
@@ -54,7 +56,7 @@ def backward_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks that are timed earlier than some tick of their product with a lower trade_id."""
     timed = ticks.where(is_timed()).select(*TICK_KEY, "time")
     return (
-        Slices.fit(timed, ["product_id"], ["trade_id"])
+        Slices.fit(timed, ["product_id"], ["trade_id"], ticks.count())
         .scan(timed, latest_before=running.highest("time"))
         .where("time < latest_before")
         .withColumn("behind_us", micros_between("time", "latest_before"))
@@ -69,9 +71,8 @@ def suspect_prices(ticks: DataFrame, tolerance: float = 0.02, neighbours: int =
         offsets = range(-neighbours, neighbours + 1)
         return {"around": F.array(*(F.lead("price", offset).over(series) for offset in offsets))}
 
-    surrounded = Slices.fit(priced, ["product_id"], TRADE_ORDER).nearby(
-        priced, neighbours, surrounding_prices
-    )
+    slices = Slices.fit(priced, ["product_id"], TRADE_ORDER, ticks.count())
+    surrounded = slices.nearby(priced, neighbours, surrounding_prices)
     price, low, high = F.col("price"), F.array_min("around"), F.array_max("around")
     # Where all the prices are close together, none can stray, and the median isn't needed.
     uneven = surrounded.where((low <= 0) | (high - low > tolerance * low))

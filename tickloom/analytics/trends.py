@@ -125,7 +125,7 @@ def _carry_into_pieces(pieces: DataFrame, piece: list[str]) -> DataFrame:
 def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each product's deepest fall from an earlier peak, and when it got back to that peak."""
     traded = ticks.where(is_traded()).select("product_id", "time", "trade_id", "price")
-    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER, ticks.count())
     depth = F.expr("struct(price / peak AS ratio, struct(time, trade_id) AS at, price, peak)")
     troughs = (
         slices.scan(traded, peak=running.highest("price"))
@@ -160,7 +160,7 @@ def market_line(ticks: DataFrame, quote_currency: str = "USD") -> DataFrame:
     points = levels.selectExpr(
         "product_id", "time_s AS time", "price_norm AS price", "true AS is_anchor"
     )
-    slices = Slices.fit(traded.select(nearest_second().alias("time")), [], ["time"])
+    slices = Slices.fit(traded.select(nearest_second().alias("time")), [], ["time"], ticks.count())
     schema = "time_s timestamp_ntz, member_count bigint, index_level double"
     return Panel(points, slices, past_only=True).reduce(_mean_level, schema)
 

@@ -32,7 +32,7 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     )
     pause_s = micros_between("before.time", "time") / to_micros(1)
     return (
-        Slices.fit(traded, ["product_id"], TRADE_ORDER)
+        Slices.fit(traded, ["product_id"], TRADE_ORDER, ticks.count())
         .scan(traded, before=running.previous(TRADE_ORDER, "price"))
         .withColumn("log_return", F.expr("ln(price / before.price)"))
         .withColumn("log_pause", F.log1p(pause_s))

@@ -85,7 +85,7 @@ def _features(ticks: DataFrame) -> tuple[DataFrame, Slices]:
         F.when((bid > 0) & (bid < ask), zone).otherwise(_NO_QUOTES).alias("quote_zone"),
         is_buy.alias("is_buy"),
     )
-    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER)
+    slices = Slices.fit(traded, ["product_id"], TRADE_ORDER, ticks.count())
     moved = slices.scan(traded, before=running.previous(TRADE_ORDER, "price")).withColumns(
         {
             "last_move": F.expr("1 + coalesce(int(signum(price - before.price)), 0)"),

@@ -24,6 +24,7 @@ def asof_join(
     by: Sequence[str] = (),
     direction: Direction = "nearest",
     tolerance_s: float | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Every left row, plus `matched_time` and `values` from its match on the right.
 
@@ -34,7 +35,8 @@ def asof_join(
     the new columns are null.
 
     Both sides are merged into one sliced series, so there is no range join, and the cost is
-    that of a sort however far apart the matches lie.
+    that of a sort however far apart the matches lie. `row_bound`, if the caller knows one for
+    both sides together, saves a pass that counts them.
     """
     if direction not in ("backward", "forward", "nearest"):
         raise ValueError(f"unknown direction {direction!r}")
@@ -42,7 +44,7 @@ def asof_join(
     # Left rows of one time may come in any order, so a hash lets a cut fall among them.
     # A right point has no hash and sorts ahead of them all.
     probes = left.withColumn("_tie", F.hash("*"))
-    slices = Slices.fit(_stack(probes, right.select(*by, on)), by, [on, "_tie"])
+    slices = Slices.fit(_stack(probes, right.select(*by, on)), by, [on, "_tie"], row_bound)
 
     points = right.groupBy(*by, on).agg(*(value.alias(name) for name, value in values.items()))
     is_point = F.isnull("_tie")

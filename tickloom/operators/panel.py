@@ -76,11 +76,14 @@ def near_times(ticks: DataFrame, times: np.ndarray) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moments = batch["time"].to_pandas()
-            products = batch["product_id"].dictionary_encode().indices.to_numpy()
-            peers = moments.groupby(products.astype(np.int64) << 32 | times.searchsorted(moments))
-            outermost = (moments == peers.transform("min")) | (moments == peers.transform("max"))
-            yield batch.filter(outermost.to_numpy())
+            moments = batch["time"].to_numpy()
+            products = batch["product_id"].dictionary_encode().indices.to_numpy().astype(np.int64)
+            cells = products * (len(times) + 1) + times.searchsorted(moments)
+            _, examples, cell = np.unique(cells, return_index=True, return_inverse=True)
+            first, last = moments[examples], moments[examples]
+            np.minimum.at(first, cell, moments)
+            np.maximum.at(last, cell, moments)
+            yield batch.filter((moments == first[cell]) | (moments == last[cell]))
 
     return ticks.mapInArrow(thin, ticks.schema)
 

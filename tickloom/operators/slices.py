@@ -54,26 +54,29 @@ class Slices:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        row_count: int | None = None,
+        row_bound: int | None = None,
     ) -> Self:
         """Choose cuts from a sample of `rows`, reading only the sort columns.
 
         The slices may be used on other rows with those columns, so fit them on a plain scan
-        rather than on an aggregate of it.
+        rather than on an aggregate of it. `row_bound` saves counting the rows. The count of the
+        unfiltered table will do, and Parquet knows that without reading any column.
         """
-        row_count = rows.count() if row_count is None else row_count
-        wanted = _slice_count(rows.sparkSession, row_count)
+        row_bound = rows.count() if row_bound is None else row_bound
+        wanted = _slice_count(rows.sparkSession, row_bound)
         if wanted == 1:
             return cls(tuple(keys), tuple(order), ())
-        stride = min(_SAMPLES_PER_SLICE, _MAX_SAMPLE // wanted, row_count // wanted)
-        quantiles = (
+        sample_size = min(wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLE, row_bound)
+        stride = math.ceil(sample_size / MAX_SLICES)
+        quantiles = _as_json(
             rows.select(*keys, *order)
-            .sample(wanted * stride / row_count, seed=0)
+            .sample(sample_size / row_bound, seed=0)
             .repartition(1)
             .sortWithinPartitions(*keys, *order)
-            .where(F.expr(f"monotonically_increasing_id() % {stride} = {stride - 1}"))
+            .where(f"monotonically_increasing_id() % {stride} = 0")
         )
-        return cls(tuple(keys), tuple(order), _as_json(quantiles)[: wanted - 1])
+        places = sorted({number * len(quantiles) // wanted for number in range(wanted)} - {0})
+        return cls(tuple(keys), tuple(order), tuple(quantiles[place] for place in places))
 
     @classmethod
     def at(cls, cuts: DataFrame) -> Self:

@@ -18,6 +18,8 @@ SETTINGS = {
     # Compile each generated class once, and not again for every micro-batch and every stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark would otherwise start a task to list each small folder that a stream has written.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 _changing_settings = threading.RLock()

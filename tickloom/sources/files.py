@@ -64,7 +64,7 @@ def read_text(spark: SparkSession, location: str) -> str:
     """The whole content of a small file."""
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:

@@ -50,14 +50,15 @@ class TickTable(Table):
         Only the id ranges that `ticks` span are read. A small batch's keys are also broadcast to
         that scan, so however scattered they are, next to nothing of the table is shuffled.
         """
-        if not self.version().segments:
+        version = self.version()
+        if not version.segments:
             return self.scan(())
         group = F.expr(f"pmod(hash(product_id), {_PRODUCT_GROUPS})")
         extent = ("min(trade_id) AS low", "max(trade_id) AS high", "count(*) AS size")
         partition = self.partition_value().alias("partition")
         spans = ticks.groupBy(partition, group).agg(*map(F.expr, extent)).collect()
         in_range = within("trade_id", [(span.low, span.high) for span in spans])
-        stored = self.read({span.partition for span in spans}).where(in_range)
+        stored = self.scan(version.segments_of({span.partition for span in spans})).where(in_range)
         if not fits_broadcast(self.spark, sum(span.size for span in spans)):
             return stored
         return stored.join(F.broadcast(ticks.select(*MATCH_KEY)), list(MATCH_KEY), "left_semi")

@@ -17,7 +17,7 @@ WITHOUT_PAUSE: Trigger = {"processingTime": "0 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 UPKEEP_SETTING = "spark.tickloom.streaming.upkeepBatches"
-DEFAULT_UPKEEP_BATCHES = 100
+DEFAULT_UPKEEP_BATCHES = 25
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
