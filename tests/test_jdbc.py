@@ -58,6 +58,19 @@ def test_a_widely_scattered_batch_is_checked_against_all_keys(spark, table, monk
     assert tuples(not_among(batch, table.around(batch)), "trade_id") == [(0,)]
 
 
+def test_an_existing_table_with_32_bit_columns_is_read_in_the_declared_types(spark, url):
+    ticks = to_frame(spark, [tick("A", 1, 0, 0.5, side="buy")])
+    narrow = {"createTableColumnTypes": "product_id VARCHAR(10), price FLOAT, trade_id INT"}
+    ticks.write.jdbc(url, "narrow_ticks", properties=narrow)
+    read = jdbc.JdbcTickTable(spark, url, "narrow_ticks").read()
+    assert (read.dtypes, tuples(read)) == (ticks.dtypes, tuples(ticks))
+
+
+def test_only_the_wanted_columns_are_fetched(table, capsys):
+    table.read(["time", "price"]).explain("formatted")
+    assert "ReadSchema: struct<price:double,time:timestamp_ntz>" in capsys.readouterr().out
+
+
 def test_reset_empties_the_table_and_open_keeps_it(spark, table):
     table.append(to_frame(spark, [tick("A", 1)]))
     assert table.open().read().count() == 1

@@ -9,7 +9,7 @@ from tests.compare import tuples
 from tests.faults import Interrupted, interrupt_commit
 from tickloom.feed.constraints import RepeatedKeyError
 from tickloom.jobs import loading
-from tickloom.jobs.backfill import backfill
+from tickloom.jobs.backfill import backfill, rejected_lines
 from tickloom.jobs.second_means import SecondMeans
 from tickloom.sources.tables import Batch
 
@@ -98,5 +98,4 @@ def test_backfill_lays_out_by_product_and_date_and_stores_no_trade_twice(warehou
 
     assert tuples(table.read(), "trade_id", "sequence") == [(1, 1), (2, 10_000_000_001)]
     assert list(Path(table.location).glob("data/*/product=BTC-USD/trade_date=2024-02-29"))
-    rejects = warehouse.table("rejected_lines", "value string, reason string").read()
-    assert tuples(rejects) == [(ticker_text()[:9], "malformed")]
+    assert tuples(rejected_lines(warehouse).read()) == [(ticker_text()[:9], "malformed")]

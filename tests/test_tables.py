@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -140,5 +141,10 @@ def test_scratch_data_goes_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     (location,) = scratch.materialize(spark.range(1, numPartitions=1), "test").inputFiles()
     assert shared in location
-    assert scratch.cut_lineage(spark.range(3)).count() == 3
-    assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(cluster)

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import at, flushed, staged_of, tick, to_frame
 from tests.compare import tuples
 from tickloom.sources.tables import Batch
-from tickloom.streaming import views
+from tickloom.streaming import monitors, views
 from tickloom.streaming.matching import NearestMatches, pair_streams
 from tickloom.streaming.replay import ordered_waves, replay_into, shuffled_waves
 from tickloom.streaming.staged import KeyedAppend, LateTicks
@@ -102,7 +102,8 @@ def test_the_board_keeps_the_highest_trade_across_a_restart(spark, warehouse):
         to_frame(spark, [tick("A", 2, 9, None, best_bid=1.0), tick("B", 1, 0, 1.0)]),
         to_frame(spark, [tick("A", 1, 10, 5.0, best_ask=2.0), tick("B", 2, 1, 3.0, open_24h=2.0)]),
     ]
-    assert tuples(replay_into(views.TickerBoard(warehouse), waves, warehouse.path("replay"))) == [
+    board = replay_into(monitors.TickerBoard(warehouse), waves, warehouse.path("replay"))
+    assert tuples(board) == [
         ("A", 2, at(9), None, 1.0, None, None, 2),
         ("B", 2, at(1), 3.0, None, None, 1.5, 2),
     ]
@@ -113,7 +114,8 @@ def test_alerts_arise_from_late_ticks_and_are_updated_in_place(spark, warehouse)
         to_frame(spark, [tick("A", 1, 0, 100.0), tick("A", 3, 240, 103.0), tick("A", 9, 9e4, 1.0)]),
         to_frame(spark, [tick("A", 2, 299, 102.0), tick("A", 4, 480, 100.0)]),
     ]
-    assert tuples(replay_into(views.PriceAlerts(warehouse), waves, warehouse.path("replay"))) == [
+    alerts = replay_into(monitors.PriceAlerts(warehouse), waves, warehouse.path("replay"))
+    assert tuples(alerts) == [
         ("A", at(0), 100.0, 103.0, 3),
         ("A", at(240), 100.0, 103.0, 3),
     ]

@@ -8,7 +8,7 @@ from tickloom.functions.times import micros_between
 from tickloom.operators.asof import asof_join
 from tickloom.operators.lookup import broadcast_if_small, join_lookup
 from tickloom.schemas import TICK_KEY
-from tickloom.sources.scratch import cut_lineage
+from tickloom.sources.scratch import materialize
 
 USD = "USD"
 
@@ -88,9 +88,8 @@ def dollar_routes(ticks: DataFrame, listed: DataFrame) -> DataFrame:
             "IF(reaches_base, usd_value * rate, usd_value / rate) AS usd_value",
         )
         best = F.min(F.struct("hops", "via_product", "usd_value")).alias("route")
-        reached = cut_lineage(
-            reached.unionByName(offers).groupBy("currency").agg(best).select("currency", "route.*")
-        )
+        routes = reached.unionByName(offers).groupBy("currency").agg(best)
+        reached = materialize(routes.select("currency", "route.*"), "routes")
         frontier = reached.where(F.col("hops") == hops)
     currencies = listed.selectExpr("explode(array(base_currency, quote_currency)) AS currency")
     return currencies.distinct().join(reached, "currency", "left")

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from tickloom.feed import constraints, decode
 from tickloom.sources.landing import read_archive
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Batch
+from tickloom.sources.tables import Batch, Table
 from tickloom.sources.tick_table import TickTable, not_among
 from tickloom.sources.warehouse import Warehouse
 
 
+def rejected_lines(warehouse: Warehouse) -> Table:
+    """Where the archived lines that can't be stored are quarantined, each with its reason."""
+    return warehouse.table("rejected_lines", "value string, reason string")
+
+
 def backfill(warehouse: Warehouse, archive: str, load: Batch | None = None) -> TickTable:
     """Add the archive's new trades to archived_ticks, which is laid out by product and date.
 
@@ -22,8 +27,7 @@ def backfill(warehouse: Warehouse, archive: str, load: Batch | None = None) -> T
         return table
     screened = decode.screen_frames(read_archive(warehouse.spark, archive))
     lines = materialize(screened.where(F.isnotnull("reason") | decode.is_valid_tick()), "lines")
-    rejects = warehouse.table("rejected_lines", "value string, reason string")
-    rejects.append(decode.rejected_frames(lines), load)
+    rejected_lines(warehouse).append(decode.rejected_frames(lines), load)
     ticks = decode.valid_ticks(lines)
     table.append(not_among(constraints.first_versions(ticks), table.around(ticks)), load)
     return table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import cut_lineage
+from tickloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,11 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every pass a node takes the smallest label among its neighbours and the node that its
     label names. That shortcut lets a long chain settle in far fewer passes than it has links.
     """
-    labels = cut_lineage(links.groupBy("node").agg(F.min("neighbour").alias("component")))
+    labels = links.groupBy("node").agg(F.min("neighbour").alias("component"))
     while True:
         shortcuts = labels.selectExpr("node", "component AS neighbour")
         offers = labels.selectExpr("node AS neighbour", "component AS offer")
-        labels = cut_lineage(
+        improved = (
             links.select("node", "neighbour")
             .unionByName(shortcuts)
             .join(offers, "neighbour")
@@ -27,5 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.expr("min(offer) FILTER (WHERE node = neighbour) AS former"),
             )
         )
+        labels = materialize(improved, "components")
         if labels.where("component <> former").isEmpty():
             return labels.drop("former")

@@ -14,7 +14,7 @@ from tickloom.schemas import LEAD_PRODUCT, TICK_KEY
 from tickloom.sources.datasets import read_frames, read_staged_ticks, read_ticks
 from tickloom.sources.landing import stream_landed
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import views
+from tickloom.streaming import monitors, views
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
 from tickloom.streaming.ingest import Ingest, reject_log
 from tickloom.streaming.matching import NearestMatches, pair_streams
@@ -38,7 +38,7 @@ def stream_latest_tick(spark: SparkSession, folder: str) -> DataFrame:
     figures come from that one tick; growth_24h is its price over its open_24h.
     """
     shown = ("price", "best_bid", "best_ask", "open_24h")
-    return _replay_ticks(spark, folder, views.TickerBoard, *shown)
+    return _replay_ticks(spark, folder, monitors.TickerBoard, *shown)
 
 
 def stream_price_alerts(spark: SparkSession, folder: str, ratio: float = 1.02) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_price_alerts(spark: SparkSession, folder: str, ratio: float = 1.02) -
     A window opens every minute, so one jump raises several alerts. An alert is written as soon
     as it arises, and its figures are updated as further ticks fall into its window.
     """
-    return _replay_ticks(spark, folder, partial(views.PriceAlerts, ratio=ratio), "price")
+    return _replay_ticks(spark, folder, partial(monitors.PriceAlerts, ratio=ratio), "price")
 
 
 def stream_trade_bursts(spark: SparkSession, folder: str, pause_s: float = 2) -> DataFrame:
@@ -94,7 +94,7 @@ def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
     """
     house = Warehouse.scratch(spark, "live-candles")
     candles, landing = views.MinuteCandles(house), house.path("landing")
-    job = Ingest(house.ticks(), reject_log(house), view=candles)
+    job = Ingest(house.ticks(), reject_log(house), views=[candles])
     for _ in land(ordered_waves(read_frames(spark, folder), "frame_id"), landing):
         drain(job.start(stream_landed(spark, landing), house.path("checkpoint"), UNTIL_DRAINED))
     return candles.read()

@@ -213,7 +213,8 @@ class JdbcTickTable:
         rows = self.spark.read.jdbc(
             self.url, self.table, predicates=conditions or ["1 = 0"], properties=self._properties
         )
-        return rows.coalesce(self.connections)
+        # A table made elsewhere may have 32-bit columns, which are widened here.
+        return rows.to(TICKS).coalesce(self.connections)
 
     def _key_range(self, product: str, low: int, high: int) -> str:
         product_id, trade_id = map(self.dialect.name, TICK_KEY)

@@ -34,14 +34,5 @@ def save(rows: DataFrame, location: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute costly rows once, into a scratch table that several later steps can scan."""
+    """Compute rows once, into a scratch table. This also cuts the lineage of an iteration."""
     return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint the state of an iteration to the shared folder."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

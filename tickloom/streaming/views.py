@@ -1,12 +1,12 @@
 """Live views: results that are kept current as ticks stream in, in any order.
 
 A late tick must count however late it is, so no watermark could ever free the state of these
-results. Most views therefore keep no streaming state: their table holds mergeable summaries,
-and a batch rewrites only the dates that it touches. The stream must carry each trade once.
+results. They therefore keep no streaming state: their tables hold mergeable summaries, and a
+batch rewrites only the dates that it touches. The stream must carry each trade once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.analytics import bars, liquidity, prices
 from tickloom.analytics.correlation import below_diagonal
 from tickloom.analytics.returns import MIN_SAMPLES
-from tickloom.functions.ticks import is_priced, is_timed, is_traded, trade_date
+from tickloom.functions.ticks import is_priced, is_timed, trade_date
 from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators import spans
 from tickloom.operators.moments import MOMENTS, correlations, overlap_moments
@@ -113,7 +113,7 @@ class RebasedChart(LiveView):
 
 
 class MinuteCandles(LiveView):
-    """One-minute candles. As the `view` of an `Ingest`, they follow the raw feed."""
+    """One-minute candles, stored with their first and last tick so that late ones fit in."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         tick = "struct<time: timestamp_ntz, trade_id: bigint, price: double>"
@@ -215,74 +215,10 @@ class MinuteCorrelations(LiveView):
         return self.published.read()
 
 
-class TickerBoard(LiveView):
-    """Each product's latest trade and quote. The streaming state is one row per product."""
-
-    state_partitions = 4
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.board = warehouse.table(
-            "ticker_board",
-            "product_id string, trade_id bigint, time timestamp_ntz, price double,"
-            " best_bid double, best_ask double, growth_24h double, tick_count bigint",
-            key=["product_id"],
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        growing = stream.withColumn("growth_24h", F.try_divide("price", "open_24h"))
-        shown = ("trade_id", "time", "price", "best_bid", "best_ask", "growth_24h")
-        return growing.groupBy("product_id").agg(
-            *(F.max_by(name, "trade_id").alias(name) for name in shown),
-            F.count("*").alias("tick_count"),
-        )
-
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.board.upsert(rows)
-
-    def read(self) -> DataFrame:
-        return self.board.read()
-
-
-class PriceAlerts(LiveView):
-    """Sliding windows in which a product's high exceeds its low by more than `ratio`.
-
-    The streaming state is a row per product and window. A window's range only ever widens, so
-    an alert may be updated but is never taken back.
-    """
-
-    state_partitions = 4
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        ratio: float = 1.02,
-        window: str = "5 minutes",
-        slide: str = "1 minute",
-    ) -> None:
-        self.ratio, self.window, self.slide = ratio, window, slide
-        self.alerts = warehouse.table(
-            "price_alerts",
-            "product_id string, window_start timestamp_ntz, low double, high double,"
-            " tick_count bigint",
-            key=["product_id", "window_start"],
-            layout=by_date("window_start"),
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_traded())
-            .groupBy("product_id", F.window("time", self.window, self.slide))
-            .agg(
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-                F.count("*").alias("tick_count"),
-            )
-            .where(F.col("high") / F.col("low") > self.ratio)
-            .withColumn("window_start", F.col("window.start"))
-        )
-
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.alerts.upsert(rows)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+# The views whose `update` takes plain ticks, so that an ingest can feed them.
+TICK_VIEWS: Mapping[str, Callable[[Warehouse], LiveView]] = {
+    "chart": RebasedChart,
+    "candles": MinuteCandles,
+    "bursts": TradeBursts,
+    "correlations": MinuteCorrelations,
+}
