@@ -92,8 +92,25 @@ def test_reset_removes_its_own_files_but_never_those_of_another_run(spark, table
     assert parquet_files(table.location) == set()
     assert inherited.reset().read().isEmpty()
     assert parquet_files(inherited.location) == kept
-    assert len(inherited.vacuum()) == 2
-    assert not files.discard(spark, str(tmp_path))
+    assert len(inherited.unused_files()) == 2
+    with pytest.raises(ValueError, match="wasn't made by this process"):
+        files.discard(spark, str(tmp_path))
+
+
+def test_a_reader_keeps_its_files_for_the_grace_period(spark, table, monkeypatch):
+    clock = Mock(**{"monotonic.return_value": 0})
+    monkeypatch.setattr(files, "time", clock)
+    table.append(notes(spark, (1, 1, "old")))
+    reader = table.read()
+    table.overwrite(notes(spark, (1, 1, "new")))
+
+    table.vacuum(grace_s=60)
+    assert tuples(reader, "note") == [("old",)]
+    clock.monotonic.return_value = 60
+    table.vacuum(grace_s=60)
+    assert table.unused_files() == []
+    assert len(parquet_files(table.location)) == 1
+    assert tuples(table.read(), "note") == [("new",)]
 
 
 def test_compaction_keeps_every_row_in_fewer_files(spark, warehouse):

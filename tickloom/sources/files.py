@@ -4,6 +4,7 @@
 process didn't make itself.
 """
 
+import time
 import uuid
 from contextlib import closing
 
@@ -11,6 +12,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _made: set[str] = set()
+_unwanted_since: dict[str, float] = {}
 
 
 def new_location(parent: str, label: str) -> str:
@@ -28,14 +30,22 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def discard(spark: SparkSession, location: str) -> bool:
-    """Remove a file or folder if this process made it, and say whether it did."""
+def own_names_in(folder: str) -> list[str]:
+    """The names of what this process has made in a folder and not yet discarded."""
+    parts = (location.rpartition("/") for location in _made.copy())
+    return sorted(name for parent, _, name in parts if parent == folder)
+
+
+def discard(spark: SparkSession, location: str, grace_s: float = 0) -> None:
+    """Remove a file or folder that this process made, `grace_s` after first being asked to."""
     if location not in _made:
-        return False
-    file_system, path = _resolve(spark, location)
-    file_system.delete(path, True)
-    _made.remove(location)
-    return True
+        raise ValueError(f"{location} wasn't made by this process")
+    now = time.monotonic()
+    if now - _unwanted_since.setdefault(location, now) >= grace_s:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+        _made.remove(location)
+        del _unwanted_since[location]
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -27,6 +27,8 @@ Layout = Mapping[str, str]
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# A reader needs a version's own file only for a moment, and few of them are quick to list.
+_VERSION_GRACE_S = 10
 
 
 def by_date(column: str) -> Layout:
@@ -65,6 +67,11 @@ class Version(NamedTuple):
         oldest = _label(max(self.number - versions + 1, 0))
         return {_partition(segment) for segment in self.segments if segment >= oldest}
 
+    def outdated(self, names: Iterable[str]) -> list[str]:
+        """Of data folders and version files, those that neither this nor a later version uses."""
+        used = {_file_name(self.number), *(segment.partition("/")[0] for segment in self.segments)}
+        return [name for name in names if name not in used and name < _label(self.number + 1)]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -146,28 +153,33 @@ class Table:
         self.vacuum()
         return self
 
-    def vacuum(self, keep_versions: int = 1) -> list[str]:
-        """Remove what this process wrote and the last versions no longer use.
+    def vacuum(self, grace_s: float = 0) -> None:
+        """Remove what this process wrote and the table has not used for `grace_s` seconds.
 
-        Unused files of other runs are never deleted. Their locations are returned instead, for
-        whoever is in charge of retention.
+        A reader keeps to the files of the version it began with, so it must be done by then.
         """
-        names = files.names_in(self.spark, f"{self.location}/versions")
-        if not names:
-            return []
-        oldest = self._load(names[-keep_versions:][0])
-        used = {segment.split("/")[0] for segment in oldest.segments}
-        unused = [f"{self.location}/versions/{name}" for name in names[:-keep_versions]] + [
-            f"{self.location}/data/{name}"
-            for name in files.names_in(self.spark, f"{self.location}/data")
-            if name not in used and name < _label(oldest.number + 1)
+        current = self.version()
+        for part, grace in (("versions", min(grace_s, _VERSION_GRACE_S)), ("data", grace_s)):
+            folder = f"{self.location}/{part}"
+            for name in current.outdated(files.own_names_in(folder)):
+                files.discard(self.spark, f"{folder}/{name}", grace)
+
+    def unused_files(self) -> list[str]:
+        """What may be deleted once running readers are done, whichever run wrote it."""
+        current = self.version()
+        return [
+            f"{folder}/{name}"
+            for folder in (f"{self.location}/versions", f"{self.location}/data")
+            for name in current.outdated(files.names_in(self.spark, folder))
         ]
-        return [location for location in unused if not files.discard(self.spark, location)]
 
     def version(self) -> Version:
         """The latest committed state."""
         names = files.names_in(self.spark, f"{self.location}/versions")
-        return self._load(names[-1]) if names else Version(0, (), {})
+        if not names:
+            return Version(0, (), {})
+        text = files.read_text(self.spark, f"{self.location}/versions/{names[-1]}")
+        return Version(**json.loads(text))
 
     def folder(self, segment: str) -> str:
         """Where a segment's files are."""
@@ -213,13 +225,9 @@ class Table:
         segments = sorted({*base.segments, *added}.difference(removed))
         batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
         version = Version(base.number + 1, segments, batches)
-        name, text = f"{_label(version.number)}.json", json.dumps(version._asdict())
+        name, text = _file_name(version.number), json.dumps(version._asdict())
         files.publish_text(self.spark, f"{self.location}/versions", name, text)
 
-    def _load(self, name: str) -> Version:
-        text = files.read_text(self.spark, f"{self.location}/versions/{name}")
-        return Version(**json.loads(text))
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered into few, sorted files; Spark splits any group that is still too large."""
         stripe = {"_stripe": F.expr(self.stripe)} if self.stripe else {}
@@ -234,6 +242,10 @@ def _partition(segment: str) -> str:
     return segment.partition("=")[2].partition("/")[0]
 
 
+def _file_name(number: int) -> str:
+    return f"{_label(number)}.json"
+
+
 def _label(number: int) -> str:
     """A version number that sorts as text."""
     return f"{number:012d}"

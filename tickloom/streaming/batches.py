@@ -18,6 +18,8 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 UPKEEP_SETTING = "spark.tickloom.streaming.upkeepBatches"
 DEFAULT_UPKEEP_BATCHES = 25
+GRACE_SETTING = "spark.tickloom.streaming.graceSeconds"
+DEFAULT_GRACE_S = 7_200
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -38,6 +40,7 @@ def start_batches(
     """
     spark = stream.sparkSession
     upkeep_batches = int(spark.conf.get(UPKEEP_SETTING, str(DEFAULT_UPKEEP_BATCHES)))
+    grace_s = float(spark.conf.get(GRACE_SETTING, str(DEFAULT_GRACE_S)))
     query_id: Future[str] = Future()
 
     def run(rows: DataFrame, number: int) -> None:
@@ -45,7 +48,7 @@ def start_batches(
         if (number + 1) % upkeep_batches == 0:
             for table in tables:
                 compact(table, recent_versions=upkeep_batches)
-                table.vacuum(keep_versions=upkeep_batches)
+                table.vacuum(grace_s)
 
     writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
     if state_partitions is None:
