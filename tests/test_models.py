@@ -12,6 +12,7 @@ from tests.builders import at, odd_ticks, tick, to_frame
 from tests.compare import in_order, tuples
 from tickloom.models import anomalies, order_flow
 from tickloom.models.garch import fit_garch
+from tickloom.models.rates import RateModel
 from tickloom.models.regimes import find_regimes
 from tickloom.plans.models import CUTOFF
 from tickloom.sources.datasets import read_ticks
@@ -57,6 +58,14 @@ def test_garch_recovers_its_parameters_and_reports_their_loss(spark):
             assert fit.loss <= garch_loss(returns[name], omega, alpha, beta)[0] + 1e-9
 
 
+def test_one_busy_product_does_not_outvote_the_others(spark):
+    busy = spark.range(100_000).selectExpr("'BUSY' AS product_id", "0 AS x", "0 AS label")
+    others = spark.range(2_000).selectExpr("string(id % 10) AS product_id", "0 AS x", "1 AS label")
+    model = RateModel.fit(busy.union(others), {"x": 1})
+    assert model.rates[0] > 0.8
+    assert model.base_rate == 2_000 / 102_000
+
+
 def test_side_model_is_as_accurate_as_the_midpoint_rule(spark, recorded_large, tmp_path):
     ticks = read_ticks(spark, recorded_large)
     scores = order_flow.infer_sides(ticks, CUTOFF, str(tmp_path))

@@ -3,6 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import at, odd_ticks, tick, to_frame
 from tests.compare import tuples
@@ -103,6 +106,25 @@ def test_panel_and_matrix_equal_those_of_pandas(spark, configure, anchor):
     np.testing.assert_allclose(as_matrix(matrix, "product_a", "product_b", "corr"), expected.corr())
 
 
+@settings(max_examples=12, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from("ABC"), st.integers(0, 12), st.integers(-2, 9))))
+def test_any_small_panel_equals_that_of_pandas(spark, points):
+    ticks = [tick(product, 0, t, float(price)) for product, t, price in [("A", 6, 1), *points]]
+    cells = alignment.align(to_frame(spark, ticks)).cells()
+    actual = as_matrix(cells, "time", "product_id", "price")
+    np.testing.assert_allclose(actual, aligned_by_pandas(ticks, "A"))
+
+
+def test_correlations_depend_on_neither_the_price_unit_nor_the_partitioning(hand):
+    def matrix(ticks):
+        pairs = correlation.level_correlations(alignment.align(ticks))
+        return as_matrix(correlation.full_matrix(pairs), "product_a", "product_b", "corr")
+
+    in_cents = F.expr("IF(product_id = 'BTC-USD', 100 * price, price)")
+    rescaled = matrix(hand.withColumn("price", in_cents).repartition(5))
+    np.testing.assert_allclose(rescaled, matrix(hand).T)
+
+
 def test_sampled_panel_is_a_seeded_choice_of_the_full_panels_rows(spark):
     ticks = odd_ticks(400)
     frame = to_frame(spark, ticks)

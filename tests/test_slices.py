@@ -69,10 +69,11 @@ def test_nearby_equals_a_whole_window(rows, slices, series):
     assert tuples(slices.nearby(rows, 3, around)) == tuples(rows.withColumns(around(series)))
 
 
-def test_a_hot_key_is_spread_evenly(spark, configure):
+@pytest.mark.parametrize("row_bound", [None, 200_000])
+def test_a_hot_key_is_spread_evenly(spark, configure, row_bound):
     configure(MAX_ROWS_SETTING, 5_000)
     rows = spark.range(60_000).selectExpr("IF(id % 5 < 4, 'hot', string(id % 100)) AS key", "id")
-    slices = Slices.fit(rows, ["key"], ["id"])
+    slices = Slices.fit(rows, ["key"], ["id"], row_bound)
     tasks = slices.shuffle(slices.assign(rows)).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tasks.collect()]
     assert len(sizes) >= 11

@@ -1,5 +1,7 @@
 """Live views take late ticks into account, and a repeated batch only once."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import at, flushed, staged_of, tick, to_frame
@@ -107,6 +109,9 @@ def test_the_board_keeps_the_highest_trade_across_a_restart(spark, warehouse):
         ("A", 2, at(9), None, 1.0, None, None, 2),
         ("B", 2, at(1), 3.0, None, None, 1.5, 2),
     ]
+    stores = Path(warehouse.path("replay")).glob("checkpoint/state/0/[0-9]*")
+    assert len(list(stores)) == monitors.TickerBoard.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
 def test_alerts_arise_from_late_ticks_and_are_updated_in_place(spark, warehouse):

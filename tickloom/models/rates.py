@@ -26,23 +26,40 @@ class RateModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Mapping[str, int], prior_weight: float = 10) -> Self:
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Mapping[str, int],
+        prior_weight: float = 10,
+        product_weight: float = 200,
+    ) -> Self:
         """Learn from the rows with a `label`.
 
-        A combination's rate is drawn towards that of the same combination without its last
-        feature, as if `prior_weight` more rows had shown it. Without any rows it is one half.
+        A product's rows of one combination together count for less than `product_weight` rows,
+        so that a single busy product can't speak for all. A combination's rate is drawn towards
+        that of the same combination without its last feature, as if `prior_weight` more rows had
+        shown it. Without any rows it is one half.
         """
-        counts = rows.groupBy(_cell(features)).agg(F.count("label"), F.expr("count_if(label = 1)"))
+        discount = product_weight / (product_weight + F.col("n"))
+        cells = (
+            rows.where("label IS NOT NULL")
+            .groupBy(_cell(features).alias("cell"), "product_id")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("ones"))
+            .withColumns({"seen": discount * F.col("n"), "positive": discount * F.col("ones")})
+            .groupBy("cell")
+            .agg(*(F.sum(name).alias(name) for name in ("n", "ones", "seen", "positive")))
+            .collect()
+        )
         shape = tuple(features.values())
         seen, positive = np.zeros(shape), np.zeros(shape)
-        for cell, labelled, ones in counts.collect():
-            seen.flat[cell], positive.flat[cell] = labelled, ones
+        for row in cells:
+            seen.flat[row.cell], positive.flat[row.cell] = row.seen, row.positive
         rates = 0.5
         for depth in range(len(shape) + 1):
             finer = tuple(range(depth, len(shape)))
             evidence = positive.sum(finer, keepdims=True) + prior_weight * rates
             rates = evidence / (seen.sum(finer, keepdims=True) + prior_weight)
-        base_rate = float(positive.sum() / seen.sum()) if seen.any() else 0.5
+        base_rate = sum(row.ones for row in cells) / sum(row.n for row in cells) if cells else 0.5
         return cls(dict(features), tuple(rates.ravel().tolist()), base_rate)
 
     @classmethod

@@ -18,7 +18,7 @@ _TICK = (*TICK_KEY, "time", "price")
 _TICKS = "product_id string, trade_id bigint, time timestamp_ntz, price double, revision bigint"
 _MATCHES = f"{_TICKS}, matched_time timestamp_ntz, matched_price double"
 _BY_DAY = {"day": "unix_date(CAST(time AS DATE))"}
-_STRIPE = "hour(time) div 3"
+_STRIPE = "trade_id & 7"
 
 
 def pair_streams(left: DataFrame, right: DataFrame) -> DataFrame:

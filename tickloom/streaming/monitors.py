@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import is_traded
-from tickloom.sources.tables import Batch, by_date
+from tickloom.operators.dedupe import first_per_key
+from tickloom.sources.tables import Batch, Table, by_date
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.views import LiveView
 
@@ -35,7 +36,7 @@ class TickerBoard(LiveView):
         )
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.board.upsert(rows)
+        _publish(self.board, rows)
 
     def read(self) -> DataFrame:
         return self.board.read()
@@ -80,7 +81,19 @@ class PriceAlerts(LiveView):
         )
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.alerts.upsert(rows)
+        _publish(self.alerts, rows)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _publish(table: Table, groups: DataFrame) -> None:
+    """Keep, of each group, the row that has seen the most ticks.
+
+    Unlike `Table.upsert` this reads the batch once; a second read would update the state again.
+    """
+
+    def newest(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return first_per_key(stored.unionByName(changed), table.key, [F.desc("tick_count")])
+
+    table.merge(groups, newest)
