@@ -138,11 +138,12 @@ def _filled_returns(minute_closes: DataFrame) -> DataFrame:
         F.col("period").alias("traded"),
         log_return(series).alias("step"),
     )
-    # A silence is filled a day at a time, so that no single array grows with its length.
+    # A silence is filled a day at a time, so that no array and no task grows with its length.
     days = F.expr(f"sequence(since, traded, {stride})")
     minutes = F.expr(f"sequence(day, least(day + {stride - 1}, traded))")
     return (
         steps.withColumn("day", F.explode(days))
+        .repartition(steps.sparkSession.sparkContext.defaultParallelism, "product_id", "day")
         .withColumn("period", F.explode(minutes))
         .selectExpr("product_id", "period", "IF(period = traded, step, 0D) AS change")
     )

@@ -1,12 +1,13 @@
-WITH placed AS (
-    SELECT *, epoch_us(time) // (width_s * 1000000::BIGINT) AS whole,
-        epoch_us(time) % (width_s * 1000000::BIGINT) / (width_s * 1e6) AS fraction
+WITH widened AS (
+    SELECT *, epoch_us(time) AS micros, width_s * 1000000::BIGINT AS width
     FROM (SELECT *, unnest([10, 60, 3600]) AS width_s FROM ticks WHERE time IS NOT NULL)
+),
+placed AS (
+    SELECT *, (micros % width + width) % width AS rest, (micros - rest) // width AS whole,
+        2 * rest > width OR 2 * rest = width AND whole % 2 <> 0 AS rounds_up
+    FROM widened
 )
-SELECT width_s, product_id,
-    make_timestamp(
-        (whole + (fraction > 0.5 OR fraction = 0.5 AND whole % 2 = 1)::INT) * width_s * 1000000
-    ) AS rounded_time,
+SELECT width_s, product_id, make_timestamp((whole + rounds_up::INT) * width) AS rounded_time,
     avg(price) AS price, count(*) AS tick_count
 FROM placed
 GROUP BY ALL
