@@ -65,6 +65,16 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, table):
     assert len(before & set(table.read().inputFiles())) == 1
 
 
+def test_a_replaced_partition_is_freed_while_the_rest_of_its_write_stays(spark, table):
+    table.append(notes(spark, (1, 1, "old"), (2, 2, "old")))
+    table.upsert(notes(spark, (2, 2, "new")))
+    assert Path(table.unused_files()[-1]).name == "trade_date=2024-03-02"
+    table.vacuum()
+    assert table.unused_files() == []
+    assert len(parquet_files(table.location)) == 2
+    assert tuples(table.read(), "id", "note") == [(1, "old"), (2, "new")]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(notes(spark, (1, 1, "kept")))
     note = F.when(F.col("id") < 9, "lost").otherwise(F.raise_error("made-up failure"))
@@ -75,7 +85,9 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 def test_the_second_of_two_writers_is_refused(spark, table):
     base = table.version()
-    table.append(notes(spark, (1, 1, "first")))
+    for _ in range(2):
+        table.overwrite(notes(spark, (1, 1, "first")))
+    table.vacuum()
     with pytest.raises(FileExistsError):
         table.commit(base, added=(), removed=())
     assert tuples(table.read(), "note") == [("first",)]

@@ -6,6 +6,7 @@ process didn't make itself.
 
 import time
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -30,16 +31,21 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def own_names_in(folder: str) -> list[str]:
-    """The names of what this process has made in a folder and not yet discarded."""
-    parts = (location.rpartition("/") for location in _made.copy())
-    return sorted(name for parent, _, name in parts if parent == folder)
+def claim_parts(folder: str, parts: Iterable[str]) -> None:
+    """Let subfolders of a folder that this process made be discarded one by one."""
+    _require_own(folder)
+    _made.update(part for part in parts if part.startswith(f"{folder}/"))
+
+
+def own_paths_in(folder: str) -> list[str]:
+    """The relative paths of what this process has made under a folder and not yet discarded."""
+    prefix = f"{folder}/"
+    return sorted(path.removeprefix(prefix) for path in _made.copy() if path.startswith(prefix))
 
 
 def discard(spark: SparkSession, location: str, grace_s: float = 0) -> None:
     """Remove a file or folder that this process made, `grace_s` after first being asked to."""
-    if location not in _made:
-        raise ValueError(f"{location} wasn't made by this process")
+    _require_own(location)
     now = time.monotonic()
     if now - _unwanted_since.setdefault(location, now) >= grace_s:
         file_system, path = _resolve(spark, location)
@@ -92,6 +98,11 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         discard(spark, draft)
 
 
+def _require_own(location: str) -> None:
+    if location not in _made:
+        raise ValueError(f"{location} wasn't made by this process")
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

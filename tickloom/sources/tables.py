@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.functions.columns import quoted
 from tickloom.operators.placement import cached
 from tickloom.sources import files
 
@@ -67,10 +68,11 @@ class Version(NamedTuple):
         oldest = _label(max(self.number - versions + 1, 0))
         return {_partition(segment) for segment in self.segments if segment >= oldest}
 
-    def outdated(self, names: Iterable[str]) -> list[str]:
-        """Of data folders and version files, those that neither this nor a later version uses."""
-        used = {_file_name(self.number), *(segment.partition("/")[0] for segment in self.segments)}
-        return [name for name in names if name not in used and name < _label(self.number + 1)]
+    def outdated(self, paths: Iterable[str]) -> list[str]:
+        """The data folders, segments or version files that no version from this one on uses."""
+        writes = (segment.partition("/")[0] for segment in self.segments)
+        used = {_file_name(self.number), *self.segments, *writes}
+        return [path for path in paths if path not in used and path < _label(self.number + 1)]
 
 
 @dataclass(frozen=True)
@@ -161,17 +163,17 @@ class Table:
         current = self.version()
         for part, grace in (("versions", min(grace_s, _VERSION_GRACE_S)), ("data", grace_s)):
             folder = f"{self.location}/{part}"
-            for name in current.outdated(files.own_names_in(folder)):
-                files.discard(self.spark, f"{folder}/{name}", grace)
+            for path in current.outdated(files.own_paths_in(folder)):
+                files.discard(self.spark, f"{folder}/{path}", grace)
 
     def unused_files(self) -> list[str]:
         """What may be deleted once running readers are done, whichever run wrote it."""
-        current = self.version()
-        return [
-            f"{folder}/{name}"
-            for folder in (f"{self.location}/versions", f"{self.location}/data")
-            for name in current.outdated(files.names_in(self.spark, folder))
-        ]
+        current, versions = self.version(), f"{self.location}/versions"
+        old_versions = current.outdated(files.names_in(self.spark, versions))
+        writes = files.names_in(self.spark, f"{self.location}/data")
+        unused = current.outdated(writes)
+        unused += current.outdated(self._segments_in(sorted({*writes} - {*unused})))
+        return [*(f"{versions}/{name}" for name in old_versions), *map(self.folder, unused)]
 
     def version(self) -> Version:
         """The latest committed state."""
@@ -193,7 +195,7 @@ class Table:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """The declared columns, by name and in the declared types, and the partition columns."""
-        typed = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
+        typed = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema)
         derived = (f"{expression} AS {name}" for name, expression in self.layout.items())
         return rows.selectExpr(*typed).selectExpr("*", *derived)
 
@@ -205,13 +207,8 @@ class Table:
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
         placed.write.options(**options).partitionBy(*self.layout).parquet(folder)
-        segments = [folder.rpartition("/")[2]]
-        for _ in self.layout:
-            segments = [
-                f"{parent}/{name}"
-                for parent in segments
-                for name in files.names_in(self.spark, self.folder(parent))
-            ]
+        segments = self._segments_in([folder.rpartition("/")[2]])
+        files.claim_parts(folder, map(self.folder, segments))
         return segments
 
     def commit(
@@ -222,11 +219,25 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Publish the version after `base`; FileExistsError if another writer already has."""
+        versions = f"{self.location}/versions"
+        if any(name > _file_name(base.number) for name in files.names_in(self.spark, versions)):
+            raise FileExistsError(f"another writer has changed {self.location} in the meantime")
         segments = sorted({*base.segments, *added}.difference(removed))
         batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
         version = Version(base.number + 1, segments, batches)
         name, text = _file_name(version.number), json.dumps(version._asdict())
-        files.publish_text(self.spark, f"{self.location}/versions", name, text)
+        files.publish_text(self.spark, versions, name, text)
+
+    def _segments_in(self, writes: list[str]) -> list[str]:
+        """The partition folders of those data folders."""
+        paths = writes
+        for _ in self.layout:
+            paths = [
+                f"{parent}/{name}"
+                for parent in paths
+                for name in files.names_in(self.spark, self.folder(parent))
+            ]
+        return paths
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered into few, sorted files; Spark splits any group that is still too large."""
