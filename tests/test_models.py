@@ -13,7 +13,7 @@ from tests.compare import in_order, tuples
 from tickloom.models import anomalies, order_flow
 from tickloom.models.garch import fit_garch
 from tickloom.models.rates import RateModel
-from tickloom.models.regimes import find_regimes
+from tickloom.models.regimes import find_regimes, product_hours
 from tickloom.plans.models import CUTOFF
 from tickloom.sources.datasets import read_ticks
 
@@ -116,6 +116,17 @@ def test_direction_labels_and_the_forecast_without_training_rows(spark, tmp_path
     assert tuples(scores) == in_order(expected)
 
 
+def test_product_hours_need_two_trades_and_compare_with_the_products_own_mean(spark):
+    hours = {0: (1.0, math.e), 1: (2.0,) * 6, 2: (3.0, 0.0)}
+    ticks = [tick("A", 0, 3600 * hour, price) for hour in hours for price in hours[hour]]
+    ticks += [tick("B", 0, 0, 1.0)] * 3
+    assert tuples(product_hours(to_frame(spark, ticks))) == [
+        ("A", at(0), 1.0, 0.5),
+        ("A", at(3600), 0.0, 1.5),
+        ("B", at(0), 0.0, 1.0),
+    ]
+
+
 def test_regimes_are_a_settled_clustering_in_rising_order(spark):
     ticks = to_frame(spark, odd_ticks(1_500))
     found = find_regimes(ticks, seed=3)

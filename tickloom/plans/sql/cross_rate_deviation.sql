@@ -1,5 +1,6 @@
 WITH $last_prices
-SELECT t.product_id, t.trade_id, b.price / q.price AS implied_price, t.price / implied_price AS ratio,
+SELECT t.product_id, t.trade_id, b.price / q.price AS implied_price,
+    t.price / implied_price AS ratio,
     epoch_us(t.time) - epoch_us(least(b.time, q.time)) AS leg_age_us
 FROM traded t
 JOIN listed_products USING (product_id)

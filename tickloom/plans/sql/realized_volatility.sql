@@ -4,6 +4,7 @@ changes AS (
         ln(close / lag(close) OVER (PARTITION BY product_id, trade_date ORDER BY period)) AS change
     FROM closes WHERE width_s = 60
 )
-SELECT product_id, trade_date, count(change) AS return_count, sqrt(sum(change * change)) AS volatility
+SELECT product_id, trade_date, count(change) AS return_count,
+    sqrt(sum(change * change)) AS volatility
 FROM changes
 GROUP BY ALL

@@ -1,4 +1,5 @@
 $json_frames,
+-- The levels left by each book's last snapshot and the updates after it.
 current_frames AS (
     SELECT * FROM json_frames
     WHERE type IN ('snapshot', 'l2update') AND product_id IS NOT NULL
@@ -16,7 +17,10 @@ change_lists AS (
 entries AS (
     SELECT connection_id, product_id, frame_id, place, entry[1] AS side,
         try_cast(entry[2] AS DOUBLE) AS price, try_cast(entry[3] AS DOUBLE) AS size
-    FROM (SELECT *, unnest(changes) AS entry, generate_subscripts(changes, 1) AS place FROM change_lists)
+    FROM (
+        SELECT *, unnest(changes) AS entry, generate_subscripts(changes, 1) AS place
+        FROM change_lists
+    )
 ),
 levels AS (
     SELECT connection_id, product_id, side, price, last(size ORDER BY frame_id, place) AS size

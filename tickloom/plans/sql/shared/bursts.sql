@@ -1,3 +1,4 @@
+-- Runs of ticks without a pause of more than two seconds.
 openings AS (
     SELECT *, epoch_us(time) - epoch_us(lag(time) OVER trade_order) > 2000000 AS opens
     FROM ticks WHERE time IS NOT NULL

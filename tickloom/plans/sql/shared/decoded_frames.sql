@@ -1,4 +1,5 @@
 $frame_fields,
+-- Typed frames, the reason to reject any, and each trade's first valid frame.
 typed_fields AS (
     SELECT frame_id,
         max(as_integer) FILTER (field = 'sequence') AS sequence,

@@ -8,7 +8,8 @@ field_texts AS (
 frame_fields AS (
     SELECT *,
         CASE WHEN kind = 'VARCHAR' THEN text END AS as_text,
-        CASE WHEN regexp_full_match(text, '[+-]?\d+') THEN try_cast(text AS BIGINT) END AS as_integer,
+        CASE WHEN regexp_full_match(text, '[+-]?\d+')
+            THEN try_cast(text AS BIGINT) END AS as_integer,
         CASE WHEN regexp_full_match(text, '[-+.\deE]+') AND isfinite(try_cast(text AS DOUBLE))
             THEN try_cast(text AS DOUBLE) END AS as_number,
         CASE WHEN regexp_full_match(text, '[\d-]{10}T[\d:]{8}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')

@@ -1,4 +1,5 @@
 $points,
+-- The other products' ticks with the lead's nearest price.
 leads AS (
     SELECT time, price FROM points WHERE product_id = 'BTC-USD'
 ),

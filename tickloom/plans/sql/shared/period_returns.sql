@@ -1,4 +1,5 @@
 $traded,
+-- Log returns between the closes of adjacent periods.
 closes AS (
     SELECT width_s, product_id, floor(epoch_us(time) / 1e6 / width_s)::BIGINT AS period,
         last(price ORDER BY time, trade_id) AS close

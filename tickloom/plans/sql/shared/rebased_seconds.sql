@@ -1,4 +1,5 @@
 $baselines,
+-- Mean prices per nearest second, over their product's baseline.
 seconds AS (
     SELECT product_id, $nearest_second AS time_s, count(*) AS tick_count, avg(price) AS price
     FROM ticks WHERE time IS NOT NULL

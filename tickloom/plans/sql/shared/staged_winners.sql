@@ -1,3 +1,4 @@
+-- The first admissible staged row of each key, and those whose key is new.
 admitted AS (
     SELECT * FROM staged_ticks
     WHERE trade_id IS NOT NULL AND length(product_id) <= 10 AND coalesce(length(side), 0) <= 10

@@ -1,3 +1,4 @@
+-- The channels and products that each connection asked for.
 request_documents AS MATERIALIZED (
     SELECT connection_id, CASE WHEN json_valid(request) THEN request::JSON END AS body
     FROM feed_requests
@@ -9,7 +10,8 @@ channel_entries AS (
 ),
 asked AS (
     SELECT connection_id,
-        CASE json_type(entry) WHEN 'VARCHAR' THEN entry ->> '$' ELSE entry ->> 'name' END AS channel,
+        CASE json_type(entry) WHEN 'VARCHAR' THEN entry ->> '$'
+            ELSE entry ->> 'name' END AS channel,
         unnest(json_extract_string(
             CASE WHEN (entry ->> 'product_ids') IS NULL THEN body ELSE entry END, '$.product_ids[*]'
         )) AS product_id

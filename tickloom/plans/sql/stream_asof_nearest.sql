@@ -4,5 +4,6 @@ bounded AS (
     FROM lead_matches WHERE time IS NOT NULL AND price IS NOT NULL
 )
 SELECT product_id, trade_id, time, price,
-    if(is_close, matched_time, NULL) AS matched_time, if(is_close, matched_price, NULL) AS matched_price
+    if(is_close, matched_time, NULL) AS matched_time,
+    if(is_close, matched_price, NULL) AS matched_price
 FROM bounded
