@@ -1,9 +1,11 @@
-"""Make a job die at a chosen point."""
+"""Make a job die, or lose its executors' data, at a chosen point."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from tickloom.sources.tables import Table
 
 
@@ -23,3 +25,18 @@ def interrupt_commit(name: str) -> Iterator[None]:
 
     with patch.object(Table, "commit", commit_or_fail):
         yield
+
+
+@contextmanager
+def lose_executors_at_each_write(spark: SparkSession) -> Iterator[None]:
+    """Drop all cached blocks and shuffle outputs whenever a table is about to be written."""
+    write, environment = Table.write, spark._jsc.sc().env()
+
+    def lose_and_write(*args, **kwargs) -> list[str]:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs().keys()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        return write(*args, **kwargs)
+
+    with patch.object(Table, "write", lose_and_write):
+        yield

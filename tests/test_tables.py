@@ -44,6 +44,15 @@ def test_append_goes_by_name_and_casts_to_the_declared_types(spark, table):
     assert tuples(table.read()) == [(7, None, "a")]
 
 
+def test_other_columns_are_refused_until_the_table_is_reset(spark, warehouse, table):
+    table.append(notes(spark, (1, 1, "a")))
+    narrower = warehouse.table("notes", "id bigint")
+    with pytest.raises(ValueError, match="holds struct<id:bigint,time"):
+        narrower.append(spark.range(1))
+    narrower.reset().append(spark.range(1))
+    assert tuples(narrower.read()) == [(0,)]
+
+
 def test_a_batch_is_taken_once_from_each_writer(spark, table):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
         table.append(notes(spark, (batch.number, 1, batch.writer)), batch)

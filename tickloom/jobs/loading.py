@@ -67,8 +67,8 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: Batch | None =
 
 def reset_ticks(warehouse: Warehouse) -> None:
     """Drop the tick table's rows, and check that it is empty and as declared."""
-    rows = warehouse.ticks().reset().read()
-    if rows.schema != TICKS or not rows.isEmpty():
+    table = warehouse.ticks().reset()
+    if table.version().columns != TICKS.simpleString() or not table.read().isEmpty():
         raise RuntimeError("the tick table isn't empty with its declared columns after a reset")
 
 

@@ -3,9 +3,12 @@
 Only a frame's top-level keys count, and names are compared exactly, case and spaces included.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feed import books, decode, fields, health, subscriptions
+from tickloom.functions.columns import quoted
 from tickloom.jobs import reports
 from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.datasets import read_frames, read_requests, read_ticks
@@ -29,13 +32,16 @@ def ticker_filter(spark: SparkSession, folder: str) -> DataFrame:
     return decode.ticker_frames(read_frames(spark, folder).select("frame_id", "value"))
 
 
-def ticker_decode(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_decode(
+    spark: SparkSession, folder: str, tags: Mapping[str, str] = TICK_FIELDS
+) -> DataFrame:
     """Ticker frames as typed columns, with a count of the fields that didn't fit their type.
 
-    Such a field is null and spoils no other, so a faulty frame can still be inspected.
+    `tags` gives the fields and their types. One that doesn't fit is null and spoils no other, so
+    a faulty frame can still be inspected.
     """
-    decoded = decode.frames_of_type(read_frames(spark, folder), [decode.TICKER], TICK_FIELDS)
-    return decoded.select("frame_id", *TICK_FIELDS, "bad_field_count")
+    decoded = decode.frames_of_type(read_frames(spark, folder), [decode.TICKER], tags)
+    return decoded.select("frame_id", *map(quoted, tags), "bad_field_count")
 
 
 def time_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +99,18 @@ def subscription_expand(spark: SparkSession, folder: str) -> DataFrame:
     return subscriptions.expand_requests(read_requests(spark, folder))
 
 
-def subscription_filter(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_filter(
+    spark: SparkSession,
+    folder: str,
+    channel_of_type: Mapping[str, str] = subscriptions.CHANNEL_OF_TYPE,
+) -> DataFrame:
     """The frames that their own connection asked for, on any channel.
 
-    A feed may send more than was ordered. Book snapshots and updates belong to the level2
-    channel, and every other frame to the channel named like its type.
+    A feed may send more than was ordered. By default book snapshots and updates belong to the
+    level2 channel, and every other frame to the channel named like its type.
     """
-    return subscriptions.subscribed_frames(read_frames(spark, folder), read_requests(spark, folder))
+    frames, requests = read_frames(spark, folder), read_requests(spark, folder)
+    return subscriptions.subscribed_frames(frames, requests, channel_of_type)
 
 
 def order_book_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,12 +45,13 @@ class Batch(NamedTuple):
 
 
 class Version(NamedTuple):
-    """A table's state: its segments, and the last batch it took from each writer.
+    """A table's state: its columns, its segments, and the last batch it took from each writer.
 
     A segment is the relative folder that holds one write's files for one partition.
     """
 
     number: int
+    columns: str | None
     segments: Sequence[str]
     batches: Mapping[str, int]
 
@@ -149,7 +150,7 @@ class Table:
             rewrite((), changes)
 
     def reset(self) -> Self:
-        """Drop all rows, forget all batches, and vacuum. The table needn't exist."""
+        """Drop the table, if there is one, and create it empty with the declared columns."""
         base = self.version()
         self.commit(base._replace(batches={}), (), base.segments)
         self.vacuum()
@@ -179,7 +180,7 @@ class Table:
         """The latest committed state."""
         names = files.names_in(self.spark, f"{self.location}/versions")
         if not names:
-            return Version(0, (), {})
+            return Version(0, None, (), {})
         text = files.read_text(self.spark, f"{self.location}/versions/{names[-1]}")
         return Version(**json.loads(text))
 
@@ -222,9 +223,11 @@ class Table:
         versions = f"{self.location}/versions"
         if any(name > _file_name(base.number) for name in files.names_in(self.spark, versions)):
             raise FileExistsError(f"another writer has changed {self.location} in the meantime")
-        segments = sorted({*base.segments, *added}.difference(removed))
+        kept, columns = set(base.segments).difference(removed), self.schema.simpleString()
+        if kept and base.columns != columns:
+            raise ValueError(f"{self.location} holds {base.columns}, not {columns}")
         batches = {**base.batches, batch.writer: batch.number} if batch else base.batches
-        version = Version(base.number + 1, segments, batches)
+        version = Version(base.number + 1, columns, sorted({*kept, *added}), batches)
         name, text = _file_name(version.number), json.dumps(version._asdict())
         files.publish_text(self.spark, versions, name, text)
 
