@@ -2,6 +2,8 @@
 
 The database's JDBC jar must be on Spark's class path. Apache Derby ships with Spark and runs
 inside the application's JVM, which is enough for a local session.
+
+JDBC passes times through the JVM's own zone, so all of Spark's JVMs should run in UTC.
 """
 
 import logging
@@ -117,6 +119,12 @@ class JdbcTickTable:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
 
+    def __post_init__(self) -> None:
+        zone = self.spark._jvm.java.util.TimeZone.getDefault()
+        if zone.getRawOffset() or zone.observesDaylightTime():
+            message = "the database will hold times in zone %s; run Spark with -Duser.timezone=UTC"
+            _log.warning(message, zone.getID())
+
     @property
     def dialect(self) -> Dialect:
         vendor = self.url.split(":")[1]
