@@ -1,8 +1,8 @@
 """Live views: results that are kept current as ticks stream in, in any order.
 
 A late tick must count however late it is, so no watermark could ever free the state of these
-results. They therefore keep no streaming state: their tables hold mergeable summaries, and a
-batch rewrites only the dates that it touches. The stream must carry each trade once.
+results. They therefore keep no streaming state. Their tables hold mergeable summaries, of which a
+batch rewrites at most the dates that it touches. The stream must carry each trade once.
 """
 
 from abc import ABC, abstractmethod
@@ -75,7 +75,8 @@ def _sums(*names: str) -> list[Column]:
 class RebasedChart(LiveView):
     """Per-second mean prices, rebased to each product's lowest trade_id so far.
 
-    Baselines are stored apart from the means and applied on reading, so an earlier trade that
+    A day of seconds is too much to rewrite in every batch, so a batch only appends its own sums,
+    and these are added up on reading. Baselines are applied then too, so an earlier trade that
     turns up late changes one row instead of the product's whole history.
     """
 
@@ -83,8 +84,8 @@ class RebasedChart(LiveView):
         self.seconds = warehouse.table(
             "second_sums",
             "product_id string, time_s timestamp_ntz, tick_count bigint, price_sum double,"
-            " price_count bigint",
-            key=["product_id", "time_s"],
+            " price_count bigint, micro_batch bigint",
+            key=["product_id", "time_s", "micro_batch"],
             layout=by_date("time_s"),
         )
         self.firsts = warehouse.table(
@@ -97,16 +98,17 @@ class RebasedChart(LiveView):
                 F.min("trade_id").alias("trade_id"), F.min_by("price", "trade_id").alias("price")
             )
 
-        def add_up(sums: DataFrame) -> DataFrame:
-            totals = _sums("tick_count", "price_sum", "price_count")
-            return sums.groupBy(*self.seconds.key).agg(*totals)
-
         sums = prices.price_sums(rows.where(is_timed()), prices.nearest_second())
         fold(self.firsts, lowest_ids(rows), lowest_ids, batch)
-        fold(self.seconds, sums, add_up, batch)
+        self.seconds.append(sums.withColumn("micro_batch", F.lit(batch.number)), batch)
 
     def read(self) -> DataFrame:
-        means = self.seconds.read().withColumn("price", F.try_divide("price_sum", "price_count"))
+        means = (
+            self.seconds.read()
+            .groupBy("product_id", "time_s")
+            .agg(*_sums("tick_count", "price_sum", "price_count"))
+            .withColumn("price", F.try_divide("price_sum", "price_count"))
+        )
         firsts = self.firsts.read().withColumnRenamed("price", "price_earliest")
         rebased = prices.rebase(means, firsts)
         return rebased.select("product_id", "time_s", "tick_count", "price", "price_norm")
