@@ -144,7 +144,7 @@ def test_components_follow_a_long_chain(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("max_rows", "broadcasts"), [(2, True), (1, False)])
-def test_lookup_join_is_the_same_broadcast_or_salted(
+def test_lookup_join_is_the_same_broadcast_or_shuffled(
     spark, configure, capsys, how, max_rows, broadcasts
 ):
     configure(lookup.MAX_ROWS_SETTING, max_rows)
@@ -157,6 +157,20 @@ def test_lookup_join_is_the_same_broadcast_or_salted(
     assert tuples(joined) == tuples(rows.join(names, "key", how))
 
 
+def test_a_large_lookup_is_not_copied_and_a_hot_key_is_still_spread(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    rows = spark.range(0, 40_000, numPartitions=4).selectExpr("if(id % 99 = 0, id, 0) AS key", "id")
+    sizes = rows.groupBy("key").count()
+    joined = lookup.join_large(rows, sizes, ["key"]).withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in joined.collect() if row.key == 0}) == 4
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "skew=true" in plan and "Generate" not in plan
+
+
 @given(st.lists(st.tuples(st.integers(-50, 50), st.integers(0, 9))), st.integers(1, 5))
 def test_cover_includes_every_range_within_its_limit(starts_and_lengths, limit):
     ranges = [(start, start + length) for start, length in starts_and_lengths]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.feed.decode import frames_of_type
 from tickloom.functions.parsing import parse_number
 from tickloom.operators import running
-from tickloom.operators.lookup import join_lookup
+from tickloom.operators.lookup import join_large
 from tickloom.operators.placement import with_column_once
 from tickloom.operators.slices import Slices
 from tickloom.sources.scratch import materialize
@@ -40,7 +40,7 @@ def final_books(frames: DataFrame) -> DataFrame:
         "remoteness", F.expr("IF(side = 'buy', -price, price)")
     )
     slices = Slices.fit(levels, [*BOOK, "side"], ["remoteness"])
-    standing = join_lookup(levels, starts, BOOK).where("frame_id >= start_id")
+    standing = join_large(levels, starts, BOOK).where("frame_id >= start_id")
     ranked = slices.scan(standing, depth_rank=running.position())
     return ranked.select(*BOOK, "side", F.col("depth_rank").cast("int"), "price", "size")
 

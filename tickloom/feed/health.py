@@ -7,7 +7,7 @@ from tickloom.feed.decode import TICKER, check_frames, frames_of_type, valid_tic
 from tickloom.functions.times import micros_between, to_micros
 from tickloom.operators import running
 from tickloom.operators.dedupe import first_per_key
-from tickloom.operators.lookup import join_lookup
+from tickloom.operators.lookup import join_large
 from tickloom.operators.slices import Slices
 from tickloom.schemas import MATCH_KEY, TICK_KEY
 from tickloom.sources.scratch import materialize
@@ -60,7 +60,7 @@ def heartbeat_coverage(frames: DataFrame) -> DataFrame:
         F.min("trade_id").alias("lowest"), F.max("trade_id").alias("highest")
     )
     received = (
-        join_lookup(trades, announced, _STREAM)
+        join_large(trades, announced, _STREAM)
         .where("trade_id > lowest AND trade_id <= highest")
         .select(*_STREAM, F.lit(True).alias("received"))
     )

@@ -12,8 +12,6 @@ MAX_ROWS_SETTING = "spark.tickloom.broadcast.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 MAX_BYTES = 32 * 2**20
 
-_SALTS = 16
-
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,15 +19,23 @@ def join_lookup(
     """An inner, left, semi or anti join in which a single key may hold much of `rows`.
 
     Spark can't tell that an aggregate of a huge table is tiny until it has begun to shuffle the
-    other side, so the lookup is measured first. One that is too large to broadcast is joined on
-    a salted key. That spreads a hot key, and as no later step can reuse such a partitioning,
-    adaptive execution is free to split it further.
+    other side, so the lookup is measured first. One that is too large goes to `join_large`.
     """
     if (small := _fetch_if_small(lookup)) is not None:
         return rows.join(F.broadcast(small), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_large(rows, lookup, keys, how)
+
+
+def join_large(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The same join for a lookup that grows with the data, which is computed and shuffled once.
+
+    Adaptive execution splits the partitions that it finds hot, but only if no neighbouring step
+    shares the join's partitioning. Joining on a hash beside the keys makes sure that none does.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
