@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, odd_ticks, tick, to_frame
 from tests.compare import tuples
+from tests.faults import Interrupted, interrupt_commit
 from tickloom.jobs import compaction
 from tickloom.sources import files, scratch
 from tickloom.sources.tables import Batch, by_date
@@ -74,6 +75,51 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, table):
     assert len(before & set(table.read().inputFiles())) == 1
 
 
+def test_a_correction_replaces_one_file_and_an_insert_none(spark, warehouse):
+    table = warehouse.ticks()
+    table.append(to_frame(spark, [tick("A", n, n, 1.0) for n in range(40)]), write_size=5)
+    before = set(table.read().inputFiles())
+    for replaced, trade_id in ((0, 40), (1, 7), (1, 8), (2, 33)):
+        table.upsert(to_frame(spark, [tick("A", trade_id, trade_id, 2.0)]))
+        assert len(before - set(table.read().inputFiles())) == replaced
+    assert sum(path.endswith(".parquet") for path in table.unused_files()) == 2
+
+    expected = [(n, 2.0 if n in (7, 8, 33, 40) else 1.0) for n in range(41)]
+    for upkeep, file_count in ((Mock(), 9), (compaction.compact, 1)):
+        upkeep(table)
+        table.vacuum()
+        assert len(parquet_files(table.location)) == file_count
+        assert tuples(table.read(), "trade_id", "price") == expected
+
+
+def test_an_interrupted_correction_leaves_every_file_in_use(spark, table):
+    table.append(notes(spark, (1, 1, "old"), (2, 1, "old")), write_size=1)
+    with pytest.raises(Interrupted), interrupt_commit("notes"):
+        table.upsert(notes(spark, (2, 1, "new")))
+    table.vacuum()
+    assert tuples(table.read(), "id", "note") == [(1, "old"), (2, "old")]
+
+
+def test_delete_keeps_rows_for_which_its_condition_is_null(spark, table):
+    table.append(notes(spark, (1, 1, "gone"), (2, 1, None), (3, 2, "kept")))
+    before = set(table.read().inputFiles())
+    table.delete(F.col("note") == "gone")
+    assert tuples(table.read(), "id") == [(2,), (3,)]
+    assert len(before & set(table.read().inputFiles())) == 1
+
+
+def test_a_selection_opens_only_the_folders_of_its_products_and_dates(spark, warehouse):
+    table, products = warehouse.archived_ticks(), ["A-B", "a-b", "A-B\n", "", "é/="]
+    times = (0, 86_400, None)
+    table.append(to_frame(spark, [tick(p, n, t) for p in products for n, t in enumerate(times)]))
+    for product in products:
+        chosen = table.select([product], [at(86_400).date()])
+        assert tuples(chosen, "product_id", "trade_id") == [(product, 1)]
+        assert len(chosen.inputFiles()) == 1
+    assert len(table.select(dates=[at(0).date()]).inputFiles()) == len(products)
+    assert table.select().count() == 15 and table.select([]).isEmpty()
+
+
 def test_a_replaced_partition_is_freed_while_the_rest_of_its_write_stays(spark, table):
     table.append(notes(spark, (1, 1, "old"), (2, 2, "old")))
     table.upsert(notes(spark, (2, 2, "new")))

@@ -1,5 +1,8 @@
 """The vocabulary of ticks: which ones a study can use, and what first and last mean."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +27,12 @@ def is_traded() -> Column:
     return F.expr("time IS NOT NULL AND price > 0")
 
 
+def is_selected(products: Collection[str] | None, dates: Collection[date] | None) -> Column:
+    """The tick is of one of those products and UTC dates; None stands for all."""
+    of_product = F.lit(True) if products is None else F.col("product_id").isin(list(products))
+    return of_product if dates is None else of_product & trade_date().isin(list(dates))
+
+
 def is_quoted() -> Column:
     """Both quotes are above zero and not crossed."""
     return F.expr("best_bid > 0 AND best_bid <= best_ask")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources import files
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, folder_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -59,7 +59,7 @@ def _plan(table: Table, segments: Sequence[str], target_bytes: int) -> dict[int,
     for segment in segments:
         count, size = files.usage(table.spark, table.folder(segment))
         if size < count * target_bytes / 4:
-            small[segment.partition("/")[2]].append((segment, count, size))
+            small[folder_of(segment).partition("/")[2]].append((segment, count, size))
     plan = defaultdict(list)
     for members in small.values():
         names, counts, sizes = zip(*members)

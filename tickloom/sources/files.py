@@ -32,9 +32,9 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 
 def claim_parts(folder: str, parts: Iterable[str]) -> None:
-    """Let subfolders of a folder that this process made be discarded one by one."""
-    _require_own(folder)
-    _made.update(part for part in parts if part.startswith(f"{folder}/"))
+    """If this process made a folder, let what it wrote there be discarded one by one."""
+    if folder in _made:
+        _made.update(part for part in parts if part.startswith(f"{folder}/"))
 
 
 def own_paths_in(folder: str) -> list[str]:

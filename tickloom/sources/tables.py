@@ -11,8 +11,10 @@ A job that dies before that file appears has changed nothing. A table takes one
 """
 
 import json
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import quoted
+from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.placement import cached
 from tickloom.sources import files
 
@@ -28,6 +31,7 @@ Layout = Mapping[str, str]
 
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILE = re.compile(r"part-\d+-.*\.parquet")
 # A reader needs a version's own file only for a moment, and few of them are quick to list.
 _VERSION_GRACE_S = 10
 
@@ -47,7 +51,8 @@ class Batch(NamedTuple):
 class Version(NamedTuple):
     """A table's state: its columns, its segments, and the last batch it took from each writer.
 
-    A segment is the relative folder that holds one write's files for one partition.
+    A segment is the relative folder that holds one write's files for one partition. Once one of
+    those files has been replaced, each of the others is a segment by itself.
     """
 
     number: int
@@ -62,18 +67,19 @@ class Version(NamedTuple):
         """The segments with those values of the first partition column, or all of them."""
         if partitions is None:
             return list(self.segments)
-        return [segment for segment in self.segments if _partition(segment) in partitions]
+        return [segment for segment in self.segments if partition_of(segment) in partitions]
 
     def recent_partitions(self, versions: int) -> set[str]:
         """The partitions that were written to in that many last versions."""
         oldest = _label(max(self.number - versions + 1, 0))
-        return {_partition(segment) for segment in self.segments if segment >= oldest}
+        return {partition_of(segment) for segment in self.segments if segment >= oldest}
 
     def outdated(self, paths: Iterable[str]) -> list[str]:
         """The data folders, segments or version files that no version from this one on uses."""
-        writes = (segment.partition("/")[0] for segment in self.segments)
-        used = {_file_name(self.number), *self.segments, *writes}
-        return [path for path in paths if path not in used and path < _label(self.number + 1)]
+        whole = {_file_name(self.number), *self.segments}
+        used = {place for segment in whole for place in _lineage(segment)}
+        unused = (path for path in paths if path not in used and whole.isdisjoint(_lineage(path)))
+        return [path for path in unused if path < _label(self.number + 1)]
 
 
 @dataclass(frozen=True)
@@ -114,18 +120,32 @@ class Table:
         if not base.has(batch):
             self.commit(base, self.write(base, self._clustered(rows), write_size), (), batch)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add what it takes for the table to hold each row at least as often as `rows` does."""
+        self.append(rows.select(*self.schema.names).exceptAll(self.read()))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         base = self.version()
         self.commit(base, self.write(base, self._clustered(rows)), base.segments)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, replacing those with the same key. A key must keep to one partition."""
-
-        def replace_keys(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(self.key), "left_anti").unionByName(changes)
+        """Insert rows, replacing those with the same key. A key must keep to one partition.
 
-        self.merge(rows, replace_keys)
+        Only the files that hold such a key are rewritten, so plain inserts rewrite none.
+        """
+        base, key = self.version(), list(self.key)
+        with cached(rows.select(*self.schema.names)) as changes:
+            keys = broadcast_if_small(changes.select(*key))
+            stored = self._with_files(base.segments_of(self.partitions_of(changes)))
+            hit = _files_of(stored.join(keys, key, "left_semi"))
+            self._replace(base, hit, self.scan(hit).join(keys, key, "anti").unionByName(changes))
+
+    def delete(self, condition: Column, batch: Batch | None = None) -> None:
+        """Remove the rows for which `condition` is true, rewriting only the files that hold any."""
+        base = self.version()
+        hit = _files_of(self._with_files(base.segments).where(condition))
+        self._replace(base, hit, self.scan(hit).where(~condition.eqNullSafe(True)), batch)
 
     def merge(
         self,
@@ -173,7 +193,10 @@ class Table:
         old_versions = current.outdated(files.names_in(self.spark, versions))
         writes = files.names_in(self.spark, f"{self.location}/data")
         unused = current.outdated(writes)
-        unused += current.outdated(self._segments_in(sorted({*writes} - {*unused})))
+        folders = self._segments_in(sorted({*writes} - {*unused}))
+        unused += current.outdated(folders)
+        for folder in sorted({*folders} - {*unused, *current.segments}):
+            unused += current.outdated(self._files_in(folder))
         return [*(f"{versions}/{name}" for name in old_versions), *map(self.folder, unused)]
 
     def version(self) -> Version:
@@ -231,6 +254,27 @@ class Table:
         name, text = _file_name(version.number), json.dumps(version._asdict())
         files.publish_text(self.spark, versions, name, text)
 
+    def _with_files(self, segments: Sequence[str]) -> DataFrame:
+        """The rows of those segments, each with the relative path of its file as _file."""
+        path = F.substring_index("_metadata.file_path", "/", -len(self.layout) - 2)
+        return self.scan(segments).withColumn("_file", path if segments else F.lit(""))
+
+    def _replace(
+        self, base: Version, old: Sequence[str], rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Commit `rows` in place of some files. The other files of their folders stay."""
+        folders = {folder_of(path) for path in old}.intersection(base.segments)
+        broken_up = {folder: self._files_in(folder) for folder in folders}
+        for folder, paths in broken_up.items():
+            files.claim_parts(self.folder(folder), map(self.folder, paths))
+        spared = {path for paths in broken_up.values() for path in paths}.difference(old)
+        new = self.write(base, self._clustered(rows))
+        self.commit(base, [*new, *spared], [*old, *broken_up], batch)
+
+    def _files_in(self, folder: str) -> list[str]:
+        names = files.names_in(self.spark, self.folder(folder))
+        return [f"{folder}/{name}" for name in names if _DATA_FILE.fullmatch(name)]
+
     def _segments_in(self, writes: list[str]) -> list[str]:
         """The partition folders of those data folders."""
         paths = writes
@@ -251,9 +295,24 @@ class Table:
         return gathered.sortWithinPartitions(*order) if order else gathered
 
 
-def _partition(segment: str) -> str:
-    """A segment's value of the first partition column; empty if there is none."""
-    return segment.partition("=")[2].partition("/")[0]
+def partition_of(segment: str, column: str = "") -> str:
+    """A segment's value of a partition column, by default the first; empty if there is none."""
+    return segment.partition(f"{column}=")[2].partition("/")[0]
+
+
+def folder_of(segment: str) -> str:
+    """The folder that a segment is, or lies in."""
+    parent, _, name = segment.rpartition("/")
+    return parent if _DATA_FILE.fullmatch(name) else segment
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [path for (path,) in rows.select("_file").distinct().collect()]
+
+
+def _lineage(path: str) -> Iterable[str]:
+    """A relative path and the folders above it."""
+    return accumulate(path.split("/"), "{}/{}".format)
 
 
 def _file_name(number: int) -> str:

@@ -1,23 +1,28 @@
 """The Parquet tick table, in which (product_id, trade_id) never repeats."""
 
+import re
+from collections.abc import Collection
+from datetime import date
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.ticks import is_selected
 from tickloom.operators.lookup import fits_broadcast
 from tickloom.operators.ranges import within
 from tickloom.schemas import MATCH_KEY
-from tickloom.sources.tables import Layout, Table, by_date
+from tickloom.sources.tables import Layout, Table, by_date, partition_of
 
 # Laid out by key, a trade has one possible place whatever its time says, so checking or
 # correcting it touches one partition. Ids rise with time, so time filters still skip row groups.
 # Block numbers wrap around, which bounds the number of partitions whatever the ids are.
 BY_KEY: Layout = {"id_block": "shiftright(trade_id, 24) & 65535"}
 
-# For archives that are read a product and a day at a time. Odd ids may share a folder.
+# For tables that are read a product and a day at a time. An odd id's folder spells it in hex.
+_PLAIN_ID = "[A-Z0-9-]+"
 BY_PRODUCT_AND_DATE: Layout = {
-    "product": "upper(regexp_replace(product_id, '[^A-Za-z0-9-]', '_'))",
+    "product": rf"IF(product_id RLIKE r'^{_PLAIN_ID}\z', product_id, '_' || hex(product_id))",
     **by_date("time"),
 }
 
@@ -44,6 +49,20 @@ class TickStore(Protocol):
 class TickTable(Table):
     """The 15 tick columns. The first partition column must follow from the key alone."""
 
+    def select(
+        self, products: Collection[str] | None = None, dates: Collection[date] | None = None
+    ) -> DataFrame:
+        """The ticks of those products and UTC dates; None stands for all.
+
+        If the table is laid out by product and date, no other folder is even listed.
+        """
+        segments = self.version().segments
+        for column, values, spell in (("product", products, _folder), ("trade_date", dates, str)):
+            if values is not None and column in self.layout:
+                wanted = set(map(spell, values))
+                segments = [one for one in segments if partition_of(one, column) in wanted]
+        return self.scan(segments).where(is_selected(products, dates))
+
     def around(self, ticks: DataFrame) -> DataFrame:
         """Stored rows that include all those which `ticks` could collide with.
 
@@ -67,3 +86,7 @@ class TickTable(Table):
 def not_among(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     """The ticks whose key isn't in `stored`."""
     return ticks.join(stored, list(MATCH_KEY), "left_anti").select(*ticks.columns)
+
+
+def _folder(product: str) -> str:
+    return product if re.fullmatch(_PLAIN_ID, product) else f"_{product.encode().hex().upper()}"

@@ -33,7 +33,7 @@ class Warehouse:
         return TickTable(self.spark, self.path("ticks"), TICKS, TICK_KEY, BY_KEY, ID_STRIPE)
 
     def archived_ticks(self) -> TickTable:
-        """The tick table that backfills write to, laid out by product and date."""
+        """A second tick table, laid out by product and date, for backfills or an ingest."""
         location = self.path("archived_ticks")
         return TickTable(self.spark, location, TICKS, TICK_KEY, BY_PRODUCT_AND_DATE, ID_STRIPE)
 
