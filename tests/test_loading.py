@@ -36,12 +36,20 @@ def prices_of_a(warehouse):
 
 def test_append_keeps_stored_rows_and_takes_the_first_flush(filled, staged):
     for _ in range(2):
-        loading.append_staged(filled, staged, Batch("load"))
+        loading.append_staged(filled, staged)
         assert prices_of_a(filled) == [(4, 40), (5, 10), (6, 20)]
     refused = loading.quarantine(filled).read()
     assert tuples(refused, "batch_id", "bad_column", "reason") == [(1, "trade_id", "missing_key")]
 
 
+def test_a_repeated_load_that_has_grown_quarantines_just_its_new_rows(spark, filled, staged):
+    loading.append_staged(filled, staged)
+    more = staged_of(spark, flushed(3, tick("A", 9, 1, 1.0), tick(None, 1), tick(None, 1)))
+    loading.append_staged(filled, staged.union(more))
+    assert prices_of_a(filled)[-1] == (9, 1)
+    assert tuples(loading.quarantine(filled).read(), "batch_id") == [(1,), (3,), (3,)]
+
+
 def test_strict_append_fails_before_it_writes(filled, staged):
     with pytest.raises(RepeatedKeyError, match="3 ticks"):
         loading.append_staged(filled, staged, strict=True)
@@ -59,7 +67,7 @@ def test_an_interrupted_upsert_loses_nothing_and_can_be_rerun(filled, staged):
     assert prices_of_a(filled) == [(4, None), (5, 11), (6, 20)]
 
 
-def test_after_a_reset_old_keys_and_load_names_are_free(filled, staged):
+def test_after_a_reset_old_keys_and_batch_numbers_are_free(filled, staged):
     filled.ticks().append(staged.limit(0), Batch("load"))
     loading.reset_ticks(filled)
     assert not filled.ticks().version().has(Batch("load"))
@@ -85,6 +93,28 @@ def test_refresh_redoes_only_what_late_ticks_touch(filled, staged, interrupted_a
     assert len(before & set(means.read().inputFiles())) == 1
 
 
+def test_a_late_tick_rewrites_nothing_of_its_day(spark, warehouse):
+    warehouse.ticks().append(to_frame(spark, [tick("A", n, n, 2.0) for n in range(50)]))
+    means = SecondMeans(warehouse)
+    means.build()
+    built = means.means.version()
+    for trade_id in (50, 51, 51):
+        means.refresh(staged_of(spark, flushed(1, tick("A", trade_id, 7, 5.0))))
+    assert means.means.version() == built
+    assert tuples(means.revised.read()) == [("A", at(7), 3, 4.0, 2.0)]
+    assert tuples(means.read(), "tick_count") == [(1,)] * 49 + [(3,)]
+
+
+def test_a_repeated_backfill_reads_what_the_archive_has_gained(warehouse, tmp_path):
+    # Made-up archive files, each with a line that is cut off.
+    (archive := tmp_path / "archive").mkdir()
+    for night in (1, 2, 2):
+        (archive / f"{night}.txt").write_text(f"{ticker_text(trade_id=night)}\n{{{night}")
+        table = backfill(warehouse, str(archive))
+    assert tuples(table.read(), "trade_id") == [(1,), (2,)]
+    assert tuples(rejected_lines(warehouse).read(), "value") == [("{1",), ("{2",)]
+
+
 def test_backfill_lays_out_by_product_and_date_and_stores_no_trade_twice(warehouse, tmp_path):
     # Made-up archives: one line is cut off, and the second archive redates a stored trade.
     archives = {

@@ -1,11 +1,17 @@
-"""Load archived text files of frames into a tick table."""
+"""Load archived text files of frames into a tick table.
 
+Lines have no arrival order, so of several versions of a trade the one with the lowest sequence
+is taken. Every run reads the whole archive and checks it against what is stored, so a run can be
+repeated, also after the archive has grown, without storing or quarantining anything twice.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feed import constraints, decode
 from tickloom.sources.landing import read_archive
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Batch, Table
+from tickloom.sources.tables import Table
 from tickloom.sources.tick_table import TickTable, not_among
 from tickloom.sources.warehouse import Warehouse
 
@@ -15,19 +21,16 @@ def rejected_lines(warehouse: Warehouse) -> Table:
     return warehouse.table("rejected_lines", "value string, reason string")
 
 
-def backfill(warehouse: Warehouse, archive: str, load: Batch | None = None) -> TickTable:
-    """Add the archive's new trades to archived_ticks, which is laid out by product and date.
-
-    Lines have no arrival order, so of several versions of a trade the one with the lowest
-    sequence is kept. No trade is ever stored twice. Bad lines go to rejected_lines. A named
-    `load` that has finished before isn't read again, so it doesn't repeat those either.
-    """
-    table = warehouse.archived_ticks()
-    if table.version().has(load):
-        return table
+def screen_archive(warehouse: Warehouse, archive: str) -> DataFrame:
+    """Quarantine an archive's bad lines and return its valid ticks, repeats included."""
     screened = decode.screen_frames(read_archive(warehouse.spark, archive))
     lines = materialize(screened.where(F.isnotnull("reason") | decode.is_valid_tick()), "lines")
-    rejected_lines(warehouse).append(decode.rejected_frames(lines), load)
-    ticks = decode.valid_ticks(lines)
-    table.append(not_among(constraints.first_versions(ticks), table.around(ticks)), load)
+    rejected_lines(warehouse).append_missing(decode.rejected_frames(lines))
+    return decode.valid_ticks(lines)
+
+
+def backfill(warehouse: Warehouse, archive: str) -> TickTable:
+    """Add the archive's new trades to archived_ticks, which is laid out by product and date."""
+    table, ticks = warehouse.archived_ticks(), screen_archive(warehouse, archive)
+    table.append(not_among(constraints.first_versions(ticks), table.around(ticks)))
     return table

@@ -1,7 +1,7 @@
 """Load typed batches from an ingester's buffer into the tick table.
 
-Any load can be repeated without changing the tick table. Name it with `load` so that its
-refused rows aren't quarantined a second time either.
+Any load can be repeated: ticks are checked against the table by key, and refused rows against the
+quarantine by content.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tickloom.feed import constraints
 from tickloom.schemas import MATCH_KEY, STAGED_TICKS, TICK_COLUMNS, TICK_KEY, TICKS, schema_of
 from tickloom.sources.scratch import materialize, save
-from tickloom.sources.tables import Batch, Table
+from tickloom.sources.tables import Table
 from tickloom.sources.tick_table import TickStore, not_among
 from tickloom.sources.warehouse import Warehouse
 
@@ -29,9 +29,7 @@ def new_ticks(table: TickStore, staged: DataFrame) -> DataFrame:
     return not_among(constraints.first_versions(admitted, "batch_id"), table.around(admitted))
 
 
-def append_staged(
-    warehouse: Warehouse, staged: DataFrame, load: Batch | None = None, strict: bool = False
-) -> None:
+def append_staged(warehouse: Warehouse, staged: DataFrame, strict: bool = False) -> None:
     """Add new trades and leave stored ones as they are.
 
     With `strict`, a key that repeats or is already stored fails the load before it writes.
@@ -40,15 +38,15 @@ def append_staged(
     new = new_ticks(table, staged)
     if strict:
         constraints.require_distinct_new_keys(constraints.admitted(staged), new)
-    quarantine(warehouse).append(constraints.refused(staged), load)
+    quarantine(warehouse).append_missing(constraints.refused(staged))
     table.append(new)
 
 
-def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: Batch | None = None) -> DataFrame:
+def upsert_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Make the last flushed version of each trade the stored one.
 
-    Returns the keys that changed, with their action, 'inserted' or 'updated'. Only partitions
-    with such a key are rewritten.
+    Returns the keys that changed, with their action, 'inserted' or 'updated'. Only the files
+    that hold an updated key are rewritten.
     """
     table = warehouse.ticks()
     admitted = constraints.admitted(staged)
@@ -60,7 +58,7 @@ def upsert_staged(warehouse: Warehouse, staged: DataFrame, load: Batch | None =
         .select(*TICK_COLUMNS, F.expr("IF(stored IS NULL, 'inserted', 'updated') AS action"))
     )
     changes = materialize(changes, "tick-changes")
-    quarantine(warehouse).append(constraints.refused(staged), load)
+    quarantine(warehouse).append_missing(constraints.refused(staged))
     table.upsert(changes)
     return changes.select(*TICK_KEY, "action")
 

@@ -10,46 +10,59 @@ from tickloom.operators.lookup import broadcast_if_small
 from tickloom.operators.ranges import during, time_ranges
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Batch, by_date
+from tickloom.sources.tables import by_date
 from tickloom.sources.warehouse import Warehouse
 
 _SECOND = ["time_s", "product_id"]
 _USED = (*TICK_KEY, "time", "price")
+_MEANS = "product_id string, time_s timestamp_ntz, tick_count long, price double, price_norm double"
+_MAX_REVISED_SHARE = 0.25
 
 
 class SecondMeans:
-    """The means of a warehouse's tick table, and the baselines they were rebased to."""
+    """The means of a warehouse's tick table, and the baselines they were rebased to.
+
+    Late ticks are scattered over many days, so revised seconds go to a small table of their own,
+    which overrides the large one. They are moved over once they amount to a quarter of it.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.ticks = warehouse.ticks()
         self.refused = quarantine(warehouse)
-        self.means = warehouse.table(
-            "second_means",
-            "product_id string, time_s timestamp_ntz, tick_count bigint, price double,"
-            " price_norm double",
-            key=_SECOND,
-            layout=by_date("time_s"),
-        )
+        self.means = warehouse.table("second_means", _MEANS, _SECOND, by_date("time_s"))
+        self.revised = warehouse.table("revised_second_means", _MEANS, _SECOND)
         self.baselines = warehouse.table(
             "baselines", "product_id string, trade_id bigint, price_earliest double", ["product_id"]
         )
 
     def build(self) -> None:
-        """Compute both tables from all stored ticks."""
+        """Compute the means and baselines from all stored ticks."""
         ticks = self.ticks.read()
         self.baselines.overwrite(prices.baselines(ticks))
         self.means.overwrite(prices.rebase(prices.second_means(ticks), self.baselines.read()))
+        self.revised.reset()
 
-    def refresh(self, staged: DataFrame, load: Batch | None = None) -> None:
+    def refresh(self, staged: DataFrame) -> None:
         """Store the staged ticks that are new, and redo only the means that they change.
 
         Those are the seconds they fall in, and all of a product that got an earlier first trade.
         The ticks are stored last, so an interrupted refresh finds them new again.
         """
-        if self.ticks.version().has(load):
-            return
-        self.refused.append(constraints.refused(staged), load)
+        self.refused.append_missing(constraints.refused(staged))
         added = materialize(new_ticks(self.ticks, staged), "added-ticks")
+        if not added.isEmpty():
+            self._revise(added)
+            self.ticks.append(added)
+            if self.revised.read().count() > _MAX_REVISED_SHARE * self.means.read().count():
+                self.means.upsert(self.revised.read())
+                self.revised.overwrite(self.revised.scan(()))
+
+    def read(self) -> DataFrame:
+        """The means as they stand."""
+        revised = self.revised.read()
+        return revised.unionByName(self.means.read().join(revised, _SECOND, "left_anti"))
+
+    def _revise(self, added: DataFrame) -> None:
         known = self.baselines.read()
         moved = broadcast_if_small(
             prices.baselines(added)
@@ -69,15 +82,10 @@ class SecondMeans:
         )
         recomputed = prices.second_means(neighbours.select(*_USED).union(added.select(*_USED)))
         only_rebased = (
-            self.means.read()
+            self.read()
             .drop("price_norm")
             .join(moved, "product_id", "left_semi")
             .join(touched, _SECOND, "left_anti")
         )
-        self.means.upsert(prices.rebase(recomputed.unionByName(only_rebased), firsts))
+        self.revised.upsert(prices.rebase(recomputed.unionByName(only_rebased), firsts))
         self.baselines.overwrite(firsts)
-        self.ticks.append(added, load)
-
-    def read(self) -> DataFrame:
-        """The means as they stand."""
-        return self.means.read()
