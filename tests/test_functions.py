@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from fractions import Fraction
+from functools import partial
 from math import ceil, floor
 
 import pytest
@@ -65,10 +66,15 @@ def test_times_need_a_real_date_and_a_zone(spark):
         "2024-03-10T02:30:00.123456Z": datetime(2024, 3, 10, 2, 30, 0, 123456),
         "2020-12-20T01:02:03+02:00": datetime(2020, 12, 19, 23, 2, 3),
         "2024-02-29T23:59:59.5-05:30": datetime(2024, 3, 1, 5, 29, 59, 500000),
+        "2024-02-27T08:15Z": datetime(2024, 2, 27, 8, 15),
+        "2024-02-27T08:15+01": datetime(2024, 2, 27, 7, 15),
     }
     bad = ["", "now", "2024-02-29", "2024-02-29T00:00:00", "2023-02-29T00:00:00Z"]
-    bad += ["2024-02-29T24:00:01Z", "2024-02-29T00:00:00.1234567Z"]
-    assert converted(spark, parsing.parse_time, [*good, *bad]) == good | dict.fromkeys(bad)
+    bad += ["2024-02-29T24:00:01Z", "2024-02-29T08Z"]
+    fine = {"2024-02-29T00:00:00.1234567Z": datetime(2024, 2, 29, 0, 0, 0, 123456)}
+    texts, exactly = [*good, *fine, *bad], partial(parsing.parse_time, exact=True)
+    assert converted(spark, parsing.parse_time, texts) == dict.fromkeys(bad) | good | fine
+    assert converted(spark, exactly, texts) == dict.fromkeys(texts) | good
 
 
 def test_steady_mean_of_equal_values_is_that_value(spark):

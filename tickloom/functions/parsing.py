@@ -13,7 +13,8 @@ from tickloom.functions.times import from_epoch_micros
 
 _INTEGER = r"^[-+0-9]++\z"
 _NUMBER = r"^[-+.0-9eE]++\z"
-_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_UP_TO_MINUTES = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # A number without an exponent that is too short to overflow even a 32-bit float.
 _SHORT_NUMBER = r"^[-.0-9]{1,38}+\z"
@@ -38,10 +39,17 @@ def parse_number(text: str, sql_type: str = "double") -> Column:
     """)
 
 
-def parse_time(text: str) -> Column:
-    """A real ISO-8601 date and time with Z or an offset, as zone-less UTC microseconds."""
-    instant = f"CASE WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast({text} AS TIMESTAMP_LTZ) END"
-    return from_epoch_micros(F.expr(f"unix_micros({instant})"))
+def parse_time(text: str, exact: bool = False) -> Column:
+    """A real ISO-8601 date and time with Z or an offset, as zone-less UTC microseconds.
+
+    Seconds may be missing. Decimals beyond the sixth are cut off, or with `exact` don't fit.
+    """
+    seconds = r":\d\d(?:\.\d{1,6})?" if exact else r":\d\d(?:\.\d+)?"
+    complete = f"""
+        CASE WHEN {text} RLIKE r'{_UP_TO_MINUTES}{seconds}{_ZONE}' THEN {text}
+             WHEN {text} RLIKE r'{_UP_TO_MINUTES}{_ZONE}' THEN overlay({text}, ':00', 17, 0) END
+    """
+    return from_epoch_micros(F.expr(f"unix_micros(try_cast({complete} AS TIMESTAMP_LTZ))"))
 
 
 def parse_tagged(text: str, tag: str) -> Column:
@@ -50,7 +58,9 @@ def parse_tagged(text: str, tag: str) -> Column:
         return parse_integer(text, tag)
     if tag in ("float", "double"):
         return parse_number(text, tag)
-    return parse_time(text) if tag == "datetime" else F.expr(text)
+    if tag in ("datetime", "datetime(6)"):
+        return parse_time(text, exact=tag == "datetime(6)")
+    return F.expr(text)
 
 
 def json_string(value: Column) -> Column:

@@ -12,7 +12,8 @@ frame_fields AS (
             THEN try_cast(text AS BIGINT) END AS as_integer,
         CASE WHEN regexp_full_match(text, '[-+.\deE]+') AND isfinite(try_cast(text AS DOUBLE))
             THEN try_cast(text AS DOUBLE) END AS as_number,
-        CASE WHEN regexp_full_match(text, '[\d-]{10}T[\d:]{8}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
-            THEN make_timestamp(epoch_us(try_cast(text AS TIMESTAMPTZ))) END AS as_time
+        regexp_replace(text, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS with_seconds,
+        CASE WHEN regexp_full_match(with_seconds, '[\d-]{10}T[\d:]{8}(\.\d+)?(Z|[+-]\d\d:\d\d)')
+            THEN make_timestamp(epoch_us(try_cast(with_seconds AS TIMESTAMPTZ))) END AS as_time
     FROM field_texts
 )

@@ -11,6 +11,8 @@ TYPE_TAGS: Mapping[str, T.DataType] = {
     "float": T.FloatType(),
     "double": T.DoubleType(),
     "datetime": T.TimestampNTZType(),
+    # Refuses a time that microseconds can't hold, where "datetime" cuts it.
+    "datetime(6)": T.TimestampNTZType(),
 }
 
 # The fields of a ticker frame, which are also the columns of the tick table, in table order.
