@@ -1,9 +1,13 @@
 """Streaming from a sharded producer."""
 
+import pytest
+from pyarrow import fs
+
 from tests.builders import received, to_frame
 from tests.compare import tuples
 from tickloom.schemas import FRAMES
 from tickloom.sources import recording
+from tickloom.sources.arrow_files import arrow_uri
 from tickloom.sources.producer import FrameProducer, ProducerReader, stream_producer
 from tickloom.streaming.batches import UNTIL_DRAINED, WITHOUT_PAUSE, drain, start_batches
 
@@ -45,13 +49,39 @@ def test_the_producer_is_released_after_a_task_and_on_stop(tmp_path):
     assert producer.closed == 2
 
 
+def test_lost_positions_are_an_error_and_not_a_replay(tmp_path):
+    # A made-up checkpoint with one committed batch, in a store that only the locator knows.
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "0").write_text("v1")
+    place = fs.LocalFileSystem(), str(tmp_path)
+    reader = ProducerReader(CountingProducer(only=50), "own://store", 10, 10, lambda _: place)
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        reader.latestOffset()
+    with pytest.raises(ValueError, match="lie behind"):
+        reader.partitions({"only": 30}, {"only": 10})
+
+
+@pytest.mark.parametrize(
+    "hadoop, arrow",
+    [
+        ("s3a://bucket/a/b", "s3://bucket/a/b"),
+        ("dbfs:/mnt/a", "/dbfs/mnt/a"),
+        ("wasbs://box@me.blob.core.windows.net/a", "abfss://box@me.dfs.core.windows.net/a"),
+        ("hdfs://host:8020/a", "hdfs://host:8020/a"),
+        ("file:/a", "file:/a"),
+    ],
+)
+def test_hadoop_uris_are_spelled_for_arrow(hadoop, arrow):
+    assert arrow_uri(hadoop) == arrow
+
+
 def test_every_frame_comes_once_and_in_order_across_a_restart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recording, "_FRAMES_PER_SEGMENT", 2)
     # Made-up frames that no decoder would accept, which a source must pass on all the same.
     texts = ["", "{", "é😀", "x" * 100_000, "same", "same"]
     frames = to_frame(spark, received(texts * 3) + received(texts, 50, connection_id=2), FRAMES)
     producer = recording.record(frames, str(tmp_path / "recording"), shards=3)
-    stream = stream_producer(spark, producer, str(tmp_path / "positions"), max_frames=10)
+    stream = stream_producer(spark, producer, str(tmp_path / "checkpoint"), max_frames=10)
     batches = []
 
     def keep(rows, _batch):

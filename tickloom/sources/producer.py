@@ -13,6 +13,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import FRAMES
+from tickloom.sources.arrow_files import Locator, locate
 
 Positions = dict[str, int]
 
@@ -48,10 +49,16 @@ class ProducerReader(DataSourceStreamReader):
     """Plans bounded micro-batches over a producer. An offset maps each shard to a position."""
 
     def __init__(
-        self, producer: FrameProducer, progress: str, max_frames: int, frames_per_task: int
+        self,
+        producer: FrameProducer,
+        checkpoint: str,
+        max_frames: int,
+        frames_per_task: int,
+        locator: Locator = locate,
     ) -> None:
         self.producer = producer
-        self.progress = progress
+        self.checkpoint = checkpoint
+        self.locator = locator
         self.max_frames = max_frames
         self.frames_per_task = frames_per_task
         self.planned: Positions | None = None
@@ -62,12 +69,14 @@ class ProducerReader(DataSourceStreamReader):
     def latestOffset(self) -> Positions:
         """The end of the next batch, at most `max_frames` past that of the one before."""
         if self.planned is None:
-            self.planned = _load(self.progress)
+            self.planned = _load(*self.locator(self.checkpoint))
         return _advance(self.planned, self.producer.available(), self.max_frames)
 
     def partitions(self, start: Positions, end: Positions) -> list[ShardRange]:
+        if any(end.get(shard, 0) < position for shard, position in start.items()):
+            raise ValueError(f"the positions noted in {self.checkpoint} lie behind the stream's")
         # Spark doesn't tell a Python source where a restarted query stands, so it keeps a note.
-        _save(self.progress, end)
+        _save(*self.locator(self.checkpoint), end)
         self.planned = end
         return [
             ShardRange(shard, first, min(first + self.frames_per_task, stop))
@@ -88,14 +97,16 @@ class ProducerReader(DataSourceStreamReader):
 def stream_producer(
     spark: SparkSession,
     producer: FrameProducer,
-    progress: str,
+    checkpoint: str,
     max_frames: int = 1_000_000,
     frames_per_task: int = 250_000,
+    locator: Locator = locate,
 ) -> DataFrame:
     """A stream of the producer's frames, at most `max_frames` to a micro-batch.
 
-    `progress` is a folder of this stream's own, to be kept for as long as the checkpoint of the
-    one query that reads it. A busy shard is read by several tasks.
+    `checkpoint` is that of the one query which reads the stream. The source notes its positions
+    there, and fails if they are lost instead of repeating frames. Pass a `locator` for a store
+    that `locate` doesn't know. A busy shard is read by several tasks.
     """
     source_name = f"tickloom_frames_{uuid.uuid4().hex}"
 
@@ -108,7 +119,7 @@ def stream_producer(
             return FRAMES
 
         def streamReader(self, schema: StructType) -> ProducerReader:
-            return ProducerReader(producer, progress, max_frames, frames_per_task)
+            return ProducerReader(producer, checkpoint, max_frames, frames_per_task, locator)
 
     spark.dataSource.register(ProducerSource)
     return spark.readStream.format(source_name).load()
@@ -126,17 +137,19 @@ def _advance(positions: Positions, available: Mapping[str, int], budget: int) ->
     return dict(sorted(ends.items()))
 
 
-def _load(folder: str) -> Positions:
-    files, path = fs.FileSystem.from_uri(f"{folder}/positions.json")
-    if files.get_file_info(path).type == fs.FileType.NotFound:
-        return {}
-    with files.open_input_stream(path) as stream:
-        return json.loads(stream.read())
+def _load(files: fs.FileSystem, checkpoint: str) -> Positions:
+    note = f"{checkpoint}/producer/positions.json"
+    if files.get_file_info(note).is_file:
+        with files.open_input_stream(note) as stream:
+            return json.loads(stream.read())
+    if files.get_file_info(fs.FileSelector(f"{checkpoint}/commits", allow_not_found=True)):
+        raise FileNotFoundError(f"the stream has committed batches, but {note} is lost")
+    return {}
 
 
-def _save(folder: str, positions: Positions) -> None:
-    files, path = fs.FileSystem.from_uri(folder)
-    files.create_dir(path)
-    with files.open_output_stream(f"{path}/positions.next") as stream:
+def _save(files: fs.FileSystem, checkpoint: str, positions: Positions) -> None:
+    folder = f"{checkpoint}/producer"
+    files.create_dir(folder)
+    with files.open_output_stream(f"{folder}/positions.next") as stream:
         stream.write(json.dumps(positions).encode())
-    files.move(f"{path}/positions.next", f"{path}/positions.json")
+    files.move(f"{folder}/positions.next", f"{folder}/positions.json")

@@ -1,42 +1,45 @@
 """A producer that plays recorded frames back in place of the live feed."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.schemas import FRAMES
+from tickloom.sources.arrow_files import Locator, locate
 from tickloom.sources.producer import FrameProducer
+from tickloom.sources.scratch import save
 
 _FRAMES_PER_SEGMENT = 100_000
 
 
 @dataclass(frozen=True)
 class Recording(FrameProducer):
-    """Each shard is a run of Parquet segments, given as (location, number of frames)."""
+    """Each shard is a run of Parquet segments, which the Parquet table at `index` lists."""
 
-    segments: Mapping[str, Sequence[tuple[str, int]]]
+    index: str
+    sizes: Mapping[str, int]
+    locator: Locator
 
     def available(self) -> Mapping[str, int]:
-        return {shard: sum(size for _, size in parts) for shard, parts in self.segments.items()}
+        return self.sizes
 
     def read(self, shard: str, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-        begins = 0
-        for location, size in self.segments[shard]:
-            first, last = max(start - begins, 0), min(stop - begins, size)
-            if first < last:
-                files, path = fs.FileSystem.from_uri(location)
-                with pq.ParquetFile(path, filesystem=files) as segment:
-                    yield from segment.read(FRAMES.names)[first:last].to_batches(10_000)
-            begins += size
+        overlaps = [("shard", "=", shard), ("begins", "<", stop), ("ends", ">", start)]
+        for segment in self._table(self.index, filters=overlaps).sort_by("begins").to_pylist():
+            first, last = max(start - segment["begins"], 0), stop - segment["begins"]
+            frames = self._table(segment["location"], columns=FRAMES.names)
+            yield from frames[first:last].to_batches(10_000)
 
+    def _table(self, location: str, **options: list) -> pa.Table:
+        files, path = self.locator(location)
+        return pq.read_table(path, filesystem=files, **options)
 
-def record(frames: DataFrame, folder: str, shards: int) -> Recording:
+
+def record(frames: DataFrame, folder: str, shards: int, locator: Locator = locate) -> Recording:
     """Write frames to a new recording in which a connection keeps to one shard, in order.
 
     Tasks take ranges of (shard, frame_id), so a shard with a very busy connection is still
@@ -47,15 +50,15 @@ def record(frames: DataFrame, folder: str, shards: int) -> Recording:
         .orderBy("shard", "frame_id")
         .write.option("maxRecordsPerFile", _FRAMES_PER_SEGMENT)
         .partitionBy("shard")
-        .parquet(folder)
+        .parquet(f"{folder}/frames")
     )
-    index = (
+    segments = (
         frames.sparkSession.read.schema("frame_id bigint, shard string")
-        .parquet(folder)
+        .parquet(f"{folder}/frames")
         .groupBy("shard", F.col("_metadata.file_path").alias("location"))
         .agg(F.count("*").alias("size"), F.min("frame_id").alias("first_id"))
+        .withColumn("ends", F.sum("size").over(Window.partitionBy("shard").orderBy("first_id")))
+        .selectExpr("shard", "location", "ends - size AS begins", "ends")
     )
-    segments = defaultdict(list)
-    for row in sorted(index.collect(), key=lambda row: row.first_id):
-        segments[row.shard].append((row.location, row.size))
-    return Recording(dict(segments))
+    sizes = save(segments, f"{folder}/index").groupBy("shard").agg(F.max("ends"))
+    return Recording(f"{folder}/index", dict(sizes.collect()), locator)
