@@ -111,6 +111,8 @@ def _with_dollar_rate(rows: DataFrame, ticks: DataFrame, currencies: DataFrame)
     """Add `rate`: the last dollar price of the row's `currency` up to the row's time."""
     dollar_pair = F.concat("currency", F.lit(f"-{USD}")).alias("product_id")
     pairs = currencies.distinct().select("currency", dollar_pair)
-    rates = join_lookup(_traded_prices(ticks), pairs, ["product_id"])
+    rates = join_lookup(_traded_prices(ticks), pairs, ["product_id"]).drop("product_id")
+    # The join reads each side several times, and both are a small part of all ticks.
+    rows, rates = materialize(rows, "unconverted"), materialize(rates, "dollar-rates")
     last_price = {"rate": F.max_by("price", "trade_id")}
     return asof_join(rows, rates, last_price, by=["currency"], direction="backward")

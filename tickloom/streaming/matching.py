@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import is_priced
-from tickloom.functions.times import DAY, to_micros
+from tickloom.functions.times import DAY, period_number, to_micros
 from tickloom.operators.asof import asof_join
+from tickloom.operators.lookup import join_lookup
+from tickloom.operators.placement import cached
 from tickloom.operators.ranges import Range, during, time_ranges
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.tables import Batch, Table
@@ -19,6 +21,7 @@ _TICKS = "product_id string, trade_id bigint, time timestamp_ntz, price double,
 _MATCHES = f"{_TICKS}, matched_time timestamp_ntz, matched_price double"
 _BY_DAY = {"day": "unix_date(CAST(time AS DATE))"}
 _STRIPE = "trade_id & 7"
+_MICROSECOND_S = 1e-6
 
 
 def pair_streams(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -54,12 +57,23 @@ class NearestMatches(LiveView):
 
         left = rows.where("NOT is_right").selectExpr(*_TICK, "0 AS revision")
         if base.segments:
-            revisited = _read_during(self.matches, time_ranges(new_right, self.tolerance_s))
-            left = left.union(revisited.where("revision = 0").selectExpr(*_TICK, revision))
-        right = _read_during(self.right, time_ranges(left, self.tolerance_s))
+            revisited = self.near(self.matches, new_right).where("revision = 0")
+            left = left.union(revisited.selectExpr(*_TICK, revision))
         point = {"matched_price": F.avg("price"), "last_changed": F.max("revision")}
-        matched = asof_join(left, right, point, tolerance_s=self.tolerance_s)
-        self.matches.append(matched.where("revision IN (0, last_changed)"), batch)
+        with cached(left), cached(self.near(self.right, left)) as right:
+            matched = asof_join(left, right, point, tolerance_s=self.tolerance_s)
+            self.matches.append(matched.where("revision IN (0, last_changed)"), batch)
+
+    def near(self, table: Table, ticks: DataFrame) -> DataFrame:
+        """The table's rows within the tolerance of one of the ticks, and none beyond twice that."""
+        period = period_number("time", max(self.tolerance_s, _MICROSECOND_S))
+        reached = (
+            ticks.select(period.alias("period"))
+            .distinct()
+            .selectExpr("explode(sequence(period - 1, period + 1)) AS period")
+        )
+        stored = _read_during(table, time_ranges(ticks, self.tolerance_s))
+        return join_lookup(stored.withColumn("period", period), reached, ["period"], "left_semi")
 
     def read(self) -> DataFrame:
         revisable = ("time", "price", "matched_time", "matched_price")
