@@ -22,7 +22,7 @@ def final_books(frames: DataFrame) -> DataFrame:
     never had a snapshot is unknown and gives no rows.
     """
     last_entries = (
-        _book_entries(frames)
+        book_entries(frames)
         .groupBy(*BOOK, "side", "price")
         .agg(
             F.max("frame_id").alias("frame_id"),
@@ -45,7 +45,7 @@ def final_books(frames: DataFrame) -> DataFrame:
     return ranked.select(*BOOK, "side", F.col("depth_rank").cast("int"), "price", "size")
 
 
-def _book_entries(frames: DataFrame) -> DataFrame:
+def book_entries(frames: DataFrame) -> DataFrame:
     """A row per entry of each snapshot and update.
 
     An unusable entry or an empty list gives a row without side and price, so that a snapshot
@@ -78,4 +78,5 @@ def _book_entries(frames: DataFrame) -> DataFrame:
         with_column_once(entries, "parts", parts)
         .withColumns(typed)
         .withColumns({name: F.when(usable, F.col(name)) for name in ("side", "price")})
+        .select(*frame, "place", "side", "price", "size")
     )

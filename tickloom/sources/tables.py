@@ -139,13 +139,13 @@ class Table:
             keys = broadcast_if_small(changes.select(*key))
             stored = self._with_files(base.segments_of(self.partitions_of(changes)))
             hit = _files_of(stored.join(keys, key, "left_semi"))
-            self._replace(base, hit, self.scan(hit).join(keys, key, "anti").unionByName(changes))
+            self.replace(base, hit, self.scan(hit).join(keys, key, "anti").unionByName(changes))
 
     def delete(self, condition: Column, batch: Batch | None = None) -> None:
         """Remove the rows for which `condition` is true, rewriting only the files that hold any."""
         base = self.version()
         hit = _files_of(self._with_files(base.segments).where(condition))
-        self._replace(base, hit, self.scan(hit).where(~condition.eqNullSafe(True)), batch)
+        self.replace(base, hit, self.scan(hit).where(~condition.eqNullSafe(True)), batch)
 
     def merge(
         self,
@@ -159,8 +159,7 @@ class Table:
             return
 
         def rewrite(segments: Sequence[str], changes: DataFrame) -> None:
-            merged = self._clustered(combine(self.scan(segments), changes))
-            self.commit(base, self.write(base, merged), segments, batch)
+            self.replace(base, segments, combine(self.scan(segments), changes), batch)
 
         changes = changes.select(*self.schema.names)
         if base.segments:
@@ -169,6 +168,18 @@ class Table:
         else:
             rewrite((), changes)
 
+    def replace(
+        self, base: Version, old: Sequence[str], rows: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Commit `rows` in place of some segments, or of single files out of them."""
+        folders = {*map(folder_of, old)}.intersection(base.segments).difference(old)
+        broken_up = {folder: self._files_in(folder) for folder in folders}
+        for folder, paths in broken_up.items():
+            files.claim_parts(self.folder(folder), map(self.folder, paths))
+        spared = {path for paths in broken_up.values() for path in paths}.difference(old)
+        new = self.write(base, self._clustered(rows))
+        self.commit(base, [*new, *spared], [*old, *broken_up], batch)
+
     def reset(self) -> Self:
         """Drop the table, if there is one, and create it empty with the declared columns."""
         base = self.version()
@@ -259,18 +270,6 @@ class Table:
         path = F.substring_index("_metadata.file_path", "/", -len(self.layout) - 2)
         return self.scan(segments).withColumn("_file", path if segments else F.lit(""))
 
-    def _replace(
-        self, base: Version, old: Sequence[str], rows: DataFrame, batch: Batch | None = None
-    ) -> None:
-        """Commit `rows` in place of some files. The other files of their folders stay."""
-        folders = {folder_of(path) for path in old}.intersection(base.segments)
-        broken_up = {folder: self._files_in(folder) for folder in folders}
-        for folder, paths in broken_up.items():
-            files.claim_parts(self.folder(folder), map(self.folder, paths))
-        spared = {path for paths in broken_up.values() for path in paths}.difference(old)
-        new = self.write(base, self._clustered(rows))
-        self.commit(base, [*new, *spared], [*old, *broken_up], batch)
-
     def _files_in(self, folder: str) -> list[str]:
         names = files.names_in(self.spark, self.folder(folder))
         return [f"{folder}/{name}" for name in names if _DATA_FILE.fullmatch(name)]
