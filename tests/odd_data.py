@@ -41,6 +41,8 @@ BROKEN_FRAMES = (
     ticker_text(type="Ticker"),
     ticker_text(price="NaN"),
     ticker_text(time="2024-02-30T00:00:00Z"),
+    ticker_text(trade_id=9001, time="2024-02-27T08:15:00.123456789Z"),
+    ticker_text(trade_id=9002, time="2024-02-27T08:15-01:00"),
     ticker_text(trade_id="99999999999999999999"),
     ticker_text(without=["product_id"]),
     ticker_text(side="elevenchars"),

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import frames_of, odd_ticks, tick, ticker_text, to_frame
+from tests.builders import at, frames_of, odd_ticks, tick, ticker_text, to_frame
 from tests.compare import tuples
 from tickloom.feed.decode import screen_frames
 from tickloom.schemas import TICK_COLUMNS
@@ -50,14 +50,30 @@ def test_a_write_that_was_partly_done_is_completed(spark, table):
     assert tuples(table.read(["trade_id"])) == [(trade_id,) for trade_id in range(6)]
 
 
-def test_a_widely_scattered_batch_is_checked_against_all_keys(spark, table, monkeypatch):
+@pytest.mark.parametrize("products", ["AAAA", "ABCD"])
+def test_a_widely_scattered_batch_is_checked_in_merged_ranges(spark, table, monkeypatch, products):
     monkeypatch.setattr(jdbc, "_MAX_KEY_RANGES", 2)
-    ticks = [tick("A", trade_id << 40) for trade_id in range(4)]
-    table.append(to_frame(spark, ticks[1:]))
+    ticks = [tick(product, number << 40) for number, product in enumerate(products)]
+    table.append(to_frame(spark, [*ticks[1:], tick("A", 1 << 50)]))
     batch = to_frame(spark, ticks)
+    assert table.around(batch).count() == 3
     assert tuples(not_among(batch, table.around(batch)), "trade_id") == [(0,)]
 
 
+def test_a_scratch_table_in_the_sessions_database_is_dropped(spark, url, configure):
+    configure(jdbc.URL_SETTING, url)
+    configure(jdbc.CONNECTIONS_SETTING, 3)
+    used = []
+
+    def job(table):
+        used.append(table.reset())
+        table.append(to_frame(spark, [tick("A", 1, 0), tick("A", 2, 86_400), tick("B", 3, 0)]))
+        return table.select(["A"], [at(0).date()])
+
+    assert tuples(jdbc.on_scratch_table(spark, job), "trade_id") == [(1,)]
+    assert [(table.connections, table.exists()) for table in used] == [(3, False)]
+
+
 def test_an_existing_table_with_32_bit_columns_is_read_in_the_declared_types(spark, url):
     ticks = to_frame(spark, [tick("A", 1, 0, 0.5, side="buy")])
     narrow = {"createTableColumnTypes": "product_id VARCHAR(10), price FLOAT, trade_id INT"}

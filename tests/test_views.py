@@ -9,7 +9,7 @@ from tests.compare import tuples
 from tickloom.sources.tables import Batch
 from tickloom.streaming import monitors, views
 from tickloom.streaming.matching import NearestMatches, pair_streams
-from tickloom.streaming.replay import ordered_waves, replay_into, shuffled_waves
+from tickloom.streaming.replay import land_in_order, replay_into, shuffled_waves
 from tickloom.streaming.staged import KeyedAppend, LateTicks
 
 
@@ -73,6 +73,25 @@ def test_matches_are_revised_whichever_side_comes_late(spark, warehouse):
     assert tuples(view.matches.read().where("revision > 0"), "trade_id") == [(1,), (100,), (200,)]
 
 
+def test_only_ticks_near_a_new_right_tick_are_revisited(spark, warehouse):
+    view = NearestMatches(warehouse, tolerance_s=10)
+    left = to_frame(spark, [tick("L", seconds, seconds, 1.0) for seconds in range(0, 3000, 5)])
+    view.update(pair_streams(left, left.limit(0)), Batch("stream"))
+    right = to_frame(spark, [tick("R", 1, 100, 1.0), tick("R", 2, 2900, 1.0)])
+    revisited = tuples(view.near(view.matches, right), "trade_id")
+    distances = [min(abs(seconds - 100), abs(seconds - 2900)) for (seconds,) in revisited]
+    assert sum(distance <= 10 for distance in distances) == 10 and max(distances) < 20
+
+
+def test_alerts_keep_no_state_span_midnight_and_take_a_batch_once(spark, warehouse):
+    view = views.PriceAlerts(warehouse)
+    batches = ([tick("A", 1, 239, 100.0)], [tick("A", 2, -1, 110.0)], [tick("A", 3, 180, 120.0)])
+    alerts = feed_with_a_replay(view, *(to_frame(spark, ticks) for ticks in batches))
+    first, *later = tuples(alerts, "window_start", "tick_count")
+    assert (first, later) == ((at(-60), 3), [(at(60 * n), 2) for n in range(4)])
+    assert view.state_partitions is None
+
+
 def test_lateness_is_measured_against_earlier_flushes_only(spark, warehouse):
     view = LateTicks(warehouse, allowance_s=10)
     late = feed_with_a_replay(
@@ -119,18 +138,20 @@ def test_alerts_arise_from_late_ticks_and_are_updated_in_place(spark, warehouse)
         to_frame(spark, [tick("A", 1, 0, 100.0), tick("A", 3, 240, 103.0), tick("A", 9, 9e4, 1.0)]),
         to_frame(spark, [tick("A", 2, 299, 102.0), tick("A", 4, 480, 100.0)]),
     ]
-    alerts = replay_into(monitors.PriceAlerts(warehouse), waves, warehouse.path("replay"))
+    alerts = replay_into(views.PriceAlerts(warehouse), waves, warehouse.path("replay"))
     assert tuples(alerts) == [
         ("A", at(0), 100.0, 103.0, 3),
         ("A", at(240), 100.0, 103.0, 3),
     ]
 
 
-def test_waves_hold_every_row_once_and_ordered_ones_keep_ties_together(spark):
+def test_waves_hold_every_row_once_and_ordered_ones_keep_ties_together(spark, tmp_path):
     rows = spark.range(100).selectExpr("id div 7 AS flush", "id")
     shuffled = [tuples(wave) for wave in shuffled_waves(rows, ["id"], 3)]
-    ordered = [tuples(wave) for wave in ordered_waves(rows, "flush", 3)]
-    assert all(shuffled) and len(shuffled) == len(ordered) == 3
+    ordered, landing = [], str(tmp_path / "landing")
+    for _ in land_in_order(rows, "flush", landing, max_rows=20, ties=True):
+        ordered.append(tuples(spark.read.parquet(landing))[sum(map(len, ordered)) :])
+    assert all(shuffled) and len(shuffled) == 3 and len(ordered) == 4
     assert sorted(row for wave in shuffled for row in wave) == tuples(rows)
     assert [row for wave in ordered for row in wave] == tuples(rows)
     assert all(one[-1][0] < following[0][0] for one, following in zip(ordered, ordered[1:]))

@@ -86,10 +86,10 @@ def product_chart(ticks: DataFrame, product: str) -> DataFrame:
     return second_means(of_product(ticks, product)).drop("product_id").orderBy("time_s")
 
 
-def rebased_chart(ticks: DataFrame) -> DataFrame:
+def rebased_chart(ticks: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """How each product has moved since its first tick, second by second, line after line."""
     means = second_means(ticks).drop("tick_count")
-    return rebase(means, baselines(ticks)).orderBy("product_id", "time_s")
+    return rebase(means, firsts or baselines(ticks)).orderBy("product_id", "time_s")
 
 
 def zoom_levels(ticks: DataFrame, widths_s: Sequence[int]) -> DataFrame:
@@ -136,7 +136,7 @@ def tail(ticks: DataFrame, count: int = 5) -> DataFrame:
     return latest.orderBy(*TIME_ORDER)
 
 
-def previews(ticks: DataFrame, count: int = 5) -> DataFrame:
+def previews(ticks: DataFrame, count: int = 5, firsts: DataFrame | None = None) -> DataFrame:
     """The head and the tail in one table, rebased, with the lines of each numbered from 1."""
     shown = (*TICK_KEY, "time", "price")
 
@@ -151,7 +151,7 @@ def previews(ticks: DataFrame, count: int = 5) -> DataFrame:
     both = numbered("head", head(ticks, count), TICK_KEY).unionByName(
         numbered("tail", tail(ticks, count), TIME_ORDER)
     )
-    rebased = rebase(both, baselines(ticks))
+    rebased = rebase(both, firsts or baselines(ticks))
     return rebased.select("preview", "line_no", *shown, "price_earliest", "price_norm")
 
 

@@ -21,6 +21,8 @@ from tickloom.sources.scratch import materialize
 
 MIN_SAMPLES = 3
 _PERIODS_PER_BLOCK = 720
+# Means of a constant price may differ by rounding, which must not count as a signal.
+_CLEAR_LEAD = 1.000000001
 
 
 def closes(ticks: DataFrame, width_s: int) -> DataFrame:
@@ -34,6 +36,34 @@ def log_return(series: WindowSpec) -> Column:
     return F.ln(F.col("close") / F.lag("close").over(series))
 
 
+def crossover_backtest(
+    ticks: DataFrame, fast: int = 5, slow: int = 20, fee: float = 0.001
+) -> DataFrame:
+    """Per product and day, the growth of a moving-average rule and of simply holding.
+
+    The rule holds the product while the mean of its last `fast` minute closes exceeds that of the
+    last `slow`. A position earns only from the next close on, and each change costs `fee`.
+    """
+    series = Window.partitionBy("product_id").orderBy("period")
+    quick, steady = (F.avg("close").over(series.rowsBetween(1 - n, 0)) for n in (fast, slow))
+    holds = (F.row_number().over(series) >= slow) & (quick > _CLEAR_LEAD * steady)
+    ratio = F.coalesce(F.col("close") / F.lag("close").over(series), F.lit(1.0))
+    switches = F.col("holds") != F.col("held")
+    factor = F.expr("IF(held, ratio, 1)") * F.when(switches, 1 - fee).otherwise(1.0)
+    return (
+        closes(ticks, MINUTE)
+        .withColumns({"holds": holds, "ratio": ratio})
+        .withColumn("held", F.lag("holds", default=False).over(series))
+        .groupBy("product_id", period_start("period", MINUTE).cast("date").alias("trade_date"))
+        .agg(
+            F.count("*").alias("close_count"),
+            F.count_if(switches).alias("switch_count"),
+            F.product(factor).alias("strategy_growth"),
+            F.product("ratio").alias("hold_growth"),
+        )
+    )
+
+
 def daily_volatility(ticks: DataFrame) -> DataFrame:
     """Per product and day, the root of the summed squares of its minute returns."""
     same_day = Window.partitionBy("product_id", "trade_date").orderBy("period")

@@ -10,19 +10,28 @@ from pyspark.sql import functions as F
 from tickloom.analytics import alignment, correlation, prices, quality
 from tickloom.feed import decode, health
 from tickloom.operators.panel import Block, Panel
-from tickloom.schemas import LEAD_PRODUCT, schema_of
+from tickloom.schemas import LEAD_PRODUCT, TICK_KEY, schema_of
 from tickloom.sources.scratch import materialize, save
 from tickloom.sources.tables import Batch
 from tickloom.sources.tick_table import not_among
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import Ingest, reject_log
 
+MAX_REPORT_PRODUCTS = 2_000
+
 
 def write_price_report(ticks: DataFrame, output: str, lead: str = LEAD_PRODUCT) -> DataFrame:
-    """Write every table of the price study, and return the heatmap as read back."""
+    """Write every table of the price study, and return the heatmap as read back.
+
+    The source is read once, so a database is asked once and all tables show the same ticks.
+    """
+    ticks = materialize(ticks.select(*TICK_KEY, "time", "price"), "report-ticks")
+    firsts = materialize(prices.baselines(ticks), "baselines")
+    if firsts.count() > MAX_REPORT_PRODUCTS:
+        raise ValueError(f"the wide tables take at most {MAX_REPORT_PRODUCTS} products")
     save(prices.product_chart(ticks, lead), f"{output}/lead_chart")
-    save(prices.rebased_chart(ticks), f"{output}/rebased_chart")
-    save(prices.previews(ticks), f"{output}/previews")
+    save(prices.rebased_chart(ticks, firsts), f"{output}/rebased_chart")
+    save(prices.previews(ticks, firsts=firsts), f"{output}/previews")
 
     panel = alignment.align(ticks)
     panel = replace(panel, points=materialize(panel.points, "price-points"))
@@ -38,8 +47,8 @@ def write_price_report(ticks: DataFrame, output: str, lead: str = LEAD_PRODUCT)
 
 def correlate_feed(frames: DataFrame, warehouse: Warehouse, output: str) -> DataFrame:
     """Ingest frames as one batch, then write the correlations of all that the table holds."""
-    table = warehouse.ticks()
-    Ingest(table, reject_log(warehouse)).store(decode.screen_frames(frames), Batch(output))
+    table, screened = warehouse.ticks(), materialize(decode.screen_frames(frames), "screened")
+    Ingest(table, reject_log(warehouse)).store_saved(screened, Batch(output))
     pairs = correlation.level_correlations(alignment.align(table.read()))
     return save(correlation.below_diagonal(pairs), output)
 

@@ -10,114 +10,116 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics import alignment, correlation, returns
 from tickloom.operators.panel import Panel
 from tickloom.schemas import LEAD_PRODUCT
-from tickloom.sources.datasets import read_ticks
+from tickloom.sources.datasets import TickSource, read_ticks
 
 
-def asof_nearest(spark: SparkSession, folder: str, lead: str = LEAD_PRODUCT) -> DataFrame:
+def asof_nearest(spark: SparkSession, source: TickSource, lead: str = LEAD_PRODUCT) -> DataFrame:
     """Every other product's ticks, each with the lead's price that is nearest in time.
 
     The match may be earlier or later, at any distance. A tick without a time gets nulls.
     """
-    return alignment.match_lead(read_ticks(spark, folder), lead)
+    return alignment.match_lead(read_ticks(spark, source), lead)
 
 
-def asof_align(spark: SparkSession, folder: str, anchor: str | None = None) -> DataFrame:
+def asof_align(spark: SparkSession, source: TickSource, anchor: str | None = None) -> DataFrame:
     """Every product's nearest price at each time of the anchor product.
 
     This is the panel, free of holes, on which the correlations rest. matched_time says when each
     price was really seen.
     """
-    return alignment.align(read_ticks(spark, folder), anchor).cells()
+    return alignment.align(read_ticks(spark, source), anchor).cells()
 
 
-def alignment_distance(spark: SparkSession, folder: str) -> DataFrame:
+def alignment_distance(spark: SparkSession, source: TickSource) -> DataFrame:
     """How far each product's nearest prices lie from the anchor times, and on which side.
 
     A thinly traded product is matched from far away, and its correlations deserve less trust.
     """
-    return alignment.match_distances(_panel(spark, folder))
+    return alignment.match_distances(_panel(spark, source))
 
 
-def price_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def price_correlation(spark: SparkSession, source: TickSource) -> DataFrame:
     """The full Pearson correlation matrix of all products' aligned price levels.
 
     It has a row per cell, the diagonal included. sample_count is the number of anchor times.
     """
-    return correlation.full_matrix(_pairs(spark, folder))
+    return correlation.full_matrix(_pairs(spark, source))
 
 
-def corr_lower_triangle(spark: SparkSession, folder: str) -> DataFrame:
+def corr_lower_triangle(spark: SparkSession, source: TickSource) -> DataFrame:
     """The correlation of each two different products, once: the cells that a heatmap shows."""
-    return correlation.below_diagonal(_pairs(spark, folder))
+    return correlation.below_diagonal(_pairs(spark, source))
 
 
-def daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def daily_correlation(spark: SparkSession, source: TickSource) -> DataFrame:
     """The correlations of each UTC day apart, to see whether relations hold.
 
     Days divide the anchor times only; a nearest price may come from across midnight.
     """
-    return correlation.below_diagonal(correlation.daily_level_correlations(_panel(spark, folder)))
+    return correlation.below_diagonal(correlation.daily_level_correlations(_panel(spark, source)))
 
 
 def sampled_correlation(
-    spark: SparkSession, folder: str, sample_size: int = 5_000, seed: int = 0
+    spark: SparkSession, source: TickSource, sample_size: int = 5_000, seed: int = 0
 ) -> DataFrame:
     """An estimate of the correlations from a seeded sample of the anchor times.
 
     It shuffles only the ticks around the sampled times, which pays on a very large table.
     """
-    panel = alignment.align_sample(read_ticks(spark, folder), sample_size, seed)
+    panel = alignment.align_sample(read_ticks(spark, source), sample_size, seed)
     return correlation.below_diagonal(correlation.level_correlations(panel))
 
 
-def correlation_clusters(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+def correlation_clusters(
+    spark: SparkSession, source: TickSource, threshold: float = 0.9
+) -> DataFrame:
     """Groups of products that high correlations link, directly or through others.
 
     Holding several of one group hardly spreads risk. A group is named after its smallest
     product_id, and link_count is a product's number of direct links.
     """
-    return correlation.clusters(_pairs(spark, folder), threshold)
+    return correlation.clusters(_pairs(spark, source), threshold)
 
 
-def principal_components(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def principal_components(spark: SparkSession, source: TickSource, count: int = 3) -> DataFrame:
     """The strongest common factors of the products, and each product's loading on them.
 
     They are the leading eigenvectors of the correlation matrix, constant products aside.
     explained_share says how much of the market's movement a factor accounts for.
     """
-    return correlation.leading_components(_pairs(spark, folder), count)
+    return correlation.leading_components(_pairs(spark, source), count)
 
 
-def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def return_correlation(spark: SparkSession, source: TickSource) -> DataFrame:
     """Correlations of minute, quarter-hour and hourly log returns, free of shared trends.
 
     Nothing is filled in: a return needs closes in two adjacent periods, and a pair of products
     needs three periods in which both have one.
     """
-    return returns.return_correlations(read_ticks(spark, folder))
+    return returns.return_correlations(read_ticks(spark, source))
 
 
-def rolling_beta(spark: SparkSession, folder: str, lead: str = LEAD_PRODUCT) -> DataFrame:
+def rolling_beta(spark: SparkSession, source: TickSource, lead: str = LEAD_PRODUCT) -> DataFrame:
     """Each product's beta to and correlation with the lead over a trailing day.
 
     Both rest on hourly log returns, at least three of them. A beta of 2 means that the product
     has lately moved twice as far as the lead.
     """
-    return returns.rolling_betas(read_ticks(spark, folder), lead)
+    return returns.rolling_betas(read_ticks(spark, source), lead)
 
 
-def lead_lag(spark: SparkSession, folder: str, lead: str = LEAD_PRODUCT) -> DataFrame:
+def lead_lag(spark: SparkSession, source: TickSource, lead: str = LEAD_PRODUCT) -> DataFrame:
     """Which products follow the lead, and by how many minutes.
 
     The lead's minute returns are correlated with each product's, shifted by up to five minutes
     either way. A minute without trades has a return of 0. Followers peak at a positive lag.
     """
-    return returns.lagged_correlations(read_ticks(spark, folder), lead)
+    return returns.lagged_correlations(read_ticks(spark, source), lead)
 
 
-def _panel(spark: SparkSession, folder: str) -> Panel:
-    return alignment.align(read_ticks(spark, folder))
+def _panel(spark: SparkSession, source: TickSource) -> Panel:
+    return alignment.align(read_ticks(spark, source))
 
 
-def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return correlation.level_correlations(_panel(spark, folder))
+def _pairs(spark: SparkSession, source: TickSource) -> DataFrame:
+    return correlation.level_correlations(_panel(spark, source))

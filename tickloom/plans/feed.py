@@ -7,13 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feed import books, decode, fields, health, subscriptions
+from tickloom.feed import book_replay, books, decode, fields, health, subscriptions
 from tickloom.functions.columns import quoted
 from tickloom.jobs import reports
 from tickloom.schemas import TICK_FIELDS
 from tickloom.sources.datasets import read_frames, read_requests, read_ticks
 from tickloom.sources.scratch import save, scratch_folder
 
+EXACT_TICK_FIELDS = {**TICK_FIELDS, "time": "datetime(6)"}
+
 
 def frame_validate(spark: SparkSession, folder: str) -> DataFrame:
     """The frames that are one whole JSON object, of any type.
@@ -33,12 +35,12 @@ def ticker_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_decode(
-    spark: SparkSession, folder: str, tags: Mapping[str, str] = TICK_FIELDS
+    spark: SparkSession, folder: str, tags: Mapping[str, str] = EXACT_TICK_FIELDS
 ) -> DataFrame:
     """Ticker frames as typed columns, with a count of the fields that didn't fit their type.
 
     `tags` gives the fields and their types. One that doesn't fit is null and spoils no other, so
-    a faulty frame can still be inspected.
+    a faulty frame can still be inspected. By default that includes a time finer than microseconds.
     """
     decoded = decode.frames_of_type(read_frames(spark, folder), [decode.TICKER], tags)
     return decoded.select("frame_id", *map(quoted, tags), "bad_field_count")
@@ -121,6 +123,15 @@ def order_book_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return books.final_books(read_frames(spark, folder))
 
 
+def trade_book_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade priced against the whole order book that stood when it arrived.
+
+    A buy takes the asks from the lowest up and a sell the bids from the highest down, without
+    changing them. filled_size is how much they cover, and book_price what that costs on average.
+    """
+    return book_replay.fills_against_book(read_frames(spark, folder))
+
+
 def feed_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long ticks took to arrive on each connection, in microseconds.
 

@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import LEAD_PRODUCT, TICK_KEY
-from tickloom.sources.datasets import read_frames, read_staged_ticks, read_ticks
+from tickloom.sources.datasets import read_staged_ticks, read_ticks, scan_frames
 from tickloom.sources.landing import stream_landed
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import monitors, views
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
+from tickloom.streaming.books import LiveBooks, start_books
 from tickloom.streaming.ingest import Ingest, reject_log
 from tickloom.streaming.matching import NearestMatches, pair_streams
-from tickloom.streaming.replay import land, ordered_waves, replay_into, shuffled_waves
+from tickloom.streaming.replay import (
+    land,
+    land_in_order,
+    replay_in_order,
+    replay_into,
+    shuffled_waves,
+)
 from tickloom.streaming.staged import LateTicks
 
 
@@ -47,7 +54,7 @@ def stream_price_alerts(spark: SparkSession, folder: str, ratio: float = 1.02) -
     A window opens every minute, so one jump raises several alerts. An alert is written as soon
     as it arises, and its figures are updated as further ticks fall into its window.
     """
-    return _replay_ticks(spark, folder, partial(monitors.PriceAlerts, ratio=ratio), "price")
+    return _replay_ticks(spark, folder, partial(views.PriceAlerts, ratio=ratio), "price")
 
 
 def stream_trade_bursts(spark: SparkSession, folder: str, pause_s: float = 2) -> DataFrame:
@@ -95,11 +102,24 @@ def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
     house = Warehouse.scratch(spark, "live-candles")
     candles, landing = views.MinuteCandles(house), house.path("landing")
     job = Ingest(house.ticks(), reject_log(house), views=[candles])
-    for _ in land(ordered_waves(read_frames(spark, folder), "frame_id"), landing):
+    for _ in land_in_order(scan_frames(spark, folder), "frame_id", landing):
         drain(job.start(stream_landed(spark, landing), house.path("checkpoint"), UNTIL_DRAINED))
     return candles.read()
 
 
+def stream_order_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of each connection's best bid and ask after every snapshot and update.
+
+    A book is known from its first snapshot on. An empty side has nulls, and a crossed book stays
+    crossed, since that is what the feed said.
+    """
+    house = Warehouse.scratch(spark, "live-books")
+    source, checkpoint = house.path("landing"), house.path("checkpoint")
+    for _ in land_in_order(scan_frames(spark, folder), "frame_id", source):
+        drain(start_books(spark, source, house.location, checkpoint, UNTIL_DRAINED))
+    return LiveBooks(house).read()
+
+
 def stream_late_ticks(spark: SparkSession, folder: str, allowance_s: float = 600) -> DataFrame:
     """The staged rows that came more than `allowance_s` behind the stream's progress.
 
@@ -107,8 +127,8 @@ def stream_late_ticks(spark: SparkSession, folder: str, allowance_s: float = 600
     with that allowance would have lost, which helps to choose one.
     """
     house = Warehouse.scratch(spark, "late-ticks")
-    waves = ordered_waves(read_staged_ticks(spark, folder), "batch_id")
-    return replay_into(LateTicks(house, allowance_s), waves, house.path("replay"))
+    view, staged = LateTicks(house, allowance_s), read_staged_ticks(spark, folder)
+    return replay_in_order(view, staged, "batch_id", house.path("replay"))
 
 
 def _replay_ticks(

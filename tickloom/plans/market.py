@@ -7,146 +7,157 @@ logarithm of prices is involved, only ticks with a time and a price above zero a
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import bars, currencies, distributions, liquidity, returns, trends
-from tickloom.sources.datasets import read_listed_products, read_ticks
+from tickloom.sources.datasets import TickSource, read_listed_products, read_ticks
 
 
-def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+def price_candles(spark: SparkSession, source: TickSource) -> DataFrame:
     """Open, high, low, close and volume by minute, hour and day.
 
     width_s is a bar's length in seconds, and vwap its mean price weighted by size. A period
     without trades has no bar.
     """
-    return bars.candles(read_ticks(spark, folder))
+    return bars.candles(read_ticks(spark, source))
 
 
-def time_weighted_price(spark: SparkSession, folder: str) -> DataFrame:
+def time_weighted_price(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each day's price averaged by how long it stood, beside the plain mean of its ticks.
 
     The plain mean leans towards the prices of busy moments. covered_us is the time from the
     day's first tick to midnight.
     """
-    return bars.time_weighted_prices(read_ticks(spark, folder))
+    return bars.time_weighted_prices(read_ticks(spark, source))
 
 
-def top_movers(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def top_movers(spark: SparkSession, source: TickSource, count: int = 3) -> DataFrame:
     """The products that rose most ('up') and fell most ('down') in each hour.
 
     growth is the hour's last price over its first, and rank 1 is the strongest move.
     """
-    return bars.hourly_movers(read_ticks(spark, folder), count)
+    return bars.hourly_movers(read_ticks(spark, source), count)
 
 
-def moving_average_bands(spark: SparkSession, folder: str, window_s: int = 900) -> DataFrame:
+def moving_average_bands(spark: SparkSession, source: TickSource, window_s: int = 900) -> DataFrame:
     """Per-second prices with a trailing mean and bands of two standard deviations.
 
     A price outside the bands is unusual for the last `window_s` seconds. Every second with a
     price weighs the same, and point_count says how many the window holds.
     """
-    return trends.moving_bands(read_ticks(spark, folder), window_s)
+    return trends.moving_bands(read_ticks(spark, source), window_s)
 
 
-def price_ema(spark: SparkSession, folder: str, half_life_s: float = 300) -> DataFrame:
+def price_ema(spark: SparkSession, source: TickSource, half_life_s: float = 300) -> DataFrame:
     """Each price series smoothed by an exponential average.
 
     Its memory fades with elapsed time and not with the number of ticks, so a burst doesn't wipe
     it out and a long silence does.
     """
-    return trends.exponential_average(read_ticks(spark, folder), half_life_s)
+    return trends.exponential_average(read_ticks(spark, source), half_life_s)
 
 
-def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+def strategy_backtest(
+    spark: SparkSession, source: TickSource, fast: int = 5, slow: int = 20, fee: float = 0.001
+) -> DataFrame:
+    """How a moving-average trading rule would have done each day, against simply holding.
+
+    It holds a product while the mean of the last `fast` minute closes exceeds that of the last
+    `slow`, never looks ahead, and pays `fee` at each switch. A growth of 1 means no change.
+    """
+    return returns.crossover_backtest(read_ticks(spark, source), fast, slow, fee)
+
+
+def max_drawdown(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each product's deepest fall from an earlier peak, and when it recovered.
 
     drawdown is the share of the peak price that was lost: the worst that buying and later
     selling could have done. recovered_at is null while the peak hasn't been regained.
     """
-    return trends.deepest_drawdowns(read_ticks(spark, folder))
+    return trends.deepest_drawdowns(read_ticks(spark, source))
 
 
-def market_index(spark: SparkSession, folder: str) -> DataFrame:
+def market_index(spark: SparkSession, source: TickSource) -> DataFrame:
     """The equally weighted line of all rebased dollar prices, second by second.
 
     Between its trades a product stays in the index at its last level, so the line doesn't jump
     with whoever happens to trade. member_count is the number of products in it so far.
     """
-    return trends.market_line(read_ticks(spark, folder))
+    return trends.market_line(read_ticks(spark, source))
 
 
-def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each product's daily volatility: the root of its summed squared minute log returns.
 
     Returns skip empty minutes and never span midnight. The figure is not annualised.
     """
-    return returns.daily_volatility(read_ticks(spark, folder))
+    return returns.daily_volatility(read_ticks(spark, source))
 
 
-def spread_and_flow(spark: SparkSession, folder: str) -> DataFrame:
+def spread_and_flow(spark: SparkSession, source: TickSource) -> DataFrame:
     """Hourly quoted spreads, crossed quotes, and volume bought and sold.
 
     The spread, in basis points of the midpoint, is what a round trip costs. Crossed quotes are
     counted apart and left out of it, and volume without a readable side is 'unknown'.
     """
-    return liquidity.hourly_liquidity(read_ticks(spark, folder))
+    return liquidity.hourly_liquidity(read_ticks(spark, source))
 
 
-def trade_markouts(spark: SparkSession, folder: str) -> DataFrame:
+def trade_markouts(spark: SparkSession, source: TickSource) -> DataFrame:
     """Where the midpoint stands one, ten and sixty seconds after buys and sells.
 
     mean_ratio is the later midpoint over the trade's price. If it grows after buys and shrinks
     after sells, takers know more than those who quote.
     """
-    return liquidity.markouts(read_ticks(spark, folder))
+    return liquidity.markouts(read_ticks(spark, source))
 
 
-def trade_bursts(spark: SparkSession, folder: str, pause_s: float = 2) -> DataFrame:
+def trade_bursts(spark: SparkSession, source: TickSource, pause_s: float = 2) -> DataFrame:
     """Each product's bursts of trades, separated by pauses of more than `pause_s` seconds.
 
     This is `stream_trade_bursts` in one batch run, to backfill or to check that view.
     """
-    return liquidity.bursts(read_ticks(spark, folder), pause_s)
+    return liquidity.bursts(read_ticks(spark, source), pause_s)
 
 
-def price_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def price_size_quantiles(spark: SparkSession, source: TickSource) -> DataFrame:
     """Estimated quartiles and 1% tails of each product's prices and trade sizes.
 
     Every estimate is a value that occurred, within 0.02% of the wanted rank.
     """
-    return distributions.quantiles(read_ticks(spark, folder))
+    return distributions.quantiles(read_ticks(spark, source))
 
 
-def common_trade_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def common_trade_sizes(spark: SparkSession, source: TickSource) -> DataFrame:
     """The sizes that make up about 2% or more of a product's trades, with estimated counts.
 
     They reveal round lots and the fixed clip sizes of trading programs.
     """
-    return distributions.common_sizes(read_ticks(spark, folder))
+    return distributions.common_sizes(read_ticks(spark, source))
 
 
-def usd_turnover(spark: SparkSession, folder: str) -> DataFrame:
+def usd_turnover(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each day's trading in dollars, so that products in any currency can be compared.
 
     A trade is converted at the last dollar price of its quote currency up to that moment. Those
     without such a rate, or of an unlisted product, are counted as unconverted.
     """
-    listed = read_listed_products(spark, folder)
-    return currencies.dollar_turnover(read_ticks(spark, folder), listed)
+    listed = read_listed_products(spark, source)
+    return currencies.dollar_turnover(read_ticks(spark, source), listed)
 
 
-def cross_rate_deviation(spark: SparkSession, folder: str) -> DataFrame:
+def cross_rate_deviation(spark: SparkSession, source: TickSource) -> DataFrame:
     """Cross-pair trades against the price that their two dollar pairs imply.
 
     A ratio far from 1 is a gap in the triangle, unless leg_age_us shows that one of the dollar
     prices was stale. Only prices up to the trade's time are used.
     """
-    listed = read_listed_products(spark, folder)
-    return currencies.cross_rate_gaps(read_ticks(spark, folder), listed)
+    listed = read_listed_products(spark, source)
+    return currencies.cross_rate_gaps(read_ticks(spark, source), listed)
 
 
-def usd_conversion_routes(spark: SparkSession, folder: str) -> DataFrame:
+def usd_conversion_routes(spark: SparkSession, source: TickSource) -> DataFrame:
     """Every listed currency's dollar value through the shortest chain of traded pairs.
 
     This values currencies that have no dollar pair of their own. hops is the chain's length and
     via_product its first link; a currency that no chain reaches has nulls.
     """
-    listed = read_listed_products(spark, folder)
-    return currencies.dollar_routes(read_ticks(spark, folder), listed)
+    listed = read_listed_products(spark, source)
+    return currencies.dollar_routes(read_ticks(spark, source), listed)

@@ -9,66 +9,70 @@ from tickloom.models import anomalies, order_flow
 from tickloom.models.garch import fit_garch
 from tickloom.models.hedge import fit_hedges
 from tickloom.models.regimes import find_regimes
-from tickloom.sources.datasets import read_ticks
+from tickloom.sources.datasets import TickSource, read_ticks
 from tickloom.sources.scratch import materialize, scratch_folder
 
 # Unless the caller says otherwise, models train on the ticks before this UTC time.
 CUTOFF = datetime(2024, 3, 1)
 
 
-def garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def garch_volatility(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each product's GARCH(1,1) model of minute returns, and its next variance.
 
     Large moves come in clusters. alpha is how much a return, in percent, feeds the variance of
     the next, beta how long that lasts, and loss the fit's negative log-likelihood up to
     constants. Products with under 30 returns, or that never move, have no row.
     """
-    return fit_garch(read_ticks(spark, folder))
+    return fit_garch(read_ticks(spark, source))
 
 
-def pair_hedge_fit(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def pair_hedge_fit(spark: SparkSession, source: TickSource, cutoff: datetime = CUTOFF) -> DataFrame:
     """Each product's hedge against the lead, fitted before the cutoff and tested after it.
 
     The product's aligned price is fitted as intercept + slope * the lead's. A test_rmse well
     above train_rmse means that the relation didn't last.
     """
-    return fit_hedges(align(read_ticks(spark, folder)), cutoff)
+    return fit_hedges(align(read_ticks(spark, source)), cutoff)
 
 
-def trade_side_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def trade_side_model(
+    spark: SparkSession, source: TickSource, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chance that each trade after the cutoff was a buy, to fill in missing sides.
 
     The model sees only where the price lies among the quotes and how it last moved. label is 1
     for a reported buy, 0 for a sell and otherwise null.
     """
     output = scratch_folder(spark, "side-model")
-    return order_flow.infer_sides(read_ticks(spark, folder), cutoff, output)
+    return order_flow.infer_sides(read_ticks(spark, source), cutoff, output)
 
 
-def price_direction_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def price_direction_model(
+    spark: SparkSession, source: TickSource, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The chance, at each tick after the cutoff, that the next price change is upwards.
 
     The model sees only the tick and the one before it. label is what then happened: 1 for up,
     0 for down, and null if the price never changed again.
     """
     output = scratch_folder(spark, "direction-model")
-    return order_flow.predict_direction(read_ticks(spark, folder), cutoff, output)
+    return order_flow.predict_direction(read_ticks(spark, source), cutoff, output)
 
 
-def market_regimes(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def market_regimes(spark: SparkSession, source: TickSource, seed: int = 0) -> DataFrame:
     """Product hours sorted into three regimes by their price range and activity.
 
     activity is an hour's tick count over the product's usual one. Regime 0 is the calmest in
     price and 2 the wildest; the same seed gives the same grouping.
     """
-    return find_regimes(read_ticks(spark, folder), seed=seed)
+    return find_regimes(read_ticks(spark, source), seed=seed)
 
 
-def tick_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def tick_anomaly_scores(spark: SparkSession, source: TickSource) -> DataFrame:
     """How unusual each tick's return, spread, size and pace are for its product.
 
     score is a Mahalanobis distance, around 2 for an ordinary tick, so it also catches an odd mix
     of ordinary values. main_feature names the feature that strays most.
     """
-    features = materialize(anomalies.tick_features(read_ticks(spark, folder)), "tick-features")
+    features = materialize(anomalies.tick_features(read_ticks(spark, source)), "tick-features")
     return anomalies.score_ticks(features, anomalies.fit_profiles(features))

@@ -13,157 +13,165 @@ from tickloom.analytics import prices
 from tickloom.functions.times import HOUR, MINUTE
 from tickloom.jobs.reports import write_price_report
 from tickloom.schemas import DEFAULT_PRODUCTS, LEAD_PRODUCT, TICK_KEY
-from tickloom.sources.datasets import read_ticks
+from tickloom.sources.datasets import TickSource, read_ticks
 from tickloom.sources.scratch import scratch_folder
 
 
-def product_prices(spark: SparkSession, folder: str, product: str = LEAD_PRODUCT) -> DataFrame:
+def product_prices(
+    spark: SparkSession, source: TickSource, product: str = LEAD_PRODUCT
+) -> DataFrame:
     """The time and price of each of one product's ticks: the input of its chart."""
-    return prices.of_product(read_ticks(spark, folder), product).select("time", "price")
+    return prices.of_product(read_ticks(spark, source), product).select("time", "price")
 
 
-def all_prices(spark: SparkSession, folder: str) -> DataFrame:
+def all_prices(spark: SparkSession, source: TickSource) -> DataFrame:
     """The product, time and price of every tick: the input of the price study."""
-    return read_ticks(spark, folder).select("product_id", "time", "price")
+    return read_ticks(spark, source).select("product_id", "time", "price")
 
 
-def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_products(spark: SparkSession, source: TickSource) -> DataFrame:
     """The products that have ticks, and so get a line in the charts."""
-    return read_ticks(spark, folder).select("product_id").distinct()
+    return read_ticks(spark, source).select("product_id").distinct()
 
 
-def earliest_price(spark: SparkSession, folder: str) -> DataFrame:
+def earliest_price(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each product with the first tick that its prices are rebased to.
 
     First is by trade_id, which is always there. min_time shows whether another tick is timed
     earlier, and tick_count how much the product trades.
     """
-    return prices.baselines(read_ticks(spark, folder))
+    return prices.baselines(read_ticks(spark, source))
 
 
-def join_earliest(spark: SparkSession, folder: str) -> DataFrame:
+def join_earliest(spark: SparkSession, source: TickSource) -> DataFrame:
     """Every tick beside the time and price of its product's first."""
-    ticks = _prices(spark, folder)
+    ticks = _prices(spark, source)
     return prices.with_baseline(ticks, prices.baselines(ticks), "time_earliest", "price_earliest")
 
 
-def price_normalize(spark: SparkSession, folder: str) -> DataFrame:
+def price_normalize(spark: SparkSession, source: TickSource) -> DataFrame:
     """Every tick rebased to its product's first price, and its rank in time among all ticks.
 
     time_rank counts from 1 in the order of `sort_by_time`, and keeps that order through any
     later shuffle or write.
     """
-    ticks = _prices(spark, folder)
+    ticks = _prices(spark, source)
     rebased = prices.rebase(prices.rank_in_time(ticks), prices.baselines(ticks), "time_earliest")
     added = ("time_earliest", "price_earliest", "price_norm", "time_rank")
     return rebased.select(*ticks.columns, *added)
 
 
-def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
+def sort_by_time(spark: SparkSession, source: TickSource) -> DataFrame:
     """All ticks in ascending time, untimed ones last; product_id and trade_id settle ties."""
-    return prices.in_time_order(_prices(spark, folder))
+    return prices.in_time_order(_prices(spark, source))
 
 
-def head_ticks(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def head_ticks(spark: SparkSession, source: TickSource, count: int = 5) -> DataFrame:
     """The first few ticks in key order, for a first look at the table."""
-    return prices.head(_prices(spark, folder), count)
+    return prices.head(_prices(spark, source), count)
 
 
-def tail_ticks(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def tail_ticks(spark: SparkSession, source: TickSource, count: int = 5) -> DataFrame:
     """The latest few ticks, rebased and in ascending time, to see where the market stands."""
-    ticks = _prices(spark, folder)
+    ticks = _prices(spark, source)
     latest = prices.rebase(prices.tail(ticks, count), prices.baselines(ticks), "time_earliest")
     return prices.tail(latest, count)
 
 
-def tick_previews(spark: SparkSession, folder: str) -> DataFrame:
+def tick_previews(spark: SparkSession, source: TickSource) -> DataFrame:
     """The first five and the latest five ticks, rebased, as numbered lines.
 
     `preview` is 'head' or 'tail', and line_no gives the order in which to print each.
     """
-    return prices.previews(read_ticks(spark, folder))
+    return prices.previews(read_ticks(spark, source))
 
 
-def time_round(spark: SparkSession, folder: str) -> DataFrame:
+def time_round(spark: SparkSession, source: TickSource) -> DataFrame:
     """Every tick's time and its nearest second, an exact half going to the even one."""
-    return read_ticks(spark, folder).select(*TICK_KEY, "time", prices.nearest_second())
+    return read_ticks(spark, source).select(*TICK_KEY, "time", prices.nearest_second())
 
 
-def second_mean(spark: SparkSession, folder: str, product: str = LEAD_PRODUCT) -> DataFrame:
+def second_mean(spark: SparkSession, source: TickSource, product: str = LEAD_PRODUCT) -> DataFrame:
     """One product's mean price per nearest second, in ascending time.
 
     This thins the ticks to what a chart can show. Seconds without a tick have no row, and
     tick_count includes ticks that lack a price.
     """
-    return prices.product_chart(read_ticks(spark, folder), product)
+    return prices.product_chart(read_ticks(spark, source), product)
+
+
+def product_second_means(spark: SparkSession, source: TickSource) -> DataFrame:
+    """Every product's number of ticks and mean price per nearest second, as they were traded."""
+    means = prices.second_means(read_ticks(spark, source))
+    return means.select("product_id", "time_s", "tick_count", "price")
 
 
-def second_mean_normalized(spark: SparkSession, folder: str) -> DataFrame:
+def second_mean_normalized(spark: SparkSession, source: TickSource) -> DataFrame:
     """How each product has moved since its first tick, second by second.
 
     Rows come one chart line after another: by product, and then in ascending time.
     """
-    return prices.rebased_chart(read_ticks(spark, folder))
+    return prices.rebased_chart(read_ticks(spark, source))
 
 
-def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+def chart_series(spark: SparkSession, source: TickSource) -> DataFrame:
     """The rebased chart as points (series, x, y) in drawing order, without undefined ones."""
-    chart = prices.rebased_chart(read_ticks(spark, folder))
+    chart = prices.rebased_chart(read_ticks(spark, source))
     return chart.selectExpr("product_id AS series", "time_s AS x", "price_norm AS y").dropna()
 
 
-def multi_width_mean(spark: SparkSession, folder: str) -> DataFrame:
+def multi_width_mean(spark: SparkSession, source: TickSource) -> DataFrame:
     """Mean prices per nearest ten seconds, minute and hour, for charts that zoom.
 
     Each width rounds the ticks' own times, so no level is an average of averages.
     """
-    return prices.zoom_levels(read_ticks(spark, folder), (10, MINUTE, HOUR))
+    return prices.zoom_levels(read_ticks(spark, source), (10, MINUTE, HOUR))
 
 
-def timestamp_mean(spark: SparkSession, folder: str) -> DataFrame:
+def timestamp_mean(spark: SparkSession, source: TickSource) -> DataFrame:
     """One rebased mean price for the ticks that share a product and an exact time.
 
     An order that sweeps several quotes prints many ticks at once, while pivoting and aligning
     need a single price per moment.
     """
-    ticks = read_ticks(spark, folder)
+    ticks = read_ticks(spark, source)
     means = prices.mean_prices(ticks, "time").select("product_id", "time", "tick_count", "price")
     return prices.rebase(means, prices.baselines(ticks))
 
 
 def price_pivot(
-    spark: SparkSession, folder: str, products: Sequence[str] = DEFAULT_PRODUCTS
+    spark: SparkSession, source: TickSource, products: Sequence[str] = DEFAULT_PRODUCTS
 ) -> DataFrame:
     """A row per time and a price column, such as btc_usd, for each of the products.
 
     A cell is null where its product didn't trade at that very moment.
     """
-    return prices.wide_prices(read_ticks(spark, folder), products)
+    return prices.wide_prices(read_ticks(spark, source), products)
 
 
-def series_dropna(spark: SparkSession, folder: str) -> DataFrame:
+def series_dropna(spark: SparkSession, source: TickSource) -> DataFrame:
     """The lead product's column of the wide price table, without its gaps."""
     column = prices.column_names(DEFAULT_PRODUCTS)[LEAD_PRODUCT]
-    return prices.observed_series(price_pivot(spark, folder), column)
+    return prices.observed_series(price_pivot(spark, source), column)
 
 
-def filled_price_grid(spark: SparkSession, folder: str) -> DataFrame:
+def filled_price_grid(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each product on a minute grid, its last price carried forward for up to 15 minutes.
 
     Unlike nearest-time alignment this never looks ahead, so it is the one to backtest on.
     source_time says how stale a price is.
     """
-    return prices.filled_grid(read_ticks(spark, folder))
+    return prices.filled_grid(read_ticks(spark, source))
 
 
-def price_report(spark: SparkSession, folder: str) -> DataFrame:
+def price_report(spark: SparkSession, source: TickSource) -> DataFrame:
     """The heatmap's lower triangle, after writing every table of the price study.
 
     The study comprises both charts, the previews, the wide prices, the aligned panel and the
     correlation matrix. row_index and column_index place each cell, counting from 0.
     """
-    return write_price_report(read_ticks(spark, folder), scratch_folder(spark, "price-report"))
+    return write_price_report(read_ticks(spark, source), scratch_folder(spark, "price-report"))
 
 
-def _prices(spark: SparkSession, folder: str) -> DataFrame:
-    return read_ticks(spark, folder).select(*TICK_KEY, "time", "price")
+def _prices(spark: SparkSession, source: TickSource) -> DataFrame:
+    return read_ticks(spark, source).select(*TICK_KEY, "time", "price")

@@ -4,50 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import quality
 from tickloom.jobs.reports import separate_bad_prints
-from tickloom.sources.datasets import read_ticks
+from tickloom.sources.datasets import TickSource, read_ticks
 from tickloom.sources.scratch import scratch_folder
 
 
-def trade_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def trade_id_gaps(spark: SparkSession, source: TickSource) -> DataFrame:
     """The runs of trade ids missing from the tick table, as a work list for backfill.
 
     Trade ids count up within a product, so a hole is a lost trade. The times of the ticks on
     either side say where in an archive to look.
     """
-    return quality.missing_trade_ids(read_ticks(spark, folder))
+    return quality.missing_trade_ids(read_ticks(spark, source))
 
 
-def ingest_outages(spark: SparkSession, folder: str, min_silence_s: float = 600) -> DataFrame:
+def ingest_outages(
+    spark: SparkSession, source: TickSource, min_silence_s: float = 600
+) -> DataFrame:
     """The stretches of more than `min_silence_s` seconds in which no tick at all was stored.
 
     A single product may well be quiet, but if all are, the ingest was probably down.
     """
-    return quality.outages(read_ticks(spark, folder), min_silence_s)
+    return quality.outages(read_ticks(spark, source), min_silence_s)
 
 
-def out_of_order_ticks(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_order_ticks(spark: SparkSession, source: TickSource) -> DataFrame:
     """The ticks whose time runs backwards against trade order.
 
     latest_before is the greatest time among the product's lower trade ids. Around these ticks,
     first by id and first by time aren't the same.
     """
-    return quality.backward_ticks(read_ticks(spark, folder))
+    return quality.backward_ticks(read_ticks(spark, source))
 
 
-def price_spikes(spark: SparkSession, folder: str, tolerance: float = 0.02) -> DataFrame:
+def price_spikes(spark: SparkSession, source: TickSource, tolerance: float = 0.02) -> DataFrame:
     """The bad prints, after writing them and all other ticks to separate tables.
 
     A price is 'not_positive', or a 'spike' if it is further than `tolerance` from the median of
     itself and five ticks on either side. A single one can distort a mean or a correlation.
     """
     output = scratch_folder(spark, "bad-prints")
-    return separate_bad_prints(read_ticks(spark, folder), output, tolerance)
+    return separate_bad_prints(read_ticks(spark, source), output, tolerance)
 
 
-def rolling_24h_check(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_24h_check(spark: SparkSession, source: TickSource) -> DataFrame:
     """Each tick's 24-hour low, high and volume as recomputed from the stored trades.
 
     outside_reported marks the ticks for which stored prices leave the range that the feed
     reported, so that either a print or the feed's figure is wrong.
     """
-    return quality.recomputed_24h(read_ticks(spark, folder))
+    return quality.recomputed_24h(read_ticks(spark, source))

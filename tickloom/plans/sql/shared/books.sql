@@ -1,33 +1,5 @@
-$json_frames,
--- The levels left by each book's last snapshot and the updates after it.
-current_frames AS (
-    SELECT * FROM json_frames
-    WHERE type IN ('snapshot', 'l2update') AND product_id IS NOT NULL
-    QUALIFY frame_id >= max(frame_id) FILTER (type = 'snapshot')
-        OVER (PARTITION BY connection_id, product_id)
-),
-change_lists AS (
-    SELECT connection_id, product_id, frame_id, CASE type
-        WHEN 'snapshot' THEN [['buy', e ->> 0, e ->> 1] FOR e IN json_extract(doc, '$.bids[*]')]
-                          || [['sell', e ->> 0, e ->> 1] FOR e IN json_extract(doc, '$.asks[*]')]
-        ELSE [[e ->> 0, e ->> 1, e ->> 2] FOR e IN json_extract(doc, '$.changes[*]')]
-    END AS changes
-    FROM current_frames
-),
-entries AS (
-    SELECT connection_id, product_id, frame_id, place, entry[1] AS side,
-        try_cast(entry[2] AS DOUBLE) AS price, try_cast(entry[3] AS DOUBLE) AS size
-    FROM (
-        SELECT *, unnest(changes) AS entry, generate_subscripts(changes, 1) AS place
-        FROM change_lists
-    )
-),
-levels AS (
-    SELECT connection_id, product_id, side, price, last(size ORDER BY frame_id, place) AS size
-    FROM entries
-    WHERE side IN ('buy', 'sell') AND isfinite(price) AND isfinite(size)
-    GROUP BY ALL
-),
+$book_entries,
+-- The levels that stand after each book's last frame.
 books AS (
     SELECT connection_id, product_id, side,
         row_number() OVER (
@@ -35,5 +7,7 @@ books AS (
             ORDER BY CASE side WHEN 'buy' THEN -price ELSE price END
         )::INT AS depth_rank,
         price, size
-    FROM levels WHERE size > 0
+    FROM standing JOIN (
+        SELECT connection_id, product_id, max(frame_id) AS frame_id FROM book_frames GROUP BY ALL
+    ) USING (frame_id)
 )

@@ -1,5 +1,7 @@
 """Readers for a recorded data set: a folder with one Parquet table per kind of record."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,9 +9,24 @@ from tickloom import schemas
 from tickloom.operators.placement import spread
 
 
-def read_ticks(spark: SparkSession, folder: str) -> DataFrame:
+class StoredTicks(NamedTuple):
+    """Ticks from a warehouse or a database, which an analysis takes in place of a folder.
+
+    `folder` is needed only by the few analyses that also read the listed products.
+    """
+
+    ticks: DataFrame
+    folder: str | None = None
+
+
+TickSource = str | StoredTicks
+
+
+def read_ticks(spark: SparkSession, source: TickSource) -> DataFrame:
     """The stored ticks, one row per (product_id, trade_id)."""
-    return _read(spark, folder, "ticks", schemas.TICKS)
+    if isinstance(source, StoredTicks):
+        return source.ticks
+    return _read(spark, source, "ticks", schemas.TICKS)
 
 
 def read_staged_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,9 +34,14 @@ def read_staged_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "staged_ticks", schemas.STAGED_TICKS)
 
 
+def scan_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text frames as they were received."""
+    return _read(spark, folder, "feed_frames", schemas.FRAMES)
+
+
 def read_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw text frames as they were received, over all cores since decoding them is costly."""
-    return spread(_read(spark, folder, "feed_frames", schemas.FRAMES))
+    """The frames spread over all cores, since decoding them is costly."""
+    return spread(scan_frames(spark, folder))
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +54,11 @@ def requests_location(folder: str) -> str:
     return f"{folder}/feed_requests.parquet"
 
 
-def read_listed_products(spark: SparkSession, folder: str) -> DataFrame:
+def read_listed_products(spark: SparkSession, source: TickSource) -> DataFrame:
     """The exchange's pairs, with their base and quote currencies."""
+    folder = source.folder if isinstance(source, StoredTicks) else source
+    if folder is None:
+        raise ValueError("this analysis also needs a folder with listed_products.parquet")
     return _read(spark, folder, "listed_products", schemas.LISTED_PRODUCTS)
 
 

@@ -98,6 +98,17 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         discard(spark, draft)
 
 
+def release(spark: SparkSession, folder: str, name: str, target: str, written_ms: int) -> None:
+    """Move a file out of a folder that this process made, as if written at the given moment."""
+    _require_own(folder)
+    file_system, path = _resolve(spark, f"{folder}/{name}")
+    _, new_path = _resolve(spark, f"{target}/{name}")
+    file_system.mkdirs(new_path.getParent())
+    file_system.setTimes(path, written_ms, -1)
+    if not file_system.rename(path, new_path):
+        raise OSError(f"{name} couldn't be moved to {target}")
+
+
 def _require_own(location: str) -> None:
     if location not in _made:
         raise ValueError(f"{location} wasn't made by this process")

@@ -9,9 +9,11 @@ JDBC passes times through the JVM's own zone, so all of Spark's JVMs should run
 import logging
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
+from functools import reduce
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
@@ -19,20 +21,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.ticks import is_selected
 from tickloom.schemas import TICK_COLUMNS, TICK_FIELDS, TICK_KEY, TICKS
 from tickloom.session import is_local
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tick_table import not_among
 
 URL_SETTING = "spark.tickloom.jdbc.url"
+CONNECTIONS_SETTING = "spark.tickloom.jdbc.connections"
+DEFAULT_CONNECTIONS = 8
 USER_VARIABLE = "TICKLOOM_JDBC_USER"
 PASSWORD_VARIABLE = "TICKLOOM_JDBC_PASSWORD"
 
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_EXCHANGE = 10_000
 _ROWS_PER_READ = 1_000_000
-_KEY_BLOCK_BITS = 20
-# A batch that is scattered over more key ranges than this is checked against all stored keys.
+# A batch's key ranges are merged in ever larger blocks of ids, and at last across products,
+# until they are few enough.
+_KEY_BLOCK_BITS = (20, 30, 63)
 _MAX_KEY_RANGES = 4_096
 # Runs of 4,096 ids go to one connection, so that writers rarely meet on an index page.
 _WRITE_RUN_BITS = 12
@@ -117,7 +123,7 @@ class JdbcTickTable:
     table: str = "ticks"
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     def __post_init__(self) -> None:
         zone = self.spark._jvm.java.util.TimeZone.getDefault()
@@ -150,23 +156,28 @@ class JdbcTickTable:
                 statement.execute(self.dialect.create_table(self.table))
         return self
 
-    def reset(self) -> Self:
-        """Drop the table, if there is one, and create it empty."""
+    def drop(self) -> None:
+        """Drop the table, if there is one."""
         if self.exists():
             with self._statement() as statement:
                 statement.execute(f"DROP TABLE {self.table}")
+
+    def reset(self) -> Self:
+        """Drop the table, if there is one, and create it empty."""
+        self.drop()
         return self.open()
 
     def around(self, ticks: DataFrame) -> DataFrame:
         """The stored keys in the id ranges that `ticks` span: all they could collide with."""
-        spans = (
-            ticks.groupBy("product_id", F.shiftright("trade_id", _KEY_BLOCK_BITS))
-            .agg(F.min("trade_id").alias("low"), F.max("trade_id").alias("high"))
-            .take(_MAX_KEY_RANGES + 1)
-        )
-        if len(spans) > _MAX_KEY_RANGES:
-            return self.read(TICK_KEY)
-        ranges = [self._key_range(span.product_id, span.low, span.high) for span in spans]
+        extent = F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+        for bits in _KEY_BLOCK_BITS:
+            blocks = ticks.groupBy("product_id", F.shiftright("trade_id", bits))
+            if len(spans := blocks.agg(*extent).take(_MAX_KEY_RANGES + 1)) <= _MAX_KEY_RANGES:
+                ranges = [self._key_range(span.product_id, span.low, span.high) for span in spans]
+                break
+        else:
+            parts = _split(*ticks.agg(*extent).first(), self.connections)
+            ranges = [self._id_range(low, high) for low, high in parts]
         return self._scan(ranges).select(*TICK_KEY)
 
     def append(self, rows: DataFrame, *, write_size: int | None = None) -> None:
@@ -204,6 +215,13 @@ class JdbcTickTable:
             rows = rows.where(F.col("product_id").cast("binary") == product.encode())
         return rows.select(*columns)
 
+    def select(
+        self, products: Collection[str] | None = None, dates: Collection[date] | None = None
+    ) -> DataFrame:
+        """The ticks of those products and UTC dates; None stands for all."""
+        parts = [self.read(product=product) for product in set(products or [None])]
+        return reduce(DataFrame.union, parts).where(is_selected(products, dates))
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself, over one connection."""
         return self.spark.read.jdbc(self.url, f"({sql}) result_rows", properties=self._properties)
@@ -225,9 +243,11 @@ class JdbcTickTable:
         return rows.to(TICKS).coalesce(self.connections)
 
     def _key_range(self, product: str, low: int, high: int) -> str:
-        product_id, trade_id = map(self.dialect.name, TICK_KEY)
-        literal = self.dialect.literal(product)
-        return f"{product_id} = {literal} AND {trade_id} BETWEEN {low} AND {high}"
+        product_id, literal = self.dialect.name("product_id"), self.dialect.literal(product)
+        return f"{product_id} = {literal} AND {self._id_range(low, high)}"
+
+    def _id_range(self, low: int, high: int) -> str:
+        return f"{self.dialect.name('trade_id')} BETWEEN {low} AND {high}"
 
     @property
     def _properties(self) -> dict[str, str]:
@@ -247,10 +267,13 @@ class JdbcTickTable:
                 yield statement
 
 
-def connect(spark: SparkSession, url: str, table: str = "ticks") -> JdbcTickTable:
+def connect(
+    spark: SparkSession, url: str, table: str = "ticks", connections: int | None = None
+) -> JdbcTickTable:
     """The tick table at `url`, with the credentials found in the environment."""
     user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
-    return JdbcTickTable(spark, url, table, user, password)
+    connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
+    return JdbcTickTable(spark, url, table, user, password, connections)
 
 
 def embedded_url(spark: SparkSession, folder: str) -> str:
@@ -265,10 +288,19 @@ def embedded_url(spark: SparkSession, folder: str) -> str:
     return f"jdbc:derby:{path}/database;create=true"
 
 
-def scratch_table(spark: SparkSession) -> JdbcTickTable:
-    """A new table name in the session's database, or in an embedded one if it names none."""
-    url = spark.conf.get(URL_SETTING, None) or embedded_url(spark, scratch_folder(spark, "derby"))
-    return connect(spark, url, f"ticks_{uuid.uuid4().hex}")
+def on_scratch_table(spark: SparkSession, job: Callable[[JdbcTickTable], DataFrame]) -> DataFrame:
+    """The result of a job on a new table, which leaves nothing behind.
+
+    In the session's database the table is dropped once the result is saved. If the session names
+    none, it lies in an embedded one that goes with the scratch folder.
+    """
+    if not (url := spark.conf.get(URL_SETTING, None)):
+        return job(connect(spark, embedded_url(spark, scratch_folder(spark, "derby"))))
+    table = connect(spark, url, f"ticks_{uuid.uuid4().hex}")
+    try:
+        return materialize(job(table), "jdbc-result")
+    finally:
+        table.drop()
 
 
 def _split(low: int, high: int, parts: int) -> Iterator[tuple[int, int]]:

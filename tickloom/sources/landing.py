@@ -2,18 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import from_epoch_micros
 from tickloom.schemas import FRAMES
 
+DEFAULT_BATCH_BYTES = 2**30
+
 
 def stream_landed(
-    spark: SparkSession, folder: str, schema: StructType = FRAMES, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = FRAMES,
+    max_files: int | None = None,
+    max_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, oldest first, `max_files` to a batch."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    """Stream the Parquet files that appear in a folder, oldest first.
+
+    A batch has at most `max_files` files if that is given, and else at most `max_bytes`, so a
+    backlog of any size is worked off in steps.
+    """
+    return _bounded_reader(spark, max_files, max_bytes).schema(schema).parquet(folder)
 
 
 def write_archive(frames: DataFrame, folder: str) -> None:
@@ -26,14 +36,18 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder)
 
 
-def stream_archive(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_archive(
+    spark: SparkSession,
+    folder: str,
+    max_files: int | None = None,
+    max_bytes: int = DEFAULT_BATCH_BYTES,
+) -> DataFrame:
     """Stream the lines of the text files that appear in a folder as frames.
 
     Text says nothing of connections or arrival, so all lines of a file count as received when it
     was written, and share that moment as their frame_id.
     """
-    reader = spark.readStream
-    lines = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(folder)
+    lines = _bounded_reader(spark, max_files, max_bytes).text(folder)
     written = F.unix_micros("_metadata.file_modification_time")
     return lines.select(
         written.alias("frame_id"),
@@ -41,3 +55,8 @@ def stream_archive(spark: SparkSession, folder: str, max_files: int | None = Non
         from_epoch_micros(written).alias("received_at"),
         "value",
     )
+
+
+def _bounded_reader(spark: SparkSession, max_files: int | None, max_bytes: int) -> DataStreamReader:
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
+    return spark.readStream.option(*bound)

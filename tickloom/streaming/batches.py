@@ -3,11 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.jobs.compaction import compact
 from tickloom.session import changed_setting
+from tickloom.sources import files
 from tickloom.sources.tables import Batch, Table
 
 # Keyword arguments of DataStreamWriter.trigger.
@@ -70,10 +71,24 @@ def start_files(
     file_format: str = "parquet",
 ) -> StreamingQuery:
     """Start or resume a query that writes each row to the folder exactly once."""
+    require_own_output(stream.sparkSession, folder, checkpoint)
     writer = stream.writeStream.format(file_format).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start(folder)
 
 
+def require_own_output(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Raise if a stream's output folder holds batches that its checkpoint doesn't know.
+
+    Spark would take the new batches with those numbers for repeats, and silently skip them.
+    """
+
+    def last_batch(log: str) -> int:
+        return max((int(name.partition(".")[0]) for name in files.names_in(spark, log)), default=-1)
+
+    if last_batch(f"{folder}/_spark_metadata") > last_batch(f"{checkpoint}/offsets"):
+        raise ValueError(f"{folder} was written with another checkpoint; name a new folder")
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Let queries work off all that their sources hold now, then stop them."""
     try:

@@ -1,15 +1,14 @@
 """Live views that are streaming aggregations, whose changed groups are upserted into a table.
 
 They have no watermark, since a tick counts however late it is. Their state is small all the
-same: its size follows from the products and the calendar, not from the number of ticks.
+same: its size follows from the number of products, and not from time or the number of ticks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.ticks import is_traded
 from tickloom.operators.dedupe import first_per_key
-from tickloom.sources.tables import Batch, Table, by_date
+from tickloom.sources.tables import Batch, Table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.views import LiveView
 
@@ -42,51 +41,6 @@ class TickerBoard(LiveView):
         return self.board.read()
 
 
-class PriceAlerts(LiveView):
-    """Sliding windows in which a product's high exceeds its low by more than `ratio`.
-
-    The streaming state is a row per product and window. A window's range only ever widens, so
-    an alert may be updated but is never taken back.
-    """
-
-    state_partitions = 4
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        ratio: float = 1.02,
-        window: str = "5 minutes",
-        slide: str = "1 minute",
-    ) -> None:
-        self.ratio, self.window, self.slide = ratio, window, slide
-        self.alerts = warehouse.table(
-            "price_alerts",
-            "product_id string, window_start timestamp_ntz, low double, high double,"
-            " tick_count bigint",
-            key=["product_id", "window_start"],
-            layout=by_date("window_start"),
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_traded())
-            .groupBy("product_id", F.window("time", self.window, self.slide))
-            .agg(
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-                F.count("*").alias("tick_count"),
-            )
-            .where(F.col("high") / F.col("low") > self.ratio)
-            .withColumn("window_start", F.col("window.start"))
-        )
-
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        _publish(self.alerts, rows)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
-
 def _publish(table: Table, groups: DataFrame) -> None:
     """Keep, of each group, the row that has seen the most ticks.
 

@@ -1,33 +1,68 @@
 """Play a recorded table to a streaming job, to backtest it or to rebuild what it keeps.
 
 The table is split into waves, which together hold every row once, and the waves are landed in a
-folder one after another.
+folder one after another. Drain the stream in each pause between them. It then sees the waves in
+order on any file system, and has to resume from its checkpoint for every wave but the first.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+import time
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.sources import files
 from tickloom.sources.landing import stream_landed
 from tickloom.streaming.batches import UNTIL_DRAINED, drain
 from tickloom.streaming.views import LiveView
 
 WAVES_SETTING = "spark.tickloom.replay.waves"
 DEFAULT_WAVES = 2
+MAX_ROWS_SETTING = "spark.tickloom.replay.maxRows"
+DEFAULT_MAX_ROWS = 4_000_000
 
 # A wave may come from few tasks. Small row groups let the stream split their files again.
-_ROW_GROUP_BYTES = 2 * 2**20
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 2**20}
+_FILES_PER_WAVE = 4
 
 
-def ordered_waves(rows: DataFrame, order: str, count: int | None = None) -> list[DataFrame]:
-    """Consecutive waves of about equal size by a number that is never null; ties stay together."""
-    count = count or _configured_count(rows)
-    if count == 1:
-        return [rows]
-    shares = [wave / count for wave in range(1, count)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0]
-    return _split(rows, F.col(order), sorted(set(ends or ())))
+def land_in_order(
+    rows: DataFrame, order: str, folder: str, max_rows: int | None = None, ties: bool = False
+) -> Iterator[int]:
+    """Land rows by ascending `order`, in waves of at most `max_rows`, yielding each one's number.
+
+    One job sorts the rows into files. These are then moved into the folder with ascending
+    modification times, so even a stream that takes a file at a time reads the rows in order.
+    With `ties`, rows of equal `order` stay in one file, and the bound is met only roughly.
+    """
+    spark = rows.sparkSession
+    max_rows = max_rows or int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    max_files, min_waves = min(max_rows, _FILES_PER_WAVE), _configured_count(rows)
+    file_rows = max_rows // max_files
+    # Ranges are cut from a sample. With some room to spare, few overflow into a second file.
+    ranges = max(math.ceil(1.1 * rows.count() / file_rows), min_waves * _FILES_PER_WAVE)
+    waiting = files.new_location(folder.rpartition("/")[0], "waiting")
+    (
+        rows.repartitionByRange(ranges, order)
+        .sortWithinPartitions(order)
+        .write.options(maxRecordsPerFile=0 if ties else file_rows, **_SMALL_ROW_GROUPS)
+        .parquet(waiting)
+    )
+    # A file's name begins with the number of its range and ends with its own within that.
+    names = files.names_in(spark, waiting)
+    per_wave = max(1, min(max_files, math.ceil(len(names) / min_waves)))
+    first_ms = time.time_ns() // 10**6 - len(names)
+    for wave, start in enumerate(range(0, len(names), per_wave)):
+        for place, name in enumerate(names[start : start + per_wave], start):
+            files.release(spark, waiting, name, folder, first_ms + place)
+        yield wave
+
+
+def stream_backlog(rows: DataFrame, order: str, folder: str, max_rows: int) -> DataFrame:
+    """Land all rows at once, and stream them in order, at most `max_rows` to a batch."""
+    list(land_in_order(rows, order, folder, max_rows))
+    return stream_landed(rows.sparkSession, folder, rows.schema, min(max_rows, _FILES_PER_WAVE))
 
 
 def shuffled_waves(
@@ -35,36 +70,32 @@ def shuffled_waves(
 ) -> list[DataFrame]:
     """Waves by a hash of the key. Most rows then come late: the hardest case for a live view."""
     count = count or _configured_count(rows)
-    return _split(rows, F.hash(*key), [2**32 * wave // count - 2**31 for wave in range(1, count)])
+    return [rows.where(F.pmod(F.xxhash64(*key), F.lit(count)) == wave) for wave in range(count)]
 
 
 def land(waves: Sequence[DataFrame], folder: str) -> Iterator[int]:
-    """Write the waves to the folder, pausing after each to yield its number, from 0.
-
-    Drain the stream in each pause. It then sees the waves in order on any file system, and has
-    to resume from its checkpoint for every wave but the first.
-    """
+    """Write the waves to the folder, each in any order, yielding each one's number."""
     for number, wave in enumerate(waves):
-        wave.write.option("parquet.block.size", _ROW_GROUP_BYTES).mode("append").parquet(folder)
+        wave.write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(folder)
         yield number
 
 
 def replay_into(view: LiveView, waves: Sequence[DataFrame], folder: str) -> DataFrame:
     """Stream the waves through a view, working in a new `folder`, and return its final result."""
-    landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
-    for _ in land(waves, landing):
-        stream = stream_landed(waves[0].sparkSession, landing, waves[0].schema)
-        drain(view.start(stream, checkpoint, UNTIL_DRAINED))
+    return _replay(view, waves[0], land(waves, f"{folder}/landing"), folder)
+
+
+def replay_in_order(view: LiveView, rows: DataFrame, order: str, folder: str) -> DataFrame:
+    """`replay_into` by ascending `order`; rows that are equal in it come in one batch."""
+    return _replay(view, rows, land_in_order(rows, order, f"{folder}/landing", ties=True), folder)
+
+
+def _replay(view: LiveView, like: DataFrame, landings: Iterable[int], folder: str) -> DataFrame:
+    for _ in landings:
+        stream = stream_landed(like.sparkSession, f"{folder}/landing", like.schema)
+        drain(view.start(stream, f"{folder}/checkpoint", UNTIL_DRAINED))
     return view.read()
 
 
 def _configured_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(WAVES_SETTING, str(DEFAULT_WAVES)))
-
-
-def _split(rows: DataFrame, position: Column, ends: Sequence[int]) -> list[DataFrame]:
-    waves, rest = [], rows
-    for end in ends:
-        waves.append(rest.where(position <= end))
-        rest = rows.where(position > end)
-    return [*waves, rest]

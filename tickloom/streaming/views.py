@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.analytics import bars, liquidity, prices
 from tickloom.analytics.correlation import below_diagonal
 from tickloom.analytics.returns import MIN_SAMPLES
-from tickloom.functions.ticks import is_priced, is_timed, trade_date
-from tickloom.functions.times import MINUTE, floor_time
+from tickloom.functions.ticks import is_priced, is_timed, is_traded, trade_date
+from tickloom.functions.times import MINUTE, floor_time, plus_seconds
 from tickloom.operators import spans
 from tickloom.operators.moments import MOMENTS, correlations, overlap_moments
+from tickloom.operators.placement import cached
 from tickloom.sources.tables import Batch, Table, by_date
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import EVERY_SECOND, Trigger, start_batches
@@ -136,6 +137,56 @@ class MinuteCandles(LiveView):
         return self.candles.read().select(*shown)
 
 
+class PriceAlerts(LiveView):
+    """Sliding windows in which a product's high exceeds its low by more than `ratio`.
+
+    A window opens every `step_s` and lasts `steps` of those. Each step's range is kept in a table,
+    and a batch redoes only the windows that its ticks fall in. A window's range only ever widens,
+    so an alert may be updated but is never taken back.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, ratio: float = 1.02, steps: int = 5, step_s: int = MINUTE
+    ) -> None:
+        def ranges(name: str, start: str) -> Table:
+            columns = f"product_id string, {start} timestamp_ntz, low double, high double"
+            key = ["product_id", start]
+            return warehouse.table(name, f"{columns}, tick_count bigint", key, by_date(start))
+
+        self.ratio, self.steps, self.step_s = ratio, steps, step_s
+        self.ranges = ranges("price_ranges", "step")
+        self.alerts = ranges("price_alerts", "window_start")
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        def merge(ranges: DataFrame, start: str = "step") -> DataFrame:
+            extremes = F.min("low").alias("low"), F.max("high").alias("high")
+            return ranges.groupBy("product_id", start).agg(*extremes, *_sums("tick_count"))
+
+        singles = rows.where(is_traded()).select(
+            "product_id",
+            floor_time("time", self.step_s).alias("step"),
+            F.lit(1).alias("tick_count"),
+            *(F.col("price").alias(name) for name in ("low", "high")),
+        )
+        key = list(self.alerts.key)
+        with cached(merge(singles)) as changed:
+            fold(self.ranges, changed, merge, batch)
+            dates = self.ranges.partitions_of(self._shifted(changed, "step", self.steps - 1))
+            touched = self._shifted(changed, "window_start", 0).select(*key)
+            parts = self._shifted(self.ranges.read(dates), "window_start", 0)
+            windows = merge(parts.join(touched, key, "left_semi"), "window_start")
+            self.alerts.upsert(windows.where(F.col("high") / F.col("low") > self.ratio))
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _shifted(self, ranges: DataFrame, name: str, ahead: int) -> DataFrame:
+        """A row for each step from the start of a range's first window until `ahead` after it."""
+        shifts = [shift * self.step_s for shift in range(1 - self.steps, ahead + 1)]
+        repeated = ranges.withColumn("shift_s", F.explode(F.lit(shifts)))
+        return repeated.withColumn(name, plus_seconds("step", F.col("shift_s")))
+
+
 class TradeBursts(LiveView):
     """Each product's bursts of trades. A late tick may join two of them into one.
 
@@ -221,6 +272,7 @@ class MinuteCorrelations(LiveView):
 TICK_VIEWS: Mapping[str, Callable[[Warehouse], LiveView]] = {
     "chart": RebasedChart,
     "candles": MinuteCandles,
+    "alerts": PriceAlerts,
     "bursts": TradeBursts,
     "correlations": MinuteCorrelations,
 }
