@@ -31,7 +31,7 @@ SENTENCE_ENDS = "\n.!?…。！？"
 EVEN_ODDS = 8.0
 
 _MIN_LOG_RATIO = 0.25
-_PRIOR_STRENGTH = 0.05
+_PRIOR_STRENGTH = 0.25
 _STEPS, _STEP_SIZE = 150, 0.1
 
 
