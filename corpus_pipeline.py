@@ -3,21 +3,27 @@
 Toxic documents and those in no clear language go first. The rest lose the lines that they share,
 near copies are reduced to one, and what remains is packed. Each stage's result is written as
 Parquet to the shared folder and read again, so a lost executor never repeats an earlier stage.
+It is removed as soon as the next one is written.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import held_out, read_documents, read_labels
 from tickloom.llm.language_id import keep_languages, train_languages
 from tickloom.llm.line_dedup import drop_repeated_lines
-from tickloom.llm.packing import pack_documents
+from tickloom.llm.packing import assemble_sequences, pack_documents
 from tickloom.llm.queries import WORD_TOKENIZER, tokenizer_path
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.toxicity import drop_toxic, train_toxicity
-from tickloom.sources.scratch import materialize
+from tickloom.session import build_session
+from tickloom.sources import files
+from tickloom.sources.scratch import save, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+WINDOW = 4096
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +60,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of at most 4096 tokens, each with its ids and their CRC-32.
+    """The pieces of sequences of at most WINDOW tokens, each with its ids and their CRC-32.
 
     Every row is packed, a null or empty text as the end id alone.
     """
-    pieces = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), window=4096, end_id=2)
+    pieces = pack_documents(docs, tokenizer_path(WORD_TOKENIZER), WINDOW, end_id=2)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
@@ -78,7 +84,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Stages ignore columns other than DOCUMENT_COLUMNS, never cut a text, and give no rows for none.
     """
-    rows = read_documents(spark, sf_dir)
+    rows, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        rows = save(stage(spark, rows, sf_dir), f"{folder}/rows")
+        if previous:
+            files.discard(spark, previous)
+        previous = folder
     return rows
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus), WINDOW).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
