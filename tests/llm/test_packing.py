@@ -62,7 +62,7 @@ def test_cuts_are_the_cheapest_of_all(steps):
 
 
 def test_odd_rows_are_packed_whole_in_order_however_they_are_partitioned(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_RUN_TOKENS", 500)
+    monkeypatch.setattr(packing, "_RUN_BYTES", 2000)
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "Twice."), (50, "Twice.")]
     rows += [(60, "no full stop " * 4000), *((n, prose(n, n % 9)) for n in range(100, 200))]
     docs = with_clashing_columns(documents(spark, rows[::-1]), "ids", "start")

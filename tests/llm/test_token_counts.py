@@ -1,9 +1,13 @@
 """Counts and ids equal those of the tokenizers library."""
 
+import json
+from pathlib import Path
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tests.compare import in_order, tuples
 from tests.llm.samples import (
@@ -13,14 +17,12 @@ from tests.llm.samples import (
     prose,
     with_clashing_columns,
 )
-from tickloom.llm import queries
+from tickloom.llm import bpe, queries
 from tickloom.llm.bpe import BpeVocabulary
 from tickloom.llm.corpus import read_documents
 from tickloom.llm.token_counts import count_tokens
-from tickloom.llm.workers import WordMemo
 
 WORDS = queries.tokenizer_path(queries.WORD_TOKENIZER)
-BYTES = queries.tokenizer_path("byte_bpe_50k.json")
 SCRAPS = st.one_of(
     st.sampled_from([" ", "\n", ".", "?!", "'s", "'", "<|endoftext|>", "\u0301", "the"]),
     st.text(st.characters(max_codepoint=0x530), max_size=4),
@@ -28,9 +30,9 @@ SCRAPS = st.one_of(
 )
 
 
-@pytest.fixture(scope="module", params=[WORDS, BYTES], ids=["words", "bytes"])
-def encoders(request):
-    return BpeVocabulary(request.param), Tokenizer.from_file(request.param)
+@pytest.fixture(scope="module")
+def encoders():
+    return BpeVocabulary(WORDS), Tokenizer.from_file(WORDS)
 
 
 def brute_force(rows):
@@ -40,39 +42,46 @@ def brute_force(rows):
         yield doc_id, len((text or "").encode()), count, count > 2048
 
 
-def assert_same_ids(encoders, text):
+def assert_same_ids(encoders, texts):
     vocabulary, library = encoders
-    segments = [segment for block in vocabulary.segments(text.encode()) for segment in block]
-    ids = [token for segment in segments for token in vocabulary.encode(segment)]
-    assert ids == library.encode(text, add_special_tokens=False).ids
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    ids, ends, _ = vocabulary.encode([text.encode() for text in texts])
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == expected
+    assert vocabulary.count([text.encode() for text in texts]).tolist() == [*map(len, expected)]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(SCRAPS, max_size=12).map("".join), min_size=1, max_size=3))
+def test_any_texts_encode_as_in_the_library(encoders, texts):
+    assert_same_ids(encoders, texts)
 
 
-@settings(max_examples=1000, deadline=None)
-@given(st.lists(SCRAPS, max_size=12).map("".join))
-def test_any_text_encodes_as_in_the_library(encoders, text):
-    assert_same_ids(encoders, text)
+def test_every_character_encodes_as_in_the_library_wherever_it_stands(encoders):
+    characters = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x10500))]
+    assert_same_ids(encoders, [f"A{c}{c}e .{c}1{c}" for c in characters])
+    assert_same_ids(encoders, [c * 41 for c in characters if c != c.lower()])
 
 
-def test_every_common_letter_encodes_as_in_the_library_wherever_it_stands(encoders):
-    assert_same_ids(encoders, " ".join(f"{c} {c}{c}. A{c} {c}e," for c in map(chr, range(0x600))))
+def test_texts_may_be_divided_among_blocks(encoders, monkeypatch):
+    monkeypatch.setattr(bpe, "_BLOCK_BYTES", 9)
+    assert_same_ids(encoders, [text or "" for text in ODD_TEXTS])
+    found = encoders[0].encode([b"a b. c\nd e.f g! h", b"i j? k"])
+    assert found.sentence_ends.tolist() == [3, 4, 10, 14]
 
 
 def test_a_vocabulary_entry_that_merges_otherwise_is_no_whole_token(tmp_path):
-    # A made-up vocabulary in which "bc" merges first, so that "abc" is never reached.
-    entries = {entry: number for number, entry in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
-    tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "small.json"))
-    vocabulary = BpeVocabulary(str(tmp_path / "small.json"))
-    assert set(vocabulary.whole_tokens) == set(entries) - {"abc"}
-    assert vocabulary.encode(b"abc ab") == [0, 3, 4]
-
-
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(WordMemo, "CAPACITY", 10)
-    memo = WordMemo(len)
-    assert [memo[b"x" * size] for size in range(100)] == list(range(100))
-    assert len(memo) <= 10 and max(map(len, memo)) <= WordMemo.LONGEST_WORD
+    # Made-up merges, in which "bc" comes first so that "abc" is never reached.
+    settings = json.loads(Path(WORDS).read_text("utf-8"))
+    settings["model"]["merges"] = [["b", "c</w>"], ["a", "b"], ["ab", "c</w>"]]
+    (path := tmp_path / "changed.json").write_text(json.dumps(settings))
+    vocabulary = BpeVocabulary(str(path))
+    assert "bc" in vocabulary.whole_tokens and "abc" not in vocabulary.whole_tokens
+    assert_same_ids((vocabulary, Tokenizer.from_file(str(path))), ["abc bc abd"])
+
+
+def test_a_tokenizer_of_another_kind_is_refused():
+    with pytest.raises(ValueError, match="space-separated"):
+        BpeVocabulary(queries.tokenizer_path("byte_bpe_50k.json"))
 
 
 def test_odd_rows_count_as_in_the_library(spark):

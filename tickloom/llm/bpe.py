@@ -1,11 +1,20 @@
-"""A BPE tokenizer file, prepared so that few words ever need merging."""
+"""A word-level BPE file of the tokenizers library, prepared to encode many texts at once."""
 
 import json
 import re
-from collections.abc import Iterator
-
+import unicodedata
+from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tickloom.llm.merges import MergeRules
+from tickloom.llm.words import SENTENCE_ENDS, members_of
+
 # The split pattern of word-level vocabularies: contractions, runs of letters, single digits and
 # runs of other marks. White space is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -22,9 +31,23 @@ _WORDWISE_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 )
-_END_OF_CYRILLIC = 0x530
-_BLOCK_BYTES = 2**20
-_SPACE = re.compile(rb"\s")
+# Bytes that the byte-level alphabet spells as themselves. The others follow on from U+0100.
+_PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
+_WHITE_SPACE = b" \t\n\v\f\r"
+_SPACE = re.compile(b"[%s]" % _WHITE_SPACE)
+# Kinds of characters. An intricate one may act together with its neighbours.
+_BLANK, _LETTER, _NUMBER, _SIGN, _INTRICATE = range(5)
+_HANGUL_JAMO = range(0x1100, 0x1200)
+_LONGEST_MERGED = 40
+_BLOCK_BYTES = 3 * 2**20
+
+
+class Encoded(NamedTuple):
+    """The ids of some texts in a row, and where among them each text and each sentence ends."""
+
+    ids: np.ndarray
+    text_ends: np.ndarray
+    sentence_ends: np.ndarray
 
 
 class BpeVocabulary:
@@ -32,92 +55,189 @@ class BpeVocabulary:
 
     `whole_tokens` maps each pre-token that encodes as a single token to its id. Being in the
     vocabulary doesn't prove that, as other merges may take a string's characters first, so every
-    entry is encoded alone once, here. Only other pre-tokens are merged later.
-
-    `is_wordwise` tells whether a text's ids are those of its space-separated words.
+    entry is encoded alone once, here. Only other pre-tokens are merged later, each distinct one of
+    a block once.
     """
 
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         settings = json.loads(tokenizer.to_str())
-        _require_plain_bpe(settings)
+        if not _is_word_level(settings):
+            raise ValueError(f"{path} isn't a byte-level BPE of space-separated words")
         self._normaliser, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model = tokenizer.model
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._kinds, self._normalised = self._character_tables()
 
-        suffix = settings["model"]["end_of_word_suffix"] or ""
-        strings = {entry.removesuffix(suffix) for entry in settings["model"]["vocab"]}
+        vocab, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
+        stand_ins = map(chr, count(0x100))
+        alphabet = [chr(byte) if byte in _PRINTABLE else next(stand_ins) for byte in range(256)]
+        self._inner_ids = np.array([vocab[letter] for letter in alphabet], np.int32)
+        self._final_ids = np.array([vocab[letter + suffix] for letter in alphabet], np.int32)
+        rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in settings["model"]["merges"]]
+        self._rules = MergeRules(np.array(rules))
+
+        strings = sorted({entry.removesuffix(suffix) for entry in vocab.keys() - self._added})
         alone = {string: self._model.tokenize(string) for string in strings}
         self.whole_tokens = {string: got[0].id for string, got in alone.items() if len(got) == 1}
-
-        self.is_wordwise = _is_wordwise(settings)
-        self._spelling = self._letter_spellings() if self.is_wordwise else {}
-        letters = "".join(map(chr, self._spelling))
-        self._simple_word = re.compile(f"([{letters}]+)([!,.:;?]*)" if letters else "(?!)")
-
-    def segments(self, text: bytes) -> Iterator[list[bytes]]:
-        """Parts of a text that may be encoded separately, a bounded list at a time."""
-        if not self.is_wordwise:
-            yield [text]
-            return
-        start = 0
-        while space := _SPACE.search(text, start + _BLOCK_BYTES):
-            yield text[start : space.start()].split()
-            start = space.end()
-        yield text[start:].split()
-
-    def encode(self, segment: bytes) -> list[int]:
-        """The ids of a word or text. An added token's string counts as that token."""
+        to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
+        spelled = [string.translate(to_bytes).encode("latin-1") for string in self.whole_tokens]
+        self._whole_bytes = pa.array(spelled, pa.large_binary())
+        self._whole_ids = np.array([*self.whole_tokens.values()])
+
+    def count(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Each text's number of tokens."""
+        totals = np.zeros(len(texts), np.int64)
+        for owners, parts in _blocks(texts):
+            pre_tokens, part_ends, _ = self._split(parts)
+            _, bounds = self._encode_distinct(pre_tokens.dictionary)
+            reached = np.append(0, np.cumsum(np.diff(bounds)[pre_tokens.indices.to_numpy()]))
+            np.add.at(totals, owners, np.diff(reached[part_ends], prepend=0))
+        return totals
+
+    def encode(self, texts: Sequence[bytes]) -> Encoded:
+        """The ids of one or more texts."""
+        ids, sentence_ends, totals = [], [], np.zeros(len(texts), np.int64)
+        for owners, parts in _blocks(texts):
+            pre_tokens, part_ends, closings = self._split(parts)
+            distinct_ids, bounds = self._encode_distinct(pre_tokens.dictionary)
+            places, sizes = members_of(bounds, pre_tokens.indices.to_numpy())
+            reached = np.append(0, np.cumsum(sizes))
+            ids.append(distinct_ids[places])
+            sentence_ends.append(totals.sum() + reached[closings])
+            np.add.at(totals, owners, np.diff(reached[part_ends], prepend=0))
+        return Encoded(np.concatenate(ids), np.cumsum(totals), np.concatenate(sentence_ends))
+
+    def _split(self, parts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """The normalised pre-tokens in UTF-16, and after how many each part and sentence ends.
+
+        A word with an intricate character stays whole and unchanged instead.
+        """
+        encoded = [(part.decode(errors="replace") + " ").encode("utf-16-le") for part in parts]
+        codes = np.frombuffer(b"".join(encoded), "<u2")
+        kinds, normalised = self._kinds[codes], self._normalised[codes]
+        blanks = np.flatnonzero(kinds == _BLANK)
+        words = np.unique(np.searchsorted(blanks, np.flatnonzero(kinds == _INTRICATE)))
+        intact, _ = members_of(np.append(0, blanks + 1), words)
+        normalised[intact], kinds[intact], kinds[blanks[words]] = codes[intact], _INTRICATE, _BLANK
+
+        filled = np.flatnonzero(kinds != _BLANK)
+        starts = np.flatnonzero(((kinds != np.roll(kinds, 1)) | (kinds == _NUMBER))[filled])
+        pre_tokens = _binary_array(normalised[filled], 2 * np.append(starts, len(filled)))
+
+        def before(numbers: np.ndarray) -> np.ndarray:
+            return np.searchsorted(starts, blanks[numbers] - numbers)
+
+        last_blanks = np.searchsorted(blanks, np.cumsum([len(part) // 2 for part in encoded]) - 1)
+        follows_mark = np.isin(codes[blanks - 1], [*map(ord, SENTENCE_ENDS)], kind="sort")
+        closing = np.flatnonzero(follows_mark | (codes[blanks] == ord("\n")))
+        return pre_tokens.dictionary_encode(), before(last_blanks), before(closing)
+
+    def _encode_distinct(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Their ids in a row; those of pre-token k lie from bounds[k] up to bounds[k + 1]."""
+        edges = np.append(0, np.cumsum(pc.binary_length(pre_tokens).to_numpy() // 2))
+        codes = np.frombuffer(pre_tokens.buffers()[2] or b"", "<u2", edges[-1])
+        data = np.frombuffer(codes.tobytes().decode("utf-16-le").encode(), np.uint8)
+        # Each half of a surrogate pair stands for two bytes of UTF-8.
+        widths = np.uint8(1) + (codes >= 0x80) + ((codes >= 0x800) & (codes >> 11 != 0xD800 >> 11))
+        sizes = np.add.reduceat(widths, edges[:-1], dtype=np.int64)
+        bounds = np.append(0, np.cumsum(sizes))
+        starts, strings = bounds[:-1], _binary_array(data, bounds)
+        ids = self._inner_ids[data]
+        ids[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
+
+        is_hard = sizes > _LONGEST_MERGED
+        intricate = np.flatnonzero(self._kinds[codes] == _INTRICATE)
+        is_hard[np.searchsorted(edges, intricate, "right") - 1] = True
+        found = pc.index_in(strings, self._whole_bytes).fill_null(-1).to_numpy()
+        whole, rest = np.flatnonzero(found >= 0), np.flatnonzero((found < 0) & ~is_hard)
+        ids[starts[whole]], sizes[whole] = self._whole_ids[found[whole]], 1
+        sizes[rest] = self._rules.apply(ids, starts[rest], sizes[rest])
+
+        extra = [self._encode_word(word.decode()) for word in strings.filter(is_hard).to_pylist()]
+        sizes[is_hard] = [*map(len, extra)]
+        starts[is_hard] = len(ids) + np.cumsum(sizes[is_hard]) - sizes[is_hard]
+        ids = np.append(ids, np.array([token for word in extra for token in word], np.int32))
+        packed = np.append(0, np.cumsum(sizes))
+        return ids[np.arange(packed[-1]) + np.repeat(starts - packed[:-1], sizes)], packed
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Any word, split by the library. An added token's string counts as that token."""
         ids = []
-        for place, part in enumerate(self._added_pattern.split(segment.decode(errors="replace"))):
+        for place, part in enumerate(self._added_pattern.split(word)):
             if place % 2:
                 ids.append(self._added[part])
                 continue
-            for pre_token in self._pre_tokens(part):
+            for pre_token, _ in self._splitter.pre_tokenize_str(self._normalise(part)):
                 if pre_token in self.whole_tokens:
                     ids.append(self.whole_tokens[pre_token])
                 else:
                     ids += [token.id for token in self._model.tokenize(pre_token)]
         return ids
 
-    def _pre_tokens(self, text: str) -> list[str]:
-        if simple := self._simple_word.fullmatch(text):
-            letters, marks = simple[1].translate(self._spelling), simple[2]
-            return [letters, marks] if marks else [letters]
-        return self._library_pre_tokens(text)
-
-    def _library_pre_tokens(self, text: str) -> list[str]:
-        if self._normaliser is not None:
-            text = self._normaliser.normalize_str(text)
-        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
-
-    def _letter_spellings(self) -> dict[int, str]:
-        """How pre-tokens spell Latin, Greek and Cyrillic letters, which never combine."""
-        letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
-        spelled = {letter: self._library_pre_tokens(f"a{letter}a") for letter in letters}
-        return {ord(letter): got[0][1:-1] for letter, got in spelled.items() if len(got) == 1}
-
-
-def _require_plain_bpe(settings: dict) -> None:
-    model, options = settings["model"], ("normalized", "single_word", "lstrip", "rstrip")
-    splitters = {step["type"] for step in _steps(settings["pre_tokenizer"], "pretokenizers")}
-    if model["type"] != "BPE" or model["dropout"] or not splitters or "Metaspace" in splitters:
-        raise ValueError("expected BPE without dropout, with a pre-tokenizer other than Metaspace")
-    if any(token[option] for token in settings["added_tokens"] for option in options):
-        raise ValueError("added tokens must match the raw text, whatever surrounds them")
-
-
-def _is_wordwise(settings: dict) -> bool:
-    normalisers = _steps(settings["normalizer"], "normalizers")
-    split, *later = _steps(settings["pre_tokenizer"], "pretokenizers")
-    spells_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}.items()
+    def _normalise(self, text: str) -> str:
+        return text if self._normaliser is None else self._normaliser.normalize_str(text)
+
+    def _character_tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each UTF-16 unit, its kind and what it normalises to.
+
+        A character is plain if it becomes a single plain one, never combines, can't begin a
+        contraction or an added token, and is old enough for all versions of Unicode to agree on it.
+        """
+        kinds = np.full(2**16, _INTRICATE, np.uint8)
+        for code in range(2**16):
+            category = unicodedata.category(chr(code))[0]
+            if category in "LNPS" and category == unicodedata.ucd_3_2_0.category(chr(code))[0]:
+                kinds[code] = {"L": _LETTER, "N": _NUMBER}.get(category, _SIGN)
+        openers = [ord(text[0]) for text in ("'", *self._added) if ord(text[0]) < 2**16]
+        kinds[[*openers, *_HANGUL_JAMO]] = _INTRICATE
+
+        normalised, plain = np.arange(2**16, dtype="<u2"), np.flatnonzero(kinds != _INTRICATE)
+        results = self._normalise(" ".join(map(chr, plain))).split(" ")
+        for code, result in zip(plain.tolist(), results, strict=True):
+            if len(result) == 1 and ord(result) < 2**16 and kinds[ord(result)] == kinds[code]:
+                normalised[code] = ord(result)
+            else:
+                kinds[code] = _INTRICATE
+        kinds[[*_WHITE_SPACE]] = _BLANK
+        return kinds, normalised
+
+
+def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """A bounded block of texts at a time, with their numbers. Long ones are divided at spaces."""
+    owners, parts, room = [], [], _BLOCK_BYTES
+    for number, text in enumerate(texts):
+        start = 0
+        while space := _SPACE.search(text, start + max(room, 0)):
+            yield [*owners, number], [*parts, text[start : space.end()]]
+            owners, parts, room, start = [], [], _BLOCK_BYTES, space.end()
+        owners.append(number)
+        parts.append(text[start:])
+        room -= len(text) - start
+    yield owners, parts
+
+
+def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _is_word_level(settings: dict) -> bool:
+    """Whether a text's ids are those of its space-separated words, merged from their bytes."""
+    splitters, added = _steps(settings["pre_tokenizer"], "pretokenizers"), settings["added_tokens"]
+    spells_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+    model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    token_options = ("normalized", "single_word", "lstrip", "rstrip")
     return (
-        split == _WORD_SPLIT
-        and all(spells_bytes <= step.items() for step in later)
-        and all(step in _WORDWISE_NORMALISERS for step in normalisers)
-        and not any(_SPACE.search(token["content"].encode()) for token in settings["added_tokens"])
+        settings["model"]["type"] == "BPE"
+        and not any(settings["model"][option] for option in model_options)
+        and splitters[:-1] == [_WORD_SPLIT]
+        and spells_bytes.items() <= splitters[-1].items()
+        and all(s in _WORDWISE_NORMALISERS for s in _steps(settings["normalizer"], "normalizers"))
+        and not any(token[option] for token in added for option in token_options)
+        and not any(_SPACE.search(token["content"].encode()) for token in added)
     )
 
 

@@ -6,7 +6,6 @@ corpus is first divided into shards of consecutive documents, which tasks pack i
 That costs at most one partly filled sequence per shard, and moves each text once.
 """
 
-from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import BpeVocabulary
 from tickloom.llm.rows import ROW, row_key, text_of
-from tickloom.llm.workers import WordMemo, ship
+from tickloom.llm.workers import ship
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.sources.scratch import materialize
 
@@ -28,12 +27,9 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,"
     " offset long"
 )
-# Marks that end a sentence, and the closing quotes and brackets that may follow them.
-SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?…。！？")
-CLOSERS = b"\"')]"
 
-_SENTENCE_END = 2**32 - 1
-_RUN_TOKENS = 2**22
+_RUN_BYTES = 2**23
+_ROW_BYTES = 16
 _SEQUENCES_PER_SHARD = 2**32
 _MAX_SHARDS = 2**17
 _SAMPLES_PER_SHARD = 32
@@ -76,10 +72,10 @@ def pack_documents(
     first, tied ids go by a hash of the text, and repeated rows are all packed. Other columns are
     ignored, and no rows give no rows.
     """
+    if window < 1:
+        raise ValueError("the window must be positive")
     vocabulary = BpeVocabulary(tokenizer_path)
-    if not vocabulary.is_wordwise or window < 1:
-        raise ValueError("packing needs a positive window and a tokenizer that splits into words")
-    packer = ship(docs.sparkSession, _Packer(vocabulary, window, end_id, penalties))
+    packer = ship(docs.sparkSession, _Packer(vocabulary, window, end_id, penalties, _RUN_BYTES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
@@ -156,19 +152,20 @@ def _shards(texts: DataFrame, shard_bytes: int) -> Slices:
     return Slices.at(sample.withColumn("crosses", crosses).where("crosses").select("id", "version"))
 
 
+@dataclass(frozen=True)
 class _Packer:
-    """Tokenises and packs the documents of a shard, a bounded run of them at a time."""
+    """Tokenises and packs the documents of a shard, about `run_bytes` of them at a time."""
 
-    def __init__(
-        self, vocabulary: BpeVocabulary, window: int, end_id: int, penalties: Penalties
-    ) -> None:
-        self._vocabulary, self._window, self._penalties = vocabulary, window, penalties
-        self._end = array("I", [end_id]).tobytes()
-        self._words = WordMemo(self._encode_word)
+    vocabulary: BpeVocabulary
+    window: int
+    end_id: int
+    penalties: Penalties
+    run_bytes: int
 
     def pack(self, shard: int, docs: Iterable[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         sequence_id = shard * _SEQUENCES_PER_SHARD
-        for doc_ids, tokens, doc_bounds, sentence_ends in self._runs(docs):
+        for doc_ids, texts in self._runs(docs):
+            tokens, doc_bounds, sentence_ends = self._tokenised(texts)
             cuts = self._cuts(doc_bounds, sentence_ends)
             bounds = np.union1d(doc_bounds, cuts)
             starts = bounds[:-1]
@@ -188,43 +185,36 @@ class _Packer:
             )
             sequence_id += len(cuts) - 1
 
-    def _runs(self, docs: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
-        doc_ids, bounds, stream = [], [0], bytearray()
+    def _runs(self, docs: Iterable[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[bytes]]]:
+        doc_ids, texts, size = [], [], 0
         for doc_id, text in docs:
-            if bounds[-1] >= _RUN_TOKENS:
-                yield doc_ids, *_without_marks(stream, bounds)
-                doc_ids, bounds, stream = [], [0], bytearray()
-            for words in self._vocabulary.segments(text):
-                stream += b"".join(map(self._words.__getitem__, words))
-            stream += self._end
+            if size >= self.run_bytes:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
             doc_ids.append(doc_id)
-            bounds.append(len(stream) // 4)
-        yield doc_ids, *_without_marks(stream, bounds)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("I", self._vocabulary.encode(word))
-        if word.rstrip(CLOSERS).endswith(SENTENCE_ENDS):
-            ids.append(_SENTENCE_END)
-        return ids.tobytes()
+            texts.append(text)
+            size += len(text) + _ROW_BYTES
+        yield doc_ids, texts
+
+    def _tokenised(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The token stream, its documents' bounds, and the ends of sentences inside documents."""
+        ids, text_ends, sentence_ends = self.vocabulary.encode(texts)
+        inner = sentence_ends[~np.isin(sentence_ends, text_ends)]
+        return (
+            np.insert(ids, text_ends, self.end_id),
+            np.append(0, text_ends) + np.arange(len(texts) + 1),
+            inner + np.searchsorted(text_ends, inner),
+        )
 
     def _cuts(self, doc_bounds: np.ndarray, sentence_ends: np.ndarray) -> np.ndarray:
-        # An end id stays with its document's last sentence.
-        natural = np.union1d(doc_bounds, sentence_ends[~np.isin(sentence_ends + 1, doc_bounds)])
-        stride = min(self._penalties.long_sentence, self._window)
+        natural = np.union1d(doc_bounds, sentence_ends)
+        stride = min(self.penalties.long_sentence, self.window)
         forced = [
             np.arange(natural[at] + stride, natural[at + 1], stride)
             for at in np.flatnonzero(np.diff(natural) > stride)
         ]
         places = np.sort(np.concatenate([natural, *forced]))
-        penalties = np.full(len(places), self._penalties.inside_sentence)
-        penalties[np.searchsorted(places, natural)] = self._penalties.between_sentences
+        penalties = np.full(len(places), self.penalties.inside_sentence)
+        penalties[np.searchsorted(places, natural)] = self.penalties.between_sentences
         penalties[np.searchsorted(places, doc_bounds)] = 0
-        return np.array(choose_cuts(places.tolist(), penalties.tolist(), self._window))
-
-
-def _without_marks(stream: bytearray, bounds: list[int]) -> tuple[np.ndarray, ...]:
-    """The tokens of a marked stream, and where among them documents and sentences end."""
-    marked = np.frombuffer(stream, np.uint32)
-    marks = np.flatnonzero(marked == _SENTENCE_END)
-    doc_bounds = np.array(bounds) - np.searchsorted(marks, bounds)
-    return np.delete(marked, marks), doc_bounds, marks - np.arange(len(marks))
+        return np.array(choose_cuts(places.tolist(), penalties.tolist(), self.window))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import BpeVocabulary
 from tickloom.llm.rows import text_of
-from tickloom.llm.workers import WordMemo, map_texts, ship
+from tickloom.llm.workers import map_texts, ship
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, limit: int = 2048, *, text_col: str = "text"
 ) -> DataFrame:
-    """Add n_bytes, n_tokens and over_limit, for a BPE file of the tokenizers library.
+    """Add n_bytes, n_tokens and over_limit, for a word-level BPE file of the tokenizers library.
 
     Counts are the library's, without begin or end tokens, truncation or padding. The whole
     tokens are proved once, before any task starts, and travel with the vocabulary.
@@ -19,21 +19,11 @@ def count_tokens(
     A null text is empty and has no tokens. Each row is counted by itself, so ids may be null or
     repeated. Texts are never cut, other columns pass through, and no rows give no rows.
     """
-    counter = ship(docs.sparkSession, _Counter(BpeVocabulary(tokenizer_path)))
+    vocabulary = ship(docs.sparkSession, BpeVocabulary(tokenizer_path))
     counted = map_texts(
         docs,
         text_of(text_col),
         "n_bytes long, n_tokens long",
-        lambda texts: [(len(text), counter.value.count(text)) for text in texts],
+        lambda texts: zip(map(len, texts), vocabulary.value.count(texts)),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-class _Counter:
-    def __init__(self, vocabulary: BpeVocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._counts = WordMemo(lambda segment: len(vocabulary.encode(segment)))
-
-    def count(self, text: bytes) -> int:
-        blocks = self._vocabulary.segments(text)
-        return sum(sum(map(self._counts.__getitem__, segments)) for segments in blocks)

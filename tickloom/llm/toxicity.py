@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.rows import text_of, unused_name
-from tickloom.llm.words import Words, case_folding, members_of
+from tickloom.llm.words import SENTENCE_ENDS, Words, case_folding, members_of
 from tickloom.llm.workers import map_texts, portions, ship
 from tickloom.sources.scratch import materialize
 
 GRAM_ORDERS = (4, 5)
-# Characters that end a sentence.
-SENTENCE_ENDS = "\n.!?…。！？"
 # The sum of weights at which a sentence is as likely toxic as not.
 EVEN_ODDS = 8.0
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tickloom.llm.rows import unused_name
 from tickloom.operators.placement import with_column_once
 
-PORTION_BYTES = 2**20
+PORTION_BYTES = 2**21
 
 
 class WordMemo(dict):
