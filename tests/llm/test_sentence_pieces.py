@@ -21,7 +21,6 @@ from tests.llm.samples import (
 from tickloom.llm import queries
 from tickloom.llm.corpus import read_documents
 from tickloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
-from tickloom.llm.workers import WordMemo
 
 MODEL = queries.tokenizer_path(queries.PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL)
@@ -31,12 +30,14 @@ SCRAPS = st.one_of(
 )
 
 
-@pytest.fixture(scope="module", params=[None, ("nmt_nfkc", True), ("nfkc_cf", False)], ids=str)
+@pytest.fixture(scope="module", params=["unchanged", "unigram", "nmt_nfkc", "nfkc_cf"])
 def models(request):
-    """The model as it is, or with one of the library's compiled character maps appended."""
-    model_file = Path(MODEL).read_bytes()
-    if request.param:
-        rule, tidy = request.param
+    """The model as it is, read as another type, or with a compiled character map appended."""
+    model_file, rule = Path(MODEL).read_bytes(), request.param
+    if rule == "unigram":
+        model_file += b"\x12\x02\x18\x01"
+    elif rule != "unchanged":
+        tidy = rule == "nmt_nfkc"
         rules = SentencePieceNormalizer(
             rule_name=rule,
             add_dummy_prefix=tidy,
@@ -47,31 +48,24 @@ def models(request):
     return PieceModel(model_file), SentencePieceProcessor(model_proto=model_file)
 
 
-def assert_same_encoding(models, text):
+def assert_same_encoding(models, texts):
     ours, library = models
-    ids, bounds = ours.encode(text.encode())
-    expected = library.encode_as_offset_mapping(text)
-    assert ids.tolist() == expected["ids"]
-    in_bytes = [tuple(len(text[:at].encode()) for at in span) for span in expected["offsets"]]
-    assert list(zip(bounds[:-1], bounds[1:])) == in_bytes
+    for text, (ids, bounds) in zip(texts, ours.encode([*map(str.encode, texts)]), strict=True):
+        expected = library.encode_as_offset_mapping(text)
+        assert ids.tolist() == expected["ids"]
+        in_bytes = [tuple(len(text[:at].encode()) for at in span) for span in expected["offsets"]]
+        assert list(zip(bounds[:-1], bounds[1:])) == in_bytes
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(SCRAPS, max_size=12).map("".join))
-def test_any_text_has_the_ids_and_spans_of_the_library(models, text):
-    assert_same_encoding(models, text)
+@given(st.lists(st.lists(SCRAPS, max_size=12).map("".join), min_size=1, max_size=3))
+def test_any_texts_have_the_ids_and_spans_of_the_library(models, texts):
+    assert_same_encoding(models, texts)
 
 
 def test_odd_texts_have_the_ids_and_spans_of_the_library(models):
-    for text in ODD_TEXTS:
-        assert_same_encoding(models, text or "")
-
-
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(WordMemo, "CAPACITY", 10)
-    memo = WordMemo(len)
-    assert [memo[b"x" * size] for size in range(100)] == list(range(100))
-    assert len(memo) <= 10 and max(map(len, memo)) <= WordMemo.LONGEST_WORD
+    repeats = [unit * times for unit in ("a", "ab", "=", ". ", " ") for times in range(1, 45)]
+    assert_same_encoding(models, [text or "" for text in ODD_TEXTS] + repeats)
 
 
 def test_spans_tile_odd_rows_and_ids_decode(spark):

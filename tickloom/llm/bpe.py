@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickloom.llm.merges import MergeRules
-from tickloom.llm.words import SENTENCE_ENDS, members_of
+from tickloom.llm.merges import LONGEST_WORD, MergeRules, in_a_row
+from tickloom.llm.words import SENTENCE_ENDS, binary_array, members_of
 
 # The split pattern of word-level vocabularies: contractions, runs of letters, single digits and
 # runs of other marks. White space is dropped.
@@ -38,7 +38,6 @@ _SPACE = re.compile(b"[%s]" % _WHITE_SPACE)
 # Kinds of characters. An intricate one may act together with its neighbours.
 _BLANK, _LETTER, _NUMBER, _SIGN, _INTRICATE = range(5)
 _HANGUL_JAMO = range(0x1100, 0x1200)
-_LONGEST_MERGED = 40
 _BLOCK_BYTES = 3 * 2**20
 
 
@@ -76,8 +75,8 @@ class BpeVocabulary:
         alphabet = [chr(byte) if byte in _PRINTABLE else next(stand_ins) for byte in range(256)]
         self._inner_ids = np.array([vocab[letter] for letter in alphabet], np.int32)
         self._final_ids = np.array([vocab[letter + suffix] for letter in alphabet], np.int32)
-        rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in settings["model"]["merges"]]
-        self._rules = MergeRules(np.array(rules))
+        merges = enumerate(settings["model"]["merges"])
+        self._rules = MergeRules([(n, vocab[a], vocab[b], vocab[a + b]) for n, (a, b) in merges])
 
         strings = sorted({entry.removesuffix(suffix) for entry in vocab.keys() - self._added})
         alone = {string: self._model.tokenize(string) for string in strings}
@@ -125,7 +124,7 @@ class BpeVocabulary:
 
         filled = np.flatnonzero(kinds != _BLANK)
         starts = np.flatnonzero(((kinds != np.roll(kinds, 1)) | (kinds == _NUMBER))[filled])
-        pre_tokens = _binary_array(normalised[filled], 2 * np.append(starts, len(filled)))
+        pre_tokens = binary_array(normalised[filled], 2 * np.append(starts, len(filled)))
 
         def before(numbers: np.ndarray) -> np.ndarray:
             return np.searchsorted(starts, blanks[numbers] - numbers)
@@ -144,24 +143,19 @@ class BpeVocabulary:
         widths = np.uint8(1) + (codes >= 0x80) + ((codes >= 0x800) & (codes >> 11 != 0xD800 >> 11))
         sizes = np.add.reduceat(widths, edges[:-1], dtype=np.int64)
         bounds = np.append(0, np.cumsum(sizes))
-        starts, strings = bounds[:-1], _binary_array(data, bounds)
+        starts, strings = bounds[:-1], binary_array(data, bounds)
         ids = self._inner_ids[data]
         ids[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
 
-        is_hard = sizes > _LONGEST_MERGED
+        is_hard = sizes > LONGEST_WORD
         intricate = np.flatnonzero(self._kinds[codes] == _INTRICATE)
         is_hard[np.searchsorted(edges, intricate, "right") - 1] = True
         found = pc.index_in(strings, self._whole_bytes).fill_null(-1).to_numpy()
         whole, rest = np.flatnonzero(found >= 0), np.flatnonzero((found < 0) & ~is_hard)
         ids[starts[whole]], sizes[whole] = self._whole_ids[found[whole]], 1
         sizes[rest] = self._rules.apply(ids, starts[rest], sizes[rest])
-
-        extra = [self._encode_word(word.decode()) for word in strings.filter(is_hard).to_pylist()]
-        sizes[is_hard] = [*map(len, extra)]
-        starts[is_hard] = len(ids) + np.cumsum(sizes[is_hard]) - sizes[is_hard]
-        ids = np.append(ids, np.array([token for word in extra for token in word], np.int32))
-        packed = np.append(0, np.cumsum(sizes))
-        return ids[np.arange(packed[-1]) + np.repeat(starts - packed[:-1], sizes)], packed
+        hard = zip(np.flatnonzero(is_hard), map(bytes.decode, strings.filter(is_hard).to_pylist()))
+        return in_a_row(ids, starts, sizes, {n: self._encode_word(word) for n, word in hard})
 
     def _encode_word(self, word: str) -> list[int]:
         """Any word, split by the library. An added token's string counts as that token."""
@@ -219,11 +213,6 @@ def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     yield owners, parts
 
 
-def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _is_word_level(settings: dict) -> bool:
     """Whether a text's ids are those of its space-separated words, merged from their bytes."""
     splitters, added = _steps(settings["pre_tokenizer"], "pretokenizers"), settings["added_tokens"]

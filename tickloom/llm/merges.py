@@ -1,19 +1,29 @@
 """Byte-pair merging of many short words at once."""
 
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 
+# The work grows with the square of a word's size, so longer words are better merged by a heap.
+LONGEST_WORD = 40
+
 _NO_MERGE = 2**32 - 1
 
 
 class MergeRules:
-    """Rules (left, right, merged) between token ids, the earliest of which has priority."""
+    """Rules (rank, left, right, merged) for token ids. Rules of one rank give the same token."""
 
-    def __init__(self, rules: np.ndarray) -> None:
-        left, right, self._merged = rules.astype(np.int64).reshape(-1, 3).T
+    def __init__(self, rules: Sequence[tuple[int, int, int, int]]) -> None:
+        ranks, left, right, merged = np.array(rules, np.int64).reshape(-1, 4).T
         self._pairs = pd.Index(left << 20 | right)
-        if not self._pairs.is_unique or rules.max(initial=0) >= 2**20:
+        if not self._pairs.is_unique or right.max(initial=0) >= 2**20:
             raise ValueError("expected one rule for a pair, and fewer than 2**20 tokens")
+        # A pair that the index lacks is found at -1.
+        self._rank_at = np.append(ranks, _NO_MERGE).astype(np.uint32)
+        self._merged = np.zeros(ranks.max(initial=0) + 1, np.int32)
+        self._merged[ranks] = merged
 
     def apply(self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Merge the words that lie at `starts` in `symbols`, in place, and return their new sizes.
@@ -48,5 +58,16 @@ class MergeRules:
         return new_sizes
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Each pair's rule. The index's -1 for a pair without one wraps around to _NO_MERGE."""
-        return self._pairs.get_indexer(left.astype(np.int64) << 20 | right).astype(np.uint32)
+        return self._rank_at[self._pairs.get_indexer(left.astype(np.int64) << 20 | right)]
+
+
+def in_a_row(
+    symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, given: Mapping[int, Sequence[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merged words without gaps, and their bounds. Those in `given` get its ids instead."""
+    numbers, starts, sizes = list(given), starts.copy(), sizes.copy()
+    sizes[numbers] = [*map(len, given.values())]
+    starts[numbers] = len(symbols) + np.cumsum(sizes[numbers]) - sizes[numbers]
+    symbols = np.append(symbols, np.fromiter(chain.from_iterable(given.values()), symbols.dtype))
+    bounds = np.append(0, np.cumsum(sizes))
+    return symbols[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds

@@ -1,37 +1,39 @@
 """SentencePiece encoding that keeps each piece's place in the original text, and decoding.
 
-Texts are normalised here, with an alignment to their source. The model's own segmenter then
-splits the normalised text, and the pieces' bounds are projected back through the alignment. Spans
-found on the raw text, such as a loss mask, can thus be carried over to tokens.
+Texts are normalised with an alignment to their source and then merged into pieces, whose bounds
+are projected back through the alignment. Spans found on the raw text, such as a loss mask, can
+thus be carried over to tokens.
 """
 
 import re
-from array import array
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from io import BytesIO
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tickloom.llm.merges import LONGEST_WORD, MergeRules, in_a_row
 from tickloom.llm.normalisation import SPACE_MARK, CharacterMap, Normaliser
 from tickloom.llm.rows import text_of
-from tickloom.llm.workers import WordMemo, map_texts, ship
+from tickloom.llm.words import binary_array, members_of
+from tickloom.llm.workers import map_texts, ship
 
 # Field numbers in a model file: of the model, a piece, the trainer and the normaliser.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TYPE = 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADDS_PREFIX, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
-# Values of the model's and a piece's type.
-_BPE, _USER_DEFINED = 2, 4
+# Values of the model's type, and of a piece's.
+_BPE = 2
+_NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
 # Appended to a model file, this empties the character map and neither adds nor drops spaces.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
-# A byte that UTF-8 never uses.
-_CUT = b"\xff"
 
 
 def encode_pieces(
@@ -51,8 +53,7 @@ def encode_pieces(
 
     def encode(texts: list[bytes]) -> Iterator[tuple]:
         model = shipped.value
-        for text in texts:
-            ids, bounds = model.encode(text)
+        for ids, bounds in model.encode(texts):
             yield ids, bounds[:-1], bounds[1:], *([model.decode(ids)] if decode else [])
 
     columns = "ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decode
@@ -86,7 +87,8 @@ class PieceModel:
             for section in (_TRAINER, _NORMALISER)
         )
         compiled = rules.get(_CHARACTER_MAP, b"")
-        kinds = (dict(_fields(data)).get(_PIECE_TYPE) for key, data in fields if key == _PIECE)
+        entries = (dict(_fields(value)) for number, value in fields if number == _PIECE)
+        kinds = [entry.get(_PIECE_TYPE, _NORMAL) for entry in entries]
         if trainer.get(_SPACE_AS_SUFFIX) or (compiled and _USER_DEFINED in kinds):
             raise ValueError("suffix spaces, and own symbols with a character map, are unsupported")
         flags = (bool(rules.get(key, 1)) for key in (_ADDS_PREFIX, _SQUEEZES_SPACES, _MARKS_SPACES))
@@ -98,37 +100,78 @@ class PieceModel:
         pieces = self._decoder.id_to_piece(ids)
         widths = [len(piece.encode()) for piece in pieces]
         self._widths = np.where(self._decoder.is_byte(ids), 1, widths)
-        # If no piece reaches from one word into the next, each word merges the same everywhere.
-        self._is_wordwise = (
-            trainer.get(_MODEL_TYPE) == _BPE
-            and "▁" in pieces
-            and not any(re.search("[^▁]▁", piece) for piece in pieces)
-        )
-        self._words = WordMemo(self._segment)
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """A text's ids, and the source offsets before, between and after them."""
-        normalised, origins = self.normaliser.normalise(text)
-        words = [normalised]
-        if self._is_wordwise:
-            cut = normalised.replace(SPACE_MARK, _CUT + SPACE_MARK)
-            words = cut.replace(SPACE_MARK + _CUT, SPACE_MARK).split(_CUT)
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
-        widths = self._widths[ids]
-        if (ids == self._segmenter.unk_id()).any():
-            widths = [len(piece.encode()) for piece in self._pieces(normalised)]
-        return ids, np.concatenate([origins[:1], origins[np.cumsum(widths, dtype=np.int64)]])
+        scores = self._decoder.get_score(ids)
+        normal = {pieces[n]: (n, scores[n]) for n in ids if kinds[n] == _NORMAL}
+        is_plain_bpe = trainer.get(_MODEL_TYPE) == _BPE and not {_USER_DEFINED, _UNUSED} & {*kinds}
+        self._merger = _WordMerger(normal) if is_plain_bpe and _WordMerger.suits(normal) else None
+
+    def encode(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's ids, and the source offsets before, between and after them."""
+        normalised, alignments = zip(*map(self.normaliser.normalise, texts))
+        if self._merger:
+            encoded = self._merger.segment(normalised, self._segmenter.encode)
+        else:
+            encoded = [np.array(self._segmenter.encode(text), np.int32) for text in normalised]
+        for ids, text, origins in zip(encoded, normalised, alignments):
+            widths = self._widths[ids]
+            if (ids == self._segmenter.unk_id()).any():
+                # Only as text does an unknown piece show what it stands for.
+                pieces = self._segmenter.encode(text.decode(), out_type=str)
+                widths = [len(piece.encode()) for piece in pieces]
+            yield ids, np.concatenate([origins[:1], origins[np.cumsum(widths, dtype=np.int64)]])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of these ids."""
         return self._decoder.decode(ids.tolist()) if len(ids) else ""
 
-    def _segment(self, normalised: bytes) -> bytes:
-        return array("i", self._segmenter.encode(normalised)).tobytes()
 
-    def _pieces(self, normalised: bytes) -> list[str]:
-        """Pieces as text, which for an unknown one is the text that it stands for."""
-        return self._segmenter.encode(normalised.decode(), out_type=str)
+class _WordMerger:
+    """Merges each distinct word of many texts once. `pieces` gives each piece's id and score."""
+
+    def __init__(self, pieces: Mapping[str, tuple[int, float]]) -> None:
+        ids = {piece: number for piece, (number, _) in pieces.items()}
+        self._character_ids = np.full(sys.maxunicode + 1, -1, np.int32)
+        rules = []
+        for rank, piece in enumerate(sorted(pieces, key=lambda piece: -pieces[piece][1])):
+            splits = ((ids.get(piece[:cut]), ids.get(piece[cut:])) for cut in range(1, len(piece)))
+            rules += [(rank, *halves, ids[piece]) for halves in splits if None not in halves]
+            if len(piece) == 1:
+                self._character_ids[ord(piece)] = ids[piece]
+        self._rules = MergeRules(rules)
+
+    @staticmethod
+    def suits(pieces: Mapping[str, tuple[int, float]]) -> bool:
+        """Whether no piece reaches into the next word, and only runs of spaces tie in score."""
+        scores = [score for text, (_, score) in pieces.items() if text[1:] and "▁▁" not in text]
+        spans_words = any(re.search("[^▁]▁", piece) for piece in pieces)
+        return "▁" in pieces and not spans_words and len(scores) == len(set(scores))
+
+    def segment(self, texts: Sequence[bytes], fallback: Callable) -> list[np.ndarray]:
+        """Each text's ids. Long words, rare characters and runs of spaces go to `fallback`."""
+        data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([*map(len, texts)])
+        marks = np.flatnonzero(data == SPACE_MARK[0])
+        marks = marks[(data[marks + 1] == SPACE_MARK[1]) & (data[marks + 2] == SPACE_MARK[2])]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = True
+        is_cut[marks + len(SPACE_MARK)] = False
+        is_cut[0] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
+
+        distinct = words.dictionary
+        sizes = pc.utf8_length(distinct).to_numpy().copy()
+        starts = np.cumsum(sizes) - sizes
+        spelled = "".join(distinct.to_numpy(zero_copy_only=False))
+        symbols = self._character_ids[np.frombuffer(spelled.encode("utf-32-le"), "<u4")]
+        is_hard = (sizes > LONGEST_WORD) | (np.minimum.reduceat(symbols, starts) < 0)
+        is_hard |= pc.starts_with(distinct, "▁▁").to_numpy(zero_copy_only=False)
+        sizes[~is_hard] = self._rules.apply(symbols, starts[~is_hard], sizes[~is_hard])
+        hard = zip(np.flatnonzero(is_hard), map(fallback, distinct.filter(is_hard).to_pylist()))
+        ids, bounds = in_a_row(symbols, starts, sizes, dict(hard))
+
+        places, counts = members_of(bounds, words.indices.to_numpy())
+        reached = np.append(0, np.cumsum(counts))
+        return np.split(ids[places], reached[np.searchsorted(cuts, ends[:-1])])
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

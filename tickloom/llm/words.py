@@ -30,6 +30,12 @@ def unicode_ranges(character_class: str) -> list[slice]:
     return [slice(*run.span()) for run in regex.finditer(f"{character_class}+", everything)]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of an array between those byte offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def members_of(bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places from bounds[g] up to bounds[g + 1] for each g of `groups`, and their numbers."""
     sizes = bounds[groups + 1] - bounds[groups]
@@ -57,9 +63,7 @@ class Words:
 
         # Arrow finds the distinct words in place. Each is taken with the zero that follows it.
         cuts = 4 * np.append(np.column_stack([self.starts, self.ends + 1]), len(folded))
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(folded)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(edges), buffers)
-        encoded = stretches.take(np.arange(0, len(edges), 2)).dictionary_encode()
+        encoded = binary_array(folded, cuts).take(np.arange(0, len(edges), 2)).dictionary_encode()
         self.kinds = encoded.indices.to_numpy()
         spelled = np.frombuffer(encoded.dictionary.buffers()[2] or b"", np.uint32)
         self._spellings = np.concatenate([np.zeros(1, np.uint32), spelled])

@@ -19,25 +19,6 @@ from tickloom.operators.placement import with_column_once
 PORTION_BYTES = 2**21
 
 
-class WordMemo(dict):
-    """Remembers a function's results for short words, and starts afresh when it is full."""
-
-    CAPACITY = 2**19
-    LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[bytes], object]) -> None:
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: bytes) -> object:
-        result = self._compute(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.CAPACITY:
-                self.clear()
-            self[word] = result
-        return result
-
-
 def ship(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of bounded size to each Python worker once, where it outlives the task."""
     return spark.sparkContext.broadcast(_WithCode(model))
