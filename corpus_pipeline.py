@@ -38,10 +38,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, null ones too, and those not mostly in a learned language.
 
-    The languages are learned from the documents' own `lang`, which stays as it is. If none has
-    one, nothing can be identified and all documents go.
+    The languages are learned from the documents' own `lang`, which stays as it is. If none can
+    be learned, only the documents without letters go.
     """
     model = train_languages(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
     return keep_languages(docs, model, min_score=0.5).select(DOCUMENT_COLUMNS)
 
 
