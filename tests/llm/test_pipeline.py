@@ -68,6 +68,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted):
     assert tuples(rows.where("start = 0"), "doc_id") == tuples(results["simhash_dedup"], "doc_id")
 
 
+def test_filters_that_can_learn_nothing_keep_what_has_letters(spark, tmp_path):
+    folder = write_corpus(tmp_path, PLANTED[:4], {})
+    docs = corpus_pipeline.without_toxic(spark, read_documents(spark, folder), folder)
+    kept = corpus_pipeline.in_known_languages(spark, docs, folder)
+    assert tuples(kept, "doc_id") == [(200,), (203,)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {})).collect() == []
 

@@ -104,7 +104,8 @@ def train_languages(
     MAX_LANGUAGES languages; more languages are an error.
     """
     spark = docs.sparkSession
-    known = docs.select(F.col(lang_col).alias("lang"), text_of(text_col).alias("text")).dropna()
+    lang = F.col(lang_col).cast("string").alias("lang")
+    known = docs.select(lang, text_of(text_col).alias("text")).dropna()
     sizes = (
         known.where("text <> ''")
         .groupBy("lang")
@@ -114,7 +115,7 @@ def train_languages(
     )
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
-    languages = tuple(lang for lang, _ in sizes)
+    languages = tuple(name for name, _ in sizes)
     rates = F.lit([max_examples / size for _, size in sizes]).cast("array<double>")
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
