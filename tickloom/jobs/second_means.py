@@ -40,7 +40,7 @@ class SecondMeans:
         ticks = self.ticks.read()
         self.baselines.overwrite(prices.baselines(ticks))
         self.means.overwrite(prices.rebase(prices.second_means(ticks), self.baselines.read()))
-        self.revised.reset()
+        self.revised.clear()
 
     def refresh(self, staged: DataFrame) -> None:
         """Store the staged ticks that are new, and redo only the means that they change.
@@ -55,7 +55,7 @@ class SecondMeans:
             self.ticks.append(added)
             if self.revised.read().count() > _MAX_REVISED_SHARE * self.means.read().count():
                 self.means.upsert(self.revised.read())
-                self.revised.overwrite(self.revised.scan(()))
+                self.revised.clear()
 
     def read(self) -> DataFrame:
         """The means as they stand."""

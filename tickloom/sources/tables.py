@@ -118,11 +118,15 @@ class Table:
         """Add rows by column name, at most `write_size` of them to a file."""
         base = self.version()
         if not base.has(batch):
-            self.commit(base, self.write(base, self._clustered(rows), write_size), (), batch)
+            added = self.write(base, self._clustered(rows), write_size)
+            if added or batch:
+                self.commit(base, added, (), batch)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add what it takes for the table to hold each row at least as often as `rows` does."""
-        self.append(rows.select(*self.schema.names).exceptAll(self.read()))
+        missing = rows.select(*self.schema.names).exceptAll(self.read())
+        if not missing.isEmpty():
+            self.append(missing)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -180,6 +184,11 @@ class Table:
         new = self.write(base, self._clustered(rows))
         self.commit(base, [*new, *spared], [*old, *broken_up], batch)
 
+    def clear(self) -> None:
+        """Remove all rows, and leave their files to running readers."""
+        base = self.version()
+        self.commit(base, (), base.segments)
+
     def reset(self) -> Self:
         """Drop the table, if there is one, and create it empty with the declared columns."""
         base = self.version()
