@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.rows import text_of, unused_name
@@ -28,7 +28,8 @@ GRAM_ORDERS = (4, 5)
 # The sum of weights at which a sentence is as likely toxic as not.
 EVEN_ODDS = 8.0
 
-_MIN_LOG_RATIO = 0.25
+_MIN_LOG_RATIO = 0.75
+_MAX_USES = 8
 _PRIOR_STRENGTH = 0.25
 _STEPS, _STEP_SIZE = 150, 0.1
 
@@ -143,24 +144,29 @@ class _Sentences:
         known = np.flatnonzero(found >= 0)
         places, sizes = members_of(np.searchsorted(known, bounds), self.words.kinds)
         sentence_of_word = np.repeat(np.arange(len(self.starts)), np.diff(self._bounds))
-        return _distinct_pairs(np.repeat(sentence_of_word, sizes), found[known[places]])
+        sentences = np.repeat(sentence_of_word, sizes)
+        return _tally(sentences, found[known[places]], np.ones_like(sentences))[:2]
 
 
 def _select_cues(examples: DataFrame, max_cues: int, max_hits: int) -> ToxicityModel:
-    """The features that toxic documents surely hold more often than clean ones.
+    """The features that toxic documents surely use more often than clean ones.
 
-    A cue's first weight is the log of that ratio less two standard errors.
+    A cue's first weight is the log of that ratio less two standard errors. Uses within a document
+    aren't independent, so only a few count, and the error goes by the number of documents.
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     folding = ship(examples.sparkSession, case_folding())
-    counted = examples.mapInArrow(
-        partial(_count_features, folding), "cue long, toxic long, clean long, hits long"
-    )
-    toxic, clean = F.sum("toxic") + 0.5, F.sum("clean") + 0.5
-    ratio = toxic / (sizes.get(True, 0) + 1) * (sizes.get(False, 0) + 1) / clean
-    weight = F.when(toxic > 1, F.log(ratio) - 2 * F.sqrt(1 / toxic + 1 / clean))
+    columns = "cue long, toxic boolean, docs long, uses long, hits long"
+
+    def total(name: str, toxic: bool) -> Column:
+        return F.sum(F.when(F.col("toxic") == toxic, F.col(name)).otherwise(0)) + 0.5
+
+    toxic_rate, clean_rate = (total("uses", t) / (sizes.get(t, 0) + 1) for t in (True, False))
+    error = F.sqrt(1 / total("docs", True) + 1 / total("docs", False))
+    weight = F.when(total("docs", True) > 2, F.log(toxic_rate / clean_rate) - 2 * error)
     best = (
-        counted.groupBy("cue")
+        examples.mapInArrow(partial(_count_features, folding), columns)
+        .groupBy("cue")
         .agg(weight.alias("weight"), F.sum("hits").alias("hits"))
         .where((F.col("weight") >= _MIN_LOG_RATIO) & (F.col("hits") <= max_hits))
         .orderBy(F.desc("weight"), "cue")
@@ -173,28 +179,23 @@ def _select_cues(examples: DataFrame, max_cues: int, max_hits: int) -> ToxicityM
 
 
 def _count_features(folding: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """For each feature of a portion, the toxic and clean texts that hold it and its occurrences."""
-    for batch in batches:
-        for portion in portions(batch["text"]):
-            words = Words(batch["text"][portion].to_pylist(), folding.value)
-            is_toxic = batch["toxic"][portion].to_numpy(zero_copy_only=False)
+    """For each label and feature of a portion: its texts, the uses that count, and all uses."""
+    for batch, toxic in ((batch, toxic) for batch in batches for toxic in (True, False)):
+        texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
+        for portion in portions(texts):
+            words = Words(texts[portion].to_pylist(), folding.value)
             hashes, bounds = words.features(GRAM_ORDERS)
             encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            features, size = encoded.indices.to_numpy(), len(encoded.dictionary)
 
-            text_of_word = np.repeat(np.arange(len(is_toxic)), np.diff(words.firsts))
-            text, kind = _distinct_pairs(text_of_word, words.kinds)
+            text_of_word = np.repeat(np.arange(len(words.firsts) - 1), np.diff(words.firsts))
+            text, kind, hits = _tally(text_of_word, words.kinds, np.ones_like(text_of_word))
             places, sizes = members_of(bounds, kind)
-            text, feature = _distinct_pairs(np.repeat(text, sizes), features[places])
-            uses = np.repeat(np.bincount(words.kinds), np.diff(bounds))
-            yield pa.record_batch(
-                {
-                    "cue": encoded.dictionary,
-                    "toxic": np.bincount(feature[is_toxic[text]], minlength=size),
-                    "clean": np.bincount(feature[~is_toxic[text]], minlength=size),
-                    "hits": np.bincount(features, uses, size).astype(np.int64),
-                }
-            )
+            features = encoded.indices.to_numpy()[places]
+            _, feature, hits = _tally(np.repeat(text, sizes), features, np.repeat(hits, sizes))
+            counted = {"docs": None, "uses": np.minimum(hits, _MAX_USES), "hits": hits}
+            totals = {name: np.bincount(feature, counted[name]).astype(int) for name in counted}
+            labels = np.full(len(encoded.dictionary), toxic)
+            yield pa.record_batch({"cue": encoded.dictionary, "toxic": labels, **totals})
 
 
 def _bags(model: Broadcast, texts: list[bytes]) -> Iterator[tuple]:
@@ -247,7 +248,9 @@ def _hazard(sums: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, sums - EVEN_ODDS) - np.logaddexp(0, -EVEN_ODDS)
 
 
-def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(major << 32 | minor)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _tally(major: np.ndarray, minor: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of two numbers in ascending order, and the sum of each one's counts."""
+    pairs = major << 32 | minor
+    order = np.argsort(pairs)
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    return major[order[firsts]], minor[order[firsts]], np.add.reduceat(counts[order], firsts)
