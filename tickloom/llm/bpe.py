@@ -2,7 +2,6 @@
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
@@ -13,11 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickloom.llm.merges import LONGEST_WORD, MergeRules, in_a_row
-from tickloom.llm.words import SENTENCE_ENDS, binary_array, members_of
-
-# The split pattern of word-level vocabularies: contractions, runs of letters, single digits and
-# runs of other marks. White space is dropped.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+from tickloom.llm.pre_tokens import WHITE_SPACE, WORD_PATTERN, PreTokens, WordSplitter
+from tickloom.llm.words import binary_array, members_of
 
 _WORD_SPLIT = {
     "type": "Split",
@@ -33,11 +29,7 @@ _WORDWISE_NORMALISERS = (
 )
 # Bytes that the byte-level alphabet spells as themselves. The others follow on from U+0100.
 _PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-_WHITE_SPACE = b" \t\n\v\f\r"
-_SPACE = re.compile(b"[%s]" % _WHITE_SPACE)
-# Kinds of characters. An intricate one may act together with its neighbours.
-_BLANK, _LETTER, _NUMBER, _SIGN, _INTRICATE = range(5)
-_HANGUL_JAMO = range(0x1100, 0x1200)
+_SPACE = re.compile(b"[%s]" % WHITE_SPACE)
 _BLOCK_BYTES = 3 * 2**20
 
 
@@ -63,12 +55,12 @@ class BpeVocabulary:
         settings = json.loads(tokenizer.to_str())
         if not _is_word_level(settings):
             raise ValueError(f"{path} isn't a byte-level BPE of space-separated words")
-        self._normaliser, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._normaliser, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model = tokenizer.model
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._kinds, self._normalised = self._character_tables()
+        self._splitter = WordSplitter(self._normalise, self._added)
 
         vocab, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
         stand_ins = map(chr, count(0x100))
@@ -90,66 +82,34 @@ class BpeVocabulary:
         """Each text's number of tokens."""
         totals = np.zeros(len(texts), np.int64)
         for owners, parts in _blocks(texts):
-            pre_tokens, part_ends, _ = self._split(parts)
-            _, bounds = self._encode_distinct(pre_tokens.dictionary)
-            reached = np.append(0, np.cumsum(np.diff(bounds)[pre_tokens.indices.to_numpy()]))
-            np.add.at(totals, owners, np.diff(reached[part_ends], prepend=0))
+            pre_tokens = self._splitter.split(parts)
+            _, bounds = self._encode_distinct(pre_tokens)
+            reached = np.append(0, np.cumsum(np.diff(bounds)[pre_tokens.numbers]))
+            np.add.at(totals, owners, np.diff(reached[pre_tokens.text_ends], prepend=0))
         return totals
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """The ids of one or more texts."""
         ids, sentence_ends, totals = [], [], np.zeros(len(texts), np.int64)
         for owners, parts in _blocks(texts):
-            pre_tokens, part_ends, closings = self._split(parts)
-            distinct_ids, bounds = self._encode_distinct(pre_tokens.dictionary)
-            places, sizes = members_of(bounds, pre_tokens.indices.to_numpy())
+            pre_tokens = self._splitter.split(parts)
+            distinct_ids, bounds = self._encode_distinct(pre_tokens)
+            places, sizes = members_of(bounds, pre_tokens.numbers)
             reached = np.append(0, np.cumsum(sizes))
             ids.append(distinct_ids[places])
-            sentence_ends.append(totals.sum() + reached[closings])
-            np.add.at(totals, owners, np.diff(reached[part_ends], prepend=0))
+            sentence_ends.append(totals.sum() + reached[pre_tokens.sentence_ends])
+            np.add.at(totals, owners, np.diff(reached[pre_tokens.text_ends], prepend=0))
         return Encoded(np.concatenate(ids), np.cumsum(totals), np.concatenate(sentence_ends))
 
-    def _split(self, parts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-        """The normalised pre-tokens in UTF-16, and after how many each part and sentence ends.
-
-        A word with an intricate character stays whole and unchanged instead.
-        """
-        encoded = [(part.decode(errors="replace") + " ").encode("utf-16-le") for part in parts]
-        codes = np.frombuffer(b"".join(encoded), "<u2")
-        kinds, normalised = self._kinds[codes], self._normalised[codes]
-        blanks = np.flatnonzero(kinds == _BLANK)
-        words = np.unique(np.searchsorted(blanks, np.flatnonzero(kinds == _INTRICATE)))
-        intact, _ = members_of(np.append(0, blanks + 1), words)
-        normalised[intact], kinds[intact], kinds[blanks[words]] = codes[intact], _INTRICATE, _BLANK
-
-        filled = np.flatnonzero(kinds != _BLANK)
-        starts = np.flatnonzero(((kinds != np.roll(kinds, 1)) | (kinds == _NUMBER))[filled])
-        pre_tokens = binary_array(normalised[filled], 2 * np.append(starts, len(filled)))
-
-        def before(numbers: np.ndarray) -> np.ndarray:
-            return np.searchsorted(starts, blanks[numbers] - numbers)
-
-        last_blanks = np.searchsorted(blanks, np.cumsum([len(part) // 2 for part in encoded]) - 1)
-        follows_mark = np.isin(codes[blanks - 1], [*map(ord, SENTENCE_ENDS)], kind="sort")
-        closing = np.flatnonzero(follows_mark | (codes[blanks] == ord("\n")))
-        return pre_tokens.dictionary_encode(), before(last_blanks), before(closing)
-
-    def _encode_distinct(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Their ids in a row; those of pre-token k lie from bounds[k] up to bounds[k + 1]."""
-        edges = np.append(0, np.cumsum(pc.binary_length(pre_tokens).to_numpy() // 2))
-        codes = np.frombuffer(pre_tokens.buffers()[2] or b"", "<u2", edges[-1])
-        data = np.frombuffer(codes.tobytes().decode("utf-16-le").encode(), np.uint8)
-        # Each half of a surrogate pair stands for two bytes of UTF-8.
-        widths = np.uint8(1) + (codes >= 0x80) + ((codes >= 0x800) & (codes >> 11 != 0xD800 >> 11))
-        sizes = np.add.reduceat(widths, edges[:-1], dtype=np.int64)
-        bounds = np.append(0, np.cumsum(sizes))
-        starts, strings = bounds[:-1], binary_array(data, bounds)
+    def _encode_distinct(self, pre_tokens: PreTokens) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pre-tokens' ids in a row, and their bounds."""
+        data, bounds = pre_tokens.data, pre_tokens.bounds
+        strings, starts, sizes = binary_array(data, bounds), bounds[:-1], np.diff(bounds)
         ids = self._inner_ids[data]
         ids[bounds[1:] - 1] = self._final_ids[data[bounds[1:] - 1]]
-
         is_hard = sizes > LONGEST_WORD
-        intricate = np.flatnonzero(self._kinds[codes] == _INTRICATE)
-        is_hard[np.searchsorted(edges, intricate, "right") - 1] = True
+        is_hard[pre_tokens.raw] = True
+
         found = pc.index_in(strings, self._whole_bytes).fill_null(-1).to_numpy()
         whole, rest = np.flatnonzero(found >= 0), np.flatnonzero((found < 0) & ~is_hard)
         ids[starts[whole]], sizes[whole] = self._whole_ids[found[whole]], 1
@@ -164,7 +124,7 @@ class BpeVocabulary:
             if place % 2:
                 ids.append(self._added[part])
                 continue
-            for pre_token, _ in self._splitter.pre_tokenize_str(self._normalise(part)):
+            for pre_token, _ in self._pre_tokenizer.pre_tokenize_str(self._normalise(part)):
                 if pre_token in self.whole_tokens:
                     ids.append(self.whole_tokens[pre_token])
                 else:
@@ -174,30 +134,6 @@ class BpeVocabulary:
     def _normalise(self, text: str) -> str:
         return text if self._normaliser is None else self._normaliser.normalize_str(text)
 
-    def _character_tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each UTF-16 unit, its kind and what it normalises to.
-
-        A character is plain if it becomes a single plain one, never combines, can't begin a
-        contraction or an added token, and is old enough for all versions of Unicode to agree on it.
-        """
-        kinds = np.full(2**16, _INTRICATE, np.uint8)
-        for code in range(2**16):
-            category = unicodedata.category(chr(code))[0]
-            if category in "LNPS" and category == unicodedata.ucd_3_2_0.category(chr(code))[0]:
-                kinds[code] = {"L": _LETTER, "N": _NUMBER}.get(category, _SIGN)
-        openers = [ord(text[0]) for text in ("'", *self._added) if ord(text[0]) < 2**16]
-        kinds[[*openers, *_HANGUL_JAMO]] = _INTRICATE
-
-        normalised, plain = np.arange(2**16, dtype="<u2"), np.flatnonzero(kinds != _INTRICATE)
-        results = self._normalise(" ".join(map(chr, plain))).split(" ")
-        for code, result in zip(plain.tolist(), results, strict=True):
-            if len(result) == 1 and ord(result) < 2**16 and kinds[ord(result)] == kinds[code]:
-                normalised[code] = ord(result)
-            else:
-                kinds[code] = _INTRICATE
-        kinds[[*_WHITE_SPACE]] = _BLANK
-        return kinds, normalised
-
 
 def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     """A bounded block of texts at a time, with their numbers. Long ones are divided at spaces."""
