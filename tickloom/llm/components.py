@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.skew import SALT, salted, totals_per_salt
+from tickloom.operators.lookup import join_large
 from tickloom.sources.scratch import materialize
 
 LINKS = "node long, neighbour long"
@@ -18,7 +18,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     `links` holds (node, neighbour) in either direction. A node that is its own root gets no row.
     Each pass moves both ends of every link to their smallest neighbours, until only stars are
-    left. The links never grow in number, and a pass halves the length of a chain.
+    left. The links never grow in number, and a pass halves the length of a chain. A hub's links
+    are combined before they are shuffled, or shared among tasks where they are joined.
     """
     shortened = _downwards(links).mapInArrow(_shorten_batches, LINKS)
     links = materialize(shortened, "links")
@@ -57,24 +58,17 @@ def _downwards(links: DataFrame) -> DataFrame:
     return links.where("node <> neighbour").selectExpr(*ends).distinct()
 
 
-def _ends(links: DataFrame) -> DataFrame:
-    """Both ends of each link as `node`, beside the smaller of the two."""
-    return links.withColumn("node", F.explode(F.array("node", "neighbour")))
-
-
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a link to a smaller one has no other link."""
+    ends = links.withColumn("node", F.explode(F.array("node", "neighbour")))
     is_inner = (F.min("neighbour") < F.col("node")) & (F.count("*") > 1)
-    return _ends(links).groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def _moved_to_parents(links: DataFrame) -> DataFrame:
     """Link parents instead of their children, and a child to its grandparent."""
-    dealt = salted(links, "node", "neighbour")
-    parents = totals_per_salt(_ends(dealt), ["node"], parent=(F.min("neighbour"), F.min))
-    beyond = parents.withColumnsRenamed({"node": "neighbour", "parent": "beyond"})
-    return _downwards(
-        dealt.join(parents, ["node", SALT])
-        .join(beyond, ["neighbour", SALT])
-        .selectExpr("if(neighbour = parent, node, parent) AS node", "beyond AS neighbour")
-    )
+    parents = links.groupBy("node").agg(F.min("neighbour").alias("parent"))
+    beyond = parents.toDF("neighbour", "beyond")
+    both = join_large(join_large(links, parents, ["node"]), beyond, ["neighbour"], "left")
+    moved = ("if(neighbour = parent, node, parent) AS node", "nvl(beyond, neighbour) AS neighbour")
+    return _downwards(both.selectExpr(*moved))

@@ -10,38 +10,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+_SALT = "_salt"
 
 # An aggregate of one salt's rows, and the aggregate function that merges those of a key.
 Total = tuple[Column, Callable[[str], Column]]
 
 
-def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Add a salt that depends only on those columns, so that a retried task draws the same."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-
-
-def totals_per_salt(rows: DataFrame, keys: Sequence[str], **totals: Total) -> DataFrame:
-    """Each key's totals over all its salted rows, once for each of its salts."""
-    whole_key = Window.partitionBy(*keys)
-    return (
-        rows.groupBy(*keys, SALT)
+def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
+    """Put its key's totals beside each row. Keys must be filled; `rows` is evaluated twice."""
+    dealt, whole_key = _salted(rows, spread_by), Window.partitionBy(*keys)
+    per_salt = (
+        dealt.groupBy(*keys, _SALT)
         .agg(*(partial.alias(name) for name, (partial, _) in totals.items()))
         .withColumns({name: merge(name).over(whole_key) for name, (_, merge) in totals.items()})
     )
-
-
-def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
-    """Put its key's totals beside each row. Keys must be filled; `rows` is evaluated twice."""
-    dealt = salted(rows, spread_by)
-    return dealt.join(totals_per_salt(dealt, keys, **totals), [*keys, SALT]).drop(SALT)
+    return dealt.join(per_salt, [*keys, _SALT]).drop(_SALT)
 
 
 def join_spread(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join whose hot keys are in `rows`, which is evaluated twice."""
-    dealt = salted(rows, spread_by)
-    copies = other.join(dealt.select(*keys, SALT).distinct(), list(keys))
-    return dealt.join(copies, [*keys, SALT], how).drop(SALT)
+    dealt = _salted(rows, spread_by)
+    copies = other.join(dealt.select(*keys, _SALT).distinct(), list(keys))
+    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a salt that depends only on that column, so that a retried task draws the same."""
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
