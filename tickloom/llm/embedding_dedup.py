@@ -12,18 +12,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import component_roots, local_roots
 from tickloom.llm.rows import digest
 from tickloom.llm.skew import join_spread, with_totals
+from tickloom.operators.lookup import join_lookup
 from tickloom.sources.scratch import materialize
 
 _WIDTH_IN_RADII = 4
 _STRANGERS_PER_BUCKET = 0.1
 _GRID = 2.0**18
 _VECTORS_AT_ONCE = 1024
+_SAMPLES_PER_TILE = 16
 
 
 class HashTables:
@@ -138,6 +141,7 @@ def _has_direction(vector: Column) -> Column:
 def _tile_pairs(points: DataFrame, tables: HashTables, tile_size: int) -> DataFrame:
     """A row with the members of each pair of tiles of a bucket, a tile with itself included.
 
+    A sample tells which buckets need several tiles, which affects only the balance of the work.
     Most vectors are alone in most of their buckets, so vectors are fetched only for the rest.
     """
 
@@ -145,44 +149,81 @@ def _tile_pairs(points: DataFrame, tables: HashTables, tile_size: int) -> DataFr
     def buckets(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
         codes = np.empty((len(vectors), tables.count), np.int64)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for some in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
-                codes[some] = tables.buckets(_units(vectors.take(some)))
+        for rows in _alike(lengths, np.ones_like(lengths)):
+            codes[rows] = tables.buckets(_units(vectors.take(rows)))
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * tables.count, codes.ravel())
 
-    bucket = ["scope", "table", "code"]
-    entries = points.select("node", "scope", F.posexplode(buckets("vector")).alias("table", "code"))
-    shared = with_totals(entries, bucket, "node", size=(F.count("*"), F.sum)).where("size > 1")
-    tiles = F.ceil(F.col("size") / tile_size)
+    def entries(rows: DataFrame) -> DataFrame:
+        listed = rows.select("node", "scope", F.posexplode(buckets("vector")))
+        return listed.selectExpr("node", "pos AS table", "xxhash64(scope, col) AS code")
+
+    bucket, every = ["table", "code"], max(1, tile_size // _SAMPLES_PER_TILE)
+    full = (
+        entries(points.where(F.pmod("content.low", F.lit(every)) == 0))
+        .groupBy(*bucket)
+        .agg(F.ceil(F.count("*") * every / tile_size).alias("tiles"))
+        .where("tiles > 1")
+    )
     member = F.struct("node", "copies", "vector", (F.col("tile") > F.col("other")).alias("second"))
     return (
-        shared.join(points.select("node", "copies", "vector"), "node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy(*bucket, F.sort_array(F.array("tile", "other")).alias("tiles"))
+        join_lookup(entries(points), full, bucket, "left")
+        .fillna({"tiles": 1})
+        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+        .withColumn("size", F.count("*").over(Window.partitionBy("code", "table", "tile")))
+        .where("size > 1 OR tiles > 1")
+        .join(points.select("node", "scope", "copies", "vector"), "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("code", "table", "scope", F.sort_array(F.array("tile", "other")).alias("pair"))
         .agg(F.collect_list(member).alias("members"))
-        .selectExpr("table", "tiles[0] = tiles[1] AS is_one_tile", "members")
+        .selectExpr("table", "pair[0] = pair[1] AS is_one_tile", "members")
     )
 
 
 def _compare_tiles(
     tables: HashTables, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Work through many small buckets at once, as long as their vectors have one length."""
     for batch in batches:
-        for table, is_one_tile, members in zip(*batch.columns):
-            nodes, copies, vectors, second = members.values.flatten()
-            units = _units(vectors)
-            if is_one_tile.as_py():
-                left, right = np.nonzero(np.triu(units @ units.T >= threshold, 1))
-            else:
-                side = second.to_numpy(zero_copy_only=False)
-                rows, columns = np.nonzero(units[~side] @ units[side].T >= threshold)
-                left, right = np.flatnonzero(~side)[rows], np.flatnonzero(side)[columns]
-            if len(left):
-                left, right = _new_pairs(left, right, tables.buckets(units).T[: table.as_py()])
-            if len(left):
-                yield _summary(nodes.to_numpy(), copies.to_numpy(), left, right)
+        sizes = batch["members"].value_lengths().to_numpy()
+        lengths = pc.list_element(batch["members"], 0).field("vector").value_lengths().to_numpy()
+        for rows in _alike(lengths, sizes):
+            table, is_one_tile, members = batch.take(rows).columns
+            nodes, copies, vectors, second = members.flatten().flatten()
+            units, sides = _units(vectors), second.to_numpy(zero_copy_only=False)
+            pairs = _close_pairs(units, sizes[rows], sides, is_one_tile.to_pylist(), threshold)
+            if pairs.size:
+                linked = np.bincount(pairs.ravel(), minlength=len(units)) > 0
+                renumbered = (np.cumsum(linked) - 1)[pairs]
+                found_in = np.repeat(table.to_numpy(), sizes[rows])[linked]
+                pairs = _new_pairs(renumbered, tables.buckets(units[linked]), found_in)
+                yield _summary(nodes.to_numpy()[linked], copies.to_numpy()[linked], *pairs)
+
+
+def _alike(lengths: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows whose vectors have the same length, with about _VECTORS_AT_ONCE of them at a time."""
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        lots = np.cumsum(sizes[rows]) // _VECTORS_AT_ONCE
+        yield from np.split(rows, np.flatnonzero(np.diff(lots)) + 1)
+
+
+def _close_pairs(
+    units: np.ndarray, sizes: np.ndarray, sides: np.ndarray, single: list[bool], threshold: float
+) -> np.ndarray:
+    """Within each run of `sizes` vectors, the close pairs of a single tile or across two."""
+    pairs = []
+    for end, size, is_one_tile in zip(np.cumsum(sizes).tolist(), sizes.tolist(), single):
+        start = end - size
+        own, side = units[start:end], sides[start:end]
+        if is_one_tile:
+            left, right = np.nonzero(own @ own.T >= threshold)
+            left, right = left[left < right], right[left < right]
+        else:
+            rows, columns = np.nonzero(own[~side] @ own[side].T >= threshold)
+            left, right = np.flatnonzero(~side)[rows], np.flatnonzero(side)[columns]
+        if len(left):
+            pairs.append(start + np.array([left, right]))
+    return np.hstack([np.empty((2, 0), np.int64), *pairs])
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -192,14 +233,12 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _new_pairs(left: np.ndarray, right: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, ...]:
+def _new_pairs(pairs: np.ndarray, buckets: np.ndarray, found_in: np.ndarray) -> np.ndarray:
     """The pairs that share no bucket in an earlier table, so that each is counted once."""
-    for buckets in earlier:
-        apart = buckets[left] != buckets[right]
-        left, right = left[apart], right[apart]
-        if not len(left):
-            break
-    return left, right
+    for table, codes in enumerate(buckets.T[: found_in.max()]):
+        left, right = pairs
+        pairs = pairs.compress((codes[left] != codes[right]) | (found_in <= table)[left], axis=1)
+    return pairs
 
 
 def _summary(
