@@ -32,7 +32,7 @@ def land_in_order(
 ) -> Iterator[int]:
     """Land rows by ascending `order`, in waves of at most `max_rows`, yielding each one's number.
 
-    One job sorts the rows into files. These are then moved into the folder with ascending
+    One job sorts the rows into hidden files. These then appear in the folder with ascending
     modification times, so even a stream that takes a file at a time reads the rows in order.
     With `ties`, rows of equal `order` stay in one file, and the bound is met only roughly.
     """
@@ -42,7 +42,7 @@ def land_in_order(
     file_rows = max_rows // max_files
     # Ranges are cut from a sample. With some room to spare, few overflow into a second file.
     ranges = max(math.ceil(1.1 * rows.count() / file_rows), min_waves * _FILES_PER_WAVE)
-    waiting = files.new_location(folder.rpartition("/")[0], "waiting")
+    waiting = files.new_location(folder, "_waiting")
     (
         rows.repartitionByRange(ranges, order)
         .sortWithinPartitions(order)
@@ -51,12 +51,14 @@ def land_in_order(
     )
     # A file's name begins with the number of its range and ends with its own within that.
     names = files.names_in(spark, waiting)
+    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
     per_wave = max(1, min(max_files, math.ceil(len(names) / min_waves)))
     first_ms = time.time_ns() // 10**6 - len(names)
     for wave, start in enumerate(range(0, len(names), per_wave)):
         for place, name in enumerate(names[start : start + per_wave], start):
             files.release(spark, waiting, name, folder, first_ms + place)
         yield wave
+    files.discard(spark, waiting)
 
 
 def stream_backlog(rows: DataFrame, order: str, folder: str, max_rows: int) -> DataFrame:
