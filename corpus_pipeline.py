@@ -86,13 +86,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Stages ignore columns other than DOCUMENT_COLUMNS, never cut a text, and give no rows for none.
     """
-    rows, previous = read_documents(spark, sf_dir), None
+    rows, work, previous = read_documents(spark, sf_dir), scratch_folder(spark, "pipeline"), None
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        rows = save(stage(spark, rows, sf_dir), f"{folder}/rows")
+        location = files.new_location(work, name)
+        rows = save(stage(spark, rows, sf_dir), location)
         if previous:
             files.discard(spark, previous)
-        previous = folder
+        previous = location
     return rows
 
 
