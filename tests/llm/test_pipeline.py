@@ -34,9 +34,9 @@ def write_corpus(folder, rows, labels):
         "source": pa.nulls(len(rows), pa.string()),
         "n_chars": pa.nulls(len(rows), pa.int64()),
     }
-    judged = {"doc_id": pa.array(labels, "int64"), "toxic": pa.array(labels.values(), "int32")}
+    rated = {"doc_id": pa.array(labels, "int64"), "toxic": pa.array(labels.values(), "int32")}
     pq.write_table(pa.table(columns), folder / "documents.parquet")
-    pq.write_table(pa.table(judged), folder / "labels.parquet")
+    pq.write_table(pa.table(rated), folder / "labels.parquet")
     return str(folder)
 
 

@@ -14,7 +14,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, quality and toxic, for the documents that someone has judged."""
+    """doc_id, quality and toxic, for the documents that someone has rated."""
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 

@@ -122,8 +122,8 @@ def near_duplicate_vectors(
         .withColumn("root", F.coalesce("root", "node"))
     )
     named = with_totals(rooted, ["root"], "node", component_id=(F.min("first_id"), F.min))
-    verdicts = named.selectExpr("content", "copies - 1 + nvl(links, 0) AS n_links", "component_id")
-    linked = join_spread(usable.select("id", "content"), verdicts, ["content"], "id")
+    results = named.selectExpr("content", "copies - 1 + nvl(links, 0) AS n_links", "component_id")
+    linked = join_spread(usable.select("id", "content"), results, ["content"], "id")
     alone = rows.where("content IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
     return (
         linked.drop("content")

@@ -69,13 +69,13 @@ def mark_exact_copies(
         told_apart = prints.join(variants, ROW, "left").withColumn("content", content)
         groups = _grouped(materialize(told_apart, "contents"), "content")
 
-    verdicts = groups.select(
+    results = groups.select(
         ROW,
         F.col("keeper.id").alias("keep_id"),
         "group_size",
         (F.col(ROW) == F.col("keeper")).alias("kept"),
     )
-    return attach(docs, key, verdicts, once="kept")
+    return attach(docs, key, results, once="kept")
 
 
 def _chunks(texts: DataFrame, content: Column, size: int) -> DataFrame:

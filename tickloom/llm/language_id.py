@@ -154,7 +154,7 @@ def identify_languages(
     scripts of no learned language gets the commonest language and the score 0.
 
     A text that is null or has no letter, like any text if nothing was learned, is `und` with the
-    score 0. Each row is judged by itself, so ids may be null or repeated. Texts are never cut,
+    score 0. Each row is read by itself, so ids may be null or repeated. Texts are never cut,
     other columns pass through, and no rows give no rows.
     """
     shipped = ship(docs.sparkSession, model)
@@ -182,12 +182,12 @@ def keep_languages(
     shipped, is_wanted = ship(docs.sparkSession, model), unused_name(docs, "_is_wanted")
     accepted = set(model.languages if wanted is None else wanted)
 
-    def judge(texts: list[bytes]) -> list[tuple]:
+    def decide(texts: list[bytes]) -> list[tuple]:
         found = shipped.value.identify(texts, switch_penalty)
         return [(lang in accepted and score >= min_score,) for lang, score, _ in found]
 
-    judged = map_texts(docs, text_of(text_col), f"{is_wanted} boolean", judge)
-    return judged.where(is_wanted).drop(is_wanted)
+    decided = map_texts(docs, text_of(text_col), f"{is_wanted} boolean", decide)
+    return decided.where(is_wanted).drop(is_wanted)
 
 
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:

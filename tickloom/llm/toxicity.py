@@ -118,11 +118,11 @@ def drop_toxic(
     """The rows, unchanged, to which `score_toxicity` gives less than `threshold`."""
     shipped, is_clean = ship(docs.sparkSession, model), unused_name(docs, "_is_clean")
 
-    def judge(texts: list[bytes]) -> list[tuple]:
+    def decide(texts: list[bytes]) -> list[tuple]:
         return [(score < threshold,) for score, _ in shipped.value.score(texts, threshold)]
 
-    judged = map_texts(docs, text_of(text_col), f"{is_clean} boolean", judge)
-    return judged.where(is_clean).drop(is_clean)
+    decided = map_texts(docs, text_of(text_col), f"{is_clean} boolean", decide)
+    return decided.where(is_clean).drop(is_clean)
 
 
 class _Sentences:
