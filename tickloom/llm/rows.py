@@ -48,7 +48,8 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, once: str | None =
     """
     name = unused_name(rows, "_row")
     joined = (
-        rows.withColumn(name, key)
+        # With equal types the join needs no cast, and the window below can use its partitioning.
+        rows.withColumn(name, key.cast(results.schema[ROW].dataType))
         .drop(*results.drop(ROW).columns)
         .join(results.withColumnRenamed(ROW, name), name, "left")
     )
