@@ -23,6 +23,8 @@ from tickloom.llm.corpus import read_documents
 from tickloom.llm.token_counts import count_tokens
 
 WORDS = queries.tokenizer_path(queries.WORD_TOKENIZER)
+BYTES = queries.tokenizer_path("byte_bpe_50k.json")
+STRIP = {"type": "Strip", "strip_left": True, "strip_right": True}
 SCRAPS = st.one_of(
     st.sampled_from([" ", "\n", ".", "?!", "'s", "'", "<|endoftext|>", "\u0301", "the"]),
     st.text(st.characters(max_codepoint=0x530), max_size=4),
@@ -30,13 +32,13 @@ SCRAPS = st.one_of(
 )
 
 
-@pytest.fixture(scope="module")
-def encoders():
-    return BpeVocabulary(WORDS), Tokenizer.from_file(WORDS)
+@pytest.fixture(scope="module", params=[WORDS, BYTES], ids=["words", "bytes"])
+def encoders(request):
+    return BpeVocabulary(request.param), Tokenizer.from_file(request.param)
 
 
-def brute_force(rows):
-    library = Tokenizer.from_file(WORDS)
+def brute_force(rows, path=WORDS):
+    library = Tokenizer.from_file(path)
     for doc_id, text in rows:
         count = len(library.encode(text or "", add_special_tokens=False))
         yield doc_id, len((text or "").encode()), count, count > 2048
@@ -59,14 +61,20 @@ def test_any_texts_encode_as_in_the_library(encoders, texts):
 def test_every_character_encodes_as_in_the_library_wherever_it_stands(encoders):
     characters = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x10500))]
     assert_same_ids(encoders, [f"A{c}{c}e .{c}1{c}" for c in characters])
+    assert_same_ids(encoders, [f" {c} \n{c}\n" for c in characters if not c.isprintable()])
     assert_same_ids(encoders, [c * 41 for c in characters if c != c.lower()])
 
 
 def test_texts_may_be_divided_among_blocks(encoders, monkeypatch):
     monkeypatch.setattr(bpe, "_BLOCK_BYTES", 9)
     assert_same_ids(encoders, [text or "" for text in ODD_TEXTS])
-    found = encoders[0].encode([b"a b. c\nd e.f g! h", b"i j? k"])
-    assert found.sentence_ends.tolist() == [3, 4, 10, 14]
+
+
+@pytest.mark.parametrize("path, ends", [(WORDS, [3, 4, 10, 14]), (BYTES, [3, 4, 11, 15])])
+def test_sentences_end_at_marks_and_line_feeds(monkeypatch, path, ends):
+    monkeypatch.setattr(bpe, "_BLOCK_BYTES", 9)
+    found = BpeVocabulary(path).encode([b"a b. c\nd e.f g! h", b"i j? k"])
+    assert found.sentence_ends.tolist() == ends
 
 
 def test_a_vocabulary_entry_that_merges_otherwise_is_no_whole_token(tmp_path):
@@ -79,18 +87,25 @@ def test_a_vocabulary_entry_that_merges_otherwise_is_no_whole_token(tmp_path):
     assert_same_ids((vocabulary, Tokenizer.from_file(str(path))), ["abc bc abd"])
 
 
-def test_a_tokenizer_of_another_kind_is_refused():
+@pytest.mark.parametrize(
+    "change",
+    [{"pre_tokenizer": None}, {"pre_tokenizer": {"type": "Whitespace"}}, {"normalizer": STRIP}],
+)
+def test_a_tokenizer_of_another_kind_is_refused(tmp_path, change):
+    settings = json.loads(Path(BYTES).read_text("utf-8")) | change
+    (path := tmp_path / "changed.json").write_text(json.dumps(settings))
     with pytest.raises(ValueError, match="space-separated"):
-        BpeVocabulary(queries.tokenizer_path("byte_bpe_50k.json"))
+        BpeVocabulary(str(path))
 
 
-def test_odd_rows_count_as_in_the_library(spark):
+@pytest.mark.parametrize("path", [WORDS, BYTES], ids=["words", "bytes"])
+def test_odd_rows_count_as_in_the_library(spark, path):
     rows = [*enumerate(ODD_TEXTS), (None, "a " * 2048), (1, "a " * 2049), (1, "a " * 2049)]
     rows.append((99, prose(1, 2500) * 10))
-    found = count_tokens(with_clashing_columns(documents(spark, rows), "n_tokens"), WORDS).collect()
+    found = count_tokens(with_clashing_columns(documents(spark, rows), "n_tokens"), path).collect()
     assert keeps_clashing_columns(found)
     counts = [(row.doc_id, row.n_bytes, row.n_tokens, row.over_limit) for row in found]
-    assert in_order(counts) == in_order(brute_force(rows))
+    assert in_order(counts) == in_order(brute_force(rows, path))
 
 
 def test_no_documents_give_no_rows(spark):

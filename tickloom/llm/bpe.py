@@ -1,4 +1,4 @@
-"""A word-level BPE file of the tokenizers library, prepared to encode many texts at once."""
+"""A BPE file of the tokenizers library, prepared to encode many texts at once."""
 
 import json
 import re
@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickloom.llm.merges import LONGEST_WORD, MergeRules, in_a_row
-from tickloom.llm.pre_tokens import WHITE_SPACE, WORD_PATTERN, PreTokens, WordSplitter
+from tickloom.llm.pre_tokens import WORD_PATTERN, PreTokens, SpacedSplitter, WordSplitter
 from tickloom.llm.words import binary_array, members_of
 
 _WORD_SPLIT = {
@@ -29,7 +29,6 @@ _WORDWISE_NORMALISERS = (
 )
 # Bytes that the byte-level alphabet spells as themselves. The others follow on from U+0100.
 _PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-_SPACE = re.compile(b"[%s]" % WHITE_SPACE)
 _BLOCK_BYTES = 3 * 2**20
 
 
@@ -44,6 +43,8 @@ class Encoded(NamedTuple):
 class BpeVocabulary:
     """Gives the ids of the tokenizers library, without added begin or end tokens.
 
+    The file may be word-level, which drops white space, or byte-level, which keeps it.
+
     `whole_tokens` maps each pre-token that encodes as a single token to its id. Being in the
     vocabulary doesn't prove that, as other merges may take a string's characters first, so every
     entry is encoded alone once, here. Only other pre-tokens are merged later, each distinct one of
@@ -53,14 +54,17 @@ class BpeVocabulary:
     def __init__(self, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)
         settings = json.loads(tokenizer.to_str())
-        if not _is_word_level(settings):
+        if not (_merges_bytes(settings) and (_is_word_level(settings) or _keeps_spaces(settings))):
             raise ValueError(f"{path} isn't a byte-level BPE of space-separated words")
         self._normaliser, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._model = tokenizer.model
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._splitter = WordSplitter(self._normalise, self._added)
+        if _keeps_spaces(settings):
+            self._splitter = SpacedSplitter()
+        else:
+            self._splitter = WordSplitter(self._normalise, self._added)
 
         vocab, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
         stand_ins = map(chr, count(0x100))
@@ -81,7 +85,7 @@ class BpeVocabulary:
     def count(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's number of tokens."""
         totals = np.zeros(len(texts), np.int64)
-        for owners, parts in _blocks(texts):
+        for owners, parts in _blocks(texts, self._splitter.boundary):
             pre_tokens = self._splitter.split(parts)
             _, bounds = self._encode_distinct(pre_tokens)
             reached = np.append(0, np.cumsum(np.diff(bounds)[pre_tokens.numbers]))
@@ -91,7 +95,7 @@ class BpeVocabulary:
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """The ids of one or more texts."""
         ids, sentence_ends, totals = [], [], np.zeros(len(texts), np.int64)
-        for owners, parts in _blocks(texts):
+        for owners, parts in _blocks(texts, self._splitter.boundary):
             pre_tokens = self._splitter.split(parts)
             distinct_ids, bounds = self._encode_distinct(pre_tokens)
             places, sizes = members_of(bounds, pre_tokens.numbers)
@@ -135,12 +139,14 @@ class BpeVocabulary:
         return text if self._normaliser is None else self._normaliser.normalize_str(text)
 
 
-def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+def _blocks(
+    texts: Sequence[bytes], boundary: re.Pattern
+) -> Iterator[tuple[list[int], list[bytes]]]:
     """A bounded block of texts at a time, with their numbers. Long ones are divided at spaces."""
     owners, parts, room = [], [], _BLOCK_BYTES
     for number, text in enumerate(texts):
         start = 0
-        while space := _SPACE.search(text, start + max(room, 0)):
+        while space := boundary.search(text, start + max(room, 0)):
             yield [*owners, number], [*parts, text[start : space.end()]]
             owners, parts, room, start = [], [], _BLOCK_BYTES, space.end()
         owners.append(number)
@@ -149,20 +155,40 @@ def _blocks(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     yield owners, parts
 
 
-def _is_word_level(settings: dict) -> bool:
-    """Whether a text's ids are those of its space-separated words, merged from their bytes."""
+def _merges_bytes(settings: dict) -> bool:
+    """Whether pre-tokens are plainly merged from their bytes, and added tokens keep to a word."""
     splitters, added = _steps(settings["pre_tokenizer"], "pretokenizers"), settings["added_tokens"]
-    spells_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+    spells_bytes = {"type": "ByteLevel", "add_prefix_space": False}
     model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    token_options = ("normalized", "single_word", "lstrip", "rstrip")
+    token_options = ("single_word", "lstrip", "rstrip")
     return (
         settings["model"]["type"] == "BPE"
         and not any(settings["model"][option] for option in model_options)
-        and splitters[:-1] == [_WORD_SPLIT]
-        and spells_bytes.items() <= splitters[-1].items()
-        and all(s in _WORDWISE_NORMALISERS for s in _steps(settings["normalizer"], "normalizers"))
+        and any(spells_bytes.items() <= last.items() for last in splitters[-1:])
         and not any(token[option] for token in added for option in token_options)
-        and not any(_SPACE.search(token["content"].encode()) for token in added)
+        and not any(WordSplitter.boundary.search(token["content"].encode()) for token in added)
+    )
+
+
+def _is_word_level(settings: dict) -> bool:
+    """Whether a text's ids are those of its space-separated words."""
+    *splitters, spelling = _steps(settings["pre_tokenizer"], "pretokenizers")
+    return (
+        splitters == [_WORD_SPLIT]
+        and not spelling["use_regex"]
+        and all(s in _WORDWISE_NORMALISERS for s in _steps(settings["normalizer"], "normalizers"))
+        and not any(token["normalized"] for token in settings["added_tokens"])
+    )
+
+
+def _keeps_spaces(settings: dict) -> bool:
+    """Whether a text is split as it is, by the library's own byte-level pattern."""
+    *splitters, spelling = _steps(settings["pre_tokenizer"], "pretokenizers")
+    return (
+        not splitters
+        and spelling["use_regex"]
+        and settings["normalizer"] is None
+        and len({token["normalized"] for token in settings["added_tokens"]}) <= 1
     )
 
 

@@ -1,11 +1,13 @@
-"""Normalising and splitting many texts at once, as a word-level tokenizer does."""
+"""Normalising and splitting many texts at once, as BPE tokenizers do before they merge."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickloom.llm.words import SENTENCE_ENDS, binary_array, members_of
 
@@ -39,9 +41,11 @@ class WordSplitter:
 
     That is exact for a character that becomes a single one of its kind, never combines, can't begin
     a contraction or an added token, and is old enough for all versions of Unicode to agree on it.
-    A word with any other character is passed on raw.
+    A word with any other character is passed on raw. A text may be divided after any `boundary`.
     """
 
+    boundary = re.compile(b"[%s]" % WHITE_SPACE)
+
     def __init__(self, normalise: Callable[[str], str], added_tokens: Iterable[str]) -> None:
         kinds = np.full(2**16, _INTRICATE, np.uint8)
         for code in range(2**16):
@@ -102,3 +106,37 @@ class WordSplitter:
         bounds = np.append(0, np.cumsum(np.add.reduceat(widths, edges[:-1], dtype=np.int64)))
         intricate = np.flatnonzero(self._kinds[codes] == _INTRICATE)
         return data, bounds, np.searchsorted(edges, intricate, "right") - 1
+
+
+class SpacedSplitter:
+    """Splits for byte-level tokenizers, whose pre-tokens keep the white space before them.
+
+    No pre-token reaches from a visible character into white space, so texts are cut there. A plain
+    word is then one pre-token, and any other is passed on raw. A text may be divided after any
+    `boundary`.
+    """
+
+    boundary = re.compile(rb"[!-~](?=[ \n])")
+    _word = re.compile(r".+?(?:(?<=\S)(?=[ \n])|\Z)", re.DOTALL)
+
+    def split(self, texts: Iterable[bytes]) -> PreTokens:
+        """The pre-tokens of texts in UTF-8."""
+        found = [self._word.findall(text.decode(errors="replace")) for text in texts]
+        words = pa.array(found, pa.large_list(pa.large_string()))
+        encoded = words.flatten().dictionary_encode()
+        numbers, (_, offsets, spelled) = encoded.indices.to_numpy(), encoded.dictionary.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(encoded.dictionary) + 1)
+
+        def matches(pattern: str) -> np.ndarray:
+            return np.array(pc.match_substring_regex(encoded.dictionary, pattern), bool)
+
+        ends_sentence = matches(f"[{SENTENCE_ENDS}]$")[numbers]
+        ends_sentence[:-1] |= matches(r"^ *\n")[numbers[1:]]
+        return PreTokens(
+            numbers,
+            words.offsets.to_numpy()[1:],
+            np.flatnonzero(ends_sentence) + 1,
+            np.frombuffer(spelled or b"", np.uint8, bounds[-1]),
+            bounds,
+            np.flatnonzero(~matches("^ ?([A-Za-z]+|[0-9]+)$")),
+        )

@@ -11,10 +11,10 @@ from tickloom.llm.workers import map_texts, ship
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, limit: int = 2048, *, text_col: str = "text"
 ) -> DataFrame:
-    """Add n_bytes, n_tokens and over_limit, for a word-level BPE file of the tokenizers library.
+    """Add n_bytes, n_tokens and over_limit, for a word- or byte-level BPE tokenizer file.
 
-    Counts are the library's, without begin or end tokens, truncation or padding. The whole
-    tokens are proved once, before any task starts, and travel with the vocabulary.
+    Counts are the tokenizers library's, without begin or end tokens, truncation or padding. The
+    whole tokens are proved once, before any task starts, and travel with the vocabulary.
 
     A null text is empty and has no tokens. Each row is counted by itself, so ids may be null or
     repeated. Texts are never cut, other columns pass through, and no rows give no rows.
