@@ -35,14 +35,15 @@ def brute_force(rows):
     return list(zip(ids, linked.sum(axis=1) - 1, roots, ids == roots))
 
 
+@pytest.mark.parametrize("strangers", [0.1, 1024])
 @pytest.mark.parametrize("group_size", [10, 10**4, 10**7])
-def test_recall_at_the_threshold_holds_at_any_size(group_size):
+def test_recall_at_the_threshold_holds_at_any_size(group_size, strangers):
     random = np.random.default_rng(0)
     vectors = unit(random.standard_normal((1500, 64)))
-    tables = HashTables(0.93, 0.99, group_size, seed=1)
+    tables = HashTables(0.93, 0.99, group_size, strangers, seed=1)
     buckets = tables.buckets(vectors)
     assert (buckets == tables.buckets(turned(vectors, 0.93, random))).any(axis=1).mean() >= 0.97
-    assert (buckets[1:] == buckets[:-1]).mean() <= 1 / group_size + 1e-5
+    assert (buckets[1:] == buckets[:-1]).mean() <= 10 * strangers / group_size + 1e-5
     assert (tables.buckets(vectors[:1]) == buckets[:1]).all()
 
 
@@ -62,6 +63,14 @@ def test_clusters_chains_and_copies_equal_brute_force(spark, tile_size):
     assert tuples(found) == brute_force(rows)
 
 
+def test_a_crowd_of_near_copies_counts_each_link_once(spark):
+    random = np.random.default_rng(2)
+    crowd = turned(np.tile(unit(random.standard_normal(24)), (3000, 1)), 0.9999, random)
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(crowd.tolist())]
+    found = near_duplicate_vectors(embeddings(spark, rows), recall=0.99999)
+    assert tuples(found) == [(vec_id, 2999, 0, vec_id == 0) for vec_id in range(3000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(unusable * 2, 100)]

@@ -4,6 +4,9 @@ Unit vectors with cosine c lie sqrt(2 - 2c) apart. Each of several tables bucket
 quantised Gaussian projections, and only vectors that share a bucket are compared. Equal vectors
 are folded into one first, and a full bucket is cut into tiles that different tasks compare. Tasks
 report counts and one link per vector, never the pairs.
+
+Shuffling a vector costs as much as a thousand cosines in a matrix product. Buckets are therefore
+as coarse as a tile allows, since coarse ones reach the same recall with far fewer tables.
 """
 
 import math
@@ -13,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import component_roots, local_roots
@@ -23,24 +26,28 @@ from tickloom.operators.lookup import join_lookup
 from tickloom.sources.scratch import materialize
 
 _WIDTH_IN_RADII = 4
-_STRANGERS_PER_BUCKET = 0.1
 _GRID = 2.0**18
 _VECTORS_AT_ONCE = 1024
-_SAMPLES_PER_TILE = 16
+_PAIRS_AT_ONCE = 2**18
+_STRIP_HEIGHT = 128
+_SAMPLES_PER_TILE = 64
 
 
 class HashTables:
     """Enough tables to find a pair at the threshold with probability `recall`.
 
-    A larger group gets more projections per table, so that unrelated vectors stay apart, and
-    more tables to make up for that. Closer pairs are found with a higher probability.
+    A larger group gets more projections per table, so that a vector meets at most `strangers`
+    unrelated ones in an average bucket, and more tables to make up for that. Closer pairs are
+    found with a higher probability.
     """
 
-    def __init__(self, threshold: float, recall: float, group_size: int, seed: int) -> None:
+    def __init__(
+        self, threshold: float, recall: float, group_size: int, strangers: float, seed: int
+    ) -> None:
         radius = max(math.sqrt(2 - 2 * threshold), 0.01)
         self.width, self.seed = _WIDTH_IN_RADII * radius, seed
         near, far = self._same_slot(radius), self._same_slot(math.sqrt(2))
-        self.depth = math.ceil(math.log(_STRANGERS_PER_BUCKET / group_size, far))
+        self.depth = max(1, math.ceil(math.log(strangers / group_size, far)))
         self.count = math.ceil(math.log1p(-recall) / math.log1p(-(near**self.depth)))
         self._drawn: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -74,7 +81,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
     recall: float = 0.99,
-    tile_size: int = 512,
+    tile_size: int = 2048,
     seed: int = 42,
     *,
     id_col: str = "vec_id",
@@ -110,7 +117,7 @@ def near_duplicate_vectors(
     points = materialize(folded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     largest = points.groupBy("scope").count().agg(F.max("count")).first()[0]
-    tables = HashTables(threshold, recall, largest or 1, seed)
+    tables = HashTables(threshold, recall, largest or 1, tile_size / 2, seed)
     compared = _tile_pairs(points, tables, tile_size).mapInArrow(
         partial(_compare_tiles, tables, threshold), "node long, neighbour long, links long"
     )
@@ -142,7 +149,6 @@ def _tile_pairs(points: DataFrame, tables: HashTables, tile_size: int) -> DataFr
     """A row with the members of each pair of tiles of a bucket, a tile with itself included.
 
     A sample tells which buckets need several tiles, which affects only the balance of the work.
-    Most vectors are alone in most of their buckets, so vectors are fetched only for the rest.
     """
 
     @F.arrow_udf("array<long>")
@@ -154,8 +160,8 @@ def _tile_pairs(points: DataFrame, tables: HashTables, tile_size: int) -> DataFr
         return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * tables.count, codes.ravel())
 
     def entries(rows: DataFrame) -> DataFrame:
-        listed = rows.select("node", "scope", F.posexplode(buckets("vector")))
-        return listed.selectExpr("node", "pos AS table", "xxhash64(scope, col) AS code")
+        listed = rows.select("*", F.posexplode(buckets("vector")).alias("table", "code"))
+        return listed.withColumn("code", F.xxhash64("scope", "code"))
 
     bucket, every = ["table", "code"], max(1, tile_size // _SAMPLES_PER_TILE)
     full = (
@@ -169,12 +175,10 @@ def _tile_pairs(points: DataFrame, tables: HashTables, tile_size: int) -> DataFr
         join_lookup(entries(points), full, bucket, "left")
         .fillna({"tiles": 1})
         .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-        .withColumn("size", F.count("*").over(Window.partitionBy("code", "table", "tile")))
-        .where("size > 1 OR tiles > 1")
-        .join(points.select("node", "scope", "copies", "vector"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .groupBy("code", "table", "scope", F.sort_array(F.array("tile", "other")).alias("pair"))
         .agg(F.collect_list(member).alias("members"))
+        .where(F.size("members") > 1)
         .selectExpr("table", "pair[0] = pair[1] AS is_one_tile", "members")
     )
 
@@ -190,8 +194,8 @@ def _compare_tiles(
             table, is_one_tile, members = batch.take(rows).columns
             nodes, copies, vectors, second = members.flatten().flatten()
             units, sides = _units(vectors), second.to_numpy(zero_copy_only=False)
-            pairs = _close_pairs(units, sizes[rows], sides, is_one_tile.to_pylist(), threshold)
-            if pairs.size:
+            strips = _close_pairs(units, sizes[rows], sides, is_one_tile.to_pylist(), threshold)
+            for pairs in _in_lots(strips):
                 linked = np.bincount(pairs.ravel(), minlength=len(units)) > 0
                 renumbered = (np.cumsum(linked) - 1)[pairs]
                 found_in = np.repeat(table.to_numpy(), sizes[rows])[linked]
@@ -209,21 +213,36 @@ def _alike(lengths: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
 
 def _close_pairs(
     units: np.ndarray, sizes: np.ndarray, sides: np.ndarray, single: list[bool], threshold: float
-) -> np.ndarray:
-    """Within each run of `sizes` vectors, the close pairs of a single tile or across two."""
-    pairs = []
-    for end, size, is_one_tile in zip(np.cumsum(sizes).tolist(), sizes.tolist(), single):
-        start = end - size
-        own, side = units[start:end], sides[start:end]
-        if is_one_tile:
-            left, right = np.nonzero(own @ own.T >= threshold)
-            left, right = left[left < right], right[left < right]
-        else:
-            rows, columns = np.nonzero(own[~side] @ own[side].T >= threshold)
-            left, right = np.flatnonzero(~side)[rows], np.flatnonzero(side)[columns]
-        if len(left):
-            pairs.append(start + np.array([left, right]))
-    return np.hstack([np.empty((2, 0), np.int64), *pairs])
+) -> Iterator[np.ndarray]:
+    """Within each run of `sizes` vectors, the close pairs of a single tile or across two.
+
+    They come a strip of the matrix at a time, so that a tile full of near copies fits in memory.
+    """
+    for members, is_one_tile in zip(np.split(np.arange(len(units)), np.cumsum(sizes)), single):
+        rows = members[~sides[members]]
+        columns = rows if is_one_tile else members[sides[members]]
+        others = units[columns]
+        for top in range(0, len(rows), _STRIP_HEIGHT):
+            first = top if is_one_tile else 0
+            is_close = units[rows[top : top + _STRIP_HEIGHT]] @ others[first:].T >= threshold
+            left, right = np.divmod(np.flatnonzero(is_close), is_close.shape[1])
+            if is_one_tile:
+                left, right = left[left < right], right[left < right]
+            if len(left):
+                yield np.array([rows[top + left], columns[first + right]])
+
+
+def _in_lots(strips: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same pairs, about _PAIRS_AT_ONCE at a time."""
+    lot, size = [], 0
+    for pairs in strips:
+        lot.append(pairs)
+        size += pairs.shape[1]
+        if size >= _PAIRS_AT_ONCE:
+            yield np.hstack(lot)
+            lot, size = [], 0
+    if lot:
+        yield np.hstack(lot)
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
