@@ -30,6 +30,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING = "row _row _salt _computed _lines _dropped _kept _is_clean _is_wanted _slice id version"
 CLASHING += " key part node root offset size chunk position fingerprint content vector scope a.b"
+CLASHING += " _place _tied number all"
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

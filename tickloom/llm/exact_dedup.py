@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import let
-from tickloom.llm.rows import ROW, attach, lower_ascii, row_key, text_of
+from tickloom.llm.rows import ROW, attach, flag_one_each, lower_ascii, row_key, text_of, unused_name
 from tickloom.llm.skew import with_totals
 from tickloom.llm.workers import map_texts
 from tickloom.sources.scratch import materialize
@@ -51,7 +51,7 @@ def mark_exact_copies(
     key = row_key(id_col, text_col)
     texts = docs.select(key.alias(ROW), text_of(text_col).alias("text"))
     is_long = F.octet_length("text") > chunk_bytes
-    shared_out = chunks_of(texts.where(is_long)).repartition(ROW, "offset")
+    shared_out = chunks_of(texts.where(is_long)).hint("rebalance", ROW, "offset")
     chunks = chunks_of(texts.where(~is_long)).unionByName(shared_out)
     prints = materialize(_fingerprints(chunks, chunk_bytes, moduli), "fingerprints")
     groups = materialize(_grouped(prints, "fingerprint"), "groups")
@@ -69,13 +69,14 @@ def mark_exact_copies(
         told_apart = prints.join(variants, ROW, "left").withColumn("content", content)
         groups = _grouped(materialize(told_apart, "contents"), "content")
 
-    results = groups.select(
-        ROW,
-        F.col("keeper.id").alias("keep_id"),
-        "group_size",
-        (F.col(ROW) == F.col("keeper")).alias("kept"),
-    )
-    return attach(docs, key, results, once="kept")
+    kept = F.col(ROW) == F.col("keeper")
+    results = [ROW, F.col("keeper.id").alias("keep_id"), "group_size", kept.alias("kept")]
+    is_tied, tied = kept & (F.col("copies") > 1), unused_name(docs, "_tied")
+    if prints.where("copies > 1").isEmpty():
+        return attach(docs, key, groups.select(*results))
+    marked = attach(docs, key, groups.select(*results, is_tied.alias(tied)))
+    untied = flag_one_each(marked.where(tied), key, "kept")
+    return marked.where(~F.col(tied)).union(untied).drop(tied)
 
 
 def _chunks(texts: DataFrame, content: Column, size: int) -> DataFrame:

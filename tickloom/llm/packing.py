@@ -3,7 +3,8 @@
 The token stream may be cut where a document or a sentence ends. Among all ways to cut it into
 windows, the one with the least padding plus penalties for truncated documents is chosen. The
 corpus is first divided into shards of consecutive documents, which tasks pack independently.
-That costs at most one partly filled sequence per shard, and moves each text once.
+That costs at most one partly filled sequence per shard, and moves each text once. A row that is
+repeated more often than a shard holds is folded into one, and unfolded by several tasks.
 """
 
 from collections import deque
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.bpe import BpeVocabulary
 from tickloom.llm.rows import ROW, row_key, text_of
 from tickloom.llm.workers import ship
+from tickloom.operators.lookup import broadcast_if_bounded
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.sources.scratch import materialize
 
@@ -28,6 +30,7 @@ PIECES = (
     " offset long"
 )
 
+_ORDER = ("id", "version", "first_copy")
 _RUN_BYTES = 2**23
 _ROW_BYTES = 16
 _SEQUENCES_PER_SHARD = 2**32
@@ -80,15 +83,17 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
         for shard, members in groupby(rows, itemgetter(0)):
-            yield from packer.value.pack(shard, map(itemgetter(1, 2), members))
+            unfolded = ((doc, text) for _, doc, text, copies in members for _ in range(copies))
+            yield from packer.value.pack(shard, unfolded)
 
     keyed = docs.select(row_key(id_col, text_col).alias(ROW), text_of(text_col).alias("text"))
     texts = keyed.select(f"{ROW}.*", F.col("text").cast("binary"))
-    shards = _shards(texts, shard_bytes)
+    lots, shard_bytes = _lots(texts, shard_bytes)
+    shards = _shards(lots, shard_bytes)
     return (
-        shards.shuffle(shards.assign(texts))
-        .sortWithinPartitions("id", "version")
-        .select(SLICE, F.col("id").cast("long"), "text")
+        shards.shuffle(shards.assign(_folded(texts, lots)))
+        .sortWithinPartitions(*_ORDER)
+        .select(SLICE, F.col("id").cast("long"), "text", "copies")
         .mapInArrow(pack, PIECES)
         .withColumnRenamed("doc_id", id_col)
     )
@@ -134,22 +139,40 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], window: int) ->
     return [places[index] for index in reversed(path)]
 
 
-def _shards(texts: DataFrame, shard_bytes: int) -> Slices:
-    """Cut the order into shards of about equal bytes, using a sample drawn by hash and size."""
-    size = (F.length("text") + 1).cast("long").alias("size")
-    sizes = materialize(texts.select("id", "version", size), "sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
+def _lots(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's copies in lots that fit a shard, and the size of a shard in this corpus."""
+    sized = texts.select("id", "version", (F.length("text") + 1).cast("long").alias("size"))
+    sizes = materialize(sized.groupBy(*sized.columns).count(), "sizes")
+    total = sizes.agg(F.sum(F.col("size") * F.col("count"))).first()[0] or 0
     shard_bytes = max(shard_bytes, total // _MAX_SHARDS)
+    per_lot = f"greatest(1, {shard_bytes} div size)"
+    lots = (
+        sizes.selectExpr("*", f"explode(sequence(0, count - 1, {per_lot})) AS first_copy")
+        .selectExpr("*", f"least({per_lot}, count - first_copy) AS copies")
+        .selectExpr(*_ORDER, "copies", "size * copies AS size", "copies < count AS is_divided")
+    )
+    return lots, shard_bytes
+
+
+def _folded(texts: DataFrame, lots: DataFrame) -> DataFrame:
+    """Add first_copy and copies. A row whose copies fill several lots comes once for each lot."""
+    key, single = ["id", "version"], texts.selectExpr("*", "0L AS first_copy", "1L AS copies")
+    divided = lots.where("is_divided").select(*_ORDER, "copies")
+    if not (count := divided.count()):
+        return single
+    divided = broadcast_if_bounded(divided.withColumn(ROW, F.struct(*key)).drop(*key), count)
+    is_same = F.struct(*key) == F.col(ROW)
+    folded = texts.join(divided, is_same, "left_semi").distinct().join(divided, is_same).drop(ROW)
+    return single.join(divided, is_same, "left_anti").unionByName(folded)
+
+
+def _shards(lots: DataFrame, shard_bytes: int) -> Slices:
+    """Cut the order into shards of about equal bytes, using a sample drawn by hash and size."""
     step = max(1, shard_bytes // _SAMPLES_PER_SHARD)
+    sample = lots.where(F.pmod(F.xxhash64("id", "version"), F.lit(step)) < F.col("size"))
     stands_for = F.greatest("size", F.lit(step))
-    sample = (
-        sizes.where(F.pmod(F.xxhash64("id", "version"), F.lit(step)) < F.col("size"))
-        .groupBy("id", "version")
-        .agg(F.sum(stands_for).alias("size"))
-    )
-    reached = F.sum("size").over(Window.orderBy("id", "version"))
-    crosses = reached % shard_bytes < F.col("size")
-    return Slices.at(sample.withColumn("crosses", crosses).where("crosses").select("id", "version"))
+    crosses = F.sum(stands_for).over(Window.orderBy(*_ORDER)) % shard_bytes < stands_for
+    return Slices.at(sample.withColumn("crosses", crosses).where("crosses").select(*_ORDER))
 
 
 @dataclass(frozen=True)

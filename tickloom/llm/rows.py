@@ -9,6 +9,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.sources.scratch import materialize
+
 ROW = "row"
 
 
@@ -41,19 +43,46 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame, once: str | None = None) -> DataFrame:
+def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Give each row the columns of the result whose ROW equals its key, or else nulls.
 
-    The boolean result named by `once` stays true in only one of the rows that share a key.
+    The key is wrapped, so that no neighbouring step shares the join's partitioning. Adaptive
+    execution can then share out a row that is repeated very often.
     """
     name = unused_name(rows, "_row")
-    joined = (
-        # With equal types the join needs no cast, and the window below can use its partitioning.
-        rows.withColumn(name, key.cast(results.schema[ROW].dataType))
+    wrapped = results.withColumn(name, F.struct(ROW)).drop(ROW)
+    return (
+        rows.withColumn(name, F.struct(key.alias(ROW)))
         .drop(*results.drop(ROW).columns)
-        .join(results.withColumnRenamed(ROW, name), name, "left")
+        .join(wrapped, name, "left")
+        .drop(name)
+    )
+
+
+def one_row_each(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each ROW of `wanted`, one of the rows with that key. Repeats go before the shuffle."""
+    name, place = unused_name(rows, "_row"), unused_name(rows, "_place")
+    return (
+        # With equal types the join needs no cast, and can use the window's partitioning.
+        rows.withColumn(name, key.cast(wanted.schema[ROW].dataType))
+        .withColumn(place, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+        .where(F.col(place) == 1)
+        .join(wanted.select(F.col(ROW).alias(name)).distinct(), name)
+        .drop(name, place)
+    )
+
+
+def flag_one_each(rows: DataFrame, key: Column, flag: str) -> DataFrame:
+    """Make `flag` true in exactly one of the rows that share a key, without gathering them.
+
+    The rows are numbered and saved first, so that a retried task sees the same numbers.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(rows.select(key.alias(ROW), number, F.struct("*").alias("all")), "ties")
+    firsts = numbered.groupBy(ROW).agg(F.min("number").alias("number"))
+    return (
+        numbered.drop(ROW)
+        .join(firsts, "number", "left")
+        .select(F.col("all").withField(flag, F.isnotnull(ROW)).alias("all"))
+        .select("all.*")
     )
-    if once:
-        is_first = F.row_number().over(Window.partitionBy(name).orderBy(name)) == 1
-        joined = joined.withColumn(once, F.col(once) & is_first)
-    return joined.drop(name)

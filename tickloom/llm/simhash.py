@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import LINKS, as_stars, component_roots
-from tickloom.llm.rows import ROW, attach, row_key, text_of, unused_name
+from tickloom.llm.rows import ROW, one_row_each, row_key, text_of
 from tickloom.llm.skew import join_spread, with_totals
 from tickloom.llm.workers import map_texts
 from tickloom.sources.scratch import materialize
@@ -70,9 +70,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with the smallest id, of each of the `near_duplicate_groups`."""
     members = _members(docs, shingle_words, radius, tile_size, id_col, text_col)
-    kept = unused_name(docs, "_kept")
-    firsts = members.select(f"first.{ROW}", F.lit(True).alias(kept)).distinct()
-    return attach(docs, row_key(id_col, text_col), firsts, once=kept).where(kept).drop(kept)
+    return one_row_each(docs, row_key(id_col, text_col), members.select(f"first.{ROW}"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
