@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import tuples
 from tests.llm.samples import (
@@ -19,6 +20,7 @@ from tests.llm.samples import (
 from tickloom.llm import queries
 from tickloom.llm.corpus import read_labels
 from tickloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tickloom.session import changed_setting
 
 INSULTS = ["grumwald", "grumwix", "snarfle"]
 
@@ -80,9 +82,42 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert scored(spark, model, None)[0].score == pytest.approx(model.leak, rel=0.01)
 
 
-def test_training_keeps_to_its_bounds(examples, model):
+def test_training_keeps_to_its_bounds(spark, examples, model):
     assert len(train_toxicity(*examples, max_cues=5).cues) == 5
-    assert 0 < len(train_toxicity(*examples, max_examples=200, max_hits=100).cues) < len(model.cues)
+    docs, labels = examples
+    sample = spark.range(400).orderBy(F.xxhash64("id")).limit(200).toDF("doc_id")
+    expected = train_toxicity(docs, labels.join(sample, "doc_id"))
+    bounded = train_toxicity(*examples, max_examples=200, max_hits=100)
+    assert bounded.cues.tolist() == expected.cues.tolist() != model.cues.tolist()
+    assert len(bounded.cues) > 0 and bounded.weights == pytest.approx(expected.weights, abs=1e-6)
+
+
+def test_a_repetitive_example_costs_the_model_no_insult(spark, examples):
+    docs, labels = examples
+    # A rant made up for the test, in which the most telling cues occur millions of times.
+    rant = documents(spark, [(400, "grumwald " * 300_000)])
+    model = train_toxicity(
+        docs.select(*rant.columns).union(rant), labels.union(labels_of(spark, [(400, 1)]))
+    )
+    found = scored(spark, model, *(f"Ba {insult} ko." for insult in INSULTS), "Mi wrestling tu.")
+    assert [row.score >= 0.5 for row in found] == [True, True, True, False]
+
+
+def test_hits_too_many_to_collect_give_the_same_model(spark, examples, model, monkeypatch):
+    frame, collected = type(spark.range(0)), set()
+    to_arrow = frame.toArrow
+
+    def recorded_to_arrow(rows):
+        collected.update(rows.columns)
+        return to_arrow(rows)
+
+    monkeypatch.setattr(frame, "toArrow", recorded_to_arrow)
+    with changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        spread = train_toxicity(*examples, max_hits=100)
+    assert spread.cues.tolist() == model.cues.tolist()
+    assert spread.weights == pytest.approx(model.weights, abs=1e-6)
+    assert spread.leak == pytest.approx(model.leak)
+    assert collected == {"cue", "weight"}
 
 
 def test_without_documents_nothing_is_learned_or_scored(spark):

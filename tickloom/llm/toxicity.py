@@ -7,7 +7,8 @@ never makes a text toxic. Spark counts and selects the cues, and their weights a
 the document labels through the noisy-or.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.rows import text_of, unused_name
 from tickloom.llm.words import SENTENCE_ENDS, Words, case_folding, members_of
 from tickloom.llm.workers import map_texts, portions, ship
+from tickloom.operators.placement import cached
 from tickloom.sources.scratch import materialize
 
 GRAM_ORDERS = (4, 5)
@@ -69,9 +71,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from the documents whose id has a label of 0 or 1.
 
-    At most `max_examples` labelled ids are used, chosen by hash. Of the `max_cues` most telling
-    cues, as many are taken as occur `max_hits` times in all. Only those occurrences, and no
-    text, leave the executors.
+    At most `max_examples` labelled ids are used, chosen by hash, and the `max_cues` most telling
+    cues are fitted to all of them. A hit is a distinct pair of a sentence and a cue in it. Up to
+    `max_hits` hits are collected for the fit; more stay on the executors, which takes a Spark job
+    for each step and gives the same model. No text leaves the executors.
 
     Null ids and labels teach nothing. An id or text that is labelled twice counts once, as toxic
     if any of its labels says so. Without toxic examples the model finds nothing toxic.
@@ -89,12 +92,18 @@ def train_toxicity(
     labelled = texts.join(F.broadcast(materialize(chosen, "labels")), "id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
-    prior = _select_cues(examples, max_cues, max_hits)
+    prior = _select_cues(examples, max_cues)
     shipped = ship(docs.sparkSession, prior)
     columns = "sentences array<int>, cues array<int>"
     bags = map_texts(examples, F.col("text"), columns, partial(_bags, shipped))
     bags = bags.select(F.xxhash64("text").alias("order"), "toxic", "sentences", "cues")
-    return _fit(prior, bags.toArrow().sort_by("order"))
+    with cached(bags):
+        any_toxic, hits = bags.agg(F.max("toxic"), F.sum(F.size("cues"))).first()
+        if not any_toxic:
+            return prior
+        if hits > max_hits:
+            return _fit_on_executors(prior, bags)
+        return _fit(prior, partial(_gradient, _flattened(bags.toArrow().sort_by("order"))))
 
 
 def score_toxicity(
@@ -148,7 +157,7 @@ class _Sentences:
         return _tally(sentences, found[known[places]], np.ones_like(sentences))[:2]
 
 
-def _select_cues(examples: DataFrame, max_cues: int, max_hits: int) -> ToxicityModel:
+def _select_cues(examples: DataFrame, max_cues: int) -> ToxicityModel:
     """The features that toxic documents surely use more often than clean ones.
 
     A cue's first weight is the log of that ratio less two standard errors. Uses within a document
@@ -156,7 +165,7 @@ def _select_cues(examples: DataFrame, max_cues: int, max_hits: int) -> ToxicityM
     """
     sizes = dict(examples.groupBy("toxic").count().collect())
     folding = ship(examples.sparkSession, case_folding())
-    columns = "cue long, toxic boolean, docs long, uses long, hits long"
+    columns = "cue long, toxic boolean, docs long, uses long"
 
     def total(name: str, toxic: bool) -> Column:
         return F.sum(F.when(F.col("toxic") == toxic, F.col(name)).otherwise(0)) + 0.5
@@ -167,19 +176,18 @@ def _select_cues(examples: DataFrame, max_cues: int, max_hits: int) -> ToxicityM
     best = (
         examples.mapInArrow(partial(_count_features, folding), columns)
         .groupBy("cue")
-        .agg(weight.alias("weight"), F.sum("hits").alias("hits"))
-        .where((F.col("weight") >= _MIN_LOG_RATIO) & (F.col("hits") <= max_hits))
+        .agg(weight.alias("weight"))
+        .where(F.col("weight") >= _MIN_LOG_RATIO)
         .orderBy(F.desc("weight"), "cue")
         .limit(max_cues)
         .toArrow()
     )
-    fits = np.cumsum(best["hits"].to_numpy()) <= max_hits
-    cues, weights = best["cue"].to_numpy()[fits], best["weight"].to_numpy()[fits]
+    cues, weights = best["cue"].to_numpy(), best["weight"].to_numpy()
     return ToxicityModel(cues, weights, leak=0.0, folding=case_folding())
 
 
 def _count_features(folding: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """For each label and feature of a portion: its texts, the uses that count, and all uses."""
+    """For each label and feature of a portion: its texts, and the uses that count."""
     for batch, toxic in ((batch, toxic) for batch in batches for toxic in (True, False)):
         texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
         for portion in portions(texts):
@@ -192,7 +200,7 @@ def _count_features(folding: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
             places, sizes = members_of(bounds, kind)
             features = encoded.indices.to_numpy()[places]
             _, feature, hits = _tally(np.repeat(text, sizes), features, np.repeat(hits, sizes))
-            counted = {"docs": None, "uses": np.minimum(hits, _MAX_USES), "hits": hits}
+            counted = {"docs": None, "uses": np.minimum(hits, _MAX_USES)}
             totals = {name: np.bincount(feature, counted[name]).astype(int) for name in counted}
             labels = np.full(len(encoded.dictionary), toxic)
             yield pa.record_batch({"cue": encoded.dictionary, "toxic": labels, **totals})
@@ -207,35 +215,55 @@ def _bags(model: Broadcast, texts: list[bytes]) -> Iterator[tuple]:
         yield (sentence[start:end] - first).astype(np.int32), cue[start:end].astype(np.int32)
 
 
-def _fit(prior: ToxicityModel, bags: pa.Table) -> ToxicityModel:
-    """Maximise the noisy-or likelihood of the labels by Adam, with weights held near the prior's.
-
-    Cues of clean documents lose weight. In a toxic document the likeliest sentences gain most,
-    and nothing gains once the document is explained.
-    """
-    is_toxic = bags["toxic"].to_numpy(zero_copy_only=False)
-    if not is_toxic.any():
-        return prior
+def _flattened(bags: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each document's label, each sentence's document, and each hit's sentence and cue."""
     cue = pc.list_flatten(bags["cues"]).to_numpy()
     owner = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["cues"]).to_numpy())
     numbered = owner << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
     distinct, sentence = np.unique(numbered, return_inverse=True)
-    doc = distinct >> 32
+    return bags["toxic"].to_numpy(zero_copy_only=False), distinct >> 32, sentence, cue
+
+
+def _gradient(flattened: tuple[np.ndarray, ...], weights: np.ndarray, leak: float) -> np.ndarray:
+    """The slope of some documents' negative log-likelihood by each weight and by log(leak)."""
+    is_toxic, doc, sentence, cue = flattened
+    sums = np.bincount(sentence, weights[cue], len(doc))
+    hazards = leak + np.bincount(doc, _hazard(sums), len(is_toxic))
+    by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
+    by_sum = by_hazard[doc] / (1 + np.exp(EVEN_ODDS - sums))
+    return np.append(np.bincount(cue, by_sum[sentence], len(weights)), leak * by_hazard.sum())
+
+
+def _fit_on_executors(prior: ToxicityModel, bags: DataFrame) -> ToxicityModel:
+    """The gradient is a sum over documents, so each block of them gives its share where it lies."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [pickle.dumps(_flattened(batch))]})
 
-    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
-        sums = np.bincount(sentence, weights[cue], len(doc))
-        hazards = leak + np.bincount(doc, _hazard(sums), len(bags))
-        by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_sum = by_hazard[doc] / (1 + np.exp(EVEN_ODDS - sums))
-        by_weight = np.bincount(cue, by_sum[sentence], len(weights))
-        pull = _PRIOR_STRENGTH * (weights - prior.weights)
-        return np.append(by_weight + pull, leak * by_hazard.sum())
+    with cached(bags.mapInArrow(pack, "block binary")) as packed:
+        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
 
+        def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+            return blocks.map(partial(_gradient, weights=weights, leak=leak)).treeReduce(np.add)
+
+        return _fit(prior, gradient)
+
+
+def _fit(
+    prior: ToxicityModel, gradient: Callable[[np.ndarray, float], np.ndarray]
+) -> ToxicityModel:
+    """Maximise the noisy-or likelihood of the labels by Adam, with weights held near the prior's.
+
+    Cues of clean documents lose weight. In a toxic document the likeliest sentences gain most,
+    and nothing gains once the document is explained.
+    """
     # The last parameter is the logarithm of the leak.
     parameters = np.append(prior.weights, -4.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         slope = gradient(parameters[:-1], np.exp(parameters[-1]))
+        slope[:-1] += _PRIOR_STRENGTH * (parameters[:-1] - prior.weights)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         parameters -= _STEP_SIZE * direction
