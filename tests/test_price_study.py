@@ -86,6 +86,17 @@ def test_products_never_share_a_column():
     assert list(names.values()) == ["btc_usd", "btc_usd_", "time_", "_"]
 
 
+@pytest.mark.parametrize("options", [{}, {"averaged": True}])
+def test_no_task_pivots_more_than_a_slice(spark, configure, options):
+    configure(MAX_ROWS_SETTING, 50)
+    ticks = to_frame(spark, [tick("AB"[n % 2], n, n, float(n)) for n in range(400)])
+    wide = prices.wide_prices(ticks, ["A", "B"], **options)
+    rows = tuples(wide.withColumn("task", F.spark_partition_id()))
+    expected = [(at(n), None, n) if n % 2 else (at(n), n, None) for n in range(400)]
+    assert [row[:3] for row in rows] == expected
+    assert np.bincount([row[3] for row in rows]).max() <= 50
+
+
 def test_grid_carries_a_price_for_exactly_its_allowed_age(spark):
     ticks = to_frame(spark, [tick("A", 1, 0, 1.0), tick("A", 2, 301, 2.0), tick("A", 3, 301, 3.0)])
     grid = prices.filled_grid(ticks, step_s=60, max_age_s=120)

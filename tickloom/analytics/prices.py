@@ -10,12 +10,15 @@ from tickloom.functions.ticks import closing, is_priced, is_timed
 from tickloom.functions.times import MINUTE, ceil_time, plus_seconds, round_time
 from tickloom.operators import running
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.slices import Slices
+from tickloom.operators.slices import SLICE, Slices
 from tickloom.schemas import DEFAULT_PRODUCTS, TICK_KEY
 
 # Time order over all products; the key settles ties so that the order is always the same.
 TIME_ORDER = ("time", *TICK_KEY)
 
+# A task that pivots holds a cell for every time and product, gaps included.
+_CELLS_PER_SLICE = 10_000_000
+
 
 def of_product(ticks: DataFrame, product: str) -> DataFrame:
     """The ticks of exactly that product."""
@@ -170,15 +173,26 @@ def column_names(products: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def wide_prices(ticks: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS) -> DataFrame:
-    """The products' mean prices at every time at which one of them traded; null in the gaps."""
+def wide_prices(
+    ticks: DataFrame, products: Sequence[str] = DEFAULT_PRODUCTS, averaged: bool = False
+) -> DataFrame:
+    """The products' mean prices at every time at which one of them traded; null in the gaps.
+
+    Nearly all cells are gaps, so rows are shuffled while they are still narrow, into slices of
+    time that are sized for their cells. `averaged` saves a shuffle if there already is just one
+    row per product and time.
+    """
     names = column_names(products)
+    chosen = ticks.where(is_timed() & F.col("product_id").isin(list(names)))
+    slices = Slices.fit(chosen, [], ["time"], max_rows=_CELLS_PER_SLICE / (len(names) + 1))
+    points = chosen if averaged else mean_prices(chosen, "time")
     return (
-        ticks.where(is_timed() & F.col("product_id").isin(list(names)))
-        .groupBy("time")
+        slices.shuffle(slices.assign(points))
+        .groupBy(SLICE, "time")
         .pivot("product_id", list(names))
         .agg(F.avg("price"))
-        .toDF("time", *names.values())
+        .toDF("slice number", "time", *names.values())
+        .drop("slice number")
     )
 
 

@@ -36,8 +36,7 @@ def write_price_report(ticks: DataFrame, output: str, lead: str = LEAD_PRODUCT)
     panel = alignment.align(ticks)
     panel = replace(panel, points=materialize(panel.points, "price-points"))
     products = sorted(name for (name,) in panel.points.select("product_id").distinct().collect())
-    # Nearly all cells are gaps, so the points are shuffled while their rows are still narrow.
-    save(prices.wide_prices(panel.points.repartition("time"), products), f"{output}/wide_prices")
+    save(prices.wide_prices(panel.points, products, averaged=True), f"{output}/wide_prices")
     save(_wide_panel(panel, products), f"{output}/aligned_panel")
 
     pairs = correlation.level_correlations(panel)

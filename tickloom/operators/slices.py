@@ -55,15 +55,17 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         row_bound: int | None = None,
+        max_rows: float = math.inf,
     ) -> Self:
         """Choose cuts from a sample of `rows`, reading only the sort columns.
 
         The slices may be used on other rows with those columns, so fit them on a plain scan
         rather than on an aggregate of it. `row_bound` saves counting the rows. The count of the
-        unfiltered table will do, and Parquet knows that without reading any column.
+        unfiltered table will do, and Parquet knows that without reading any column. Work that
+        takes much memory for a row can tighten the session's bound on a slice with `max_rows`.
         """
         row_bound = rows.count() if row_bound is None else row_bound
-        wanted = _slice_count(rows.sparkSession, row_bound)
+        wanted = _slice_count(rows.sparkSession, row_bound, max_rows)
         if wanted == 1:
             return cls(tuple(keys), tuple(order), ())
         sample_size = min(wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLE, row_bound)
@@ -178,10 +180,10 @@ def _as_json(cuts: DataFrame) -> tuple[str, ...]:
     return tuple(text for (text,) in texts.collect())
 
 
-def _slice_count(spark: SparkSession, row_count: int) -> int:
+def _slice_count(spark: SparkSession, row_count: int, max_rows: float) -> int:
     """A slice per core, or as many per core as keeps them from being huge; fewer if tiny."""
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    max_rows = min(max_rows, int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))))
     cores = spark.sparkContext.defaultParallelism
     wanted = cores * math.ceil(row_count / (cores * max_rows))
     return max(1, min(wanted, row_count // min_rows, MAX_SLICES))
