@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import to_frame
 from tests.compare import tuples
+from tickloom.analytics.alignment import align
 from tickloom.operators import running
-from tickloom.operators.slices import MAX_ROWS_SETTING, MIN_ROWS_SETTING, Slices
+from tickloom.operators.slices import MAX_ROWS_SETTING, MIN_ROWS_SETTING, SLICE, Slices
 
 
 @pytest.fixture
@@ -78,3 +79,14 @@ def test_a_hot_key_is_spread_evenly(spark, configure, row_bound):
     sizes = [size for _, size in tasks.collect()]
     assert len(sizes) >= 11
     assert max(sizes) < 7_500
+
+
+@pytest.mark.parametrize("count", [1_600_000, 4_000_000])
+def test_more_ticks_give_a_panel_more_slices_and_no_larger_ones(spark, count):
+    ticks = spark.range(count).selectExpr(
+        "'A' AS product_id",
+        "TIMESTAMP_NTZ '2024-02-29' + id * INTERVAL 1 SECOND AS time",
+        "1D AS price",
+    )
+    sizes = align(ticks).slices.assign(ticks).groupBy(SLICE).count().collect()
+    assert max(size for _, size in sizes) < 320_000

@@ -12,7 +12,7 @@ from tickloom.functions.columns import steady_mean
 from tickloom.functions.ticks import is_priced
 from tickloom.operators.asof import asof_join
 from tickloom.operators.lookup import broadcast_if_bounded
-from tickloom.operators.panel import Block, Panel, near_times
+from tickloom.operators.panel import Block, Panel, near_times, time_slices
 from tickloom.operators.slices import Slices
 from tickloom.schemas import LEAD_PRODUCT, TICK_KEY
 
@@ -44,7 +44,7 @@ def align(ticks: DataFrame, anchor: str | None = None) -> Panel:
     row_count, smallest = _count_and_smallest(priced)
     is_anchor = F.col("product_id").eqNullSafe(smallest if anchor is None else anchor)
     points = price_points(priced).withColumn("is_anchor", is_anchor)
-    return Panel(points, Slices.fit(priced, [], ["time"], row_count))
+    return Panel(points, time_slices(priced, row_count))
 
 
 def align_sample(

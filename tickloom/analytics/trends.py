@@ -14,7 +14,7 @@ from tickloom.functions.ticks import TRADE_ORDER, is_priced, is_traded, trade_or
 from tickloom.functions.times import micros_between, period_number, period_start, to_micros
 from tickloom.operators import running
 from tickloom.operators.lookup import broadcast_if_bounded, join_lookup
-from tickloom.operators.panel import Block, Panel
+from tickloom.operators.panel import Block, Panel, time_slices
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.operators.trailing import trailing_moments
 
@@ -160,7 +160,7 @@ def market_line(ticks: DataFrame, quote_currency: str = "USD") -> DataFrame:
     points = levels.selectExpr(
         "product_id", "time_s AS time", "price_norm AS price", "true AS is_anchor"
     )
-    slices = Slices.fit(traded.select(nearest_second().alias("time")), [], ["time"], ticks.count())
+    slices = time_slices(traded.select(nearest_second().alias("time")), ticks.count())
     schema = "time_s timestamp_ntz, member_count bigint, index_level double"
     return Panel(points, slices, past_only=True).reduce(_mean_level, schema)
 

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from tickloom.operators.slices import SLICE, Slices
 
 _CELLS_PER_BLOCK = 1_000_000
+# A Python worker holds and sorts all points of its slice, and can't spill any.
+_POINTS_PER_SLICE = 250_000
 
 
 class Block(NamedTuple):
@@ -67,6 +69,11 @@ class Panel:
         return self.reduce(_long_form, schema)
 
 
+def time_slices(points: DataFrame, row_bound: int) -> Slices:
+    """Slices for a panel of at most `row_bound` points. More points make more, not larger ones."""
+    return Slices.fit(points, [], ["time"], row_bound, _POINTS_PER_SLICE)
+
+
 def near_times(ticks: DataFrame, times: np.ndarray) -> DataFrame:
     """Thin out ticks, without a shuffle, keeping all that a panel at the sorted `times` needs.
 
