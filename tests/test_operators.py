@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from statistics import fmean, pvariance
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.graph import connected_components
 from tickloom.operators.moments import correlations, overlap_moments
 from tickloom.operators.ranges import cover
-from tickloom.operators.slices import MAX_ROWS_SETTING
+from tickloom.operators.slices import MAX_ROWS_SETTING, SLICE, Slices
 from tickloom.operators.trailing import trailing_aggregates, trailing_moments
 
 EVENTS = "id int, key string, time timestamp_ntz, value double"
@@ -88,6 +89,18 @@ def test_trailing_aggregates_equal_a_scan_of_each_window(spark, configure):
     assert tuples(actual, "id", "total", "low") == list(map(expected, rows))
 
 
+@pytest.mark.parametrize("count", [1_000_000, 2_000_000])
+def test_a_task_sorts_no_more_trailing_entries_as_the_series_grows(spark, count):
+    rows = spark.range(count).selectExpr(
+        "'a' AS key", "TIMESTAMP_NTZ '2024-02-29' + id * INTERVAL 1 SECOND AS time"
+    )
+    with patch.object(Slices, "scan", autospec=True, side_effect=Slices.scan) as scan:
+        trailing_aggregates(rows, ["key"], 86_400, total=(running.total, F.lit(1)))
+    slices, entries = scan.call_args.args
+    sizes = [size for _, size in slices.assign(entries).groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 3 * count and max(sizes) < 640_000
+
+
 def test_trailing_moments_stay_accurate_for_large_steady_values(spark):
     draw = random.Random(4)
     grid = {second: 1e9 + draw.random() for second in draw.sample(range(100), 50)}

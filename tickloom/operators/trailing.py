@@ -18,6 +18,8 @@ from tickloom.operators.slices import Slices
 
 # What an entry stands for, in the order in which entries of one moment are taken.
 _EXPIRES, _ENTERS, _ASKS = range(3)
+# An entry carries both halves of every aggregate, and a task holds it in two sorts at once.
+_ENTRIES_PER_SLICE = 500_000
 
 
 def trailing_aggregates(
@@ -48,7 +50,8 @@ def trailing_aggregates(
         halves[recent] = kind(F.when(role == _ENTERS, value))
         halves[older] = kind(F.when(role == _EXPIRES, value), reverse=True)
         merged.append(halves[recent].merge(F.col(recent), F.col(older)).alias(name))
-    slices = Slices.fit(entries, [*keys, "_block"], ["_moment", "_role", "_tie"], 3 * rows.count())
+    series, order = [*keys, "_block"], ["_moment", "_role", "_tie"]
+    slices = Slices.fit(entries, series, order, 3 * rows.count(), _ENTRIES_PER_SLICE)
     return slices.scan(entries, **halves).where(role == _ASKS).select(*keys, "_row.*", *merged)
 
 
