@@ -1,15 +1,20 @@
 """Repair and expiry can be interrupted and repeated."""
 
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.builders import at, tick, ticker_text, to_frame
 from tests.compare import tuples
 from tests.faults import Interrupted, interrupt_commit
+from tests.probes import ReadCounter
+from tickloom.analytics.quality import missing_trade_ids
 from tickloom.jobs import repair
 from tickloom.jobs.backfill import rejected_lines
 from tickloom.jobs.retention import History
+from tickloom.sources.tables import Table
 
 
 def test_only_holes_are_filled_and_only_once(spark, warehouse, tmp_path):
@@ -32,6 +37,43 @@ def test_only_holes_are_filled_and_only_once(spark, warehouse, tmp_path):
     assert rejected_lines(warehouse).read().count() == 1
 
 
+def test_a_repair_compares_with_no_empty_table_and_writes_no_empty_rows(spark, warehouse, tmp_path):
+    stored = to_frame(spark, [tick("BTC-USD", n) for n in (1, 3)])
+    warehouse.ticks().append(stored)
+    # A made-up archive: the missing trade and a cut-off line, each twice.
+    (archive := tmp_path / "archive.txt").write_text("\n".join([ticker_text(trade_id=2), "{"] * 2))
+    with patch.object(type(stored), "exceptAll", side_effect=AssertionError):
+        repair.fill_gaps(warehouse, str(archive))
+    with patch.object(Table, "write", side_effect=AssertionError):
+        repair.fill_gaps(warehouse, str(archive))
+    assert tuples(warehouse.ticks().read(), "trade_id") == [(1,), (2,), (3,)]
+    assert tuples(rejected_lines(warehouse).read()) == [("{", "malformed")] * 2
+
+
+def test_gaps_are_found_in_two_passes_over_the_ticks(spark):
+    read = ReadCounter(spark)
+    ticks = to_frame(spark, [tick("A", n**3) for n in range(1, 101)])
+    assert len(missing_trade_ids(read.watch(ticks)).collect()) == 99
+    assert read.rows == 200
+
+
+def test_gaps_are_found_among_any_ids(spark):
+    near_powers = {s * 2**bits + n for s in (1, -1) for bits in range(12, 18) for n in (-1, 0, 2)}
+    ids = sorted({-(2**63), -2, 0, 1, 2**40 + 1, 2**63 - 2, *near_powers})
+    seconds = {trade_id: n if n % 4 else None for n, trade_id in enumerate(ids)}
+    products = ("A", "", None)
+    ticks = [tick(product, n, seconds.get(n)) for product in products for n in (*ids, None)] * 2
+    gaps = missing_trade_ids(to_frame(spark, [*ticks, tick("ALONE", 5)])).collect()
+    expected = [
+        (product, low + 1, high - 1, high - low - 1, at(seconds[low]), at(seconds[high]))
+        for product in products
+        for low, high in pairwise(ids)
+        if low + 1 < high
+    ]
+    assert sorted(map(tuple, gaps), key=repr) == sorted(expected, key=repr)
+    assert missing_trade_ids(to_frame(spark, [])).isEmpty()
+
+
 def test_expiry_counts_every_tick_once_and_frees_its_files(spark, warehouse):
     history = History(warehouse)
     ticks = [tick("A", 1, 0, 2.0), tick("A", 2, 0.5), tick("A", 3, 1.5, 9.0), tick("A", 4)]

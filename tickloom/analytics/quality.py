@@ -1,31 +1,58 @@
 """Audits of the tick table: what is missing, out of order or implausible."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.ticks import TRADE_ORDER, is_priced, is_timed, is_traded, traded_size
 from tickloom.functions.times import DAY, MINUTE, micros_between, period_number, to_micros
 from tickloom.operators import running
 from tickloom.operators.placement import with_column_once
-from tickloom.operators.slices import Slices
+from tickloom.operators.slices import Slices, shuffle_groups
 from tickloom.operators.trailing import trailing_aggregates
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.scratch import materialize
 
+# A block of trade ids is small beside a task's share, and large beside the row that sums it up.
+_BLOCK_BITS = 14
+
 
 def missing_trade_ids(ticks: DataFrame) -> DataFrame:
-    """The runs of trade ids missing between stored ones, with the times on either side."""
-    ids = ticks.select(*TICK_KEY, "time")
+    """The runs of trade ids missing between stored ones, with the times on either side.
+
+    A block of consecutive ids holds a bounded number of trades, so a plain window finds the gaps
+    inside it. For those between blocks, only each block's ends need to be put in order.
+    """
+    block = ["product_id", "block"]
+    ids = ticks.select(*TICK_KEY, "time", F.shiftright("trade_id", _BLOCK_BITS).alias("block"))
+    ends = materialize(
+        ids.groupBy(*block).agg(
+            F.min("trade_id").alias("trade_id"),
+            F.min_by("time", "trade_id").alias("time"),
+            F.max("trade_id").alias("last_id"),
+            F.max_by("time", "trade_id").alias("last_time"),
+            F.count("*").alias("size"),
+        ),
+        "id-blocks",
+    )
+    block_count, tick_count = ends.agg(F.count("*"), F.sum("size")).first()
+    between = (
+        Slices.fit(ends, ["product_id"], ["block"], block_count)
+        .scan(ends, below=running.previous(["last_id"], "last_time"))
+        .select(*ids.columns, "below.*")
+    )
+    in_block = Window.partitionBy(*block).orderBy("trade_id")
+    inside = shuffle_groups(ids, block, tick_count or 0).withColumns(
+        {"last_id": F.lag("trade_id").over(in_block), "last_time": F.lag("time").over(in_block)}
+    )
     return (
-        Slices.fit(ids, ["product_id"], ["trade_id"])
-        .scan(ids, below=running.previous(["trade_id"], "time"))
-        .where("below.trade_id + 1 < trade_id")
+        inside.unionByName(between)
+        .where("last_id + 1 < trade_id")
         .selectExpr(
             "product_id",
-            "below.trade_id + 1 AS gap_start",
+            "last_id + 1 AS gap_start",
             "trade_id - 1 AS gap_end",
-            "try_subtract(trade_id - 1, below.trade_id) AS missing_count",
-            "below.time AS time_before",
+            "try_subtract(trade_id - 1, last_id) AS missing_count",
+            "last_time AS time_before",
             "time AS time_after",
         )
     )

@@ -27,8 +27,9 @@ def fill_gaps(warehouse: Warehouse, archive: str) -> None:
         "lowest < trade_id AND trade_id < highest"
     )
     found = materialize(not_among(first_versions(inside), table.around(inside)), "recovered")
-    _recovered_keys(warehouse).append_missing(found)
-    table.append(found)
+    if not found.isEmpty():
+        _recovered_keys(warehouse).append_missing(found)
+        table.append(found)
 
 
 def gap_report(warehouse: Warehouse) -> DataFrame:

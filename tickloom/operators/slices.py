@@ -175,6 +175,11 @@ class Slices:
         return F.from_json(F.lit(f"[{','.join(cuts)}]"), T.ArrayType(place), _JSON_OPTIONS)
 
 
+def shuffle_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Share out groups of bounded size among as many tasks as the rows would have slices."""
+    return rows.repartition(_slice_count(rows.sparkSession, row_count, math.inf), *keys)
+
+
 def _as_json(cuts: DataFrame) -> tuple[str, ...]:
     texts = cuts.select(F.to_json(F.struct("*"), _JSON_OPTIONS))
     return tuple(text for (text,) in texts.collect())

@@ -124,7 +124,9 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add what it takes for the table to hold each row at least as often as `rows` does."""
-        missing = rows.select(*self.schema.names).exceptAll(self.read())
+        missing = rows.select(*self.schema.names)
+        if segments := self.version().segments:
+            missing = missing.exceptAll(self.scan(segments))
         if not missing.isEmpty():
             self.append(missing)
 
