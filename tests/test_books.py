@@ -5,11 +5,14 @@ import random
 
 import pytest
 
-from tests.builders import frames_of, ticker_text
+from tests.builders import frames_of, received, ticker_text, to_frame
 from tests.compare import tuples
 from tests.faults import Interrupted, interrupt_commit
-from tickloom.feed.book_replay import fills_against_book
-from tickloom.sources.tables import Batch
+from tests.probes import ReadCounter
+from tickloom.feed.book_replay import best_quotes, fills_against_book
+from tickloom.feed.books import book_entries
+from tickloom.schemas import FRAMES
+from tickloom.sources.tables import Batch, Table
 from tickloom.streaming.books import LiveBooks
 
 
@@ -55,3 +58,42 @@ def test_a_buy_takes_the_lowest_asks_whichever_task_replays_it(spark):
     found = tuples(fills, "frame_id", "filled_size", "book_price", "spark_partition_id()")
     assert [row[:3] for row in found] == expected
     assert len({row[3] for row in found}) > 1
+
+
+def test_stored_levels_are_read_once_and_a_stored_batch_not_again(spark, warehouse, monkeypatch):
+    texts, books, scan = [text for text, *_ in busy_book()], LiveBooks(warehouse), Table.scan
+    books.update(books.prepare(frames_of(spark, texts[:20], 0)), Batch("stream", 0))
+    stored, levels, frames = books.levels.read().count(), ReadCounter(spark), ReadCounter(spark)
+    monkeypatch.setattr(Table, "scan", lambda *args: levels.watch(scan(*args)))
+    for _ in range(2):
+        batch = books.prepare(frames.watch(frames_of(spark, texts[20:30], 20)))
+        books.update(batch, Batch("stream", 1))
+    assert (levels.rows, frames.rows) == (stored, 10)
+
+
+def test_the_books_that_cross_a_cut_are_found_once(spark):
+    entries = book_entries(frames_of(spark, [text for text, *_ in busy_book()]))
+    read = ReadCounter(spark)
+    assert len(best_quotes(read.watch(entries)).collect()) == 120
+    # To count, to sample, to find those books, to find their levels and to replay.
+    assert read.rows <= 5 * entries.count()
+
+
+def test_odd_repeated_and_empty_batches_keep_the_books(spark, warehouse):
+    snapshot = json.dumps({"type": "snapshot", "product_id": "A"})
+    update = json.dumps({"type": "l2update", "product_id": "A", "changes": [["buy", 1, 2], []]})
+    batches = [
+        received([update, None, ""]),
+        received([snapshot], 4) * 2 + received([snapshot], 5, connection_id=None),
+        [],
+        received([update], 6) * 2 + received([update], 7, connection_id=None),
+    ]
+    books = LiveBooks(warehouse)
+    for number, frames in enumerate(batches):
+        books.update(books.prepare(to_frame(spark, frames, FRAMES)), Batch("stream", number))
+    assert tuples(books.read(), "frame_id", "connection_id", "best_bid", "bid_size") == [
+        (4, 1, None, None),
+        (5, None, None, None),
+        (6, 1, 1, 2),
+        (7, None, 1, 2),
+    ]

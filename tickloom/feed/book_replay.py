stream_order_book: reuse a batch's stored levels and cut books

Symptom: Every micro-batch reopened the stored levels' many small files for each of its steps, and repeated whole stages.
Evidence: On 800,000 frames, eleven stages of the second batch scanned those files. The aggregate that finds the books crossing a slice cut ran three or four times a batch, each time with a full scan and two shuffles.
Fix: Keep the touched levels cached for the length of the batch, and compute the cut books, at most one row a cut, once. A replayed batch that is already stored returns before it reads anything.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1139 -> 916 s, shuffle 1.11 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5783 -> 4426 s, shuffle 9.89 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 24.24 -> 21.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1084 -> 872 s, shuffle 1.09 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.feed.books import BOOK, book_entries
 from tickloom.feed.decode import TICKER, frames_of_type
+from tickloom.operators.lookup import once_if_small
 from tickloom.operators.slices import SLICE, Slices
 from tickloom.sources.scratch import materialize
 
@@ -109,7 +110,7 @@ def _levels_at_cuts(placed: DataFrame) -> DataFrame:
     """The entries that restore each book which a slice continues; there is at most one a cut."""
     earlier = Window.partitionBy(*BOOK).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     starts = F.when(F.col("type").isin("snapshot", RESTORED), F.col("frame_id"))
-    continued = (
+    continued = once_if_small(
         placed.groupBy(*BOOK, SLICE)
         .agg(F.max(starts).alias("start_id"))
         .withColumn("start_id", F.max("start_id").over(earlier))

@@ -44,6 +44,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows if small is None else F.broadcast(small)
 
 
+def once_if_small(rows: DataFrame) -> DataFrame:
+    """Rows for a plan that uses them in several places, computed only once if they are few."""
+    small = _fetch_if_small(rows)
+    return rows if small is None else small
+
+
 def broadcast_if_bounded(rows: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast a narrow join side that is known to have at most `row_bound` rows, if few."""
     return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_bound) else rows

@@ -1,5 +1,7 @@
 """Order books that are kept current from the level2 channel."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +38,14 @@ class LiveBooks(LiveView):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         """Levels are stored last, so a replayed batch starts from the same books."""
+        base = self.levels.version()
+        if base.has(batch):
+            return
         with cached(rows):
-            base = self.levels.version()
             touched = base.segments_of(self.levels.partitions_of(rows))
-            entries = rows.unionByName(as_restored(self.levels.scan(touched)))
-            if not base.has(batch):
+            stored = self.levels.scan(touched)
+            with cached(stored) if touched else nullcontext():
+                entries = rows.unionByName(as_restored(stored))
                 self.quotes.append(best_quotes(entries), batch)
                 self.levels.replace(base, touched, _levels_after(entries), batch)
 
